@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,11 +54,6 @@ def blank_to_null(text: Column) -> Column:
     return F.nullif(F.trim(text), F.lit(""))
 
 
-def marker_to_null(text: Column, markers: Collection[str] = MISSING_MARKERS) -> Column:
-    """Turn text that is exactly one of the markers into null."""
-    return F.when(~text.isin(*markers), text)
-
-
 def strip_white_space(text: Column) -> Column:
     """Remove outer white space of every kind, tabs and no-break spaces too."""
     return F.btrim(text, F.lit(WHITE_SPACE))
@@ -105,9 +100,16 @@ def fold(text: Column) -> Column:
     return F.when(is_ascii, lowered).otherwise(F.translate(lowered, _FOLD_FROM, _FOLD_TO))
 
 
-def fold_sql(expression: str) -> str:
-    """``fold`` as SQL text, for the body of a SQL function."""
-    return f"translate(lower({expression}), '{_FOLD_FROM}', '{_FOLD_TO}')"
+def fold_sql(text: str) -> str:
+    """``fold`` as SQL text, for rules and functions that are written in SQL."""
+    unaccented = f"translate(lower({text}), '{_FOLD_FROM}', '{_FOLD_TO}')"
+    return f"if(octet_length({text}) = length({text}), lower({text}), {unaccented})"
+
+
+def sql_strings(values: Iterable[str]) -> str:
+    """The values as a comma-separated list of SQL string literals."""
+    escaped = (value.replace("\\", "\\\\").replace("'", "\\'") for value in values)
+    return ", ".join(f"'{value}'" for value in escaped)
 
 
 def _plain_letters() -> dict[str, str]:

@@ -18,25 +18,24 @@ from tallyhouse.operators.timeline import Timeline
 OPENING = -(2**63)
 
 
-def row_versions(opening: DataFrame, changes: DataFrame, timeline: Timeline) -> DataFrame:
-    """One row for each opening row and each change. ``is_new`` marks those that found no row.
-
-    Each change must occur once.
-    """
+def row_versions(opening: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row for each opening row and each change. Each change must occur once."""
     stamps = {n: F.col("changed_at") for n in ("created_at", "updated_at") if n in opening.columns}
     first = opening.withColumns({"seq": F.lit(OPENING), "present": F.lit(True)})
-    versions = first.unionByName(changes.withColumns(stamps), allowMissingColumns=True)
-    versions = timeline.last_before(versions, {"was_present": F.col("present")})
-    return versions.withColumn("is_new", ~F.col("was_present").eqNullSafe(True)).drop("was_present")
+    return first.unionByName(changes.withColumns(stamps), allowMissingColumns=True)
+
+
+def with_previous(versions: DataFrame, timeline: Timeline, columns: Sequence[str]) -> DataFrame:
+    """Add ``previous``, with the columns of the version before, and whether the row ``is_new``."""
+    linked = timeline.last_before(versions, {"previous": F.struct("present", *columns)})
+    return linked.withColumn("is_new", ~F.col("previous.present").eqNullSafe(True))
 
 
-def touch_updated_at(versions: DataFrame, timeline: Timeline, written: Sequence[str]) -> DataFrame:
-    """Clear ``updated_at`` on the versions that repeat the values of the one before."""
-    values = F.struct(*written)
-    compared = timeline.last_before(versions, {"_values_before": values})
-    is_altered = F.col("is_new") | ~values.eqNullSafe(F.col("_values_before"))
-    touched = compared.withColumn("updated_at", F.when(is_altered, F.col("updated_at")))
-    return touched.drop("_values_before")
+def touch_updated_at(versions: DataFrame, written: Sequence[str]) -> DataFrame:
+    """Clear ``updated_at`` on the versions that repeat the values of the ``previous`` one."""
+    before = F.struct(*(f"previous.{name}" for name in written))
+    is_altered = F.col("is_new") | ~F.struct(*written).eqNullSafe(before)
+    return versions.withColumn("updated_at", F.when(is_altered, F.col("updated_at")))
 
 
 def current_rows(
@@ -49,9 +48,10 @@ def current_rows(
     delete loses them.
     """
     seq = F.col("seq")
+    lasting = [name for name in columns if name not in (*written, "updated_at")]
     sources = {
         "_last": (["present", *written], seq),
-        "_birth": ([n for n in columns if n not in (*written, "updated_at")], F.when(F.col("is_new"), seq)),
+        "_birth": (lasting, F.when(F.col("is_new"), seq)),
     }
     if "updated_at" in columns:
         sources["_touch"] = (["updated_at"], F.when(F.col("updated_at").isNotNull(), seq))

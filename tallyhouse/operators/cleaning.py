@@ -7,7 +7,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import MISSING_MARKERS, marker_to_null
+from tallyhouse.functions.text import MISSING_MARKERS, sql_strings
 from tallyhouse.operators.quantiles import exact_quantiles
 
 Rule = Callable[[Column], Column]
@@ -33,10 +33,12 @@ def apply_rules(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
 
 
 def markers_to_null(rows: DataFrame, markers: Collection[str] = MISSING_MARKERS) -> DataFrame:
-    """Turn the missing markers in all text columns into null."""
+    """In all text columns, turn a value that is exactly one of the markers into null."""
     if not markers:
         return rows
-    return rows.withColumns({n: marker_to_null(F.col(n), markers) for n in text_columns(rows)})
+    listed = sql_strings(markers)
+    cleaned = {n: F.expr(f"if(`{n}` IN ({listed}), NULL, `{n}`)") for n in text_columns(rows)}
+    return rows.withColumns(cleaned)
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:

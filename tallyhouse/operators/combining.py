@@ -35,7 +35,8 @@ def semi_join(
 ) -> DataFrame:
     """The rows whose key occurs among the others.
 
-    The others are first reduced to their distinct keys, unless those are known to be ``unique``.
+    The others are first reduced to their distinct keys. Say ``unique`` to spare that shuffle if no
+    key repeats more than a few times; the result is the same.
     """
     return _join(rows, _key_set(others, keys, unique), _names(keys), "left_semi", nulls_match)
 

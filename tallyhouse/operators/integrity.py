@@ -6,15 +6,13 @@ and ``row_key``, the value of its key column.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import fold, is_one_of
+from tallyhouse.functions.text import fold_literal, fold_sql, sql_strings
 from tallyhouse.operators.combining import anti_join, lookup, union_all
 from tallyhouse.sources.spec import ForeignKey, TableSpec
 
@@ -23,11 +21,11 @@ Specs = Sequence[TableSpec]
 
 
 class _Test(NamedTuple):
-    """A rule that one row can be held against on its own."""
+    """A rule that one row can be held against on its own, with the SQL that finds it broken."""
 
     rule: str
     column: str
-    is_broken: Column
+    is_broken: str
 
 
 def check_columns(tables: Tables, specs: Specs) -> DataFrame:
@@ -70,20 +68,22 @@ def check_unique(tables: Tables, specs: Specs) -> DataFrame:
 def unique_claims(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """For each row and unique key, the ``value`` that the row claims under that ``key_name``."""
 
-    def claim(columns: Sequence[str]) -> Column:
-        *leading, last = (fold(F.col(column).cast("string")) for column in columns)
+    def claim(columns: Sequence[str]) -> str:
+        *leading, last = (
+            fold_sql(f"`{name}`") if spec.field(name).type == "string" else f"string(`{name}`)"
+            for name in columns
+        )
         # A length in front of each leading part keeps ('a', 'bc') apart from ('ab', 'c').
-        parts = (piece for part in leading for piece in (F.length(part), F.lit(":"), part))
-        name = F.lit(",".join(columns))
-        return F.struct(name.alias("key_name"), F.concat(*parts, last).alias("value"))
+        parts = [*(f"length({part}) || ':' || {part}" for part in leading), last]
+        return f"struct({sql_strings([','.join(columns)])}, {' || '.join(parts)})"
 
-    claims = F.array(*map(claim, spec.unique)).cast("array<struct<key_name:string,value:string>>")
-    return rows.select(*_identity(spec), F.inline(claims)).where(F.col("value").isNotNull())
+    claims = _records(map(claim, spec.unique), "key_name: string, value: string")
+    return rows.selectExpr(*_identity(spec), claims).where("value IS NOT NULL")
 
 
 def check_primary_keys(tables: Tables, specs: Specs) -> DataFrame:
     """Values of the key column that several rows share, with the number of those ``copies``."""
-    keys = union_all(tables[spec.name].select(*_identity(spec)) for spec in specs).dropna()
+    keys = union_all(tables[spec.name].selectExpr(*_identity(spec)) for spec in specs).dropna()
     counted = keys.groupBy("table_name", "row_key").agg(F.count("*").alias("copies"))
     return counted.where(F.col("copies") > 1)
 
@@ -129,53 +129,56 @@ def violations(tables: Tables, specs: Specs) -> DataFrame:
 
 def _column_tests(spec: TableSpec) -> Iterator[_Test]:
     for field in spec.fields:
-        value = F.col(field.name)
-        if field.required or field.name == spec.key:
-            yield _Test("not_null", field.name, value.isNull())
+        name, value = field.name, f"`{field.name}`"
+        if field.required or name == spec.key:
+            yield _Test("not_null", name, f"{value} IS NULL")
         if field.max_length is not None:
-            yield _Test("length", field.name, F.length(value) > field.max_length)
+            yield _Test("length", name, f"length({value}) > {field.max_length}")
         if field.capacity is not None:
-            yield _Test("range", field.name, ~value.between(*field.capacity))
+            lowest, highest = field.capacity
+            yield _Test("range", name, f"{value} < {lowest} OR {value} > {highest}")
         if field.holds_json:
-            yield _Test("json", field.name, value.isNotNull() & F.try_parse_json(value).isNull())
+            yield _Test("json", name, f"{value} IS NOT NULL AND try_parse_json({value}) IS NULL")
 
 
 def _predicate_tests(spec: TableSpec) -> Iterator[_Test]:
     for field in spec.fields:
         if field.check:
-            yield _Test("check", field.name, ~F.expr(field.check))
+            yield _Test("check", field.name, f"NOT ({field.check})")
 
 
 def _domain_tests(spec: TableSpec) -> Iterator[_Test]:
     for field in spec.fields:
         if field.allowed:
-            # The exact comparison settles nearly every row, and the Parquet reader can apply it.
-            value = F.col(field.name)
-            is_broken = ~value.isin(*field.allowed) & ~is_one_of(value, field.allowed)
-            yield _Test("domain", field.name, is_broken)
+            # The exact comparison settles nearly every row, so that few have to be folded.
+            value = f"`{field.name}`"
+            exactly = f"{value} IN ({sql_strings(field.allowed)})"
+            loosely = f"{fold_sql(value)} IN ({sql_strings(map(fold_literal, field.allowed))})"
+            yield _Test("domain", field.name, f"NOT {exactly} AND NOT {loosely}")
 
 
 def _failures(rows: DataFrame, spec: TableSpec, tests: Sequence[_Test]) -> DataFrame:
     """One row per row and failed test, from one scan and without a shuffle."""
 
-    def outcome(test: _Test) -> Column:
-        record = F.struct(F.lit(test.rule), F.lit(test.column), F.col(test.column).cast("string"))
-        return F.when(test.is_broken, record)
+    def outcome(test: _Test) -> str:
+        record = f"struct({sql_strings([test.rule, test.column])}, string(`{test.column}`))"
+        return f"if({test.is_broken}, {record}, NULL)"
 
-    outcomes = F.array(*map(outcome, tests))
-    outcomes = outcomes.cast("array<struct<rule:string,column_name:string,bad_value:string>>")
-    return (
-        rows.where(reduce(or_, (test.is_broken for test in tests), F.lit(False)))
-        .select(*_identity(spec), F.inline(outcomes))
-        .where(F.col("rule").isNotNull())
-    )
+    outcomes = _records(map(outcome, tests), "rule: string, column_name: string, bad_value: string")
+    offenders = rows.where(" OR ".join(f"({test.is_broken})" for test in tests) or "false")
+    return offenders.selectExpr(*_identity(spec), outcomes).where("rule IS NOT NULL")
+
+
+def _records(structs: Iterable[str], fields: str) -> str:
+    """SQL that turns a row into one row per struct. There may be none."""
+    return f"inline(CAST(array({', '.join(structs)}) AS array<struct<{fields}>>))"
 
 
 def _links(rows: DataFrame, spec: TableSpec, column: str) -> DataFrame:
     table_name, row_key = _identity(spec)
-    name, value = F.lit(column).alias("column_name"), F.col(column).alias("missing_key")
-    return rows.select(table_name, name, row_key, value)
+    name, value = f"{sql_strings([column])} AS column_name", f"`{column}` AS missing_key"
+    return rows.selectExpr(table_name, name, row_key, value)
 
 
-def _identity(spec: TableSpec) -> tuple[Column, Column]:
-    return F.lit(spec.name).alias("table_name"), F.col(spec.key).alias("row_key")
+def _identity(spec: TableSpec) -> tuple[str, str]:
+    return f"{sql_strings([spec.name])} AS table_name", f"`{spec.key}` AS row_key"

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import MISSING_MARKERS
+from tallyhouse.functions.text import MISSING_MARKERS, sql_strings
 from tallyhouse.operators.cleaning import TOLERANCE
 from tallyhouse.operators.combining import lookup, union_all
 
@@ -25,26 +25,24 @@ def shapes(tables: Tables) -> DataFrame:
 
 
 def preview(rows: DataFrame, count: int = 10, order_by: Sequence[str] = ()) -> DataFrame:
-    """The first rows, by all columns unless an order is given, so that reruns show the same."""
-    return rows.orderBy(*map(F.asc_nulls_last, order_by or rows.columns)).limit(count)
+    """The first rows in the given order, or else in that of the input files."""
+    if order_by:
+        return rows.orderBy(*map(F.asc_nulls_last, order_by)).limit(count)
+    # A single task stops reading as soon as it has enough; many would each open their file.
+    return rows.coalesce(1).limit(count)
 
 
 def describe_schemas(tables: Tables) -> DataFrame:
     """The name, position, type and nullability of every column. No data is read."""
     spark = next(iter(tables.values())).sparkSession
-    columns = [
-        {
-            "table_name": name,
-            "column_name": column.name,
-            "position": position,
-            "data_type": column.dataType.simpleString(),
-            "nullable": column.nullable,
-        }
+    columns = ", ".join(
+        f"({sql_strings([name, column.name])}, {position}, "
+        f"{sql_strings([column.dataType.simpleString()])}, {column.nullable})"
         for name, rows in tables.items()
         for position, column in enumerate(rows.schema, start=1)
-    ]
-    literals = (F.struct(*(F.lit(v).alias(k) for k, v in column.items())) for column in columns)
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*literals)))
+    )
+    described = spark.sql(f"VALUES {columns}").coalesce(1)
+    return described.toDF("table_name", "column_name", "position", "data_type", "nullable")
 
 
 def table_profile(tables: Tables) -> DataFrame:
@@ -67,17 +65,16 @@ def table_profile(tables: Tables) -> DataFrame:
 
 def null_profile(tables: Tables) -> DataFrame:
     """Per column: its place and type, and how many values are null, blank or a missing marker."""
-    markers = [marker for marker in MISSING_MARKERS if marker]
+    markers = sql_strings(marker for marker in MISSING_MARKERS if marker)
 
-    def measures(position: int, name: str, data_type: str) -> dict[str, Column]:
-        value, is_text = F.col(name), data_type == "string"
-        none = F.lit(0).cast("bigint")
+    def measures(position: int, name: str, data_type: str) -> dict[str, str]:
+        is_text = data_type == "string"
         return {
-            "position": F.lit(position),
-            "data_type": F.lit(data_type),
-            "null_count": F.count("*") - F.count(value),
-            "blank_count": F.count_if(F.trim(value) == "") if is_text else none,
-            "marker_count": F.count_if(value.isin(markers)) if is_text else none,
+            "position": str(position),
+            "data_type": sql_strings([data_type]),
+            "null_count": f"count(*) - count(`{name}`)",
+            "blank_count": f"count_if(trim(`{name}`) = '')" if is_text else "0L",
+            "marker_count": f"count_if(`{name}` IN ({markers}))" if is_text else "0L",
         }
 
     return union_all(
@@ -87,14 +84,16 @@ def null_profile(tables: Tables) -> DataFrame:
 
 
 def per_column(
-    table_name: str, rows: DataFrame, measures: Mapping[str, Mapping[str, Column]]
+    table_name: str, rows: DataFrame, measures: Mapping[str, Mapping[str, str]]
 ) -> DataFrame:
-    """Compute the same named aggregates for several columns in one pass; one row per column."""
-    records = [
-        F.struct(F.lit(column).alias("column_name"), *(v.alias(k) for k, v in aggregates.items()))
-        for column, aggregates in measures.items()
-    ]
-    summary = rows.agg(F.array(*records).alias("records"))
+    """Compute the same named SQL aggregates for several columns in one pass; one row per column."""
+
+    def record(column: str, aggregates: Mapping[str, str]) -> str:
+        fields = {"column_name": sql_strings([column]), **aggregates}
+        return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
+
+    records = ", ".join(record(column, aggregates) for column, aggregates in measures.items())
+    summary = rows.selectExpr(f"array({records}) AS records")
     return summary.select(_table_name(table_name), F.inline("records"))
 
 

@@ -28,8 +28,9 @@ def exact_quantiles(
     to a count per value, which for measured quantities is a short table. Only if it is checked to
     be short does one task see it; otherwise it is ranked across the cluster.
     """
-    counts = _stacked(rows, columns).groupBy("column_name", "value").count()
-    counts = counts.select("column_name", "value", F.col("count").alias("copies"))
+    numbers = rows.select(*(F.col(name).cast("double") for name in columns))
+    values = numbers.unpivot([], list(columns), "column_name", "value")
+    counts = values.groupBy("column_name", "value").agg(F.count("*").alias("copies"))
     summary = (
         counts.limit(max_task_values + 1)
         .groupBy("column_name")
@@ -61,7 +62,8 @@ def _quantiles_by_rank(counts: DataFrame, fractions: Sequence[float]) -> Quantil
         return {}
     ranks = sorted({rank for lower, upper, _ in places.values() for rank in (lower, upper)})
     holds = (F.lit(rank).between(F.col("first_rank"), F.col("last_rank")) for rank in ranks)
-    value_at = dict(zip(ranks, ranked.agg(*(F.max(F.when(h, F.col("value"))) for h in holds)).first()))
+    values = ranked.agg(*(F.max(F.when(holder, F.col("value"))) for holder in holds)).first()
+    value_at = dict(zip(ranks, values))
 
     def interpolated(lower: int, upper: int, weight: float) -> float:
         if value_at[lower] == value_at[upper]:
@@ -96,10 +98,6 @@ def approximate_quantiles(
         rows.agg(F.array(*summaries).alias("summaries"))
         .select(F.inline("summaries"))
         .select("*", F.posexplode(F.lit(list(percents))).alias("index", "percent"))
-        .select("column_name", "percent", "value_count", F.get("estimates", "index").alias("estimate"))
+        .withColumn("estimate", F.get("estimates", "index"))
+        .select("column_name", "percent", "value_count", "estimate")
     )
-
-
-def _stacked(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    numbers = rows.select(*(F.col(name).cast("double") for name in columns))
-    return numbers.unpivot([], list(columns), "column_name", "value")

@@ -77,10 +77,10 @@ def _orphaned(
     lost = charged.select(F.col("row_key").alias(parent.key))
     if link.parent_column != parent.key:
         holders = tables[parent.name].select(parent.key, link.parent_column)
-        surviving = anti_join(holders, lost, parent.key, nulls_match=True)
+        surviving = anti_join(holders, lost, parent.key, nulls_match=True, unique=True)
         lost = anti_join(holders, surviving, link.parent_column)
     lost = lost.select(F.col(link.parent_column).alias(link.column))
-    return semi_join(tables[child.name], lost, link.column).select(
+    return semi_join(tables[child.name], lost, link.column, unique=True).select(
         F.lit(child.name).alias("table_name"),
         F.col(child.key).alias("row_key"),
         F.lit(_INHERITED).alias("rule"),

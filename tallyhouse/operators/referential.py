@@ -105,9 +105,10 @@ def cascade_key_update(tables: Tables, specs: Specs, table: str, mapping: DataFr
 def _refuse_conflicts(keys: DataFrame, moves: DataFrame) -> None:
     (key,) = keys.columns
     staying = anti_join(keys, moves, key)
+    roles = [(moves, "old", key), (moves, "new", "_new_id"), (staying, "new", key)]
     uses = union_all(
         rows.select(F.lit(role).alias("role"), F.col(column).alias("id"))
-        for rows, role, column in [(moves, "old", key), (moves, "new", "_new_id"), (staying, "new", key)]
+        for rows, role, column in roles
     )
     counted = uses.groupBy("role", "id").agg(F.count("*").alias("uses"))
     conflict = counted.where((F.col("uses") > 1) | F.col("id").isNull()).first()

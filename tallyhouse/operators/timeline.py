@@ -18,6 +18,9 @@ _MOST_HOT_KEYS = 10_000
 # Stretches widen when positions are so sparse that a history would have more than this many.
 _MOST_STRETCHES = 1_000_000
 
+# About the least room that a stored row with a key and a position takes.
+_LEAST_BYTES_PER_ROW = 16
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -39,7 +42,9 @@ class Timeline:
     def measure(
         cls, rows: DataFrame, key: str, position: str, max_task_rows: int = MAX_TASK_ROWS
     ) -> Timeline:
-        """Find the hot keys with a count over the two columns."""
+        """Find the hot keys with a count over the two columns, unless the input is too small."""
+        if _estimated_bytes(rows) <= max_task_rows * _LEAST_BYTES_PER_ROW:
+            return cls(key, position)
         hot = (
             rows.groupBy(key)
             .agg(F.count("*").alias("length"), F.min(position), F.max(position))
@@ -105,3 +110,8 @@ class Timeline:
         joined = cut.withColumns(local).join(summaries, piece, "left")
         results = (resume(F.col(carried[name]), F.col(name)).alias(name) for name in values)
         return joined.select(*(name for name in rows.columns if name not in values), *results)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark itself plans with, which it takes from the sizes of the input files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.audience.training import is_held_out, publish_model
+from tallyhouse.plans.audience.training import is_held_out, model_folder, publish_model
 from tallyhouse.plans.viewing.reports import MINUTES, PROGRESS
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -75,18 +74,15 @@ def subscriber_features(users: DataFrame, sessions: DataFrame, as_of: date) -> D
     return subscribers.withColumns(flags).fillna(0.0, _NUMBERS).drop("last_watched")
 
 
-def train(warehouse: Warehouse, subscribers: DataFrame) -> PipelineModel:
+def train(warehouse: Warehouse, subscribers: DataFrame) -> LogisticRegressionModel:
     """Fit to the labelled subscribers who aren't held out, and publish the model.
 
     The table ``churn_quality`` gets the area under the ROC curve on the held-out ones.
     """
-    labelled = subscribers.withColumn("label", F.col("churned").cast("double")).dropna(subset="label")
-    stages = [
-        FeatureHasher(inputCols=_CATEGORIES, outputCol="categories", numFeatures=256),
-        VectorAssembler(inputCols=[*_NUMBERS, "categories"], outputCol="features"),
-        LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-4),
-    ]
-    model = Pipeline(stages=stages).fit(labelled.where(~F.col("held_out")))
+    labelled = _vectorised(subscribers.dropna(subset="churned"))
+    labelled = labelled.withColumn("label", F.col("churned").cast("double"))
+    regression = LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-4)
+    model = regression.fit(labelled.where(~F.col("held_out")))
 
     unseen = labelled.where("held_out")
     area = F.lit(BinaryClassificationEvaluator().evaluate(model.transform(unseen)))
@@ -95,7 +91,19 @@ def train(warehouse: Warehouse, subscribers: DataFrame) -> PipelineModel:
     return model
 
 
-def score(model: PipelineModel, subscribers: DataFrame) -> DataFrame:
+def current_model(warehouse: Warehouse) -> LogisticRegressionModel:
+    """The model that an earlier run published."""
+    return LogisticRegressionModel.load(model_folder(warehouse.latest(), MODEL))
+
+
+def score(model: LogisticRegressionModel, subscribers: DataFrame) -> DataFrame:
     """Every subscriber's ``churn_score``: the chance, from 0 to 1, that they have lapsed."""
     chance = vector_to_array("probability")[1].alias("churn_score")
-    return model.transform(subscribers).select("user_id", "churned", "held_out", chance)
+    scored = model.transform(_vectorised(subscribers))
+    return scored.select("user_id", "churned", "held_out", chance)
+
+
+def _vectorised(subscribers: DataFrame) -> DataFrame:
+    hasher = FeatureHasher(inputCols=_CATEGORIES, outputCol="categories", numFeatures=256)
+    assembler = VectorAssembler(inputCols=[*_NUMBERS, "categories"], outputCol="features")
+    return assembler.transform(hasher.transform(subscribers))

@@ -10,7 +10,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tallyhouse.plans.audience import churn, forecast, recommendations, segments, sentiment
-from tallyhouse.plans.audience.training import load_model
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -20,20 +19,14 @@ def run_churn(
 ) -> DataFrame:
     """Publish ``churn_scores``, from a new model or else from the warehouse's current one."""
     subscribers = materialize(churn.subscriber_features(users, sessions, as_of), "subscribers")
-    if retrain:
-        model = churn.train(warehouse, subscribers)
-    else:
-        model = load_model(warehouse.latest(), churn.MODEL)
+    model = churn.train(warehouse, subscribers) if retrain else churn.current_model(warehouse)
     return warehouse.replace({"churn_scores": churn.score(model, subscribers)}).read("churn_scores")
 
 
 def run_sentiment(warehouse: Warehouse, reviews: DataFrame, retrain: bool = True) -> DataFrame:
     """Publish ``review_tones``, from a new model or else from the warehouse's current one."""
     texts = materialize(sentiment.labelled_texts(reviews), "review-texts")
-    if retrain:
-        model = sentiment.train(warehouse, texts)
-    else:
-        model = load_model(warehouse.latest(), sentiment.MODEL)
+    model = sentiment.train(warehouse, texts) if retrain else sentiment.current_model(warehouse)
     return warehouse.replace({"review_tones": sentiment.predict(model, texts)}).read("review_tones")
 
 
@@ -48,11 +41,8 @@ def run_recommendations(
         recommendations.train(warehouse, sessions, movies, before=as_of)
     load = warehouse.begin()
     load.write("recommendations", recommendations.recommend(load))
-    picks = {
-        "model": load.read("recommendations"),
-        "baseline": recommendations.recommend_most_watched(load),
-    }
-    load.write("recommender_quality", recommendations.count_hits(picks, sessions, since=as_of))
+    quality = recommendations.count_hits(load, load.read("recommendations"), sessions, since=as_of)
+    load.write("recommender_quality", quality)
     return load.publish().read("recommendations")
 
 

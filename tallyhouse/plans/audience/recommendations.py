@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import fold
@@ -25,11 +25,15 @@ from tallyhouse.sources.warehouse import Snapshot, Warehouse
 VIEWINGS = "recommender_viewings"
 TITLES = "recommender_titles"
 
+COUNT = 10
 PRIOR_SESSIONS = 2.0
 
 # The audience imagined for every title, so that one that nobody has seen yet still has a chance.
 PRIOR_VIEWERS = 0.5
 
+# Stands for all genres. Their own names are in lower case, so it can be none of them.
+_OVERALL = "ALL"
+
 
 def train(warehouse: Warehouse, sessions: DataFrame, movies: DataFrame, before: date) -> Snapshot:
     """Learn from the sessions before a day, and publish the model as two tables.
@@ -60,63 +64,81 @@ def train(warehouse: Warehouse, sessions: DataFrame, movies: DataFrame, before:
     return load.publish()
 
 
-def recommend(model: Snapshot, count: int = 10) -> DataFrame:
-    """Each viewer's likeliest unseen titles, by ``position``, with that chance as ``score``."""
-    viewings, titles = model.read(VIEWINGS), model.read(TITLES)
-    tastes = viewings.groupBy("user_id", "genre").agg(F.sum("plays").alias("taste"), _seen())
-    favourites = lookup(
-        _top_places(tastes, count, "rank_in_genre"), titles, ["genre", "rank_in_genre"], "inner"
-    )
-    prior = PRIOR_SESSIONS * F.col("share")
-    candidates = [
-        favourites.withColumn("weight", F.col("taste") * F.col("share_in_genre") + prior),
-        _most_watched(viewings, titles, count).withColumn("weight", prior),
-    ]
-    return _best_unseen(candidates, viewings, count)
-
+def recommend(model: Snapshot, count: int = COUNT) -> DataFrame:
+    """Each viewer's likeliest unseen titles, by ``position``, with that chance as ``score``.
 
-def recommend_most_watched(model: Snapshot, count: int = 10) -> DataFrame:
-    """The baseline: for each viewer, the unseen titles with the most viewers."""
-    viewings = model.read(VIEWINGS)
-    candidates = _most_watched(viewings, model.read(TITLES), count)
-    return _best_unseen([candidates.withColumn("weight", F.col("share"))], viewings, count)
-
-
-def count_hits(picks: dict[str, DataFrame], sessions: DataFrame, since: date) -> DataFrame:
-    """One row with ``<name>_hits`` for each set of picks: how many were watched from a day on."""
+    However much a viewer watches, they have at most a few rows per title here.
+    """
+    viewings, titles = model.read(VIEWINGS), model.read(TITLES)
+    seen = F.count("*").alias("seen")
+    tastes = viewings.groupBy("user_id", "genre").agg(F.sum("plays").alias("taste"), seen)
+    viewers = viewings.groupBy("user_id").agg(F.lit(0).alias("taste"), seen)
+
+    # A chart is a genre's ranking, or the overall one. Its first ``depth`` places are sure to hold
+    # enough unseen titles, so the weight at the last of them is a bar that every pick must reach.
+    places = _chart_places(titles)
+    weight = F.col("taste") * F.col("share_in_genre") + PRIOR_SESSIONS * F.col("share")
+    charts = tastes.unionByName(viewers.withColumn("genre", F.lit(_OVERALL)))
+    charts = charts.select("user_id", "genre", "taste", (F.col("seen") + count).alias("depth"))
+    deepest = lookup(charts.withColumn("place", F.col("depth")), places, ["genre", "place"])
+    barred = deepest.select(*charts.columns, F.max(weight).over(_viewer()).alias("bar"))
+
+    every_place = barred.withColumn("place", F.explode(F.sequence(F.lit(1), "depth")))
+    offers = lookup(every_place, places, ["genre", "place"], "inner").withColumn("weight", weight)
+    offers = offers.where(F.col("weight") >= F.zeroifnull("bar"))
+    return _best_unseen(offers.select("user_id", "movie_id", "weight"), viewings, count)
+
+
+def count_hits(
+    model: Snapshot, picks: DataFrame, sessions: DataFrame, since: date, count: int = COUNT
+) -> DataFrame:
+    """How many picks were watched from a day on, as ``model_hits``, beside the ``baseline_hits``.
+
+    The baseline offers each viewer the unseen titles with the most viewers. A title is among those
+    if its overall rank, less the titles above it that the viewer has seen, is within the count.
+    """
     pair = ["user_id", "movie_id"]
-    watched = sessions.where(F.col("watch_date") >= since).select(*pair).distinct()
-    named = union_all(rows.select(*pair, F.lit(name).alias("by")) for name, rows in picks.items())
-    hits = (F.count_if(F.col("by") == name).alias(f"{name}_hits") for name in picks)
-    return named.join(watched, pair, "left_semi").agg(*hits)
-
-
-def _seen() -> Column:
-    return F.count("*").alias("seen")
+    facts = {
+        "seen": model.read(VIEWINGS),
+        "picked": picks,
+        "watched": sessions.where(F.col("watch_date") >= since),
+    }
+    tagged = union_all(rows.select(*pair, F.lit(f).alias("fact")) for f, rows in facts.items())
+    pairs = tagged.groupBy(*pair).agg(*(F.bool_or(F.col("fact") == f).alias(f) for f in facts))
+    ranks = model.read(TITLES).select("movie_id", "rank")
+    ranked = lookup(pairs.where("seen OR watched"), ranks, "movie_id", "inner")
+
+    place_among_unseen = F.col("rank") - F.count_if("seen").over(_viewer().orderBy("rank"))
+    has_history = F.bool_or("seen").over(_viewer())
+    offered = has_history & ~F.col("seen") & (place_among_unseen <= count)
+    return (
+        ranked.withColumn("offered", offered)
+        .where("watched")
+        .agg(F.count_if("picked").alias("model_hits"), F.count_if("offered").alias("baseline_hits"))
+    )
 
 
-def _top_places(rows: DataFrame, count: int, rank: str) -> DataFrame:
-    """The places on a ranking that are sure to hold ``count`` titles that weren't ``seen``."""
-    return rows.withColumn(rank, F.explode(F.sequence(F.lit(1), F.col("seen") + count)))
+def _viewer() -> WindowSpec:
+    return Window.partitionBy("user_id")
 
 
-def _most_watched(viewings: DataFrame, titles: DataFrame, count: int) -> DataFrame:
-    viewers = viewings.groupBy("user_id").agg(_seen())
-    return lookup(_top_places(viewers, count, "rank"), titles, "rank", "inner")
+def _chart_places(titles: DataFrame) -> DataFrame:
+    """Every title twice: at its ``place`` in its genre, and at that in the whole catalogue."""
+    in_genre = F.struct("genre", F.col("rank_in_genre").alias("place"))
+    overall = F.struct(F.lit(_OVERALL).alias("genre"), F.col("rank").alias("place"))
+    both = F.inline(F.array(in_genre, overall))
+    return titles.select("movie_id", "share", "share_in_genre", both)
 
 
-def _best_unseen(candidates: list[DataFrame], viewings: DataFrame, count: int) -> DataFrame:
-    """One shuffle by viewer, who has at most three rows per title however much they watch."""
-    offers = union_all(rows.select("user_id", "movie_id", "weight") for rows in candidates)
+def _best_unseen(offers: DataFrame, viewings: DataFrame, count: int) -> DataFrame:
     history = viewings.select("user_id", "movie_id", "plays")
-    viewer = Window.partitionBy("user_id")
-    position = F.row_number().over(viewer.orderBy(F.desc("weight"), "movie_id"))
+    position = F.row_number().over(_viewer().orderBy(F.desc("weight"), "movie_id"))
     return (
         offers.unionByName(history, allowMissingColumns=True)
         .repartition("user_id")
         .groupBy("user_id", "movie_id")
         .agg(F.max("weight").alias("weight"), F.max("plays").alias("plays"))
-        .withColumn("score", F.col("weight") / (F.sum("plays").over(viewer) + PRIOR_SESSIONS))
+        .withColumn("score", F.col("weight") / (F.sum("plays").over(_viewer()) + PRIOR_SESSIONS))
         .where(F.col("plays").isNull())
         .select("user_id", position.alias("position"), "movie_id", "score")
         .where(F.col("position") <= count)

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.concurrency import run_together
 from tallyhouse.plans.viewing.reports import MINUTES, PROGRESS
 
 FEATURES = ("log_sessions", "recency_days", "avg_minutes", "avg_progress", "download_share")
@@ -28,11 +26,10 @@ def viewing_habits(sessions: DataFrame, as_of: date) -> DataFrame:
     return habits.dropna(subset="user_id")
 
 
-def assign_segments(habits: DataFrame, segments: int = 4, starts: int = 3) -> DataFrame:
+def assign_segments(habits: DataFrame, segments: int = 4) -> DataFrame:
     """Add each viewer's ``segment``, by distance over the standardised features.
 
-    K-means can settle in a poor split, so it is started several times and the tightest result is
-    kept. The habits are read more than once: pass a stored table.
+    The habits are read more than once: pass a stored table.
     """
     moments = habits.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
 
@@ -40,12 +37,13 @@ def assign_segments(habits: DataFrame, segments: int = 4, starts: int = 3) -> Da
         return F.zeroifnull((F.col(name) - mean) / spread) if spread else F.lit(0.0)
 
     position = F.array(*(standardised(name, *pair) for name, pair in zip(FEATURES, moments)))
+    # K-means can't make more segments than there are different viewers.
+    (kinds,) = habits.agg(F.least(F.approx_count_distinct(position), F.lit(segments))).first()
+    if kinds < 2:
+        return habits.withColumn("segment", F.lit(0))
     points = habits.withColumn("features", array_to_vector(position))
-    settings = {"k": segments, "maxIter": 100, "tol": 0.005, "predictionCol": "segment"}
-    attempts = (partial(KMeans(seed=seed, **settings).fit, points) for seed in range(starts))
-    models = run_together(habits.sparkSession, attempts)
-    tightest = min(models, key=lambda model: model.summary.trainingCost)
-    return tightest.transform(points).drop("features")
+    clustering = KMeans(k=kinds, maxIter=100, tol=0.005, seed=0, predictionCol="segment")
+    return clustering.fit(points).transform(points).drop("features")
 
 
 def segment_profiles(viewers: DataFrame) -> DataFrame:

@@ -1,20 +1,22 @@
-"""The tone of reviews: a naive Bayes classifier over their words and pairs of words."""
+"""The tone of reviews: a logistic regression over their words and pairs of words."""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF, NGram
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import keep_first
-from tallyhouse.plans.audience.training import is_held_out, publish_model
+from tallyhouse.plans.audience.training import is_held_out, model_folder, publish_model
 from tallyhouse.sources.warehouse import Warehouse
 
 MODEL = "sentiment"
 TONES = ["negative", "neutral", "positive"]
 
+# Without standardisation the penalty weighs most on rare terms, which are the least to be trusted.
+_FITTING = {"family": "multinomial", "regParam": 0.01, "standardization": False, "maxIter": 25}
+
 
 def labelled_texts(reviews: DataFrame) -> DataFrame:
     """One text per review, with its ``label`` if it has a valid one, and the flag ``held_out``."""
@@ -28,25 +30,18 @@ def labelled_texts(reviews: DataFrame) -> DataFrame:
     )
 
 
-def train(warehouse: Warehouse, texts: DataFrame) -> PipelineModel:
-    """Fit to the labelled texts that aren't held out, in one pass, and publish the model.
+def train(warehouse: Warehouse, texts: DataFrame) -> LogisticRegressionModel:
+    """Fit to the labelled texts that aren't held out, and publish the model.
 
-    Pairs of words tell 'not bad' from 'bad'. Terms are hashed, so the model's size is fixed however
-    large the vocabulary. The table ``sentiment_quality`` gets the accuracy on held-out texts.
+    The table ``sentiment_quality`` gets the accuracy on the held-out texts.
     """
     labelled = texts.dropna(subset="label")
     examples = labelled.where(~F.col("held_out")).select("review_text", "label")
-    # An empty text of each tone smooths the priors, and keeps the classes numbered as in TONES.
+    # An empty text of each tone gives the model all three classes, however few the examples.
     blanks = texts.sparkSession.range(1, numPartitions=1).select(F.lit(""), F.explode(F.lit(TONES)))
     tone_number = F.array_position(F.lit(TONES), F.col("label")) - 1
-    stages = [
-        RegexTokenizer(inputCol="review_text", outputCol="words", pattern=r"[^\p{L}\p{N}']+"),
-        NGram(n=2, inputCol="words", outputCol="pairs"),
-        SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=2**18, binary=True),
-        NaiveBayes(labelCol="tone_number"),
-    ]
-    model = Pipeline(stages=stages).fit(examples.union(blanks).withColumn("tone_number", tone_number))
+    numbered = examples.union(blanks).withColumn("tone_number", tone_number)
+    model = LogisticRegression(labelCol="tone_number", **_FITTING).fit(_vectorised(numbered))
 
     is_right = (F.col("predicted") == F.col("label")).cast("int")
     judged = predict(model, labelled.where("held_out"))
@@ -55,7 +50,20 @@ def train(warehouse: Warehouse, texts: DataFrame) -> PipelineModel:
     return model
 
 
-def predict(model: PipelineModel, texts: DataFrame) -> DataFrame:
+def current_model(warehouse: Warehouse) -> LogisticRegressionModel:
+    """The model that an earlier run published."""
+    return LogisticRegressionModel.load(model_folder(warehouse.latest(), MODEL))
+
+
+def predict(model: LogisticRegressionModel, texts: DataFrame) -> DataFrame:
     """The ``predicted`` tone of every review, from its whole text and nothing else."""
     tone = F.get(F.lit(TONES), F.col("prediction").cast("int")).alias("predicted")
-    return model.transform(texts).select("review_id", "label", "held_out", tone)
+    return model.transform(_vectorised(texts)).select("review_id", "label", "held_out", tone)
+
+
+def _vectorised(texts: DataFrame) -> DataFrame:
+    """Pairs of words tell 'not bad' from 'bad'. Hashing them keeps the model's size fixed."""
+    words = F.regexp_extract_all(F.lower("review_text"), F.lit(r"[\p{L}\p{N}']+"), 0)
+    paired = NGram(inputCol="words", outputCol="pairs").transform(texts.withColumn("words", words))
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=2**16)
+    return hasher.transform(paired.withColumn("terms", F.concat("words", "pairs")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +20,7 @@ def is_held_out(key: str) -> Column:
 
 
 def publish_model(
-    warehouse: Warehouse, name: str, model: PipelineModel, quality: DataFrame
+    warehouse: Warehouse, name: str, model: MLWritable, quality: DataFrame
 ) -> Snapshot:
     """Make a model the current one of its name, together with the table ``<name>_quality``."""
     load = warehouse.begin()
@@ -36,6 +36,8 @@ def publish_model(
     return load.publish()
 
 
-def load_model(snapshot: Snapshot, name: str) -> PipelineModel:
-    """The model that was last published under the name."""
-    return PipelineModel.load(f"{snapshot.root}/{snapshot.marks[f'{name}_model']}")
+def model_folder(snapshot: Snapshot, name: str) -> str:
+    """Where the model is that was last published under the name."""
+    if f"{name}_model" not in snapshot.marks:
+        raise LookupError(f"no {name} model has been trained into {snapshot.root}")
+    return f"{snapshot.root}/{snapshot.marks[f'{name}_model']}"

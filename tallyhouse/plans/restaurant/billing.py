@@ -66,10 +66,15 @@ def price_lines(
     return _priced(lines, menu_items, order_tax_rates(orders, dining_tables), "left")
 
 
+def subtotal_and_tax(price: Column, quantity: Column, rate: Column) -> tuple[Column, Column]:
+    """What a line costs before tax, and its tax."""
+    subtotal = money_or_zero(price * quantity)
+    return subtotal, money_or_zero(subtotal * rate)
+
+
 def with_line_amounts(lines: DataFrame) -> DataFrame:
     """Derive the ``LINE_AMOUNTS`` from the price, quantity and tax rate."""
-    subtotal = money_or_zero(F.col("unit_price") * F.col("quantity"))
-    tax = money_or_zero(subtotal * F.col("tax_rate"))
+    subtotal, tax = subtotal_and_tax(F.col("unit_price"), F.col("quantity"), F.col("tax_rate"))
     return lines.withColumns(dict(zip(LINE_AMOUNTS, (subtotal, tax, money(subtotal + tax)))))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import local_time, plus_minutes
 from tallyhouse.functions.money import money
-from tallyhouse.operators.combining import lookup
+from tallyhouse.operators.combining import anti_join, lookup
 
 SCAN_ADDRESS = "https://qr.example/scan/"
 CASH_PROVIDER = "InternalCashDesk"
@@ -79,7 +79,7 @@ def propagate_status(sessions: DataFrame, orders: DataFrame, lines: DataFrame) -
     # An outer join from the orders would keep a banquet's lines in one task. So the orders without
     # lines get a placeholder, and an inner join, which Spark can split, does the rest.
     line_keys = lines.select("order_id", "order_item_id")
-    bare = orders.select("order_id").join(line_keys.select("order_id").distinct(), "order_id", "anti")
+    bare = anti_join(orders.select("order_id"), line_keys, "order_id")
     slots = line_keys.unionByName(bare, allowMissingColumns=True)
     item_status = (
         F.when(F.col("order_item_id").isNull(), None)

@@ -1,4 +1,4 @@
-"""The restaurant's two batch jobs: set up the database, and produce the report pack."""
+"""The restaurant's batch jobs: check exports, set up the database, and produce the report pack."""
 
 from __future__ import annotations
 
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import money, money_or_zero
 from tallyhouse.operators.combining import union_all
+from tallyhouse.operators.integrity import violations
 from tallyhouse.operators.quarantine import Quarantine, quarantine
-from tallyhouse.plans.restaurant import billing, derive, kpis, reports
+from tallyhouse.plans.restaurant import billing, derive, kpis, normalized, reports
 from tallyhouse.plans.restaurant.schema import TABLES
 from tallyhouse.plans.restaurant.upkeep import AUDIT_EVENTS
 from tallyhouse.sources.files import read_exports
@@ -47,6 +48,19 @@ REPORT_CONTROL_COLUMNS = {
 }
 
 
+def run_checks(
+    spark: SparkSession, input_folder: str, output_folder: str, is_normalized: bool = False
+) -> Snapshot:
+    """List every broken rule of the exports in the table ``violations``, and change nothing.
+
+    Args:
+        is_normalized: Whether the exports are the twelve ``normalized`` tables, not the app's six.
+    """
+    specs = normalized.TABLES if is_normalized else TABLES
+    findings = violations(read_exports(spark, input_folder, specs), specs)
+    return Warehouse(spark, output_folder).replace({"violations": findings})
+
+
 def store_quarantined(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> Quarantine:
     """Publish the accepted rows of the six tables, and beside each the rows that it rejected."""
     outcome = quarantine(tables, TABLES)
@@ -60,6 +74,7 @@ def run_setup(
     output_folder: str,
     run_time: datetime,
     strict: bool = False,
+    is_normalized: bool = False,
 ) -> Snapshot:
     """Build the restaurant database from the app's six exports.
 
@@ -69,11 +84,13 @@ def run_setup(
 
     Args:
         strict: Raise an ``IntegrityError`` and publish nothing if any row is rejected.
+        is_normalized: Read the ten ``normalized.INPUT_TABLES`` instead of the six.
     """
-    outcome = quarantine(read_exports(spark, input_folder, TABLES), TABLES)
+    specs = normalized.INPUT_TABLES if is_normalized else TABLES
+    outcome = quarantine(read_exports(spark, input_folder, specs), specs)
     if strict:
         refuse_if_any(outcome.verdicts)
-    sound = dict(outcome.accepted)
+    sound = normalized.flatten(outcome.accepted) if is_normalized else dict(outcome.accepted)
     orders, seating = sound.pop("dining_orders"), sound["dining_tables"]
     lines = billing.price_lines(sound["order_items"], sound["menu_items"], orders, seating)
 
@@ -126,9 +143,8 @@ def run_reports(
 ) -> Snapshot:
     """Produce the report pack from the app's six exports, as they are."""
     tables = read_exports(spark, input_folder, TABLES)
-    orders = billing.order_totals(
-        tables["dining_orders"], tables["order_items"], tables["menu_items"], tables["dining_tables"]
-    )
+    orders, lines = tables["dining_orders"], tables["order_items"]
+    orders = billing.order_totals(orders, lines, tables["menu_items"], tables["dining_tables"])
     reported = ("order_id", "session_id", "table_id", "status", "placed_at", *billing.ORDER_AMOUNTS)
     tables["dining_orders"] = materialize(orders.select(*reported), "order-totals")
     return publish_reports(Warehouse(spark, output_folder), tables, run_time)
@@ -148,7 +164,7 @@ def publish_reports(
     conversion = reports.session_conversion(sessions, orders, tables["dining_tables"])
 
     load = warehouse.begin()
-    regulars = reports.repeat_customers(visits)
+    regulars = reports.repeat_customers(visits, customers=tables.get("customers"))
     load.write_all({**views, "repeat_customers": regulars, "session_conversion": conversion})
     views = {name: load.read(name) for name in views}
     today = run_time.date()

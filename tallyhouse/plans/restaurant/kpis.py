@@ -33,7 +33,9 @@ def with_branch_hour(sessions: DataFrame, dining_tables: DataFrame) -> DataFrame
     return _at_branch(sessions, dining_tables).withColumns(start)
 
 
-def daily_branch_sales(orders: DataFrame, payments: DataFrame, dining_tables: DataFrame) -> DataFrame:
+def daily_branch_sales(
+    orders: DataFrame, payments: DataFrame, dining_tables: DataFrame
+) -> DataFrame:
     """Orders, sales, cash, tips and payment issues per branch and day of ordering.
 
     Sales leave out cancelled orders. Cash and tips don't, since that money was taken all the same.

@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.concurrency import run_together
 from tallyhouse.operators.changelog import current_rows
-from tallyhouse.operators.combining import lookup, union_all
+from tallyhouse.operators.combining import anti_join, lookup, union_all
 from tallyhouse.operators.timeline import MAX_TASK_ROWS, Timeline
 from tallyhouse.plans.restaurant import billing, replay
+from tallyhouse.plans.restaurant.schema import DINING_TABLES, MENU_ITEMS, ORDER_TABLES
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import IDS_PER_PARTITION, Load, Snapshot, Warehouse, by_id_range
 
@@ -30,6 +31,9 @@ PAYMENTS = "payments"
 ORDERS = "dining_orders"
 EVERYTHING = (LINES, PAYMENTS, ORDERS)
 
+# The exports that a ledger is opened from.
+OPENING_TABLES = (DINING_TABLES, MENU_ITEMS, *ORDER_TABLES)
+
 # What new lines are priced from. Rewriting these affects only the writes that arrive afterwards.
 MENU_PRICES = "menu_prices"
 ORDER_TAX_RATES = "order_tax_rates"
@@ -54,7 +58,7 @@ def open_ledger(
     """Store the opening state: lines priced, orders totalled. An open ledger is left as it is.
 
     Args:
-        tables: The restaurant tables, by name.
+        tables: The ``OPENING_TABLES``, by name.
         keep: Which of ``LINES``, ``PAYMENTS`` and ``ORDERS`` to maintain. Writes to a table that
             isn't kept are ignored, and orders are settled only if payments are kept.
     """
@@ -92,7 +96,9 @@ def apply_changes(warehouse: Warehouse, log: DataFrame) -> Snapshot:
     return load.publish()
 
 
-def post_changes(load: Load, log: DataFrame, max_task_rows: int = MAX_TASK_ROWS) -> DataFrame | None:
+def post_changes(
+    load: Load, log: DataFrame, max_task_rows: int = MAX_TASK_ROWS
+) -> DataFrame | None:
     """Post a batch of writes within a load.
 
     Args:
@@ -112,11 +118,17 @@ def post_changes(load: Load, log: DataFrame, max_task_rows: int = MAX_TASK_ROWS)
         return None
 
     entries = union_all(replay.postings(v, b.entity_type, b.key) for b, v in versions.items())
+    affected = union_all(rows.select("order_id") for rows in versions.values()).distinct()
     updates = [partial(_store_rows, load, book, rows) for book, rows in versions.items()]
     if _opening(ORDERS) in load:
-        updates.append(partial(_rebook_orders, load, entries, max_task_rows))
+        load.create(POSTINGS, entries, load.tables[ORDERS].partition_by)
+        earlier = load.matching(POSTINGS, affected, ["order_id"])
+        # A row's history only grows, so its new postings reach every order that its old ones did.
+        history = anti_join(earlier, entries, ["entity_type", "entity_id"]).unionByName(entries)
+        updates.insert(0, partial(_rebook_orders, load, affected, history, max_task_rows))
+        updates.append(partial(load.upsert, POSTINGS, history, ["order_id"], replacing=affected))
     run_together(load.spark, updates)
-    return entries.select("order_id").distinct()
+    return affected
 
 
 @dataclass(frozen=True)
@@ -126,7 +138,7 @@ class _Book:
     table: str
     entity_type: str
     written: tuple[str, ...]
-    pick: Callable[[Load, DataFrame], DataFrame]
+    pick: Callable[[DataFrame], DataFrame]
     versions: Callable[[DataFrame, DataFrame, Timeline], DataFrame]
 
     @property
@@ -138,26 +150,19 @@ class _Book:
         return f"journal_{self.table}"
 
 
-def _listed_line_changes(load: Load, log: DataFrame) -> DataFrame:
-    """The writes to lines, with today's price and rate attached so that replays keep them."""
-    rates = load.matching(ORDER_TAX_RATES, log, ["order_id"])
-    rated = lookup(replay.line_changes(log), rates, "order_id")
-    return lookup(rated, load.read(MENU_PRICES), "menu_item_id")
-
-
 _BOOKS = (
     _Book(
         table=LINES,
         entity_type=replay.LINE,
         written=(*replay.LINE_VALUES, *billing.LINE_AMOUNTS),
-        pick=_listed_line_changes,
+        pick=replay.line_changes,
         versions=replay.line_versions,
     ),
     _Book(
         table=PAYMENTS,
         entity_type=replay.PAYMENT,
         written=replay.PAYMENT_VALUES,
-        pick=lambda _, log: replay.payment_changes(log),
+        pick=replay.payment_changes,
         versions=replay.payment_versions,
     ),
 )
@@ -180,8 +185,7 @@ def _opening_orders(load: Load, tables: Mapping[str, DataFrame], run_time: datet
 
 def _replay(load: Load, book: _Book, log: DataFrame, max_task_rows: int) -> DataFrame | None:
     """Journal the new writes, and return every version of the rows that they touch."""
-    layout = load.tables[book.table].partition_by
-    new_writes = load.append_new(book.journal, book.pick(load, log), ["seq"], layout)
+    new_writes = _journal(load, book, book.pick(log))
     if not new_writes.inputFiles():
         return None
     opening = load.matching(_opening(book.table), new_writes, [book.key])
@@ -190,25 +194,28 @@ def _replay(load: Load, book: _Book, log: DataFrame, max_task_rows: int) -> Data
     return materialize(book.versions(opening, history, timeline), "versions")
 
 
+def _journal(load: Load, book: _Book, writes: DataFrame) -> DataFrame:
+    """Record the writes that are new. Those to lines get today's price and rate, for good."""
+    fresh = writes.distinct()
+    if book.journal in load:
+        fresh = anti_join(fresh, load.matching(book.journal, writes, ["seq"]), "seq", unique=True)
+    if book.table == LINES:
+        fresh = lookup(fresh, load.matching(ORDER_TAX_RATES, writes, ["order_id"]), "order_id")
+        fresh = lookup(fresh, load.read(MENU_PRICES), "menu_item_id")
+    return load.append(book.journal, fresh, load.tables[book.table].partition_by)
+
+
 def _store_rows(load: Load, book: _Book, versions: DataFrame) -> None:
     rows = current_rows(versions, book.key, load.columns(book.table), book.written)
     load.upsert(book.table, rows, [book.key], replacing=versions)
 
 
-def _rebook_orders(load: Load, entries: DataFrame, max_task_rows: int) -> None:
-    """Replace the postings of the replayed rows, and sum up the orders that they go to.
-
-    A row's history only grows, so its new postings reach every order that its old ones did.
-    """
-    if POSTINGS in load:
-        load.upsert(POSTINGS, entries, ["order_id", "entity_type", "entity_id"])
-    else:
-        load.write(POSTINGS, entries, load.tables[ORDERS].partition_by)
-    opening = load.matching(_opening(ORDERS), entries, ["order_id"])
-    history = load.matching(POSTINGS, entries, ["order_id"])
+def _rebook_orders(load: Load, affected: DataFrame, history: DataFrame, max_task_rows: int) -> None:
+    """Work out the affected orders anew, from their opening state and all their postings."""
+    opening = load.matching(_opening(ORDERS), affected, ["order_id"])
     if _opening(PAYMENTS) in load:
         timeline = Timeline.measure(history, "order_id", "seq", max_task_rows)
         orders = replay.settled_after(opening, history, timeline)
     else:
         orders = replay.orders_after(opening, history)
-    load.upsert(ORDERS, orders, ["order_id"], replacing=entries)
+    load.upsert(ORDERS, orders, ["order_id"], replacing=affected)

@@ -145,7 +145,7 @@ def quarantine_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delete_with_actions(spark: SparkSession, folder: str) -> DataFrame:
-    """Purge cancelled orders, then expired sessions, then lapsed customers; what befell each row."""
+    """Purge cancelled orders, expired sessions and lapsed customers; what befell each row."""
     specs = (QR_SESSIONS, *ORDER_TABLES)
     tables = dict(ParquetTables(spark, folder, specs))
     orders, sessions = tables["dining_orders"], tables["qr_sessions"]

@@ -12,8 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import money, money_or_zero
-from tallyhouse.operators.changelog import OPENING, row_versions, touch_updated_at
+from tallyhouse.functions.money import money
+from tallyhouse.operators.changelog import OPENING, row_versions, touch_updated_at, with_previous
 from tallyhouse.operators.combining import lookup
 from tallyhouse.operators.timeline import Timeline
 from tallyhouse.plans.restaurant import billing
@@ -38,13 +38,13 @@ BOOKED = {"subtotal_amount": "subtotal", "tax_amount": "tax", "paid_amount": "pa
 
 
 def line_changes(log: DataFrame) -> DataFrame:
-    """The distinct writes to lines in a ledger log."""
+    """The writes to lines in a ledger log."""
     named = log.withColumnRenamed("status", "item_status")
     return _changes(named, LINE, "order_item_id", LINE_VALUES)
 
 
 def payment_changes(log: DataFrame) -> DataFrame:
-    """The distinct writes to payments in a ledger log."""
+    """The writes to payments in a ledger log."""
     return _changes(log, PAYMENT, "payment_id", PAYMENT_VALUES)
 
 
@@ -57,30 +57,45 @@ def line_versions(opening: DataFrame, changes: DataFrame, timeline: Timeline) ->
     Those two serve only a write that creates its line. An update that names no price or rate keeps
     the one that the guest agreed to, even if the dish changes.
     """
+    counted = F.when(F.col("present") & billing.is_billed(), F.col("quantity"))
+    versions = row_versions(opening, changes).withColumn("billed_quantity", counted)
+    versions = with_previous(versions, timeline, ["order_id", "billed_quantity"])
+
     is_new = F.col("is_new")
     fallbacks = {"unit_price": "list_price", "tax_rate": "order_tax_rate"}
-    versions = row_versions(opening, changes, timeline).withColumns(
+    versions = versions.withColumns(
         {own: F.coalesce(own, F.when(is_new, F.col(listed))) for own, listed in fallbacks.items()}
     )
     # A new line without a value passes on zero, so nothing leaks in from before a delete.
-    agreed = {f"_agreed_{own}": F.coalesce(own, F.when(is_new, 0)) for own in fallbacks}
+    agreed = {f"agreed_{own}": F.coalesce(own, F.when(is_new, 0)) for own in fallbacks}
     inherited = {
         own: F.coalesce(own, F.when(~is_new, F.col(earlier))).cast(opening.schema[own].dataType)
         for own, earlier in zip(fallbacks, agreed)
     }
     versions = timeline.last_before(versions, agreed).withColumns(inherited)
-    versions = billing.with_line_amounts(versions.drop(*agreed, *fallbacks.values()))
-    billed = {
-        "subtotal": F.when(billing.is_billed(), F.col("line_subtotal")),
-        "tax": F.when(billing.is_billed(), F.col("line_tax")),
+
+    def share(order: str, *price_quantity_rate: str) -> Column:
+        subtotal, tax = billing.subtotal_and_tax(*map(F.col, price_quantity_rate))
+        return _share(order, subtotal=subtotal, tax=tax)
+
+    before = ("agreed_unit_price", "previous.billed_quantity", "agreed_tax_rate")
+    shares = {
+        "share": share("order_id", "unit_price", "billed_quantity", "tax_rate"),
+        "share_before": share("previous.order_id", *before),
     }
-    return _with_shares(versions, timeline, billed)
+    working = ("previous", "billed_quantity", *agreed, *fallbacks.values())
+    return billing.with_line_amounts(versions.withColumns(shares).drop(*working))
 
 
 def payment_versions(opening: DataFrame, changes: DataFrame, timeline: Timeline) -> DataFrame:
     """Every version of the payments. Saving a payment unchanged doesn't count as an update."""
-    versions = touch_updated_at(row_versions(opening, changes, timeline), timeline, PAYMENT_VALUES)
-    return _with_shares(versions, timeline, {"paid": billing.collected_amount()})
+    versions = row_versions(opening, changes).withColumn("paid", billing.collected_amount())
+    versions = with_previous(versions, timeline, [*PAYMENT_VALUES, "paid"])
+    shares = {
+        "share": _share("order_id", paid=F.col("paid")),
+        "share_before": _share("previous.order_id", paid=F.col("previous.paid")),
+    }
+    return touch_updated_at(versions, PAYMENT_VALUES).withColumns(shares).drop("previous", "paid")
 
 
 def postings(versions: DataFrame, entity_type: str, key: str) -> DataFrame:
@@ -144,17 +159,13 @@ def settled_after(opening: DataFrame, entries: DataFrame, timeline: Timeline) ->
 def _changes(log: DataFrame, entity_type: str, key: str, values: tuple[str, ...]) -> DataFrame:
     present = (F.col("op") != "DELETE").alias("present")
     writes = log.where(F.col("entity_type") == entity_type)
-    return writes.select(F.col("entity_id").alias(key), "seq", "changed_at", present, *values).distinct()
+    return writes.select(F.col("entity_id").alias(key), "seq", "changed_at", present, *values)
 
 
-def _with_shares(versions: DataFrame, timeline: Timeline, amounts: Mapping[str, Column]) -> DataFrame:
-    """Add each version's ``share`` in the amounts of its order, and the ``share_before`` it."""
-    parts = (
-        money_or_zero(F.when(F.col("present"), amounts.get(name, 0))).alias(name)
-        for name in BOOKED.values()
-    )
-    shared = versions.withColumn("share", F.struct("order_id", *parts))
-    return timeline.last_before(shared, {"share_before": F.col("share")})
+def _share(order: str, **amounts: Column) -> Column:
+    """What one version of a row contributes to the amounts of its order."""
+    parts = (money(amounts.get(name, F.lit(0))).alias(name) for name in BOOKED.values())
+    return F.struct(F.col(order).alias("order_id"), *parts)
 
 
 def _booked(orders: DataFrame, booked: Mapping[str, str]) -> DataFrame:

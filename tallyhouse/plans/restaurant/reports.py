@@ -58,7 +58,8 @@ def reprice_shortlist(
 ) -> DataFrame:
     """Dishes that make up much of a branch's revenue at a thin margin."""
     return (
-        item_performance.where((F.col("revenue_mix_pct") >= min_mix_pct) & (_margin() < margin_below))
+        item_performance.where(F.col("revenue_mix_pct") >= min_mix_pct)
+        .where(_margin() < margin_below)
         .drop("sku", "avg_selling_price")
         .orderBy("branch_code", F.desc("gross_sales"), "item_id")
     )
@@ -76,7 +77,9 @@ def star_items(
     )
 
 
-def payment_reliability(funnel: DataFrame, run_date: date, days: int = RELIABILITY_DAYS) -> DataFrame:
+def payment_reliability(
+    funnel: DataFrame, run_date: date, days: int = RELIABILITY_DAYS
+) -> DataFrame:
     """Recent failures and takings per method and provider, the least reliable first."""
     attempts, failures = F.sum("payment_attempts"), F.sum("failed_count")
     return (
@@ -110,13 +113,16 @@ def table_productivity(turnover: DataFrame) -> DataFrame:
     ).orderBy("branch_code", "position")
 
 
-def repeat_customers(visits: DataFrame, min_visits: int = 3, top: int = 25) -> DataFrame:
+def repeat_customers(
+    visits: DataFrame, min_visits: int = 3, top: int = 25, customers: DataFrame | None = None
+) -> DataFrame:
     """For the loyalty programme: the most valuable regulars among the ``session_orders``.
 
-    Every order that wasn't cancelled counts as a visit, even several in one session.
+    Every order that wasn't cancelled counts as a visit, even several in one session. Given a table
+    of ``customers``, each is listed with their ``full_name``.
     """
     orders, value = F.sum("live_orders"), F.sum("order_value")
-    return (
+    regulars = (
         visits.where(F.col("customer_id").isNotNull() & (F.col("live_orders") > 0))
         .groupBy("customer_id")
         .agg(
@@ -125,12 +131,16 @@ def repeat_customers(visits: DataFrame, min_visits: int = 3, top: int = 25) -> D
             money(value).alias("lifetime_value"),
         )
         .where(F.col("visit_count") >= min_visits)
-        .orderBy(F.desc("lifetime_value"), "customer_id")
-        .limit(top)
     )
+    if customers is not None:
+        names = customers.select("customer_id", "full_name")
+        regulars = regulars.join(names, "customer_id", "left")
+    return regulars.orderBy(F.desc("lifetime_value"), "customer_id").limit(top)
 
 
-def session_conversion(sessions: DataFrame, orders: DataFrame, dining_tables: DataFrame) -> DataFrame:
+def session_conversion(
+    sessions: DataFrame, orders: DataFrame, dining_tables: DataFrame
+) -> DataFrame:
     """Per branch, the share of sessions that led to an order, even a cancelled one; best first."""
     ordered = orders.select("session_id", F.lit(True).alias("has_order")).distinct()
     everyone, converted = F.count("*"), F.count("has_order")

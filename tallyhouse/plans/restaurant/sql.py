@@ -409,8 +409,8 @@ CHECK_PREDICATES = union_all(
 )
 
 CHECK_DOMAINS = union_all(
-    _offenders(table, column, f"{folded(column)} NOT IN {allowed.split()}", f"{column} AS bad_value")
-    for table, column, allowed in [
+    _offenders(table, name, f"{folded(name)} NOT IN {allowed.split()}", f"{name} AS bad_value")
+    for table, name, allowed in [
         ("qr_sessions", "status", "active checkout_pending closed expired"),
         ("dining_orders", "status", "placed in_prep ready served completed cancelled"),
         ("order_items", "item_status", "pending preparing served voided"),
@@ -569,14 +569,14 @@ SELECT order_id, order_item_id, stage AS order_status,
 FROM implied JOIN stages USING (stage) LEFT JOIN order_items USING (order_id)
 """
 
-_CAPTURED_SHARE = "CASE p.status WHEN 'FAILED' THEN 0 WHEN 'PARTIALLY_REFUNDED' THEN 0.75 ELSE 1 END"
+_SHARE_KEPT = "CASE p.status WHEN 'FAILED' THEN 0 WHEN 'PARTIALLY_REFUNDED' THEN 0.75 ELSE 1 END"
 
 DERIVE_PAYMENTS = f"""
 SELECT order_id, method, if(method = 'CASH', 'InternalCashDesk', provider) AS provider,
        if(method = 'CASH' OR p.status = 'FAILED', NULL, {_padded("TXN-", "order_id", 10)})
            AS provider_transaction_id,
        p.status, total_amount AS amount, {cents("total_amount * 0.1")} AS tip_amount,
-       {cents(f"total_amount * {_CAPTURED_SHARE}")} AS captured_amount,
+       {cents(f"total_amount * {_SHARE_KEPT}")} AS captured_amount,
        if(p.status = 'FAILED', NULL,
           coalesce(completed_at, served_at, placed_at + INTERVAL 45 MINUTE)) AS paid_at
 FROM dining_orders o JOIN ({ORDER_TOTALS}) USING (order_id)
@@ -636,8 +636,8 @@ RESTAURANT_SETUP_JOB = _WITH_ACCEPTED + union_all(
     SELECT '{table}' AS table_name, count(*) AS stored_rows,
            {f"(SELECT count(*) FROM {table}) - count(*)" if table in _KEYS else 0} AS rejected_rows,
            {_total(column) if column else "NULL"}::DECIMAL(18,2) AS control_total,
-           {"count(*) FILTER (status = 'COMPLETED')" if table == "dining_orders" else "NULL::BIGINT"}
-               AS completed_orders
+           {"count(*) FILTER (status = 'COMPLETED')" if table == "dining_orders" else "NULL"}
+               ::BIGINT AS completed_orders
     FROM ({_OVER_ACCEPTED} FROM ({rows}))
     """
     for table, rows, column in [
@@ -653,7 +653,9 @@ RESTAURANT_SETUP_JOB = _WITH_ACCEPTED + union_all(
 )
 
 RESTAURANT_REPORT_JOB = union_all(
-    f"SELECT '{name}' AS name, count(*) AS row_count, {_total(column)} AS control_total FROM ({rows})"
+    f"""
+    SELECT '{name}' AS name, count(*) AS row_count, {_total(column)} AS control_total FROM ({rows})
+    """
     for name, rows, column in [
         ("daily_branch_sales", DAILY_BRANCH_SALES, "gross_order_value"),
         ("menu_item_performance", MENU_ITEM_PERFORMANCE, "gross_sales"),

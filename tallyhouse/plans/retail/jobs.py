@@ -77,7 +77,8 @@ def run_analysis(
         }
     )
     results = load.publish()
-    reports.register_lookups(stored)
+    reports.register_profit_ratio(stored)
+    reports.register_employee_revenue(stored)
     return results
 
 

@@ -22,6 +22,11 @@ def retail_clean_dates(spark: SparkSession, folder: str) -> DataFrame:
     return lines.clean_dates(read_table(spark, folder, ORDER_LINES))
 
 
+def category_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of distinct products under each spelling of a category."""
+    return lines.category_distribution(read_table(spark, folder, ORDER_LINES))
+
+
 def quarterly_sales(spark: SparkSession, folder: str, category: str = jobs.CATEGORY) -> DataFrame:
     """The quarterly sales trend of one category."""
     return reports.quarterly_sales(retail_clean_dates(spark, folder), category)
@@ -43,8 +48,10 @@ def employee_profit_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profit_ratio(spark: SparkSession, folder: str) -> DataFrame:
-    """Profit over sales for every employee and category; see ``register_lookups`` for one pair."""
-    return reports.profit_ratio_grid(read_table(spark, folder, ORDER_LINES))
+    """Profit over sales for every employee and category. SQL gets a lookup for any one pair."""
+    sold = read_table(spark, folder, ORDER_LINES)
+    reports.register_profit_ratio(sold)
+    return reports.profit_ratio_grid(sold)
 
 
 def employee_profitability(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,5 +65,7 @@ def employee_revenue(
     first_day: date = jobs.FIRST_DAY,
     last_day: date = jobs.LAST_DAY,
 ) -> DataFrame:
-    """Every employee's sales and profit in a date range; see ``register_lookups`` for just one."""
-    return reports.employee_revenue(retail_clean_dates(spark, folder), first_day, last_day)
+    """Every employee's sales and profit in a date range. SQL gets the same for any one employee."""
+    sold = retail_clean_dates(spark, folder)
+    reports.register_employee_revenue(sold)
+    return reports.employee_revenue(sold, first_day, last_day)

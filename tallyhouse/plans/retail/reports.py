@@ -17,6 +17,7 @@ from tallyhouse.functions.bands import discount_band
 from tallyhouse.functions.money import money, percent, ratio
 from tallyhouse.functions.text import fold, fold_sql, is_one_of
 from tallyhouse.operators.numbering import copy_to_each
+from tallyhouse.sources.scratch import materialize
 
 
 def quarterly_sales(lines: DataFrame, category: str) -> DataFrame:
@@ -100,10 +101,11 @@ def profit_ratios(lines: DataFrame) -> DataFrame:
 
 def profit_ratio_grid(lines: DataFrame) -> DataFrame:
     """The ratio for every known employee and every known category; null where they never met."""
-    employees = lines.select("id_employee").dropna().distinct()
-    categories = lines.select("category").dropna().distinct()
-    grid = copy_to_each(categories.withColumn("category_key", fold(F.col("category"))), employees)
-    answered = grid.join(profit_ratios(lines), ["id_employee", "category_key"], "left")
+    sums = materialize(_sums(lines, "id_employee", "category"), "employee-sums")
+    employees = sums.select("id_employee").dropna().distinct()
+    categories = sums.select("category", fold(F.col("category")).alias("category_key"))
+    grid = copy_to_each(categories.dropna().distinct(), employees)
+    answered = grid.join(profit_ratios(sums), ["id_employee", "category_key"], "left")
     return answered.select("id_employee", "category", "profitability_ratio")
 
 
@@ -118,26 +120,24 @@ def employee_revenue(lines: DataFrame, first_day: date, last_day: date) -> DataF
     return employees.agg(within_range("sales"), within_range("profit"))
 
 
-def register_lookups(lines: DataFrame) -> None:
-    """Offer the two per-employee reports to SQL users, for the rest of the session::
-
-        SELECT profit_ratio(7, 'Furnishings');
-        SELECT * FROM employee_revenue(7, DATE'2016-12-01', DATE'2016-12-31');
-
-    The lines themselves become the view ``retail_lines``.
-    """
-    spark = lines.sparkSession
-    lines.createOrReplaceTempView("retail_lines")
+def register_profit_ratio(lines: DataFrame) -> None:
+    """Let SQL users of this session ask, say, ``SELECT profit_ratio(7, 'Furnishings')``."""
     profit_ratios(lines).createOrReplaceTempView("retail_profit_ratios")
-    spark.sql(f"""
+    lines.sparkSession.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION profit_ratio(employee BIGINT, category STRING)
         RETURNS DECIMAL(18,2)
         RETURN SELECT max(profitability_ratio)
                FROM retail_profit_ratios
                WHERE id_employee = employee AND category_key = {fold_sql("category")}
     """)
-    spark.sql("""
-        CREATE OR REPLACE TEMPORARY FUNCTION employee_revenue(employee BIGINT, since DATE, until DATE)
+
+
+def register_employee_revenue(lines: DataFrame) -> None:
+    """Likewise for ``SELECT * FROM employee_revenue(7, DATE'2016-12-01', DATE'2016-12-31')``."""
+    lines.createOrReplaceTempView("retail_lines")
+    lines.sparkSession.sql("""
+        CREATE OR REPLACE TEMPORARY FUNCTION employee_revenue(
+            employee BIGINT, since DATE, until DATE)
         RETURNS TABLE (total_sales DECIMAL(18,2), total_profit DECIMAL(18,2))
         RETURN SELECT sum(sales), sum(profit)
                FROM retail_lines

@@ -96,7 +96,13 @@ RETAIL_ANALYSIS_JOB = union_all(
         ("raw_checks", RAW_CHECKS, "NULL", "NULL", "total_orders null_order_dates"),
         ("category_distribution", CATEGORY_DISTRIBUTION, "category", "NULL", "num_products"),
         ("quarterly_sales", QUARTERLY_SALES, "quarter", "NULL", "total_sales"),
-        ("discount_impact", DISCOUNT_IMPACT, "category", "discount_level", "num_order total_profit"),
+        (
+            "discount_impact",
+            DISCOUNT_IMPACT,
+            "category",
+            "discount_level",
+            "num_order total_profit",
+        ),
         (
             "segment_top_categories",
             SEGMENT_TOP_CATEGORIES,

@@ -55,7 +55,8 @@ def movies(raw: DataFrame) -> DataFrame:
 def watch_history(raw: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Distinct sessions of a plausible length and progress, with both filled in."""
     rules = {"device_type": _label, "location_country": lambda text: _country(fill_unknown(text))}
-    filled = _imputed(distinct_rows(raw, [*SESSION_MEASURES, "user_rating"]), SESSION_MEASURES, keep)
+    sessions = distinct_rows(raw, [*SESSION_MEASURES, "user_rating"])
+    filled = _imputed(sessions, SESSION_MEASURES, keep)
     return apply_rules(range_filter(filled, PLAUSIBLE_SESSION), rules)
 
 

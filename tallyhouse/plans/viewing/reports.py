@@ -31,9 +31,9 @@ def count_copies(rows: DataFrame, *columns: str | Column) -> DataFrame:
 
 def watch_time_by(sessions: DataFrame, described: DataFrame, key: str, label: str) -> DataFrame:
     """Per label of the users or titles: the ``timed_sessions`` and their total ``minutes``."""
-    per_key = sessions.groupBy(key).agg(F.count(MINUTES).alias("timed"), F.sum(MINUTES).alias("sum"))
+    sums = sessions.groupBy(key).agg(F.count(MINUTES).alias("timed"), F.sum(MINUTES).alias("sum"))
     return (
-        lookup(count_copies(described, key, label), per_key.where("timed > 0"), key, "inner")
+        lookup(count_copies(described, key, label), sums.where("timed > 0"), key, "inner")
         .groupBy(label)
         .agg(_weighted_sum("timed").alias("timed_sessions"), _weighted_sum("sum").alias("minutes"))
     )

@@ -201,9 +201,16 @@ FROM sized JOIN ({STRICT_WATCH_HISTORY}) USING (user_id) WHERE watch_date >= coh
 GROUP BY 1, 2, 3
 """
 
+# What ``approx_title_reach`` estimates.
+EXACT_TITLE_REACH = f"""
+SELECT movie_id, count(*), count(DISTINCT user_id), count(DISTINCT session_id)
+FROM {_trimmed("watch_history")} WHERE movie_id IS NOT NULL GROUP BY 1
+"""
+
 
 def _distinct(table: str) -> str:
-    return f"(SELECT DISTINCT CASE WHEN COLUMNS(*) NOT IN {MARKERS} THEN COLUMNS(*) END FROM {table})"
+    unmarked = f"CASE WHEN COLUMNS(*) NOT IN {MARKERS} THEN COLUMNS(*) END"
+    return f"(SELECT DISTINCT {unmarked} FROM {table})"
 
 
 def _doubles(*columns: str) -> str:

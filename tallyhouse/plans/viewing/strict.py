@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import dates
@@ -99,12 +99,12 @@ def clean(table: str, raw: DataFrame) -> DataFrame:
 def conversion_losses(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each column that stops being text: how many values were blank, converted or lost."""
 
-    def counts(name: str) -> dict[str, Column]:
-        supplied, converted = F.count(f"_raw_{name}"), F.count(name)
+    def counts(name: str) -> dict[str, str]:
+        supplied, converted = f"count(_raw_{name})", f"count({name})"
         return {
-            "blank_count": F.count("*") - supplied,
+            "blank_count": f"count(*) - {supplied}",
             "converted_count": converted,
-            "lost_count": supplied - converted,
+            "lost_count": f"{supplied} - {converted}",
         }
 
     def losses(table: str, raw: DataFrame) -> DataFrame:

@@ -107,9 +107,12 @@ def read_csv(
     return _with_declared_types(markers_to_null(rows, missing_markers), spec)
 
 
-def write_csv(rows: DataFrame, path: str, record_end: str = "\n") -> None:
-    """Write headed CSV files to a new folder, in the dialect that ``read_csv`` reads."""
-    rows.write.options(**_CSV_DIALECT).csv(path, lineSep=record_end)
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write headed CSV files to a new folder, in the dialect that ``read_csv`` reads.
+
+    Records end in LF. Given CRLF, Spark's writer would also rewrite the line breaks inside values.
+    """
+    rows.write.options(**_CSV_DIALECT).csv(path, lineSep="\n")
 
 
 def _with_declared_types(rows: DataFrame, spec: TableSpec) -> DataFrame:

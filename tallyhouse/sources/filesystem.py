@@ -23,7 +23,7 @@ class Folder:
         """The names of the entries; none if the folder doesn't exist."""
         if not self._files.exists(self._path):
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._new_path(self._path, name))

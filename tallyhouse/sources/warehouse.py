@@ -29,6 +29,10 @@ from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.scratch import materialize, scratch_folder
 
 IDS_PER_PARTITION = 4_000_000
+MAX_FOLDERS = 64
+
+# For each partition label, the folders under the root that hold its rows.
+Folders = dict[str, list[str]]
 
 _PARTITION = "_partition"
 
@@ -41,6 +45,11 @@ def by_id_range(column: str, width: int = IDS_PER_PARTITION, partitions: int = 1
     return f"pmod({column} div {width}, {partitions})"
 
 
+def by_day(column: str) -> str:
+    """Partition by the calendar day of a date or time."""
+    return f"CAST({column} AS date)"
+
+
 def by_month(column: str) -> str:
     """Partition by the calendar month of a date or time."""
     return f"trunc(CAST({column} AS date), 'month')"
@@ -53,12 +62,12 @@ class StoredTable:
     Attributes:
         schema: Its columns, as DDL.
         partition_by: The SQL expression that labels a row's partition, if it is partitioned.
-        folders: For each partition label, the folders under the root that hold its rows.
+        folders: Where its rows are.
     """
 
     schema: str
     partition_by: str | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: Folders = field(default_factory=dict)
 
     def label(self) -> Column:
         return F.coalesce(F.expr(self.partition_by).cast("string"), F.lit("none"))
@@ -152,11 +161,12 @@ class Load(Snapshot):
         """Like ``append``, but skip the rows whose keys are stored, so that a rerun adds nothing.
 
         The stored keys are narrowed to those of the rows first. That way a small batch is sent to
-        the table, rather than the table shuffled for every batch.
+        the table, rather than the table shuffled for every batch. It takes several looks at the
+        keys of the rows, so store the rows first if those are costly to compute.
         """
-        if name in self and self.tables[name].folders:
-            rows = materialize(rows, "candidates")
-            rows = anti_join(rows, self.matching(name, rows, keys), keys, nulls_match=True)
+        if name in self:
+            known = self.matching(name, rows, keys)
+            rows = anti_join(rows, known, keys, nulls_match=True, unique=True)
         return self.append(name, rows, partition_by)
 
     def add_to_sums(
@@ -185,12 +195,16 @@ class Load(Snapshot):
         Only the partitions that hold those keys are rewritten.
         """
         replacing = rows if replacing is None else replacing
-        table = self.tables[name]
         touched = self.partitions_of(name, replacing)
         kept = anti_join(self.read(name, touched), replacing, keys, nulls_match=True)
-        written = self._store(name, table, kept.unionByName(rows))
-        untouched = {label: f for label, f in table.folders.items() if label not in touched}
-        self.tables[name] = replace(table, folders=_merged(untouched, written))
+        self._swap(name, touched, self._store(name, self.tables[name], rows, kept))
+
+    def compact(self, max_folders: int = MAX_FOLDERS) -> None:
+        """Rewrite the partitions that many appends have scattered over too many folders."""
+        for name, table in list(self.tables.items()):
+            scattered = [label for label, f in table.folders.items() if len(f) > max_folders]
+            if scattered:
+                self._swap(name, scattered, self._store(name, table, self.read(name, scattered)))
 
     def snapshot(self) -> Snapshot:
         """The tables as this load has them now, unaffected by its further changes."""
@@ -208,17 +222,27 @@ class Load(Snapshot):
         _manifests(self.spark, self.root).create_text(_manifest_name(version), manifest)
         return replace(self.snapshot(), version=version)
 
-    def _store(self, name: str, table: StoredTable, rows: DataFrame) -> dict[str, list[str]]:
-        """Write rows to a new folder, and return the folders by partition label."""
+    def _swap(self, name: str, labels: Collection[str], written: Folders) -> None:
+        table = self.tables[name]
+        others = {label: parts for label, parts in table.folders.items() if label not in labels}
+        self.tables[name] = replace(table, folders=_merged(others, written))
+
+    def _store(
+        self, name: str, table: StoredTable, rows: DataFrame, kept: DataFrame | None = None
+    ) -> Folders:
+        """Write rows to a new folder, along with any that are kept from the table's own files."""
         if _ddl(rows) != table.schema:
             raise ValueError(f"{name} holds ({table.schema}), not ({_ddl(rows)})")
         folder = f"{name}/{uuid4().hex}"
         path = f"{self.root}/{folder}"
         if table.partition_by is None:
-            rows.write.parquet(path)
+            (rows if kept is None else rows.union(kept)).write.parquet(path)
             return {"": [folder]}
         # Rebalancing gathers a partition into few files, yet spreads a large one over many tasks.
+        # The kept rows are gathered already, and skip that shuffle.
         labelled = rows.withColumn(_PARTITION, table.label()).hint("rebalance", _PARTITION)
+        if kept is not None:
+            labelled = labelled.union(kept.withColumn(_PARTITION, table.label()))
         labelled.write.partitionBy(_PARTITION).parquet(path)
         prefix = f"{_PARTITION}="
         entries = [entry for entry in Folder(self.spark, path).names() if entry.startswith(prefix)]
@@ -287,5 +311,5 @@ def _ddl(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
 
 
-def _merged(old: Mapping[str, list[str]], new: Mapping[str, list[str]]) -> dict[str, list[str]]:
+def _merged(old: Folders, new: Folders) -> Folders:
     return {label: old.get(label, []) + new.get(label, []) for label in sorted({*old, *new})}

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.plans.restaurant import ledger
-from tallyhouse.plans.restaurant.schema import DINING_TABLES, LEDGER_CHANGES, MENU_ITEMS, ORDER_TABLES
+from tallyhouse.plans.restaurant.schema import LEDGER_CHANGES
 from tallyhouse.sources.files import read_exports
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.runner import maintain, read_stream
@@ -40,7 +40,7 @@ def start_ledger_upkeep(
     """
     warehouse = Warehouse(spark, output_folder)
     if not ledger.is_open(warehouse.latest()):
-        tables = read_exports(spark, input_folder, (DINING_TABLES, MENU_ITEMS, *ORDER_TABLES))
+        tables = read_exports(spark, input_folder, ledger.OPENING_TABLES)
         ledger.open_ledger(warehouse, tables, run_time, keep)
     writes = read_stream(spark, changes_folder, LEDGER_CHANGES, files_per_batch)
     return maintain(warehouse, writes, ledger.post_changes, restart_folder, interval)

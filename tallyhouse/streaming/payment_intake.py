@@ -42,7 +42,8 @@ def admit_payments(load: Load, batch: DataFrame) -> None:
 
     keyed = contenders.withColumn("key", key)
     firsts = keyed.groupBy("key").agg(F.min("payment_id").alias("first_id"))
-    reason = F.when(F.col("key").isNull(), "no_key").when(F.col("payment_id") > F.col("first_id"), "retry")
+    is_retry = F.col("payment_id") > F.col("first_id")
+    reason = F.when(F.col("key").isNull(), "no_key").when(is_retry, "retry")
     decided = lookup(keyed, firsts, "key").select(*contenders.columns, reason.alias("reason"))
     decided = materialize(decided, "payment-decisions")
     winners = decided.where(F.col("reason").isNull()).drop("reason")

@@ -45,6 +45,7 @@ def maintain(
         load = warehouse.begin()
         if batch_number > load.marks.get(mark, -1):
             apply_batch(load, batch)
+            load.compact()
             load.marks[mark] = batch_number
             load.publish()
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,28 +13,42 @@ from tallyhouse.functions.money import money_or_zero
 from tallyhouse.plans.viewing import strict
 from tallyhouse.plans.viewing.reports import MINUTES
 from tallyhouse.plans.viewing.schema import WATCH_HISTORY
-from tallyhouse.sources.warehouse import Load, Warehouse, by_month
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.warehouse import Load, Warehouse, by_day
 from tallyhouse.streaming.runner import maintain
 
 DAILY_WATCH_TIME = "daily_watch_time"
 
 
 def start_watch_intake(
-    warehouse: Warehouse, raw_sessions: DataFrame, restart_folder: str, interval: str | None = None
+    warehouse: Warehouse,
+    raw_sessions: DataFrame,
+    restart_folder: str,
+    interval: str | None = None,
+    layout: Callable[[str], str] = by_day,
 ) -> StreamingQuery:
-    """Maintain a typed ``watch_history`` and its summary ``DAILY_WATCH_TIME`` from a raw stream."""
-    return maintain(warehouse, raw_sessions, take_in_sessions, restart_folder, interval)
+    """Maintain a typed ``watch_history`` and its summary ``DAILY_WATCH_TIME`` from a raw stream.
+
+    Args:
+        layout: How the typed table is partitioned by date. Choose ``by_month`` if a day's sessions
+            wouldn't fill a file.
+    """
+    apply_batch = partial(take_in_sessions, partition_by=layout("watch_date"))
+    return maintain(warehouse, raw_sessions, apply_batch, restart_folder, interval)
 
 
-def take_in_sessions(load: Load, raw: DataFrame) -> None:
+def take_in_sessions(load: Load, raw: DataFrame, partition_by: str) -> None:
     """Store the rows that haven't been seen before, and add them to their day and device.
 
     A row is known by a SHA-256 ``fingerprint`` of all its raw values. Its copies bear the same
-    date, so only the months that the batch mentions are searched for them.
+    date, so only the partitions of the batch's dates are searched for them.
     """
+    name = WATCH_HISTORY.name
     fingerprint = F.unhex(F.sha2(F.to_json(F.array(*WATCH_HISTORY.columns)), 256))
-    cleaned = strict.clean(WATCH_HISTORY.name, raw.distinct().withColumn("fingerprint", fingerprint))
-    added = load.append_new(WATCH_HISTORY.name, cleaned, ["fingerprint"], by_month("watch_date"))
+    cleaned = strict.clean(name, raw.distinct().withColumn("fingerprint", fingerprint))
+    if name in load:
+        cleaned = materialize(cleaned, "arrivals")
+    added = load.append_new(name, cleaned, ["fingerprint"], partition_by)
     increments = added.select(
         "watch_date",
         "device_type",
