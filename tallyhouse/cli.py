@@ -50,6 +50,7 @@ _OPTIONS = {
     "--files-per-batch": {"type": int, "help": "the most files to take in at once"},
     "--interval": {"help": "keep running and look for input this often, such as '1 minute'"},
     "statement": {"nargs": "?", "help": "a query; without one, the tables are listed"},
+    "--keep-versions": {"type": int, "default": 10, "help": "how many versions stay readable"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to print"},
 }
 _STREAM = ("--inbox", "--restart", "--files-per-batch", "--interval")
@@ -95,6 +96,13 @@ def show(warehouse: Warehouse, args: Namespace) -> None:
     answer.show(args.rows, truncate=False)
 
 
+@_command("--keep-versions")
+def superseded(warehouse: Warehouse, args: Namespace) -> None:
+    """List the folders that only old versions use. Nothing is deleted."""
+    for folder in warehouse.superseded_folders(args.keep_versions):
+        print(folder)
+
+
 @_command("--input")
 def viewing_strict(warehouse: Warehouse, args: Namespace) -> None:
     """Type the viewing exports, keeping every row, and produce six reports."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,9 +18,10 @@ MAX_CONCURRENT_ACTIONS = 8
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run the actions concurrently and return their results in order.
 
-    They inherit the caller's job group and scheduler pool. A failure is raised once all the
-    actions have ended, so nothing is still writing when the caller handles it.
+    They inherit the caller's job group, scheduler pool and scratch scope. A failure is raised once
+    all the actions have ended, so nothing is still writing when the caller handles it.
     """
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
     return [future.result() for future in futures]

@@ -3,8 +3,8 @@
 Adaptive execution broadcasts a side that turns out small, and otherwise splits an oversized join
 partition over several tasks. But it only splits a join that owns both its shuffles. If a side comes
 straight from a grouping on the join key, or the result goes straight into one, Spark shares the
-shuffle and the hot key stays in one task. The joins here compare their keys through an expression,
-which keeps their shuffles to themselves.
+shuffle and the hot key stays in one task. The joins here compare ``greatest(key, key)``, which is
+the key itself but doesn't look like it to the planner, and so keep their shuffles to themselves.
 """
 
 from __future__ import annotations
@@ -48,6 +48,16 @@ def anti_join(
     return _join(rows, _key_set(others, keys, unique), _names(keys), "left_anti", nulls_match)
 
 
+def within_key_range(tables: Iterable[DataFrame], others: DataFrame, key: str) -> list[DataFrame]:
+    """Each table without the rows whose key lies outside the range of the others' keys.
+
+    Those rows couldn't join anyway. If the others are a recent slice and ids follow write order,
+    this lets the Parquet reader skip the rest of history instead of shuffling it.
+    """
+    lowest, highest = others.agg(F.min(key), F.max(key)).first()
+    return [rows.where(F.col(key).between(F.lit(lowest), F.lit(highest))) for rows in tables]
+
+
 def _key_set(rows: DataFrame, keys: Keys, unique: bool) -> DataFrame:
     selected = rows.select(*_names(keys))
     return selected if unique else selected.distinct()
@@ -57,8 +67,12 @@ def _join(
     left: DataFrame, right: DataFrame, keys: list[str], how: str, nulls_match: bool
 ) -> DataFrame:
     twins = {key: f"_right_{key}" for key in keys}
-    sides = [(F.greatest(key, key), F.greatest(twin, twin)) for key, twin in twins.items()]
-    condition = [a.eqNullSafe(b) if nulls_match else a == b for a, b in sides]
+    equals = "<=>" if nulls_match else "="
+    terms = [f"greatest(`{a}`, `{a}`) {equals} greatest(`{b}`, `{b}`)" for a, b in twins.items()]
+    if not nulls_match:
+        # Spark can't infer this through the expression, and would shuffle the null keys in vain.
+        terms += [f"`{column}` IS NOT NULL" for pair in twins.items() for column in pair]
+    condition = F.expr(" AND ".join(terms))
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sizing import estimated_bytes
+
 # The longest history that one task walks alone.
 MAX_TASK_ROWS = 100_000
 
@@ -43,7 +45,7 @@ class Timeline:
         cls, rows: DataFrame, key: str, position: str, max_task_rows: int = MAX_TASK_ROWS
     ) -> Timeline:
         """Find the hot keys with a count over the two columns, unless the input is too small."""
-        if _estimated_bytes(rows) <= max_task_rows * _LEAST_BYTES_PER_ROW:
+        if estimated_bytes(rows) <= max_task_rows * _LEAST_BYTES_PER_ROW:
             return cls(key, position)
         hot = (
             rows.groupBy(key)
@@ -110,8 +112,3 @@ class Timeline:
         joined = cut.withColumns(local).join(summaries, piece, "left")
         results = (resume(F.col(carried[name]), F.col(name)).alias(name) for name in values)
         return joined.select(*(name for name in rows.columns if name not in values), *results)
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark itself plans with, which it takes from the sizes of the input files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

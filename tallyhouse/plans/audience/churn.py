@@ -8,7 +8,7 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.audience.training import is_held_out, model_folder, publish_model
@@ -82,7 +82,8 @@ def train(warehouse: Warehouse, subscribers: DataFrame) -> LogisticRegressionMod
     labelled = _vectorised(subscribers.dropna(subset="churned"))
     labelled = labelled.withColumn("label", F.col("churned").cast("double"))
     regression = LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-4)
-    model = regression.fit(labelled.where(~F.col("held_out")))
+    examples = labelled.where(~F.col("held_out")).select("features", "label")
+    model = regression.fit(examples.union(_blank_examples(subscribers.sparkSession)))
 
     unseen = labelled.where("held_out")
     area = F.lit(BinaryClassificationEvaluator().evaluate(model.transform(unseen)))
@@ -107,3 +108,10 @@ def _vectorised(subscribers: DataFrame) -> DataFrame:
     hasher = FeatureHasher(inputCols=_CATEGORIES, outputCol="categories", numFeatures=256)
     assembler = VectorAssembler(inputCols=[*_NUMBERS, "categories"], outputCol="features")
     return assembler.transform(hasher.transform(subscribers))
+
+
+def _blank_examples(spark: SparkSession) -> DataFrame:
+    """A featureless user of each kind, so that without any labels the chance comes out as even."""
+    blank = {**dict.fromkeys(_NUMBERS, F.lit(0.0)), **dict.fromkeys(_CATEGORIES, F.lit(""))}
+    users = _vectorised(spark.range(2, numPartitions=1).withColumns(blank))
+    return users.select("features", F.col("id").cast("double").alias("label"))

@@ -52,8 +52,8 @@ def menu_prices(menu_items: DataFrame) -> DataFrame:
 
 def order_tax_rates(orders: DataFrame, dining_tables: DataFrame) -> DataFrame:
     """The ``order_tax_rate`` of each order: that of its table's branch, if the table is known."""
-    rates = dining_tables.select("table_id", F.col("tax_rate").alias("order_tax_rate"))
-    return orders.join(rates, "table_id", "left").select("order_id", "order_tax_rate")
+    rated = orders.join(_table_tax_rates(dining_tables), "table_id", "left")
+    return rated.select("order_id", "order_tax_rate")
 
 
 def price_lines(
@@ -63,7 +63,7 @@ def price_lines(
 
     A price or rate that the line brings along wins, even if it is zero.
     """
-    return _priced(lines, menu_items, order_tax_rates(orders, dining_tables), "left")
+    return _priced(lines, menu_items, orders, dining_tables, "left")
 
 
 def subtotal_and_tax(price: Column, quantity: Column, rate: Column) -> tuple[Column, Column]:
@@ -82,7 +82,7 @@ def order_totals(
     orders: DataFrame, lines: DataFrame, menu_items: DataFrame, dining_tables: DataFrame
 ) -> DataFrame:
     """``total_orders`` from lines that aren't priced yet. Lines of other orders drop out early."""
-    priced = _priced(lines, menu_items, order_tax_rates(orders, dining_tables), "inner")
+    priced = _priced(lines, menu_items, orders, dining_tables, "inner")
     return total_orders(orders, priced, dining_tables)
 
 
@@ -138,9 +138,18 @@ def complete_orders(orders: DataFrame, covered_at: Column) -> DataFrame:
     return orders.withColumns({"status": status, "completed_at": completed_at})
 
 
-def _priced(lines: DataFrame, menu_items: DataFrame, rates: DataFrame, how: str) -> DataFrame:
-    listed = lookup(lines, rates, "order_id", how)
-    listed = listed.join(menu_prices(menu_items), "menu_item_id", "left")
+def _table_tax_rates(dining_tables: DataFrame) -> DataFrame:
+    return dining_tables.select("table_id", F.col("tax_rate").alias("order_tax_rate"))
+
+
+def _priced(
+    lines: DataFrame, menu_items: DataFrame, orders: DataFrame, dining_tables: DataFrame, how: str
+) -> DataFrame:
+    listed = (
+        lookup(lines, orders.select("order_id", "table_id"), "order_id", how)
+        .join(_table_tax_rates(dining_tables), "table_id", "left")
+        .join(menu_prices(menu_items), "menu_item_id", "left")
+    )
     filled = {
         "unit_price": F.coalesce("unit_price", "list_price"),
         "tax_rate": F.coalesce("tax_rate", "order_tax_rate"),

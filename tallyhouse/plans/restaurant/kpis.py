@@ -71,11 +71,12 @@ def menu_item_performance(
     The margin is against today's food cost, and the average price is per line, not per unit. The
     lines need not be priced, nor the orders totalled.
     """
-    branches = _at_branch(orders.where(is_live()), dining_tables).select("order_id", "branch_code")
+    live_orders = orders.where(is_live()).select("order_id", "table_id")
+    served = lookup(lines.where(is_billed()), live_orders, "order_id", "inner")
     own_price, quantity = F.col("unit_price"), F.col("quantity")
     # Lines at the list price are only counted, so that the menu joins the sums and not the lines.
     sold = (
-        lookup(lines.where(is_billed()), branches, "order_id", "inner")
+        _at_branch(served, dining_tables)
         .groupBy("branch_code", F.col("menu_item_id").alias("item_id"))
         .agg(
             F.count("*").alias("lines"),

@@ -23,8 +23,9 @@ from tallyhouse.operators.combining import anti_join, lookup, union_all
 from tallyhouse.operators.timeline import MAX_TASK_ROWS, Timeline
 from tallyhouse.plans.restaurant import billing, replay
 from tallyhouse.plans.restaurant.schema import DINING_TABLES, MENU_ITEMS, ORDER_TABLES
+from tallyhouse.sources.layouts import IDS_PER_PARTITION, by_id_range
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import IDS_PER_PARTITION, Load, Snapshot, Warehouse, by_id_range
+from tallyhouse.sources.warehouse import Load, Snapshot, Warehouse
 
 LINES = "order_items"
 PAYMENTS = "payments"
@@ -40,12 +41,7 @@ ORDER_TAX_RATES = "order_tax_rates"
 
 POSTINGS = "postings"
 
-_KEYS = {
-    LINES: "order_item_id",
-    PAYMENTS: "payment_id",
-    ORDERS: "order_id",
-    ORDER_TAX_RATES: "order_id",
-}
+_KEYS = {LINES: "order_item_id", PAYMENTS: "payment_id", ORDERS: "order_id"}
 
 
 def open_ledger(
@@ -65,7 +61,7 @@ def open_ledger(
     load = warehouse.begin()
     if is_open(load):
         return load.snapshot()
-    layouts = {name: by_id_range(key, ids_per_partition) for name, key in _KEYS.items()}
+    layouts = {name: by_id_range(_KEYS[name], ids_per_partition, tables[name]) for name in keep}
 
     books = {}
     if LINES in keep:
@@ -73,6 +69,7 @@ def open_ledger(
         books[LINES] = billing.price_lines(tables[LINES], menu, tables[ORDERS], seating)
         books[MENU_PRICES] = billing.menu_prices(menu)
         books[ORDER_TAX_RATES] = billing.order_tax_rates(tables[ORDERS], seating)
+        layouts[ORDER_TAX_RATES] = by_id_range("order_id", ids_per_partition, tables[ORDERS])
     if PAYMENTS in keep:
         books[PAYMENTS] = tables[PAYMENTS]
     load.write_all(books, layouts)
@@ -121,12 +118,7 @@ def post_changes(
     affected = union_all(rows.select("order_id") for rows in versions.values()).distinct()
     updates = [partial(_store_rows, load, book, rows) for book, rows in versions.items()]
     if _opening(ORDERS) in load:
-        load.create(POSTINGS, entries, load.tables[ORDERS].partition_by)
-        earlier = load.matching(POSTINGS, affected, ["order_id"])
-        # A row's history only grows, so its new postings reach every order that its old ones did.
-        history = anti_join(earlier, entries, ["entity_type", "entity_id"]).unionByName(entries)
-        updates.insert(0, partial(_rebook_orders, load, affected, history, max_task_rows))
-        updates.append(partial(load.upsert, POSTINGS, history, ["order_id"], replacing=affected))
+        updates.insert(0, partial(_rebook_orders, load, affected, entries, max_task_rows))
     run_together(load.spark, updates)
     return affected
 
@@ -210,12 +202,24 @@ def _store_rows(load: Load, book: _Book, versions: DataFrame) -> None:
     load.upsert(book.table, rows, [book.key], replacing=versions)
 
 
-def _rebook_orders(load: Load, affected: DataFrame, history: DataFrame, max_task_rows: int) -> None:
-    """Work out the affected orders anew, from their opening state and all their postings."""
-    opening = load.matching(_opening(ORDERS), affected, ["order_id"])
+def _rebook_orders(load: Load, affected: DataFrame, entries: DataFrame, max_task_rows: int) -> None:
+    """Store the new postings, and work out the affected orders anew from all that they have."""
+    by_order = ["order_id"]
+    if POSTINGS in load:
+        # A row's history only grows, so its new postings reach every order that its old ones did.
+        earlier = load.matching(POSTINGS, affected, by_order)
+        still_valid = anti_join(earlier, entries, ["entity_type", "entity_id"])
+        history = materialize(still_valid.unionByName(entries), "postings")
+        changed = {POSTINGS: history}
+    else:
+        history = load.append(POSTINGS, entries, load.tables[ORDERS].partition_by)
+        changed = {}
+
+    opening = load.matching(_opening(ORDERS), affected, by_order)
     if _opening(PAYMENTS) in load:
         timeline = Timeline.measure(history, "order_id", "seq", max_task_rows)
-        orders = replay.settled_after(opening, history, timeline)
+        changed[ORDERS] = replay.settled_after(opening, history, timeline)
     else:
-        orders = replay.orders_after(opening, history)
-    load.upsert(ORDERS, orders, ["order_id"], replacing=affected)
+        changed[ORDERS] = replay.orders_after(opening, history)
+    upserts = (partial(load.upsert, n, rows, by_order, affected) for n, rows in changed.items())
+    run_together(load.spark, upserts)

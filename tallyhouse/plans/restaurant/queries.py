@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import local_time
 from tallyhouse.operators import integrity, numbering, referential
-from tallyhouse.operators.combining import union_all
+from tallyhouse.operators.combining import union_all, within_key_range
 from tallyhouse.plans.restaurant import billing, derive, floor, jobs, kpis, ledger, reports, upkeep
 from tallyhouse.plans.restaurant.replay import LINE_VALUES, PAYMENT_VALUES
 from tallyhouse.plans.restaurant.schema import LEDGER_CHANGES, ORDER_TABLES, QR_SESSIONS, TABLES
@@ -264,8 +264,10 @@ def kpi_board(spark: SparkSession, folder: str) -> DataFrame:
     """The last week's daily KPIs per branch. Only that week's orders are totalled."""
     t, today = restaurant_tables(spark, folder), RUN_TIME.date()
     is_recent = reports.since(F.to_date("placed_at"), today, reports.BOARD_DAYS)
-    orders = _totalled(t, t["dining_orders"].where(is_recent))
-    days = kpis.daily_branch_sales(orders, t["payments"], t["dining_tables"])
+    orders, seating = t["dining_orders"].where(is_recent), t["dining_tables"]
+    lines, payments = within_key_range([t["order_items"], t["payments"]], orders, "order_id")
+    totalled = billing.order_totals(orders, lines, t["menu_items"], seating)
+    days = kpis.daily_branch_sales(totalled, payments, seating)
     return reports.kpi_board(days, today)
 
 
@@ -305,9 +307,9 @@ def session_conversion(spark: SparkSession, folder: str) -> DataFrame:
     return reports.session_conversion(t["qr_sessions"], t["dining_orders"], t["dining_tables"])
 
 
-def _totalled(t: Mapping[str, DataFrame], orders: DataFrame | None = None) -> DataFrame:
-    orders = t["dining_orders"] if orders is None else orders
-    return billing.order_totals(orders, t["order_items"], t["menu_items"], t["dining_tables"])
+def _totalled(t: Mapping[str, DataFrame]) -> DataFrame:
+    orders, lines = t["dining_orders"], t["order_items"]
+    return billing.order_totals(orders, lines, t["menu_items"], t["dining_tables"])
 
 
 def _visits(t: Mapping[str, DataFrame]) -> DataFrame:

@@ -89,7 +89,8 @@ def line_versions(opening: DataFrame, changes: DataFrame, timeline: Timeline) ->
 
 def payment_versions(opening: DataFrame, changes: DataFrame, timeline: Timeline) -> DataFrame:
     """Every version of the payments. Saving a payment unchanged doesn't count as an update."""
-    versions = row_versions(opening, changes).withColumn("paid", billing.collected_amount())
+    paid = F.when(F.col("present"), billing.collected_amount()).otherwise(0)
+    versions = row_versions(opening, changes).withColumn("paid", paid)
     versions = with_previous(versions, timeline, [*PAYMENT_VALUES, "paid"])
     shares = {
         "share": _share("order_id", paid=F.col("paid")),

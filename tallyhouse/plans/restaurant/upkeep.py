@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import local_time, month_of
-from tallyhouse.operators.combining import lookup, semi_join, union_all
+from tallyhouse.operators.combining import lookup, semi_join, union_all, within_key_range
 from tallyhouse.plans.restaurant import kpis, ledger
 from tallyhouse.plans.restaurant.schema import ORDER_TABLES
+from tallyhouse.sources.layouts import by_id_range, by_month
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import Load, Snapshot, Warehouse, by_id_range, by_month
+from tallyhouse.sources.warehouse import Load, Snapshot, Warehouse
 
 DAILY_SALES = "daily_branch_sales"
 AUDIT_EVENTS = "audit_events"
@@ -52,12 +53,11 @@ def _recompute_days(load: Load, affected_orders: DataFrame, dining_tables: DataF
     days = kpis.with_branch_day(affected, dining_tables).select(*kpis.BRANCH_DAY).distinct()
     days = materialize(days, "affected-days")
 
-    # The bound lets the Parquet reader skip the files of earlier times.
-    first_day = days.agg(F.min("business_date").cast("timestamp_ntz")).scalar()
-    recent = load.read(ledger.ORDERS).where(F.col("placed_at") >= first_day)
-    dated = kpis.with_branch_day(recent, dining_tables)
+    dated = kpis.with_branch_day(load.read(ledger.ORDERS), dining_tables)
+    (dated,) = within_key_range([dated], days, "business_date")
     orders = semi_join(dated, days, kpis.BRANCH_DAY, unique=True).drop(*kpis.BRANCH_DAY)
-    payments = semi_join(load.read(ledger.PAYMENTS), orders, "order_id", unique=True)
+    (payments,) = within_key_range([load.read(ledger.PAYMENTS)], dated, "order_id")
+    payments = semi_join(payments, orders, "order_id", unique=True)
     fresh = kpis.daily_branch_sales(orders, payments, dining_tables)
     load.upsert(DAILY_SALES, fresh, kpis.BRANCH_DAY, replacing=days)
 

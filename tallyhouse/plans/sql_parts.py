@@ -20,7 +20,7 @@ def cents(amount: str) -> str:
 
 def ratio(numerator: str, denominator: str, scale: int = 2) -> str:
     """A rounded quotient. DuckDB divides decimals as doubles, so this works in whole numbers."""
-    top, bottom = (f"(({side}) * 10000)::HUGEINT" for side in (numerator, denominator))
+    top, bottom = (f"(({n})::DECIMAL(30,4) * 10000)::HUGEINT" for n in (numerator, denominator))
     units = f"(2 * abs({top}) * {10**scale} + abs({bottom})) // nullif(2 * abs({bottom}), 0)"
     signed = f"(sign({top}) * sign({bottom}) * ({units}))::DECIMAL(24,0)"
     return f"({signed} * {10**-scale:.{scale}f})::DECIMAL(18,{scale})"

@@ -10,10 +10,12 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import run_together
 from tallyhouse.functions.numbers import parse_double
 from tallyhouse.operators import cleaning, profiling
+from tallyhouse.operators.combining import union_all
 from tallyhouse.plans.viewing import charts, imputed, jobs, reports, strict
 from tallyhouse.plans.viewing.reports import MINUTES, PROGRESS
 from tallyhouse.plans.viewing.schema import MOVIES, REVIEWS, TABLES, USERS, WATCH_HISTORY
@@ -88,6 +90,21 @@ def enrich_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return imputed.enrich_sessions(*_imputed_tables(spark, folder, None, user_columns))
 
 
+def stage_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows and columns of each table when raw, when imputed, and once joined."""
+    raw = ParquetTables(spark, folder, TABLES)
+    sessions, users, movies = _imputed_tables(spark, folder, None, None)
+    stages = {
+        "raw": raw,
+        "cleaned": dict(zip(raw, (users, movies, sessions, imputed_reviews(spark, folder)))),
+        "joined": {"enriched_sessions": imputed.enrich_sessions(sessions, users, movies)},
+    }
+    return union_all(
+        profiling.shapes(tables).select(F.lit(stage).alias("stage"), "*")
+        for stage, tables in stages.items()
+    )
+
+
 def dedup_keep_first(spark: SparkSession, folder: str) -> DataFrame:
     """The first raw account, by user id, for each email address."""
     return cleaning.keep_first(read_table(spark, folder, USERS), ["email"], order_by=["user_id"])
@@ -217,7 +234,7 @@ def _imputed_tables(
     spark: SparkSession,
     folder: str,
     session_columns: Sequence[str] | None,
-    user_columns: Sequence[str],
+    user_columns: Sequence[str] | None,
 ) -> list[DataFrame]:
     """Sessions, users and titles. The medians of the first two are found side by side."""
     steps = [

@@ -7,9 +7,10 @@ the sessions. So a heavily repeated id costs no more than any other.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.bands import age_band_closed
@@ -69,17 +70,14 @@ def avg_rating_by_device(reviews: DataFrame) -> DataFrame:
 
 def engagement_by_age(sessions: DataFrame, users: DataFrame) -> DataFrame:
     """Distinct sessions, mean length and mean progress per age band; users without an age go."""
-    band = F.when(F.col("age").isNotNull(), age_band_closed(F.col("age"))).alias("age_group")
-    viewers = count_copies(users, "user_id", band).dropna(subset="age_group")
-    return _largest_first(
-        lookup(sessions, viewers, "user_id", "inner")
-        .groupBy("age_group")
-        .agg(
-            F.count_distinct("session_id").alias("total_sessions"),
-            _weighted_mean(MINUTES).alias("average_watch_time_minutes"),
-            _weighted_mean(PROGRESS).alias("average_progress_percentage"),
-        )
+    band = age_band_closed(F.col("age")).alias("age_group")
+    viewers = count_copies(users.dropna(subset="age"), "user_id", band)
+    bands = _engagement(lookup(sessions, viewers, "user_id", "inner"), ["age_group"]).agg(
+        F.count("session_id").alias("total_sessions"),
+        _weighted_mean(MINUTES).alias("average_watch_time_minutes"),
+        _weighted_mean(PROGRESS).alias("average_progress_percentage"),
     )
+    return _largest_first(bands)
 
 
 def engagement_by_period(
@@ -87,15 +85,14 @@ def engagement_by_period(
 ) -> DataFrame:
     """Sessions, viewers, watch time and progress per month, plan and device in a date range."""
     in_range = sessions.where(F.col("watch_date").between(first_day, last_day))
-    return (
-        lookup(in_range, count_copies(users, "user_id", "subscription_plan"), "user_id", "inner")
-        .groupBy(_watch_month(), "subscription_plan", "device_type")
-        .agg(
-            F.count_distinct("session_id").alias("sessions"),
-            F.count_distinct("user_id").alias("viewers"),
-            money(_weighted_sum(MINUTES)).alias("total_watch_time_minutes"),
-            _weighted_mean(PROGRESS).alias("average_progress_percentage"),
-        )
+    viewers = count_copies(users, "user_id", "subscription_plan")
+    weighted = lookup(in_range.select("*", _watch_month()), viewers, "user_id", "inner")
+    groups = ["watch_month", "subscription_plan", "device_type"]
+    return _engagement(weighted, groups, also_by=["user_id"]).agg(
+        F.count("session_id").alias("sessions"),
+        F.count("user_id").alias("viewers"),
+        money(_weighted_sum(MINUTES)).alias("total_watch_time_minutes"),
+        _weighted_mean(PROGRESS).alias("average_progress_percentage"),
     )
 
 
@@ -111,9 +108,9 @@ def cohort_retention(sessions: DataFrame, users: DataFrame) -> DataFrame:
     months_since = F.months_between("watch_month", "cohort_month").cast("int").alias("months_since")
     active = (
         lookup(active_months, members, "user_id", "inner")
-        .where(F.col("watch_month") >= F.col("cohort_month"))
         .groupBy("cohort_month", "watch_month")
-        .agg(F.count("*").alias("active_users"))
+        .agg(F.count_if(F.col("watch_month") >= F.col("cohort_month")).alias("active_users"))
+        .where(F.col("active_users") > 0)
     )
     retention = percent(F.col("active_users"), F.col("cohort_size")).alias("retention_pct")
     return active.join(sizes, "cohort_month").select(
@@ -142,6 +139,22 @@ def title_reach(sessions: DataFrame) -> DataFrame:
     )
 
 
+def _engagement(
+    weighted: DataFrame, groups: Sequence[str], also_by: Sequence[str] = ()
+) -> GroupedData:
+    """Reduce each group to a row per distinct ``session_id``, and rows of sums per ``copies``.
+
+    Each kind of row has null in the other's column, so a plain count finds the distinct sessions,
+    and the weights multiply a few sums instead of every session.
+    """
+    weights = [*also_by, "copies"]
+    kinds = [[*groups, "session_id"], [*groups, *weights]]
+    sums = (F.sum(name).alias(name) for name in (MINUTES, PROGRESS))
+    counts = (F.count(name).alias(f"{name}_count") for name in (MINUTES, PROGRESS))
+    reduced = weighted.groupingSets(kinds, *groups, "session_id", *weights).agg(*sums, *counts)
+    return reduced.groupBy(*groups)
+
+
 def _ranked_totals(sessions: DataFrame, described: DataFrame, key: str, label: str) -> DataFrame:
     total = money(F.col("minutes")).alias("total_watch_time_minutes")
     return _largest_first(watch_time_by(sessions, described, key, label).select(label, total))
@@ -161,4 +174,4 @@ def _weighted_sum(column: str) -> Column:
 
 
 def _weighted_mean(column: str) -> Column:
-    return ratio(_weighted_sum(column), F.sum(F.when(F.col(column).isNotNull(), F.col("copies"))))
+    return ratio(_weighted_sum(column), _weighted_sum(f"{column}_count"))

@@ -277,6 +277,22 @@ JOIN ({IMPUTED_USERS}) USING (user_id)
 JOIN ({IMPUTED_MOVIES}) USING (movie_id)
 """
 
+STAGE_SHAPES = union_all(
+    f"""
+    SELECT '{stage}' AS stage, '{table}' AS table_name, count(*) AS row_count,
+           (SELECT count(*) FROM (DESCRIBE {rows}))::INTEGER AS column_count
+    FROM ({rows})
+    """
+    for stage, table, rows in [
+        *(("raw", table, f"FROM {table}") for table, _ in _TYPED_COLUMNS),
+        ("cleaned", "viewing_users", IMPUTED_USERS),
+        ("cleaned", "viewing_movies", IMPUTED_MOVIES),
+        ("cleaned", "watch_history", IMPUTED_WATCH_HISTORY),
+        ("cleaned", "viewing_reviews", IMPUTED_REVIEWS),
+        ("joined", "enriched_sessions", ENRICH_SESSIONS),
+    ]
+)
+
 # The values that ``approx_quartiles`` estimates the quartiles of.
 MEASURES_BEFORE_IMPUTING = union_all(
     f"UNPIVOT (SELECT {_doubles(*columns)} FROM {_distinct(table)}) ON COLUMNS(*)"

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -11,8 +14,7 @@ class Folder:
     """A folder, addressed through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -47,7 +49,20 @@ class Folder:
 
     def create_until_exit(self, prefix: str) -> str:
         """Make a new, uniquely named subfolder that goes when the application ends."""
-        child = self._new_path(self._path, f"{prefix}-{uuid4().hex}")
-        self._files.mkdirs(child)
+        child = self._create_unique(prefix)
         self._files.deleteOnExit(child)
         return child.toString()
+
+    @contextmanager
+    def create_briefly(self, prefix: str) -> Iterator[str]:
+        """Make a new, uniquely named subfolder that goes when the block ends."""
+        child = self._create_unique(prefix)
+        try:
+            yield child.toString()
+        finally:
+            self._files.delete(child, True)
+
+    def _create_unique(self, prefix: str) -> JavaObject:
+        child = self._new_path(self._path, f"{prefix}-{uuid4().hex}")
+        self._files.mkdirs(child)
+        return child

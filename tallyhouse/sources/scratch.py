@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +14,8 @@ from tallyhouse.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[str | None] = ContextVar("scratch scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -28,10 +34,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder that lasts until the application ends."""
+    """A new folder that lasts until the application ends, or else the ``scratch_scope``."""
+    if scope := _SCOPE.get():
+        return f"{scope}/{purpose}-{uuid4().hex}"
     return Folder(spark, shared_folder(spark)).create_until_exit(purpose)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Drop the working data of a block when it ends, so that a long stream doesn't pile it up."""
+    with Folder(spark, shared_folder(spark)).create_briefly("scope") as folder:
+        token = _SCOPE.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(token)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once and return a scan of the stored result.
 

@@ -28,31 +28,13 @@ from tallyhouse.operators.combining import anti_join, semi_join
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.scratch import materialize, scratch_folder
 
-IDS_PER_PARTITION = 4_000_000
 MAX_FOLDERS = 64
 
 # For each partition label, the folders under the root that hold its rows.
 Folders = dict[str, list[str]]
 
 _PARTITION = "_partition"
-
-
-def by_id_range(column: str, width: int = IDS_PER_PARTITION, partitions: int = 1024) -> str:
-    """Partition by runs of ids. Ids follow write order, so recent changes touch few partitions.
-
-    The runs wrap around, which bounds the number of folders however sparse the ids are.
-    """
-    return f"pmod({column} div {width}, {partitions})"
-
-
-def by_day(column: str) -> str:
-    """Partition by the calendar day of a date or time."""
-    return f"CAST({column} AS date)"
-
-
-def by_month(column: str) -> str:
-    """Partition by the calendar month of a date or time."""
-    return f"trunc(CAST({column} AS date), 'month')"
+_SLICES_PER_PARTITION = 16
 
 
 @dataclass(frozen=True)
@@ -111,6 +93,7 @@ class Snapshot:
     def partitions_of(self, name: str, rows: DataFrame) -> set[str]:
         """The stored partitions of a table that may hold the counterparts of the rows."""
         table = self.tables[name]
+        # With so few partitions, reading them all is quicker than finding out.
         if len(table.folders) <= 2:
             return set(table.folders)
         labels = rows.select(table.label()).distinct().collect()
@@ -238,9 +221,8 @@ class Load(Snapshot):
         if table.partition_by is None:
             (rows if kept is None else rows.union(kept)).write.parquet(path)
             return {"": [folder]}
-        # Rebalancing gathers a partition into few files, yet spreads a large one over many tasks.
-        # The kept rows are gathered already, and skip that shuffle.
-        labelled = rows.withColumn(_PARTITION, table.label()).hint("rebalance", _PARTITION)
+        # The kept rows come gathered by partition already, and skip the shuffle.
+        labelled = _gathered(rows.withColumn(_PARTITION, table.label()))
         if kept is not None:
             labelled = labelled.union(kept.withColumn(_PARTITION, table.label()))
         labelled.write.partitionBy(_PARTITION).parquet(path)
@@ -284,6 +266,19 @@ class Warehouse:
         load.write_all(tables)
         return load.publish()
 
+    def superseded_folders(self, keep_versions: int = 1) -> list[str]:
+        """The folders that only older versions name, for whoever wants their space back."""
+        if keep_versions < 1:
+            raise ValueError("the latest version is always kept")
+        newest_first = range(self._latest_version(), 0, -1)
+
+        def named_by(versions: range) -> set[str]:
+            tables = (table for version in versions for table in self.at(version).tables.values())
+            return {path for table in tables for part in table.folders.values() for path in part}
+
+        unused = named_by(newest_first[keep_versions:]) - named_by(newest_first[:keep_versions])
+        return [f"{self.root}/{folder}" for folder in sorted(unused)]
+
     def _latest_version(self) -> int:
         """Versions have no gaps, so a search spares listing the manifests of a long stream."""
         manifests = _manifests(self.spark, self.root)
@@ -299,6 +294,16 @@ class Warehouse:
         return present
 
 
+def _gathered(labelled: DataFrame) -> DataFrame:
+    """Bring each partition's rows into a few tasks, so that it is written as a few files.
+
+    Slicing keeps even a single partition parallel. Spark merges the slices that turn out tiny, and
+    splits those that turn out huge.
+    """
+    sliced = labelled.withColumn("_slice", F.expr(f"pmod(hash(*), {_SLICES_PER_PARTITION})"))
+    return sliced.hint("rebalance", _PARTITION, "_slice").drop("_slice")
+
+
 def _manifests(spark: SparkSession, root: str) -> Folder:
     return Folder(spark, f"{root}/_versions")
 

@@ -14,7 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.concurrency import run_together
 from tallyhouse.plans.restaurant.kpis import BRANCH_HOUR, with_branch_hour
-from tallyhouse.sources.warehouse import Load, Warehouse, by_id_range, by_month
+from tallyhouse.sources.layouts import by_id_range, by_month
+from tallyhouse.sources.warehouse import Load, Warehouse
 from tallyhouse.streaming.runner import maintain
 
 HOURLY_DEMAND = "hourly_demand"

@@ -16,8 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.concurrency import run_together
 from tallyhouse.functions.text import fold
 from tallyhouse.operators.combining import lookup, semi_join
+from tallyhouse.sources.layouts import by_id_range
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import Load, Warehouse, by_id_range
+from tallyhouse.sources.warehouse import Load, Warehouse
 from tallyhouse.streaming.runner import maintain
 
 ADMITTED = "admitted_payments"

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.spec import TableSpec
 from tallyhouse.sources.warehouse import Load, Warehouse
 
@@ -44,7 +45,8 @@ def maintain(
         mark = f"last batch of stream {query_id}"
         load = warehouse.begin()
         if batch_number > load.marks.get(mark, -1):
-            apply_batch(load, batch)
+            with scratch_scope(warehouse.spark):
+                apply_batch(load, batch)
             load.compact()
             load.marks[mark] = batch_number
             load.publish()

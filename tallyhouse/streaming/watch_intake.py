@@ -13,8 +13,9 @@ from tallyhouse.functions.money import money_or_zero
 from tallyhouse.plans.viewing import strict
 from tallyhouse.plans.viewing.reports import MINUTES
 from tallyhouse.plans.viewing.schema import WATCH_HISTORY
+from tallyhouse.sources.layouts import by_day
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import Load, Warehouse, by_day
+from tallyhouse.sources.warehouse import Load, Warehouse
 from tallyhouse.streaming.runner import maintain
 
 DAILY_WATCH_TIME = "daily_watch_time"

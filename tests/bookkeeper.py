@@ -138,7 +138,7 @@ def random_ledger(seed, writes=600):
     def write(seq):
         kind = draw.choice(["ORDER_ITEM"] * 5 + ["PAYMENT"] * 5 + ["payment"])
         op = draw.choice(["INSERT", "UPDATE", "UPDATE", "DELETE"])
-        if op == "DELETE":
+        if op == "DELETE" and draw.random() < 0.5:
             values = {}
         elif kind == "ORDER_ITEM":
             status, quantity = draw.choice(["SERVED", "VOIDED", None]), draw.choice([None, 1, 2])

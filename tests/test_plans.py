@@ -55,7 +55,11 @@ def test_totals_leave_the_free_text_on_disk(spark):
 
 @pytest.mark.parametrize(
     ("query", "column"),
-    [(restaurant.kpi_board, "placed_at"), (restaurant.payment_reliability, "created_at")],
+    [
+        (restaurant.kpi_board, "placed_at"),
+        (restaurant.kpi_board, "order_id"),
+        (restaurant.payment_reliability, "created_at"),
+    ],
 )
 def test_a_date_range_reaches_the_parquet_reader(spark, query, column):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):

@@ -1,17 +1,21 @@
 """Reading exports, and storing tables so that readers see whole loads only."""
 
 from dataclasses import replace
+from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import run_together
 from tallyhouse.functions.text import MISSING_MARKERS
 from tallyhouse.plans.restaurant.schema import DINING_TABLES, ORDER_TABLES, QR_SESSIONS
 from tallyhouse.sources import files, loads, scratch
+from tallyhouse.sources.layouts import by_id_range
 from tallyhouse.sources.spec import Field, TableSpec
-from tallyhouse.sources.warehouse import by_id_range
 from tests.restaurant_rows import RUN_TIME, dining_table, line, restaurant, session
 from tests.support import assert_same_rows, frame, sorted_tuples, tuples, write_crlf_csv, write_file
 
@@ -65,6 +69,15 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
     assert scratch.shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_scratch_scope_drops_only_what_was_made_within_it(spark):
+    lasting = scratch.materialize(spark.range(3), "numbers")
+    with scratch.scratch_scope(spark):
+        (brief,) = run_together(spark, [partial(scratch.materialize, lasting, "copy")])
+        assert brief.count() == 3
+    assert not any(Path(urlparse(file).path).exists() for file in brief.inputFiles())
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
@@ -81,6 +94,14 @@ def test_readers_see_a_load_only_once_it_is_published(spark, warehouse):
     assert first.read("a").count() == warehouse.at(1).read("a").count() == 1
 
 
+def test_a_folder_is_superseded_once_no_kept_version_names_it(spark, warehouse):
+    first = warehouse.replace({"a": spark.range(1), "b": spark.range(1)})
+    warehouse.replace({"a": spark.range(2)})
+    (old_folder,) = first.tables["a"].folders[""]
+    assert warehouse.superseded_folders() == [f"{warehouse.root}/{old_folder}"]
+    assert warehouse.superseded_folders(keep_versions=2) == []
+
+
 def test_a_failed_write_leaves_the_earlier_tables(spark, warehouse):
     warehouse.replace({"a": spark.range(1), "b": spark.range(1)})
     failing = spark.range(5).where(F.assert_true(F.col("id") < 3).isNull())
