@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import MISSING_MARKERS, sql_strings
 from tallyhouse.operators.cleaning import TOLERANCE
-from tallyhouse.operators.combining import lookup, union_all
+from tallyhouse.operators.combining import union_all
+from tallyhouse.sources.scratch import materialize
 
 Tables = Mapping[str, DataFrame]
 
@@ -104,46 +105,41 @@ def value_counts(rows: DataFrame, column: str, drop_null: bool = False) -> DataF
     return rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("row_count"))
 
 
-def histogram(values: DataFrame, bins: int = 30) -> DataFrame:
+def histogram(series: Tables, bins: int = 30) -> DataFrame:
     """Count each series of values in equal-width bins, from its minimum to its maximum.
 
     Args:
-        values: Rows of ``series``, ``value`` and ``weight``, the number of times that it counts.
+        series: By name, rows of a ``value`` and its ``weight``, the number of times that it counts.
 
     A bin holds its lower edge, and the last one also its upper edge. Empty bins are listed. A
     series with a single value gets a range of 1 around it, and one without values has no bins.
     """
-    value, lowest, highest = F.col("value"), F.col("lowest"), F.col("highest")
-    counts = (
-        values.where(value.isNotNull())
-        .groupBy("series", value.cast("double").alias("value"))
-        .agg(F.sum("weight").alias("weight"))
-        .where(F.col("weight") > 0)
-    )
-    margin = F.when(F.min(value) == F.max(value), 0.5).otherwise(0.0)
-    ranges = counts.groupBy("series").agg(
-        (F.min(value) - margin).alias("lowest"), (F.max(value) + margin).alias("highest")
+    values = union_all(
+        rows.select(F.lit(name).alias("series"), F.col("value").cast("double"), "weight")
+        for name, rows in series.items()
     )
+    weights = values.groupBy("series", "value").agg(F.sum("weight").alias("weight"))
+    weights = materialize(weights, "value-weights").dropna(subset="value")
+    extremes = weights.groupBy("series").agg(F.min("value"), F.max("value")).collect()
+
+    lowest = highest = F.lit(None).cast("double")
+    for name, least, most in extremes:
+        margin = 0.5 if least == most else 0.0
+        lowest = F.when(F.col("series") == name, least - margin).otherwise(lowest)
+        highest = F.when(F.col("series") == name, most + margin).otherwise(highest)
     width = (highest - lowest) / bins
-    position = F.floor(F.try_divide(value - lowest + TOLERANCE, width)) + 1
-    filled = lookup(counts, ranges, "series", "inner").select(
-        "series", lowest, highest, F.least(position, F.lit(bins)).cast("int").alias("bin"), "weight"
-    )
-    empty = ranges.select(
-        "*", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"), F.lit(0).alias("weight")
-    )
+
+    position = F.floor(F.try_divide(F.col("value") - lowest + TOLERANCE, width)) + 1
+    filled = weights.groupBy("series", F.least(position, F.lit(bins)).cast("int").alias("bin"))
+    counts = F.map_from_entries(F.collect_list(F.struct("bin", "weight"))).alias("counts")
+    per_series = filled.agg(F.sum("weight").alias("weight")).groupBy("series").agg(counts)
     number = F.col("bin")
-    return (
-        filled.unionByName(empty)
-        .groupBy("series", lowest, highest, "bin")
-        .agg(F.sum("weight").alias("row_count"))
-        .select(
-            "series",
-            "bin",
-            (lowest + (number - 1) * width).alias("lower_edge"),
-            F.when(number == bins, highest).otherwise(lowest + number * width).alias("upper_edge"),
-            "row_count",
-        )
+    return per_series.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins)))).select(
+        "series",
+        "bin",
+        (lowest + (number - 1) * width).alias("lower_edge"),
+        F.when(number == bins, highest).otherwise(lowest + number * width).alias("upper_edge"),
+        F.zeroifnull(F.try_element_at("counts", number)).alias("row_count"),
     )
 
 

@@ -12,6 +12,7 @@ from tallyhouse.functions.dates import local_time, plus_minutes
 from tallyhouse.functions.money import money
 from tallyhouse.operators.combining import anti_join, lookup
 
+# Where a table's code leads, and the provider that cash payments are booked under.
 SCAN_ADDRESS = "https://qr.example/scan/"
 CASH_PROVIDER = "InternalCashDesk"
 

@@ -63,13 +63,12 @@ def top_countries(users: DataFrame, top: int = 10) -> DataFrame:
 
 def watch_minutes_series(mix: DataFrame) -> DataFrame:
     """The lengths of all sessions, as input for a histogram."""
-    return mix.select(F.lit("watch_minutes"), MINUTES, "sessions").toDF("series", "value", "weight")
+    return mix.select(F.col(MINUTES).alias("value"), F.col("sessions").alias("weight"))
 
 
 def age_series(users: DataFrame) -> DataFrame:
     """The ages of all users, as input for a histogram."""
-    ages = users.select(F.lit("age"), F.col("age").cast("double"), F.lit(1))
-    return ages.toDF("series", "value", "weight")
+    return users.select(F.col("age").alias("value"), F.lit(1).alias("weight"))
 
 
 def compare_cleaning_methods(

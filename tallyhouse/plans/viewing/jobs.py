@@ -103,12 +103,13 @@ def run_imputed(spark: SparkSession, input_folder: str, output_folder: str) -> S
         }
     )
     mix = load.read("session_mix")
+    minutes = charts.watch_minutes_series(mix)
     cleaned["enriched_sessions"] = load.read("enriched_sessions")
     load.write_all(
         {
             "watch_time_by_plan": charts.watch_time_by_plan(mix),
             "avg_watch_time_by_genre": charts.avg_watch_time_by_genre(mix),
-            "watch_time_distribution": profiling.histogram(charts.watch_minutes_series(mix)),
+            "watch_time_distribution": profiling.histogram({"watch_minutes": minutes}),
             "cleaned_shapes": profiling.shapes(cleaned),
         }
     )

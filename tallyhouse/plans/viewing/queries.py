@@ -121,7 +121,7 @@ def histogram(spark: SparkSession, folder: str) -> DataFrame:
     """The distributions of imputed watch time and of strictly cleaned ages, in 30 bins each."""
     minutes = charts.watch_minutes_series(_session_mix(spark, folder))
     ages = charts.age_series(read_strict(spark, folder, USERS, "age"))
-    return profiling.histogram(minutes.unionByName(ages))
+    return profiling.histogram({"watch_minutes": minutes, "age": ages})
 
 
 def watch_time_by_plan(spark: SparkSession, folder: str) -> DataFrame:

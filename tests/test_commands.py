@@ -12,7 +12,7 @@ from tallyhouse.plans.restaurant import schema as dining
 from tallyhouse.plans.retail.schema import BARE_LINES, CUSTOMERS, PRODUCTS
 from tallyhouse.plans.viewing import jobs as viewing
 from tallyhouse.plans.viewing import sql as viewing_sql
-from tallyhouse.plans.viewing.schema import TABLES
+from tallyhouse.plans.viewing.schema import TABLES, WATCH_HISTORY
 from tallyhouse.sources.files import read_table
 from tallyhouse.streaming.payment_intake import ADMITTED, SET_ASIDE
 from tests import restaurant_rows as make
@@ -130,3 +130,31 @@ def test_a_stream_command_drains_its_inbox_and_ends(spark, run, tmp_path):
     intake = run("payment-intake", "--inbox", tmp_path, "--restart", tmp_path / "restart")
     stored = intake.read(ADMITTED).count() + intake.read(SET_ASIDE).count()
     assert stored == spark.read.parquet(str(delivered)).count()
+
+
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("viewing-imputed", "watch_time_distribution"),
+        ("archive-orders --cut-off 2024-01-01", "payments"),
+        ("churn --as-of 2025-12-31", "churn_scores"),
+        ("sentiment", "review_tones"),
+        ("recommend --as-of 2025-10-01", "recommendations"),
+        ("forecast --as-of 2026-01-01", "demand_forecast"),
+        ("segments --as-of 2025-12-31", "segment_profiles"),
+    ],
+)
+def test_a_batch_command_publishes_its_table(run, command, table):
+    published = run(*command.split(), "--input", sample_folder("sf0.001"))
+    assert not published.read(table).isEmpty()
+
+
+def test_two_streams_can_take_turns_in_one_warehouse(run, tmp_path):
+    write_file(tmp_path / "qr_sessions" / "1.parquet", dining.QR_SESSIONS, [make.session()])
+    write_file(tmp_path / "dining_orders" / "1.parquet", dining.DINING_ORDERS, [make.order()])
+    write_file(tmp_path / "watch_history" / "1.parquet", WATCH_HISTORY, [{"session_id": "s"}])
+    exports = make.export_restaurant(tmp_path / "exports")
+    run("hourly-demand", "--input", exports, "--inbox", tmp_path, "--restart", tmp_path / "a")
+    both = run("watch-intake", "--inbox", tmp_path, "--restart", tmp_path / "b")
+    assert tuples(both.read("hourly_demand"), "qr_scans", "orders_created") == [(1, 1)]
+    assert tuples(both.read("daily_watch_time"), "session_rows") == [(1,)]

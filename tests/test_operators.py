@@ -122,8 +122,8 @@ def test_a_timeline_gives_the_same_values_when_it_cuts_a_hot_key(spark):
 
 def test_histogram_equals_numpy(spark):
     values = [round(random.Random(number).uniform(0, 12), 1) for number in range(300)] + [0, 12]
-    rows = [("wide", float(value), 1) for value in values] + [("flat", 3.0, 5), ("none", None, 1)]
-    points = frame(spark, "series string, value double, weight int", rows)
+    rows = {"wide": [(float(v), 1) for v in values], "flat": [(3.0, 5)], "none": [(None, 1)]}
+    points = {name: frame(spark, "value double, weight int", rows[name]) for name in rows}
     bins = sorted_tuples(profiling.histogram(points, bins=4))
     expected = []
     for series, sample in [("flat", [3.0] * 5), ("wide", values)]:

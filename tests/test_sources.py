@@ -22,7 +22,8 @@ from tests.support import assert_same_rows, frame, sorted_tuples, tuples, write_
 NOTES = TableSpec.of_text("notes", "note_id note_text")
 
 # Texts made up to trip a CSV parser.
-AWKWARD_TEXTS = ['say "hi"', "a,b", " padded ", "x\r\ny", "x\ny", "ends\r", "c:\\", "#1 🎬", '"']
+AWKWARD_TEXTS = ['say "hi"', '"', "a,b", " padded ", "c:\\", "#1 🎬", "a\0b", "\0", "long" * 50_000]
+AWKWARD_TEXTS += ["x\r\ny", "x\ny", "ends\r", "\r", "\n", "\r\n"]
 AWKWARD_ROWS = [(text, text) for text in AWKWARD_TEXTS] + [("NOTE ID", "NOTE TEXT"), (None, None)]
 
 
