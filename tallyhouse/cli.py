@@ -135,10 +135,11 @@ def restaurant_setup(warehouse: Warehouse, args: Namespace) -> None:
     restaurant.run_setup(warehouse.spark, args.input, warehouse.root, *choices)
 
 
-@_command("--input", "--run-time")
+@_command("--input", "--run-time", "--normalized")
 def restaurant_reports(warehouse: Warehouse, args: Namespace) -> None:
     """Produce the five restaurant KPI views and eight reports."""
-    restaurant.run_reports(warehouse.spark, args.input, warehouse.root, args.run_time)
+    choices = (args.run_time, args.normalized)
+    restaurant.run_reports(warehouse.spark, args.input, warehouse.root, *choices)
 
 
 @_command("--input", "--run-time")

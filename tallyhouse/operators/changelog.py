@@ -17,6 +17,9 @@ from tallyhouse.operators.timeline import Timeline
 # The place in the log that stands for the table before any change.
 OPENING = -(2**63)
 
+# What a version of a row has beside the columns of its table.
+VERSION_COLUMNS = ("seq", "changed_at", "present", "is_new")
+
 
 def row_versions(opening: DataFrame, changes: DataFrame) -> DataFrame:
     """One row for each opening row and each change. Each change must occur once."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,9 +54,12 @@ class Timeline:
             .orderBy(F.desc("length"))
             .take(_MOST_HOT_KEYS)
         )
-        span = max((last - first for _, _, first, last in hot), default=0)
-        stretch = max(max_task_rows, span // _MOST_STRETCHES)
-        return cls(key, position, tuple(history[key] for history in hot), stretch)
+        timeline = cls(key, position, tuple(history[key] for history in hot), max_task_rows)
+        wider = max((last - first for _, _, first, last in hot), default=0) // _MOST_STRETCHES
+        # A wide span may be the work of a few stray positions, so count before widening.
+        if wider > max_task_rows and timeline._stretches_in_use(rows) > _MOST_STRETCHES:
+            return replace(timeline, stretch=wider)
+        return timeline
 
     def last_before(self, rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
         """Add, under each name, the value's latest non-null occurrence on an earlier row."""
@@ -97,13 +100,11 @@ class Timeline:
         if not self.hot_keys:
             return rows.withColumns(folded(values, [self.key], self.position, last_row))
 
-        is_hot = F.col(self.key).isin(*self.hot_keys)
-        number = F.expr(f"`{self.position}` div {self.stretch}")
-        cut = rows.withColumn("_stretch", F.when(is_hot, number).otherwise(0))
+        cut = rows.withColumn("_stretch", self._stretch_number())
         piece = [self.key, "_stretch"]
 
         carried = {name: f"_carried_{name}" for name in values}
-        summaries = cut.where(is_hot).groupBy(*piece)
+        summaries = cut.where(self._is_hot()).groupBy(*piece)
         summaries = summaries.agg(*(sum_up(v).alias(carried[n]) for n, v in values.items()))
         inherited = {name: F.col(name) for name in carried.values()}
         summaries = summaries.withColumns(folded(inherited, [self.key], "_stretch", -1))
@@ -112,3 +113,12 @@ class Timeline:
         joined = cut.withColumns(local).join(summaries, piece, "left")
         results = (resume(F.col(carried[name]), F.col(name)).alias(name) for name in values)
         return joined.select(*(name for name in rows.columns if name not in values), *results)
+
+    def _is_hot(self) -> Column:
+        return F.col(self.key).isin(*self.hot_keys)
+
+    def _stretch_number(self) -> Column:
+        return F.when(self._is_hot(), F.expr(f"`{self.position}` div {self.stretch}")).otherwise(0)
+
+    def _stretches_in_use(self, rows: DataFrame) -> int:
+        return rows.agg(F.approx_count_distinct(self._stretch_number())).first()[0]

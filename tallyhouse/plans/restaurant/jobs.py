@@ -139,10 +139,21 @@ def setup_summary(database: Snapshot) -> DataFrame:
 
 
 def run_reports(
-    spark: SparkSession, input_folder: str, output_folder: str, run_time: datetime
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    run_time: datetime,
+    is_normalized: bool = False,
 ) -> Snapshot:
-    """Produce the report pack from the app's six exports, as they are."""
-    tables = read_exports(spark, input_folder, TABLES)
+    """Produce the report pack from the app's six exports, as they are.
+
+    Args:
+        is_normalized: Read the ten ``normalized.INPUT_TABLES`` instead, and name the customers.
+    """
+    if is_normalized:
+        tables = normalized.flatten(read_exports(spark, input_folder, normalized.INPUT_TABLES))
+    else:
+        tables = read_exports(spark, input_folder, TABLES)
     orders, lines = tables["dining_orders"], tables["order_items"]
     orders = billing.order_totals(orders, lines, tables["menu_items"], tables["dining_tables"])
     reported = ("order_id", "session_id", "table_id", "status", "placed_at", *billing.ORDER_AMOUNTS)

@@ -16,6 +16,7 @@ from tallyhouse.functions.dates import local_time
 from tallyhouse.operators import integrity, numbering, referential
 from tallyhouse.operators.combining import union_all, within_key_range
 from tallyhouse.plans.restaurant import billing, derive, floor, jobs, kpis, ledger, reports, upkeep
+from tallyhouse.plans.restaurant.reconciliation import reconcile_branches, reconcile_orders
 from tallyhouse.plans.restaurant.replay import LINE_VALUES, PAYMENT_VALUES
 from tallyhouse.plans.restaurant.schema import LEDGER_CHANGES, ORDER_TABLES, QR_SESSIONS, TABLES
 from tallyhouse.sources.files import ParquetTables
@@ -307,6 +308,12 @@ def session_conversion(spark: SparkSession, folder: str) -> DataFrame:
     return reports.session_conversion(t["qr_sessions"], t["dining_orders"], t["dining_tables"])
 
 
+def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per branch, the orders that are balanced, unpaid, short or overpaid once refunds are out."""
+    t = restaurant_tables(spark, folder)
+    return reconcile_branches(reconcile_orders(_totalled(t), t["payments"]), t["dining_tables"])
+
+
 def _totalled(t: Mapping[str, DataFrame]) -> DataFrame:
     orders, lines = t["dining_orders"], t["order_items"]
     return billing.order_totals(orders, lines, t["menu_items"], t["dining_tables"])

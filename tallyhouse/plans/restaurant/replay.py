@@ -13,10 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import money
-from tallyhouse.operators.changelog import OPENING, row_versions, touch_updated_at, with_previous
+from tallyhouse.operators.changelog import (
+    OPENING,
+    VERSION_COLUMNS,
+    row_versions,
+    touch_updated_at,
+    with_previous,
+)
 from tallyhouse.operators.combining import lookup
 from tallyhouse.operators.timeline import Timeline
 from tallyhouse.plans.restaurant import billing
+from tallyhouse.plans.restaurant.schema import MONEY, RATE
 
 LINE = "ORDER_ITEM"
 PAYMENT = "PAYMENT"
@@ -60,31 +67,17 @@ def line_versions(opening: DataFrame, changes: DataFrame, timeline: Timeline) ->
     counted = F.when(F.col("present") & billing.is_billed(), F.col("quantity"))
     versions = row_versions(opening, changes).withColumn("billed_quantity", counted)
     versions = with_previous(versions, timeline, ["order_id", "billed_quantity"])
+    versions = _with_agreed_terms(versions, timeline)
 
-    is_new = F.col("is_new")
-    fallbacks = {"unit_price": "list_price", "tax_rate": "order_tax_rate"}
-    versions = versions.withColumns(
-        {own: F.coalesce(own, F.when(is_new, F.col(listed))) for own, listed in fallbacks.items()}
-    )
-    # A new line without a value passes on zero, so nothing leaks in from before a delete.
-    agreed = {f"agreed_{own}": F.coalesce(own, F.when(is_new, 0)) for own in fallbacks}
-    inherited = {
-        own: F.coalesce(own, F.when(~is_new, F.col(earlier))).cast(opening.schema[own].dataType)
-        for own, earlier in zip(fallbacks, agreed)
-    }
-    versions = timeline.last_before(versions, agreed).withColumns(inherited)
-
-    def share(order: str, *price_quantity_rate: str) -> Column:
-        subtotal, tax = billing.subtotal_and_tax(*map(F.col, price_quantity_rate))
+    def share(order: str, price: str, quantity: str, rate: str) -> Column:
+        subtotal, tax = billing.subtotal_and_tax(F.col(price), F.col(quantity), F.col(rate))
         return _share(order, subtotal=subtotal, tax=tax)
 
-    before = ("agreed_unit_price", "previous.billed_quantity", "agreed_tax_rate")
-    shares = {
-        "share": share("order_id", "unit_price", "billed_quantity", "tax_rate"),
-        "share_before": share("previous.order_id", *before),
-    }
-    working = ("previous", "billed_quantity", *agreed, *fallbacks.values())
-    return billing.with_line_amounts(versions.withColumns(shares).drop(*working))
+    now = share("order_id", "unit_price", "billed_quantity", "tax_rate")
+    before = share("previous.order_id", "agreed_price", "previous.billed_quantity", "agreed_rate")
+    return billing.with_line_amounts(versions).select(
+        *opening.columns, *VERSION_COLUMNS, now.alias("share"), before.alias("share_before")
+    )
 
 
 def payment_versions(opening: DataFrame, changes: DataFrame, timeline: Timeline) -> DataFrame:
@@ -92,25 +85,26 @@ def payment_versions(opening: DataFrame, changes: DataFrame, timeline: Timeline)
     paid = F.when(F.col("present"), billing.collected_amount()).otherwise(0)
     versions = row_versions(opening, changes).withColumn("paid", paid)
     versions = with_previous(versions, timeline, [*PAYMENT_VALUES, "paid"])
-    shares = {
-        "share": _share("order_id", paid=F.col("paid")),
-        "share_before": _share("previous.order_id", paid=F.col("previous.paid")),
-    }
-    return touch_updated_at(versions, PAYMENT_VALUES).withColumns(shares).drop("previous", "paid")
+    return touch_updated_at(versions, PAYMENT_VALUES).select(
+        *opening.columns,
+        *VERSION_COLUMNS,
+        _share("order_id", paid=F.col("paid")).alias("share"),
+        _share("previous.order_id", paid=F.col("previous.paid")).alias("share_before"),
+    )
 
 
 def postings(versions: DataFrame, entity_type: str, key: str) -> DataFrame:
     """What each write booked to orders.
 
-    Every write has a posting to the order that it ``names``, even if it changed nothing. A write
-    that takes a row away from another order has a second one, which takes the row's share back.
+    Every write has a posting to the order that it names, marked ``is_named``, even if it changed
+    nothing. A write that takes a row from another order has a second one, to take its share back.
     """
     now, before = F.col("share"), F.col("share_before")
     stays = now["order_id"] == before["order_id"]
 
-    def posting(order: Column, names: bool, amounts: Mapping[str, Column]) -> Column:
+    def posting(order: Column, is_named: bool, amounts: Mapping[str, Column]) -> Column:
         booked = (money(amount).alias(name) for name, amount in amounts.items())
-        return F.struct(order.alias("order_id"), F.lit(names).alias("names"), *booked)
+        return F.struct(order.alias("order_id"), F.lit(is_named).alias("is_named"), *booked)
 
     gains = {n: now[n] - F.when(stays, before[n]).otherwise(0) for n in BOOKED.values()}
     losses = {n: -before[n] for n in BOOKED.values()}
@@ -131,7 +125,7 @@ def orders_after(opening: DataFrame, entries: DataFrame) -> DataFrame:
     booked = {total: part for total, part in BOOKED.items() if total in opening.columns}
     net = entries.groupBy("order_id").agg(
         *(F.sum(part).alias(part) for part in booked.values()),
-        F.count_if(F.col("names") & (F.col("entity_type") == LINE)).alias("line_writes"),
+        F.count_if(F.col("is_named") & (F.col("entity_type") == LINE)).alias("line_writes"),
     )
     orders = _booked(opening.join(net, "order_id", "left"), booked)
     version = F.col("version_no") + F.zeroifnull("line_writes")
@@ -145,7 +139,7 @@ def settled_after(opening: DataFrame, entries: DataFrame, timeline: Timeline) ->
     Passing once is final, whatever is deleted or ordered later. A line write never completes one.
     """
     so_far = timeline.running_sum(entries, {part: F.col(part) for part in BOOKED.values()})
-    tested = so_far.where(F.col("names") & (F.col("entity_type") == PAYMENT))
+    tested = so_far.where(F.col("is_named") & (F.col("entity_type") == PAYMENT))
     terms = opening.select("order_id", "service_charge_rate", "discount_amount", *BOOKED)
     covered = (
         _booked(lookup(tested, terms, "order_id", "inner"), BOOKED)
@@ -163,6 +157,29 @@ def _changes(log: DataFrame, entity_type: str, key: str, values: tuple[str, ...]
     return writes.select(F.col("entity_id").alias(key), "seq", "changed_at", present, *values)
 
 
+def _with_agreed_terms(versions: DataFrame, timeline: Timeline) -> DataFrame:
+    """Settle each version's price and rate. The ``agreed`` ones are those of the version before."""
+    is_new = F.col("is_new")
+
+    def passed_on(own: str, listed: str) -> Column:
+        # A new line without a value passes on zero, so nothing leaks in from before a delete.
+        return F.coalesce(own, F.when(is_new, F.zeroifnull(listed)))
+
+    def settled(own: str, listed: str, agreed: str) -> Column:
+        return F.coalesce(own, F.when(is_new, F.col(listed)).otherwise(F.col(agreed)))
+
+    agreed = {
+        "agreed_price": passed_on("unit_price", "list_price"),
+        "agreed_rate": passed_on("tax_rate", "order_tax_rate"),
+    }
+    return timeline.last_before(versions, agreed).withColumns(
+        {
+            "unit_price": settled("unit_price", "list_price", "agreed_price").cast(MONEY),
+            "tax_rate": settled("tax_rate", "order_tax_rate", "agreed_rate").cast(RATE),
+        }
+    )
+
+
 def _share(order: str, **amounts: Column) -> Column:
     """What one version of a row contributes to the amounts of its order."""
     parts = (money(amounts.get(name, F.lit(0))).alias(name) for name in BOOKED.values())

@@ -317,6 +317,20 @@ FROM qr_sessions s JOIN dining_tables USING (table_id) LEFT JOIN dining_orders o
 GROUP BY 1 ORDER BY 4 DESC
 """
 
+PAYMENT_RECONCILIATION = f"""
+SELECT branch_code,
+       CASE sign(kept - due) WHEN 0 THEN 'balanced' WHEN 1 THEN 'overpaid'
+            ELSE if(kept = 0, 'unpaid', 'short') END AS outcome,
+       count(*) AS orders, {_total("due")} AS amount_due, {_total("kept")} AS amount_kept,
+       {_total("kept - due")} AS difference
+FROM (
+    SELECT table_id, if(status = 'CANCELLED', 0, total_amount) AS due,
+           (SELECT coalesce(sum(captured_amount), 0) FROM payments p
+            WHERE p.order_id = o.order_id AND p.status IN ('CAPTURED', 'PARTIALLY_REFUNDED')) kept
+    FROM dining_orders o JOIN ({ORDER_TOTALS}) USING (order_id)
+) LEFT JOIN dining_tables USING (table_id) GROUP BY 1, 2
+"""
+
 ARCHIVE_ORDERS = union_all(
     f"""
     SELECT '{table}' AS table_name,

@@ -177,6 +177,13 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return reports.cohort_retention(sessions, users)
 
 
+def rfm_scores(spark: SparkSession, folder: str, as_of: date = date(2025, 12, 31)) -> DataFrame:
+    """Every user's recency, frequency and spend, each scored from 1 to 5."""
+    sessions = read_strict(spark, folder, WATCH_HISTORY, "user_id", "watch_date")
+    users = read_strict(spark, folder, USERS, "user_id", "monthly_spend")
+    return reports.rfm_scores(sessions, users, as_of)
+
+
 def compare_cleaning_methods(spark: SparkSession, folder: str) -> DataFrame:
     """How far strict and imputing cleaning disagree on the sessions and minutes of each plan."""
     sessions = read_strict(spark, folder, WATCH_HISTORY, "user_id", MINUTES)

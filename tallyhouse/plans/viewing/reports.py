@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.bands import age_band_closed
 from tallyhouse.functions.dates import month_of
 from tallyhouse.functions.money import mean, money, percent, ratio
+from tallyhouse.operators.cleaning import TOLERANCE
 from tallyhouse.operators.combining import lookup
+from tallyhouse.operators.quantiles import exact_quantiles
+from tallyhouse.sources.scratch import materialize
 
 MINUTES = "watch_duration_minutes"
 PROGRESS = "progress_percentage"
@@ -118,6 +121,33 @@ def cohort_retention(sessions: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def rfm_scores(sessions: DataFrame, users: DataFrame, as_of: date) -> DataFrame:
+    """Score each user's recency, frequency and monthly spend from 1 to 5, by exact quintile.
+
+    Five is best, and equal values get equal scores. A user who never watched, or whose spend is
+    unknown, has no score for that.
+    """
+    viewing = sessions.groupBy("user_id").agg(
+        F.datediff(F.lit(as_of), F.max("watch_date")).alias("recency_days"),
+        F.count("*").alias("sessions"),
+    )
+    spending = users.groupBy("user_id").agg(F.max("monthly_spend").alias("monthly_spend"))
+    measured = spending.dropna(subset="user_id").join(viewing, "user_id", "left")
+    merits = {
+        "recency_score": -F.col("recency_days"),
+        "frequency_score": F.col("sessions"),
+        "monetary_score": F.col("monthly_spend"),
+    }
+    scored = materialize(measured, "rfm-measures").withColumns(merits)
+    quintiles = exact_quantiles(scored, list(merits), [0.2, 0.4, 0.6, 0.8])
+
+    def score(name: str) -> Column:
+        passed = (F.col(name) > F.lit(bound) + TOLERANCE for bound in quintiles[name])
+        return sum((is_above.cast("int") for is_above in passed), start=F.lit(1))
+
+    return scored.withColumns({name: score(name) for name in merits})
+
+
 def title_reach(sessions: DataFrame) -> DataFrame:
     """Each title's rows, and estimates of its distinct viewers and sessions.
 

@@ -201,6 +201,22 @@ FROM sized JOIN ({STRICT_WATCH_HISTORY}) USING (user_id) WHERE watch_date >= coh
 GROUP BY 1, 2, 3
 """
 
+
+def _quintile(merit: str) -> str:
+    bounds = (f"quantile_cont(({merit})::DOUBLE, 0.{tenths}) OVER ()" for tenths in (2, 4, 6, 8))
+    return " + ".join(["1", *(f"({merit} > {bound} + 1e-9)::INTEGER" for bound in bounds)])
+
+
+RFM_SCORES = f"""
+SELECT *, {_quintile("-recency_days")} AS recency_score, {_quintile("sessions")} AS frequency_score,
+       {_quintile("monthly_spend")} AS monetary_score
+FROM (SELECT user_id, max(monthly_spend) AS monthly_spend FROM ({STRICT_USERS})
+      WHERE user_id IS NOT NULL GROUP BY 1)
+LEFT JOIN (SELECT user_id, (DATE '2025-12-31' - max(watch_date))::INTEGER AS recency_days,
+                  count(*) AS sessions
+           FROM ({STRICT_WATCH_HISTORY}) GROUP BY 1) USING (user_id)
+"""
+
 # What ``approx_title_reach`` estimates.
 EXACT_TITLE_REACH = f"""
 SELECT movie_id, count(*), count(DISTINCT user_id), count(DISTINCT session_id)

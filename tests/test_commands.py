@@ -100,7 +100,7 @@ def test_a_strict_setup_that_fails_leaves_the_earlier_database(spark, run, wareh
     assert tuples(sales) == [(Decimal("14.95"),)]
 
 
-def test_a_database_in_normal_form_is_checked_and_set_up(run, tmp_path):
+def test_a_database_in_normal_form_is_checked_set_up_and_reported_on(run, tmp_path):
     exports = make.export_restaurant(tmp_path / "exports", normalized.TABLES, **NORMALIZED_ROWS)
     checked = run("restaurant-check", "--input", exports, "--normalized")
     assert sorted_tuples(checked.read("violations")) == [
@@ -112,6 +112,9 @@ def test_a_database_in_normal_form_is_checked_and_set_up(run, tmp_path):
     database = run("restaurant-setup", "--input", exports, "--normalized")
     assert tuples(database.read("dining_orders"), "total_amount") == [(Decimal("14.95"),)]
     assert tuples(database.read("rejected_customers"), "customer_id") == [(2,)]
+    pack = run("restaurant-reports", "--input", exports, "--normalized")
+    assert tuples(pack.read("menu_item_performance"), "category_name") == [("Mains",)]
+    assert "full_name" in pack.read("repeat_customers").columns
 
 
 def test_the_refresh_opens_its_ledger_on_the_first_run(run, tmp_path):

@@ -120,6 +120,11 @@ def test_a_timeline_gives_the_same_values_when_it_cuts_a_hot_key(spark):
         assert sorted_tuples(timeline.running_sum(walked, {"sum": F.col("value")})) == expected
 
 
+def test_a_stray_position_does_not_put_a_hot_key_in_one_stretch(spark):
+    events = frame(spark, "key bigint, place bigint", [(0, n) for n in [*range(100), 2**62]])
+    assert Timeline.measure(events, "key", "place", max_task_rows=20).stretch == 20
+
+
 def test_histogram_equals_numpy(spark):
     values = [round(random.Random(number).uniform(0, 12), 1) for number in range(300)] + [0, 12]
     rows = {"wide": [(float(v), 1) for v in values], "flat": [(3.0, 5)], "none": [(None, 1)]}

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from tallyhouse.plans.restaurant import billing, derive, kpis, upkeep
 from tallyhouse.plans.restaurant import reports as dining
+from tallyhouse.plans.restaurant.reconciliation import reconcile_orders
 from tallyhouse.plans.retail import lines
 from tallyhouse.plans.retail import reports as retail
 from tallyhouse.plans.retail.schema import ORDER_LINES
@@ -112,6 +113,21 @@ def test_settlement_spares_free_orders_and_only_stamps_cancelled_ones(spark):
     assert sorted_tuples(again, *columns) == expected
 
 
+def test_reconciliation_sees_through_tips_and_refunds(spark):
+    payments = [
+        make.payment(1, "14.95", order_id=1),
+        make.payment(2, "14.00", order_id=2, tip_amount=Decimal(5)),
+        make.payment(3, "14.95", order_id=3, status="REFUNDED"),
+        make.payment(4, "14.95", order_id=4),
+    ]
+    orders = [make.order(n, status="CANCELLED" if n == 4 else "COMPLETED") for n in range(1, 5)]
+    items = [make.line(n, order_id=n) for n in range(1, 5)]
+    tables = make.restaurant(spark, dining_orders=orders, order_items=items, payments=payments)
+    reconciled = reconcile_orders(totalled(tables), tables["payments"])
+    outcomes = sorted_tuples(reconciled, "order_id", "outcome")
+    assert outcomes == [(1, "balanced"), (2, "short"), (3, "unpaid"), (4, "overpaid")]
+
+
 def test_three_orders_in_one_session_are_three_visits_but_one_scan(spark):
     orders = [make.order(1), make.order(2), make.order(3), make.order(4, status="CANCELLED")]
     sessions = [make.session(customer_id=7)]
