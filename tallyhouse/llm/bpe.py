@@ -14,14 +14,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import annotate
+from tallyhouse.llm.batches import annotate, as_lists
 from tallyhouse.llm.vocabulary import Vocabulary
 
 # Ids are packed as little-endian unsigned 32-bit integers.
 PACKED_ID = np.dtype("<u4")
 
 _SLICE_BYTES = 2 << 20
-_REMEMBERED_PIECES = 300_000
+_REMEMBERED_BYTES = 16 << 20
 _PIECES_PER_QUERY = 20_000
 _IDS_PER_QUERY = 250_000
 _SEGMENT_BYTES = 48
@@ -77,7 +77,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
     def encode(slices: Iterator[pa.Array]) -> Iterator[Sequence]:
         with closing(Codec(vocabulary)) as codec:
             for texts in slices:
-                ids = _unpacked(codec.encode(texts.to_pylist()))
+                ids = codec.encode(texts)
                 yield ids, ids.value_lengths()
 
     return annotate(docs, text, encode, "token_ids array<int>, n_tokens long", _SLICE_BYTES)
@@ -106,8 +106,8 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> D
     def encode_and_decode(slices: Iterator[pa.Array]) -> Iterator[Sequence]:
         with closing(Codec(vocabulary)) as codec:
             for texts in slices:
-                packed = codec.encode(texts.to_pylist())
-                yield packed, codec.decode(_unpacked(packed))
+                ids = codec.encode(texts)
+                yield _packed(ids), codec.decode(ids)
 
     schema = "packed_ids binary, decoded binary"
     return annotate(docs, text, encode_and_decode, schema, _SLICE_BYTES)
@@ -121,37 +121,32 @@ class Codec:
         self._spellings = {rank: token for token, rank in self._ranks.items()}
         self._byte_ids = np.array([self._ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._split = regex.compile(vocabulary.pattern).findall
-        self._known: dict[str, bytes] = {}
 
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
-        ids = pa.array(self._ranks.values(), pa.int32())
+        ids = np.fromiter(self._ranks.values(), np.int32)
         spellings = pa.table({"token": ids, "spelling": [token.hex() for token in self._ranks]})
         self._database.from_arrow(spellings).create("spellings")
         self._database.from_arrow(_merge_table(self._ranks)).create("merges")
 
+        # A piece that is itself a token becomes that token, whatever merging would make of it.
+        self._tokens = _piece_table(list(self._ranks), as_lists(ids[:, None]))
+        self._known = self._tokens
+
     def close(self) -> None:
         self._database.close()
 
-    def encode(self, texts: Iterable[str]) -> list[bytes]:
-        """The packed ids of each text. Only pieces not met before go to the database."""
-        if len(self._known) > _REMEMBERED_PIECES:
-            self._known.clear()
-        split = [self._split(text) for text in texts]
-        fresh = {piece.encode(): piece for piece in set().union(*split).difference(self._known)}
-        short = (raw for raw in fresh if len(raw) <= _SEGMENT_BYTES and raw not in self._ranks)
-        contracted = self._contract(short)
-        for raw, piece in fresh.items():
-            if raw in self._ranks:
-                self._known[piece] = self._ranks[raw].to_bytes(PACKED_ID.itemsize, "little")
-            elif raw in contracted:
-                self._known[piece] = contracted[raw]
-        long = {raw: piece for raw, piece in fresh.items() if piece not in self._known}
-        self._known.update(zip(long.values(), self._contract_long(long)))
-
-        packed = [b"".join(map(self._known.__getitem__, pieces)) for pieces in split]
-        for piece in long.values():
-            del self._known[piece]
-        return packed
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The list of ids of each text. Only pieces not met before go to the database."""
+        split = pa.array(map(self._split, texts.to_pylist()), pa.list_(pa.binary()), size=len(texts))
+        pieces = split.values.dictionary_encode()
+        places = pc.index_in(self._known["piece"], pieces.dictionary).drop_null().to_numpy()
+        fresh = pieces.dictionary.take(np.delete(np.arange(len(pieces.dictionary)), places))
+        known = pa.concat_tables([self._known, self._encode_pieces(fresh.to_pylist())])
+        self._known = known if known.nbytes < _REMEMBERED_BYTES else self._tokens
+
+        rows = pc.index_in(pieces.dictionary, known["piece"]).take(pieces.indices)
+        ids = known["ids"].combine_chunks().take(rows)
+        return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
 
     def decode(self, sequences: pa.Array) -> list[bytes | None]:
         """The bytes that each list of ids spells; None unless all its ids are in the vocabulary."""
@@ -173,6 +168,12 @@ class Codec:
                 is_valid[sequence] &= is_whole
         return [b"".join(own) if valid else None for own, valid in zip(parts, is_valid)]
 
+    def _encode_pieces(self, pieces: Sequence[bytes]) -> pa.Table:
+        packed = self._contract(piece for piece in pieces if len(piece) <= _SEGMENT_BYTES)
+        long = [piece for piece in pieces if len(piece) > _SEGMENT_BYTES]
+        packed.update(zip(long, self._contract_long(long)))
+        return _piece_table(list(packed), _unpacked(list(packed.values())))
+
     def _contract(self, pieces: Iterable[bytes]) -> dict[bytes, bytes]:
         """Merge the bytes of each piece until no pair has a rank, and pack the ids."""
         packed = {}
@@ -244,6 +245,15 @@ def _merge_table(ranks: dict[bytes, int]) -> pa.Table:
     return pa.table(dict(zip(("token", "follower", "rank"), columns)))
 
 
+def _piece_table(pieces: Sequence[bytes], ids: pa.Array) -> pa.Table:
+    return pa.table({"piece": pa.array(pieces, pa.binary()), "ids": ids})
+
+
+def _packed(ids: pa.Array) -> list[bytes]:
+    whole = ids.values.to_numpy().astype(PACKED_ID)
+    return [whole[start:stop].tobytes() for start, stop in pairwise(ids.offsets.to_pylist())]
+
+
 def _unpacked(packed: Sequence[bytes]) -> pa.Array:
     bounds = np.cumsum([0, *map(len, packed)]) // PACKED_ID.itemsize
     ids = np.frombuffer(b"".join(packed), PACKED_ID).astype(np.int32)
