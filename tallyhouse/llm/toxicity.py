@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import annotate, as_lists, slices, spare_name, whole_text
@@ -25,7 +25,12 @@ _TERM_ODDS = 150
 # One example in so many is kept from the trees, to calibrate them.
 _CALIBRATION_FOLDS = 4
 
+# Calibration is flat in places. This share of the trees' own estimate keeps texts ranked there.
+_TIE_BREAK = 0.001
+
+_MIN_LEAF_EXAMPLES = 5
 _EXAMPLES_PER_TASK = 25_000
+_FEATURES, _MARGIN, _CALIBRATED = spare_name(), spare_name(), spare_name()
 
 
 @dataclass(frozen=True)
@@ -48,7 +53,8 @@ class ToxicityModel:
         scored = _with_margin(self.trees, _with_features(docs, text, self.lexicon, Lexicon.UNSEEN))
         probability = 1 / (1 + F.exp(-2 * F.col(_MARGIN)))
         if self.calibration is not None:
-            scored, probability = self.calibration.transform(scored), F.col(_CALIBRATED)
+            scored = self.calibration.transform(scored)
+            probability = (1 - _TIE_BREAK) * F.col(_CALIBRATED) + _TIE_BREAK * probability
         return scored.withColumn(name, probability).drop(_FEATURES, _MARGIN, _CALIBRATED)
 
     def drop_toxic(self, docs: DataFrame, cutoff: float = 0.5, text: str = "text") -> DataFrame:
@@ -57,15 +63,12 @@ class ToxicityModel:
         return self.score(docs, text, score).where(F.col(score) < cutoff).drop(score)
 
 
-_FEATURES, _MARGIN, _CALIBRATED = spare_name(), spare_name(), spare_name()
-
-
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_labels: int = 40_000,
     max_terms: int = 50_000,
-    trees: int = 30,
+    trees: int = 20,
     depth: int = 3,
     key: str = "doc_id",
     text: str = "text",
@@ -102,7 +105,13 @@ def fit_toxicity(
     featured = featured.repartition(tasks, "digest").coalesce(tasks).sortWithinPartitions("digest")
 
     booster = GBTClassifier(
-        featuresCol=_FEATURES, maxIter=trees, maxDepth=depth, stepSize=0.2, maxBins=64, seed=0
+        featuresCol=_FEATURES,
+        maxIter=trees,
+        maxDepth=depth,
+        minInstancesPerNode=min(_MIN_LEAF_EXAMPLES, math.ceil(min(clean, toxic) / 4)),
+        stepSize=0.3,
+        maxBins=64,
+        seed=0,
     )
     can_calibrate = len(cells) == 4
     fitted = booster.fit(featured.where(~F.col("calibrates")) if can_calibrate else featured)
@@ -176,5 +185,4 @@ def _with_features(docs: DataFrame, text: str, lexicon: Lexicon, kind: int) -> D
 
 
 def _with_margin(trees: GBTClassificationModel, featured: DataFrame) -> DataFrame:
-    margin: Column = vector_to_array(F.col(_MARGIN))[1]
-    return trees.transform(featured).withColumn(_MARGIN, margin)
+    return trees.transform(featured).withColumn(_MARGIN, vector_to_array(F.col(_MARGIN))[1])

@@ -36,7 +36,7 @@ EVIDENCE_TIERS = (4.0, 8.0, 16.0)
 
 _NEARBY_WORDS = 4
 _PUNCTUATION = string.punctuation + "¡¿«»„“”‘’…"
-_DISGUISED = r"^(\pL+[013457@$!*]+\pL[\pL013457@$!*]*|(\pL[._-]){2,}\pL)$"
+_DISGUISED = r"^([013457]*\pL+[013457@$!*]+\pL[\pL013457@$!*]*|(\pL[._-]){2,}\pL)$"
 _UNDISGUISE = str.maketrans("013457@$!", "oieastasi", "._-")
 _STRETCHED = re.compile(r"(.)\1{2,}")
 
