@@ -1,9 +1,4 @@
-"""Connected components of a graph that no single machine could hold.
-
-Rounds of the large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce
-and Beyond", 2014) turn each component into a star around its smallest node. Both steps are a
-minimum per node and a join that can be split, so a node may have any number of neighbours.
-"""
+"""Groups of linked duplicates, found within each task first and then across the cluster."""
 
 from __future__ import annotations
 
@@ -13,10 +8,8 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.operators.combining import lookup
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators import components
 
 _BATCHES_CONTRACTED_TOGETHER = 64
 
@@ -26,10 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Only nodes that aren't their own root get a row.
     """
-    edges = _contracted(links.toDF("id", "root").dropna())
-    while not _are_stars(edges):
-        edges = _contracted(_small_star(_large_star(edges)))
-    return edges
+    return components.connected_components(links, _contracted)
 
 
 def as_stars(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -46,38 +36,11 @@ def as_stars(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _contracted(edges: DataFrame) -> DataFrame:
-    """Replace the edges that happen to share a task by stars, which saves rounds, and store them."""
+    """Replace the edges that happen to share a task by stars, which saves passes."""
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in batched(batches, _BATCHES_CONTRACTED_TOGETHER):
             nodes, roots = as_stars(*(end.to_numpy() for end in pa.concat_batches(some).columns))
             yield pa.record_batch([nodes, roots], ["id", "root"]).filter(nodes != roots)
 
-    gathered = edges.where(F.col("id") != F.col("root")).hint("rebalance", "id")
-    return materialize(gathered.mapInArrow(contract, "id long, root long"), "components")
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, id, root, root, id) AS (node, other)")
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node with a smaller neighbour has no other edge."""
-    nodes = _both_ways(edges).groupBy("node")
-    summary = nodes.agg(F.min("other").alias("least"), F.count("*").alias("degree"))
-    return summary.where("least < node AND degree > 1").count() == 0
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Attach each node's larger neighbours to the smallest of its neighbourhood."""
-    around = _both_ways(edges)
-    least = around.groupBy("node").agg(F.min(F.least("node", "other")).alias("root"))
-    larger = around.where(F.col("other") > F.col("node"))
-    return lookup(larger, least, "node", "inner").select(F.col("other").alias("id"), "root")
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Attach each node and its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("id").agg(F.min("root").alias("least"))
-    moved = F.when(F.col("root") == F.col("least"), F.col("id")).otherwise(F.col("root"))
-    return lookup(edges, least, "id", "inner").select(moved, "least").toDF("id", "root")
+    return edges.distinct().mapInArrow(contract, "id long, root long")

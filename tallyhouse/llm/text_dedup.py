@@ -89,9 +89,10 @@ def _duplicates(docs: DataFrame, matching: Matching, key: str, text: str) -> Dat
     sketch = partial(_sketch, matching=matching)
     sketches = annotate(texts, "text", sketch, "digest binary, buckets array<long>")
     sketches = materialize(sketches.drop("text"), "sketches")
-    distinct = sketches.groupBy("digest").agg(
+    merged = sketches.groupBy("digest").agg(
         F.min("id").alias("root"), F.first("buckets").alias("buckets")
     )
+    distinct = materialize(merged, "distinct-sketches")
     copies = lookup(sketches.select("id", "digest"), distinct.drop("buckets"), "digest")
 
     crowded = _in_shared_buckets(distinct.select(F.col("root").alias("id"), "buckets"))
@@ -106,7 +107,7 @@ def _duplicates(docs: DataFrame, matching: Matching, key: str, text: str) -> Dat
         return compare_in_tiles(members, payloads, compare, columns, matching.block_size)
 
     near_pivots = materialize(verify(_around_pivots(suspects)), "pivot-links")
-    others = verify(_still_apart(suspects, near_pivots))
+    others = materialize(verify(_still_apart(suspects, near_pivots)), "other-links")
     links = near_pivots.unionByName(others).select("id", "root")
     return connected_components(links.unionByName(copies.select("id", "root")))
 
