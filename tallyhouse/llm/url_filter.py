@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import string
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
-import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +17,12 @@ from tallyhouse.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
-# Curated rules are compiled into the plan.
-MAX_SITE_RULES = 10_000
+# Every task holds the curated rules.
+MAX_SITE_RULES = 500_000
 
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)([^#]*)"
 _MIN_RULE_EXAMPLES = 5
+_DECISION = "rule string, verdict string"
 
 
 @dataclass(frozen=True)
@@ -59,14 +59,17 @@ def judge_urls(
     alone, so nothing is shuffled, and repeated rows stay repeated.
     """
     address, site, mined = F.col(url), spare_name(), spare_name()
-    matched = pages.withColumn(site, site_rule(address, site_rules))
-    undecided = F.when(F.col(site).isNull(), url_tokens(address))
-    matched = matched.withColumn(mined, _first_fitting(undecided, token_rules))
+    matched = pages.withColumns(
+        {
+            site: site_rule(address, site_rules),
+            mined: _first_fitting(url_tokens(address), token_rules),
+        }
+    )
     outcome = {
         "host": _host(address),
         "path": _part(address, 2),
         "rule": F.col(site)["rule"],
-        "mined_rule": F.col(mined)["rule"],
+        "mined_rule": F.when(F.isnull(site), F.col(mined)["rule"]),
         "verdict": F.coalesce(F.col(site)["verdict"], F.col(mined)["verdict"], F.lit(default)),
     }
     fields = F.struct(*(value.alias(name) for name, value in outcome.items()))
@@ -77,14 +80,21 @@ def site_rule(url: Column, rules: Sequence[SiteRule]) -> Column:
     """``struct(rule, verdict)`` of the longest site rule that fits the URL; null if none does."""
     if len(rules) > MAX_SITE_RULES:
         raise ValueError(f"at most {MAX_SITE_RULES} site rules can be applied at once")
-    host, path = F.concat(F.lit("."), _host(url)), _part(url, 2)
-    found = F.when(F.lit(False), F.lit(None).cast("struct<rule string, verdict string>"))
-    for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path)):
-        found = found.when(
-            host.endswith(f".{rule.host}") & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
-        )
-    return found
+    longest_first = sorted(rules, key=lambda rule: -len(rule.host + rule.path))
+    by_host = _inverted([rule.host] for rule in longest_first)
+    most_labels = max((host.count(".") + 1 for host in by_host), default=0)
+
+    @F.udf(_DECISION, useArrow=True)
+    def decide(host: str, path: str) -> tuple[str, str] | None:
+        labels = host.rsplit(".", most_labels)
+        domains = (".".join(labels[start:]) for start in range(len(labels)))
+        for number in sorted(number for domain in domains for number in by_host.get(domain, ())):
+            rule = longest_first[number]
+            if path.startswith(rule.path):
+                return rule.host + rule.path, rule.verdict
+        return None
+
+    return decide(_host(url), _part(url, 2))
 
 
 def url_tokens(url: Column) -> Column:
@@ -123,7 +133,8 @@ def mine_token_rules(
     """
     labelled = examples.select(F.col(url).alias("url"), F.col(label).alias("verdict")).dropna()
     labelled = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).distinct()
-    labelled = materialize(labelled.select(url_tokens(F.col("url")).alias("tokens"), "verdict"), "urls")
+    labelled = labelled.select(url_tokens(F.col("url")).alias("tokens"), "verdict")
+    labelled = materialize(labelled, "url-tokens")
     total, blocked = labelled.agg(F.count("*"), F.count_if(F.col("verdict") == BLOCK)).first()
     if blocked in (0, total) or total < _MIN_RULE_EXAMPLES:
         return []
@@ -158,7 +169,7 @@ def _without_redundant(rules: list[TokenRule]) -> list[TokenRule]:
     confidences = {(rule.tokens, rule.verdict): rule.confidence for rule in rules}
 
     def adds_something(rule: TokenRule) -> bool:
-        parts = (part for size in range(len(rule.tokens)) for part in combinations(rule.tokens, size))
+        parts = (part for n in range(len(rule.tokens)) for part in combinations(rule.tokens, n))
         return all(confidences.get((part, rule.verdict), 0) < rule.confidence for part in parts)
 
     needed = filter(adds_something, rules)
@@ -167,26 +178,26 @@ def _without_redundant(rules: list[TokenRule]) -> list[TokenRule]:
 
 def _first_fitting(tokens: Column, rules: Sequence[TokenRule]) -> Column:
     """Count each URL's hits in the posting lists of its tokens; a rule fits when all have hit."""
-    outcome = pa.struct([("rule", pa.string()), ("verdict", pa.string())])
-
-    def match(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        postings = defaultdict(list)
-        for number, rule in enumerate(rules):
-            for token in rule.tokens:
-                postings[token].append(number)
-
-        def first(own: list[str] | None) -> tuple[str, str] | None:
-            hits = Counter(number for token in own or () for number in postings.get(token, ()))
-            fitting = [number for number, n in hits.items() if n == len(rules[number].tokens)]
-            if not fitting:
-                return None
-            rule = rules[min(fitting)]
-            return " ".join(rule.tokens), rule.verdict
-
-        for batch in batches:
-            yield pa.array(map(first, batch.to_pylist()), outcome)
-
-    return F.arrow_udf(match, "rule string, verdict string")(tokens)
+    postings = _inverted(rule.tokens for rule in rules)
+
+    @F.udf(_DECISION, useArrow=True)
+    def decide(own: list[str]) -> tuple[str, str] | None:
+        hits = Counter(number for token in own for number in postings.get(token, ()))
+        for number in sorted(hits):
+            if hits[number] == len(rules[number].tokens):
+                return " ".join(rules[number].tokens), rules[number].verdict
+        return None
+
+    return decide(tokens)
+
+
+def _inverted(keys_of_rules: Iterable[Iterable[str]]) -> dict[str, list[int]]:
+    """For each key, the numbers of the rules that have it."""
+    postings = defaultdict(list)
+    for number, keys in enumerate(keys_of_rules):
+        for key in keys:
+            postings[key].append(number)
+    return postings
 
 
 def _part(url: Column, group: int) -> Column:

@@ -1,6 +1,7 @@
 """Site rules by hand, and mined rules against counting. The addresses are made up."""
 
 import random
+from itertools import product
 
 import pytest
 
@@ -36,13 +37,14 @@ def test_the_longest_fitting_site_rule_decides(spark):
 
 def test_a_combination_is_mined_where_no_single_token_decides(spark):
     draw = random.Random(6)
-    picks = [(draw.choice(["free", "news", "shop"]), draw.choice(["spins", "maps"])) for _ in range(600)]
+    picks = draw.choices(list(product(["free", "news", "shop"], ["spins", "maps"])), k=600)
+    verdicts = {("free", "spins"): "block"}
     padding = "/".join(f"p{n}" for n in range(40))
     rows = [
-        (f"http://{host}.test/{path}/{n}/{padding}", "block" if (host, path) == ("free", "spins") else "allow")
+        (f"http://{host}.test/{path}/{n}/{padding}", verdicts.get((host, path), "allow"))
         for n, (host, path) in enumerate(picks)
     ]
-    noise = [rows[0]] * 500 + [(None, "block"), ("http://free.test/spins", None), ("x://y", "maybe")]
+    noise = [rows[0]] * 500 + [(None, "block"), ("x://free.test/spins", None), ("x://y", "maybe")]
     rules = mine_token_rules(with_clashes(frame(spark, EXAMPLES, rows + noise), "tokens", "items"))
     assert {(rule.tokens, rule.verdict) for rule in rules} == {
         (("host:free", "path:spins"), "block"),
@@ -50,7 +52,8 @@ def test_a_combination_is_mined_where_no_single_token_decides(spark):
         (("host:shop",), "allow"),
         (("path:maps",), "allow"),
     }
-    assert rules[-1].support == pytest.approx(picks.count(("free", "spins")) / 600)
+    (blocking,) = (rule for rule in rules if rule.verdict == "block")
+    assert blocking.support == pytest.approx(picks.count(("free", "spins")) / 600)
 
     unseen = ["http://free.net/spins", "http://free.net/", "http://free.org/spins"]
     judged = judge_urls(frame(spark, "url string", zip(unseen)), queries.SITE_RULES, rules)
