@@ -22,7 +22,7 @@ _MOST_HASHES = 8
 
 @dataclass(frozen=True)
 class CrossPolytope:
-    """A family of ``tables`` hash tables, in each of which a vector looks into ``probes`` buckets."""
+    """A family of hash ``tables``, in each of which a vector looks into ``probes`` buckets."""
 
     tables: int
     hashes: int

@@ -111,7 +111,7 @@ class LanguageModel:
         fewest = bits.min(axis=0)
         has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL"))
         return (
-            np.where(has_letter, np.array(list(self.trees), object)[bits.argmin(axis=0)], UNDETERMINED),
+            pc.if_else(has_letter, pc.take(list(self.trees), bits.argmin(axis=0)), UNDETERMINED),
             has_letter / np.exp2(fewest - bits).sum(axis=0),
             pa.array(fewest / np.maximum(pc.binary_length(texts), 1), mask=~has_letter),
         )
@@ -159,7 +159,7 @@ def fit_languages(
 
 
 def _most_frequent(grams: DataFrame, max_grams: int) -> DataFrame:
-    """Cut each language at a count, found in a histogram. A parent is never rarer than its child."""
+    """Cut each language at a count found in a histogram. No parent is rarer than its child."""
     banded = grams.withColumn("band", F.floor(8 * F.log2("count")))
     share = max_grams // max(grams.select("language").distinct().count(), 1)
     from_the_top = Window.partitionBy("language").orderBy(F.desc("band"))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """Wording that stands for a label. A phrase must match word for word; a notice may be edited."""
+    """Wording that stands for a label. A phrase must match word for word; a notice needn't."""
 
     label: str
     text: str

@@ -55,7 +55,8 @@ def scan_licenses(
     index = F.broadcast(docs.sparkSession.createDataFrame(entries, _INDEX_SCHEMA))
 
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    hashed = annotate(texts, "text", partial(_hash, widths=widths), "n_words long, grams array<long>")
+    rolling = partial(_hash, widths=widths)
+    hashed = annotate(texts, "text", rolling, "n_words long, grams array<long>")
     grams = hashed.withColumn("row", F.monotonically_increasing_id()).select(
         "row", "id", "n_words", F.posexplode_outer("grams").alias("place", "gram")
     )
@@ -77,7 +78,8 @@ def scan_licenses(
         hits.select("row", "id", "n_words")
         .distinct()
         .join(matches, "row", "left")
-        .select(F.col("id").alias(key), "n_words", F.coalesce("matches", F.array()).alias("matches"))
+        .withColumn("matches", F.coalesce("matches", F.array()))
+        .select(F.col("id").alias(key), "n_words", "matches")
     )
 
 

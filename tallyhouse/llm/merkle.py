@@ -29,7 +29,7 @@ def with_fingerprints(docs: DataFrame, text: str = "text", name: str = "tree") -
 
 
 def merkle_tree(text: Column) -> Column:
-    """``struct(root, sections: array(struct(hash, first, paragraphs: array(struct(hash, length)))))``.
+    """A ``root`` and ``sections`` of ``(hash, first, paragraphs)``, which are ``(hash, length)``.
 
     Two roots are equal exactly if the texts are; null counts as empty. ``first`` is the number of
     a section's first paragraph, from 0, and ``length`` is in code points. The work is linear.

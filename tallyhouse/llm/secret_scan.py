@@ -33,7 +33,7 @@ _MIN_ASSIGNED_CHARS = 12
 # Random-looking but public: UUIDs, hex digests of the usual sizes, and integrity attributes.
 _DIGEST = re.compile(
     r"""(?ix) [0-9a-f]{8} (-[0-9a-f]{4}){3} -[0-9a-f]{12}
-    | (0x)? ([0-9a-f]{32} | [0-9a-f]{40} | [0-9a-f]{56} | [0-9a-f]{64} | [0-9a-f]{96} | [0-9a-f]{128})
+    | (0x)? (?=[0-9a-f]+\Z) (.{32} | .{40} | .{56} | .{64} | .{96} | .{128})
     | (md5 | sha1 | sha256 | sha384 | sha512) -.+"""
 )
 
@@ -72,21 +72,23 @@ class SecretScanner:
         def find(slices: Iterator[pa.Array]) -> Iterator[Sequence]:
             return ([spans] for _, spans in self._spans(slices))
 
-        return annotate(docs, text, find, "secrets array<struct<kind string, start long, end long>>")
+        schema = "secrets array<struct<kind string, start long, end long>>"
+        return annotate(docs, text, find, schema)
 
     def redact(self, docs: DataFrame, mask: str = "[SECRET]", text: str = "text") -> DataFrame:
         """Replace each run of overlapping secrets by the mask. Other texts stay, null included."""
 
         def cover(slices: Iterator[pa.Array]) -> Iterator[Sequence]:
             for texts, spans in self._spans(slices):
-                yield [[_masked(t.as_py(), own, mask) if own else None for t, own in zip(texts, spans)]]
+                found = zip(texts, spans)
+                yield [[_masked(whole.as_py(), own, mask) if own else None for whole, own in found]]
 
         masked = spare_name()
         covered = annotate(docs, text, cover, f"{masked} string")
         return covered.withColumn(text, F.coalesce(masked, text)).drop(masked)
 
     def _spans(self, slices: Iterator[pa.Array]) -> Iterator[tuple[pa.Array, list[list[Span]]]]:
-        """Arrow picks the texts in which a pattern occurs, and only those are searched in Python."""
+        """Arrow picks the texts in which a pattern occurs, and Python searches only those."""
         encoding = tiktoken.Encoding(
             "secret-scan",
             pat_str=self.vocabulary.pattern,

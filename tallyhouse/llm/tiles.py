@@ -48,7 +48,7 @@ def compare_in_tiles(
     """Let each lead meet every other row of its group exactly once.
 
     Args:
-        members: ``group`` and ``id`` (both long), ``is_lead``, and an integer ``load`` of 1 or more.
+        members: ``group`` and ``id`` (both long), ``is_lead``, and a positive integer ``load``.
         payloads: ``id``, and the columns that ``compare`` needs. They are fetched only for groups
             in which there is something to compare.
         compare: Reduces a tile to integer arrays, one for each of the result's ``columns``.

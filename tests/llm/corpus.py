@@ -11,7 +11,8 @@ ODD_TEXTS = [None, "", " \t\n", "x", "ß İ ǅ 漢字 🎬\u2028", "a\0b\r\nc",
 
 def prose(seed, words=120):
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices("abcdeilmnorstu", k=draw.randint(2, 7))) for _ in range(words))
+    spelt = (draw.choices("abcdeilmnorstu", k=draw.randint(2, 7)) for _ in range(words))
+    return " ".join(map("".join, spelt))
 
 
 def with_words_changed(text, places, tag="x"):

@@ -31,7 +31,8 @@ def test_words_of_sliced_texts_are_those_of_a_plain_split(texts):
 
 def test_each_lead_meets_each_other_row_once_and_a_hot_group_is_split(spark):
     members = [(0, n, n % 3 == 0, 1) for n in range(150)] + [(1, n, n == 7, 1) for n in range(40)]
-    members += [(2, 1, True, 1), (3, 1, False, 1), (3, 2, False, 1), (4, 1, True, 1), (4, 2, True, 1)]
+    members += [(2, 1, True, 1), (3, 1, False, 1), (3, 2, False, 1)]
+    members += [(4, 1, True, 1), (4, 2, True, 1)]
 
     def every_pair(tile):
         ids = tile.rows["id"].to_numpy()

@@ -44,7 +44,8 @@ def test_code_lengths_are_exact(spark, order):
 
 def test_held_out_documents_get_their_language(spark):
     predictions = queries.language_predictions(spark, sample_folder())
-    judged = predictions.join(queries.read(spark, sample_folder(), "documents"), "doc_id").toPandas()
+    docs = queries.read(spark, sample_folder(), "documents")
+    judged = predictions.join(docs, "doc_id").toPandas()
     assert judged.score.between(0, 1).all()
     assert (judged.lang_pred == judged.lang)[judged.held_out].mean() >= 0.99
 

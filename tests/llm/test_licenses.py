@@ -24,7 +24,7 @@ def spans(matches):
 
 def test_every_place_of_every_core_phrase_is_reported(spark, tmp_path):
     draw = random.Random(4)
-    parts = ["GNU General", "public", "License", "apache", "CC", "by", "MIT", "mİt", "licenseé", "x"]
+    parts = ["GNU General", *"public License apache CC by MIT mİt licenseé x".split()]
     texts = [*ODD_TEXTS, "cc by " * 20_000]
     for _ in range(150):
         texts.append("".join(draw.choice(parts) + draw.choice(" -\n_\xa0") for _ in range(80)))
@@ -54,7 +54,7 @@ def test_an_edited_notice_is_found_but_a_shuffled_or_partial_one_is_not(spark):
     texts = [" ".join([prose(1, 7), *own]) for own in (edited, words * 2, shuffled, words[:18])]
     texts.append("the following conditions " * 5000)
     size = len(words)
-    found = [spans(matches) for _, _, matches in sorted_tuples(scan_licenses(documents(spark, texts)))]
+    found = [spans(row[-1]) for row in sorted_tuples(scan_licenses(documents(spark, texts)))]
     assert found == [
         [("bsd", 7, 8 + size, pytest.approx((size - 1) / (size + 1)))],
         [("bsd", 7, 7 + size, 1), ("bsd", 7 + size, 7 + 2 * size, 1)],
@@ -67,7 +67,7 @@ def test_an_edited_notice_is_found_but_a_shuffled_or_partial_one_is_not(spark):
 def test_odd_keys_columns_and_tables(spark):
     rows = [(1, "MIT License"), (1, "MIT License"), (None, "the MIT License")]
     docs = with_clashes(frame(spark, DOCS, rows), "row", "matches", "n_words", "gram")
-    found = [(key, spans(matches)) for key, _, matches in tuples(scan_licenses(docs).sort("n_words"))]
+    found = [(row[0], spans(row[-1])) for row in tuples(scan_licenses(docs).sort("n_words"))]
     assert found == [*[(1, [("mit", 0, 2, 1)])] * 2, (None, [("mit", 1, 3, 1)])]
     assert tuples(scan_licenses(documents(spark, []))) == []
     with pytest.raises(ValueError, match="no words"):

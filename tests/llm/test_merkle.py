@@ -25,7 +25,7 @@ def root(text):
 
 
 def test_roots_are_equal_just_for_equal_texts_and_need_no_python(spark):
-    texts = [*ODD_TEXTS, "\n".join(LINES), "\n".join(LINES), "a\nb", "b\na", "a\n\nb", "line\n" * 50_000]
+    texts = [*ODD_TEXTS, *["\n".join(LINES)] * 2, "a\nb", "b\na", "a\n\nb", "line\n" * 50_000]
     trees = merkle.with_fingerprints(with_clashes(documents(spark, texts), "tree"))
     roots = trees.select("doc_id", "tree.root")
     assert sorted_tuples(roots) == [(n, root(text)) for n, text in enumerate(texts)]
@@ -45,7 +45,8 @@ def test_edits_are_located_from_the_trees_alone(spark):
         return merkle.with_fingerprints(frame(spark, DOCS, rows)).drop("text")
 
     edited = [*LINES[:10], "new", *LINES[10:40], "changed", *LINES[41:]]
-    before = version(*[(1, "\n".join(LINES))] * 2, (2, "same"), (3, "gone"), (4, "a\nb"), (None, "x"))
+    repeated = [(1, "\n".join(LINES))] * 2
+    before = version(*repeated, (2, "same"), (3, "gone"), (4, "a\nb"), (None, "x"))
     after = version((1, "\n".join(edited)), (2, "same"), (4, "b\na"))
     assert sorted_tuples(merkle.locate_edits(with_clashes(before, "id", "hash"), after)) == [
         (1, "added", 10, 3),

@@ -23,7 +23,8 @@ def test_the_excess_of_full_sources_is_shared_again_until_none_is_above(spark):
 
 def test_a_budget_beyond_all_limits_takes_each_source_to_its_own(spark):
     docs = frame(spark, SOURCED, [(1, "a b", "x"), (2, "c", "y")])
-    assert sorted_tuples(plan_mix(docs, Recipe([1, 5], budget=9)), "copies", "taken") == [(2, 2), (2, 4)]
+    plan = plan_mix(docs, Recipe([1, 5], budget=9))
+    assert sorted_tuples(plan, "copies", "taken") == [(2, 2), (2, 4)]
 
 
 def test_sources_come_near_their_targets_however_the_rows_are_partitioned(spark):

@@ -17,7 +17,8 @@ def folder(spark, tmp_path):
     def write(rows, labels):
         docs = with_clashes(frame(spark, DOCUMENTS, rows), "score", "id", "copies", "n_tokens")
         docs.coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
-        frame(spark, "doc_id bigint, toxic int", labels).write.parquet(str(tmp_path / "labels.parquet"))
+        marks = frame(spark, "doc_id bigint, toxic int", labels)
+        marks.write.parquet(str(tmp_path / "labels.parquet"))
         return str(tmp_path)
 
     return write
@@ -25,7 +26,7 @@ def folder(spark, tmp_path):
 
 def test_each_stage_works_on_what_the_last_one_kept(spark, folder):
     texts = {n: prose(n) + " you stupid idiot" * (n % 4 == 0) for n in range(80)}
-    texts |= {80: texts[1], 81: with_words_changed(texts[2], [50]), 82: "password: made-up-for-tests"}
+    texts |= {80: texts[1], 81: with_words_changed(texts[2], [50]), 82: "password: made-up-by-test"}
     texts |= {83: None, 84: "", 85: prose(85, 20_000)}
     rows = [(n, text, None, ("a", "b", None)[n % 3], None) for n, text in texts.items()]
     rows += [rows[3], (None, "no id", "en", "a", 5)]

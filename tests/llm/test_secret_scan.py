@@ -14,9 +14,9 @@ from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
 from tests.support import sorted_tuples, tuples
 
 FORMS = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 12),
-    ("access", "AKIA[A-Z0-9]+", 0, 18),
-    ("hex", "[0-9a-f]+", 0, 16),
+    ("assign", r"""(?ai)(passw(?:or)?d|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 12),
+    ("access", "()(AKIA[A-Z0-9]+)", 18),
+    ("hex", "()([0-9a-f]+)", 16),
 ]
 
 HARMLESS = [
@@ -40,16 +40,16 @@ def scanner():
 
 def test_spans_of_known_form_are_those_of_the_patterns(spark, tmp_path):
     draw = random.Random(7)
-    parts = ["Token", "API_key", "ſecret", "toKen", " = ", '"', ":", "AKIA", "0123456789", "abcdef", "🎬", " "]
+    parts = [" ", " = ", *'Token API_key ſecret toKen " : AKIA 0123456789 abcdef 🎬'.split()]
     texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=300)) for _ in range(200))]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
 
     findings = sorted_tuples(queries.secret_findings(spark, str(tmp_path)))
     for text, (_, *counts, digest, listed) in zip(texts, findings, strict=True):
         by_kind = [
-            [(m.start(), order, f"{kind}:{m.start()}:{m.end()}") for m in matches if len(m[group]) >= least]
-            for order, (kind, pattern, group, least) in enumerate(FORMS)
-            for matches in [re.finditer(pattern, text or "")]
+            [(m.start(), order, f"{kind}:{m.start()}:{m.end()}") for m in long_enough]
+            for order, (kind, pattern, least) in enumerate(FORMS)
+            for long_enough in [(m for m in re.finditer(pattern, text or "") if len(m[2]) >= least)]
         ]
         base = [span for *_, span in sorted(sum(by_kind, []))]
         assert counts == list(map(len, by_kind))

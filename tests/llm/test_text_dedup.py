@@ -80,7 +80,8 @@ def test_odd_texts_keys_and_columns(spark):
     docs = with_clashes(frame(spark, DOCS, rows), "id", "digest", "class_id", "root")
     classes = [(1, 1), (2, 1), (3, 3), (4, 3), (5, 5), (6, 6), (7, 6), (8, 8), (8, 8), (9, 9)]
     classes += [(9, 9), (10, 9), (None, None)]
-    assert sorted_tuples(near_duplicate_classes(docs)) == [(*row, row[0] == row[1]) for row in classes]
+    expected = [(key, class_id, key == class_id) for key, class_id in classes]
+    assert sorted_tuples(near_duplicate_classes(docs)) == expected
 
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

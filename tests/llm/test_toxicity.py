@@ -31,7 +31,8 @@ def model(spark):
 def test_held_out_documents_are_classified(spark):
     folder = sample_folder("sf0.1")
     scores = queries.toxicity_scores(spark, folder)
-    judged = scores.join(queries.read(spark, folder, "labels"), "doc_id").where("held_out").toPandas()
+    labels = queries.read(spark, folder, "labels")
+    judged = scores.join(labels, "doc_id").where("held_out").toPandas()
     assert judged[judged.toxic == 1].predicted.mean() >= 0.9
     assert judged[judged.toxic == 0].predicted.mean() <= 0.01
     assert ((judged.score - judged.toxic) ** 2).mean() <= 0.015
