@@ -17,7 +17,7 @@ from tallyhouse.sources.scratch import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are likelier clean than toxic, as learned from the folder's labels."""
+    """Keep the documents that are likelier clean than toxic, going by the folder's labels."""
     return queries.toxicity_model(docs, sf_dir).drop_toxic(docs)
 
 
