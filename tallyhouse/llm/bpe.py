@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
+from functools import partial
 from itertools import batched, pairwise
 
 import duckdb
@@ -60,7 +61,7 @@ SELECT piece, token FROM state WHERE is_final ORDER BY piece, start
 CONCATENATE_TOKENS = """
 SELECT
     sequence,
-    unhex(string_agg(spelling, '' ORDER BY position)),
+    unhex(array_to_string(list(spelling ORDER BY position), '')),
     count(spelling) = count(*)
 FROM sequence_ids LEFT JOIN spellings USING (token)
 GROUP BY sequence
@@ -120,7 +121,8 @@ class Codec:
         self._ranks = vocabulary.ranks
         self._spellings = {rank: token for token, rank in self._ranks.items()}
         self._byte_ids = np.array([self._ranks[bytes([byte])] for byte in range(256)], np.int32)
-        self._split = regex.compile(vocabulary.pattern).findall
+        # Releasing the interpreter lock around every match would double the time.
+        self._split = partial(regex.compile(vocabulary.pattern).findall, concurrent=False)
 
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         ids = np.fromiter(self._ranks.values(), np.int32)
@@ -137,15 +139,19 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text. Only pieces not met before go to the database."""
-        split = pa.array(map(self._split, texts.to_pylist()), pa.list_(pa.binary()), size=len(texts))
+        split = pa.array(list(map(self._split, texts.to_pylist())), pa.list_(pa.binary()))
         pieces = split.values.dictionary_encode()
-        places = pc.index_in(self._known["piece"], pieces.dictionary).drop_null().to_numpy()
-        fresh = pieces.dictionary.take(np.delete(np.arange(len(pieces.dictionary)), places))
-        known = pa.concat_tables([self._known, self._encode_pieces(fresh.to_pylist())])
+        places = pc.index_in(self._known["piece"], pieces.dictionary)
+        rows = np.full(len(pieces.dictionary), -1)
+        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+
+        fresh = np.flatnonzero(rows < 0)
+        rows[fresh] = len(self._known) + np.arange(len(fresh))
+        learned = self._encode_pieces(pieces.dictionary.take(fresh).to_pylist())
+        known = pa.concat_batches([self._known, learned])
         self._known = known if known.nbytes < _REMEMBERED_BYTES else self._tokens
 
-        rows = pc.index_in(pieces.dictionary, known["piece"]).take(pieces.indices)
-        ids = known["ids"].combine_chunks().take(rows)
+        ids = known["ids"].take(rows).take(pieces.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
 
     def decode(self, sequences: pa.Array) -> list[bytes | None]:
@@ -168,11 +174,11 @@ class Codec:
                 is_valid[sequence] &= is_whole
         return [b"".join(own) if valid else None for own, valid in zip(parts, is_valid)]
 
-    def _encode_pieces(self, pieces: Sequence[bytes]) -> pa.Table:
+    def _encode_pieces(self, pieces: Sequence[bytes]) -> pa.RecordBatch:
         packed = self._contract(piece for piece in pieces if len(piece) <= _SEGMENT_BYTES)
         long = [piece for piece in pieces if len(piece) > _SEGMENT_BYTES]
         packed.update(zip(long, self._contract_long(long)))
-        return _piece_table(list(packed), _unpacked(list(packed.values())))
+        return _piece_table(pieces, _unpacked([packed[piece] for piece in pieces]))
 
     def _contract(self, pieces: Iterable[bytes]) -> dict[bytes, bytes]:
         """Merge the bytes of each piece until no pair has a rank, and pack the ids."""
@@ -245,8 +251,8 @@ def _merge_table(ranks: dict[bytes, int]) -> pa.Table:
     return pa.table(dict(zip(("token", "follower", "rank"), columns)))
 
 
-def _piece_table(pieces: Sequence[bytes], ids: pa.Array) -> pa.Table:
-    return pa.table({"piece": pa.array(pieces, pa.binary()), "ids": ids})
+def _piece_table(pieces: Sequence[bytes], ids: pa.Array) -> pa.RecordBatch:
+    return pa.record_batch({"piece": pa.array(pieces, pa.binary()), "ids": ids})
 
 
 def _packed(ids: pa.Array) -> list[bytes]:
