@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import bpe, mixing, url_filter
+from tallyhouse.llm import bpe, merkle, mixing, url_filter
 from tallyhouse.llm.embedding_dedup import link_embeddings
 from tallyhouse.llm.language_id import fit_languages
 from tallyhouse.llm.license_templates import CORE_PHRASES, TEMPLATES
@@ -32,6 +32,11 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return link_embeddings(read(spark, folder, "embeddings"))
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's Merkle tree, to compare with those of a later version of the corpus."""
+    return merkle.with_fingerprints(read(spark, folder, "documents")).select("doc_id", "tree")
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being toxic. A fifth of them are held out of training."""
     docs = read(spark, folder, "documents")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import merkle
+from tallyhouse.llm.__main__ import main
 from tests.llm.corpus import DOCS, ODD_TEXTS, documents, prose, with_clashes
 from tests.support import final_plan, frame, sorted_tuples, tuples
 
@@ -55,3 +56,11 @@ def test_edits_are_located_from_the_trees_alone(spark):
         (3, "removed", 0, 4),
     ]
     assert tuples(merkle.locate_edits(version(), version())) == []
+
+
+def test_the_command_stores_trees_that_can_be_compared_later(spark, tmp_path):
+    documents(spark, ["a\nb"]).write.parquet(str(tmp_path / "documents.parquet"))
+    main(["document-fingerprints", "--input", str(tmp_path), "--output", str(tmp_path / "trees")])
+    later = merkle.with_fingerprints(documents(spark, ["a\nb\nc"]))
+    edits = merkle.locate_edits(spark.read.parquet(str(tmp_path / "trees")), later)
+    assert tuples(edits) == [(0, "added", 2, 1)]
