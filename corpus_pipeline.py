@@ -6,6 +6,8 @@ were given, extra ones included. An empty table stays empty, and a null text cou
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tallyhouse.llm import bpe, mixing, queries
 from tallyhouse.llm.secret_scan import SecretScanner
 from tallyhouse.llm.text_dedup import drop_near_duplicates
 from tallyhouse.llm.vocabulary import ENGLISH, MULTILINGUAL, read_vocabulary
+from tallyhouse.session import build_session
 from tallyhouse.sources.scratch import materialize
 
 
@@ -57,3 +60,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--input", required=True, help="the folder with documents and labels")
+    parser.add_argument("--output", required=True, help="a new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.input).write.parquet(args.output)
