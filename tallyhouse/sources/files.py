@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import run_together
+from tallyhouse.functions.text import MISSING_MARKERS
 from tallyhouse.operators.cleaning import markers_to_null, standardize_columns
-from tallyhouse.operators.combining import union_all
+from tallyhouse.operators.combining import semi_join, union_all
+from tallyhouse.sources.csv_structure import describe_files
 from tallyhouse.sources.filesystem import Folder
-from tallyhouse.sources.spec import TableSpec
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.spec import Field, TableSpec
+
+# Set this to false if no CSV value spans lines. Many tasks can then share one file.
+MULTI_LINE_SETTING = "spark.tallyhouse.csv.multiLine"
 
 # RFC 4180: a header, quotes doubled inside quoted fields, and padding that is part of the value.
 _CSV_DIALECT = {
@@ -25,7 +29,11 @@ _CSV_DIALECT = {
 }
 
 
-class HeaderError(ValueError):
+class FormatError(ValueError):
+    """An input can't be read without losing or garbling some of it."""
+
+
+class HeaderError(FormatError):
     """An input's columns aren't those that its table declares."""
 
 
@@ -81,29 +89,53 @@ def read_export(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
 
 
 def read_csv(
-    spark: SparkSession, path: str, spec: TableSpec, missing_markers: Collection[str]
+    spark: SparkSession,
+    path: str,
+    spec: TableSpec,
+    missing_markers: Collection[str],
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Read headed UTF-8 CSV files, with LF or CRLF record ends.
 
-    Empty fields and the missing markers become null, and every other value comes back exactly,
-    line breaks included. Since a value may span lines, each file is read by one task: a large
-    export should come as many files.
+    Empty fields and the missing markers become null, and every other text comes back exactly, line
+    breaks included. Blank lines are skipped. In a column of another type all ``MISSING_MARKERS``
+    are null, and a value that isn't of that type fails the job that reads it.
+
+    Args:
+        multi_line: Whether a value may span lines, which leaves each file to one task. By default
+            ``MULTI_LINE_SETTING`` decides, and without it they may.
 
     Raises:
         HeaderError: If the standardised header of any file isn't the declared column list.
+        FormatError: If a record has too few or too many fields, or a stray or unclosed quote; or if
+            a file whose values may span lines mixes the two record ends.
     """
-    text_schema = ", ".join(f"`{column}` string" for column in spec.columns)
-    files = _files_by_record_end(spark, path, spec)
-
-    def scan(record_end: str) -> DataFrame:
+    if multi_line is None:
+        multi_line = spark.conf.get(MULTI_LINE_SETTING, "true").lower() != "false"
+    files = materialize(describe_files(spark, path, spec.columns, multi_line), "csv-files")
+    headless, fault, endings = files.agg(
+        F.min(F.when(~F.col("has_header"), F.col("file_path"))),
+        F.min(F.concat("file_path", F.lit(": "), "fault")),
+        F.collect_set("is_crlf"),
+    ).first()
+    if headless:
+        raise HeaderError(f"the header of {headless} isn't {spec.columns}")
+    if fault:
+        raise FormatError(fault)
+
+    def scan(**options: object) -> DataFrame:
+        text_schema = ", ".join(f"`{column}` string" for column in spec.columns)
+        return spark.read.schema(text_schema).options(**_CSV_DIALECT, **options).csv(path)
+
+    def scan_ending(is_crlf: bool) -> DataFrame:
         # Left to detect the record end, the parser would also rewrite line breaks inside values.
-        reader = spark.read.schema(text_schema).options(**_CSV_DIALECT)
-        rows = reader.csv(path, multiLine=True, lineSep=record_end)
-        if len(files) > 1:
-            rows = rows.where(F.col("_metadata.file_path").isin(files[record_end]))
-        return rows
+        rows = scan(multiLine=True, lineSep="\r\n" if is_crlf else "\n")
+        if len(endings) < 2:
+            return rows
+        own_files = files.where(F.col("is_crlf") == is_crlf).selectExpr("file_path AS _file")
+        return semi_join(rows.withColumn("_file", F.col("_metadata.file_path")), own_files, "_file")
 
-    rows = union_all(scan(record_end) for record_end in files or ["\n"])
+    rows = union_all(map(scan_ending, endings or [False])) if multi_line else scan()
     return _with_declared_types(markers_to_null(rows, missing_markers), spec)
 
 
@@ -116,37 +148,16 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def _with_declared_types(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.type}) AS `{f.name}`" for f in spec.fields))
-
-
-def _files_by_record_end(spark: SparkSession, path: str, spec: TableSpec) -> dict[str, list[str]]:
-    """Check that every file starts with the header, and see how that line ends."""
-    lines = spark.read.text(path, lineSep="\n").select(
-        "value",
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("line"),
-    )
-    is_header = F.col("value").rlike(_header_pattern(spec.columns))
-    first_line = F.min("line")
-    summary = (
-        lines.where(F.col("file_block_start") == 0)
-        .groupBy("file_path")
-        .agg(
-            F.min(F.when(is_header, F.col("line"))).eqNullSafe(first_line).alias("has_header"),
-            F.min_by(F.col("value").endswith("\r"), "line").alias("is_crlf"),
-        )
-    )
-    files = defaultdict(list)
-    for file in summary.collect():
-        if not file.has_header:
-            raise HeaderError(f"the header of {file.file_path} isn't {spec.columns}")
-        files["\r\n" if file.is_crlf else "\n"].append(file.file_path)
-    return files
-
-
-def _header_pattern(columns: list[str]) -> str:
-    """A pattern for every header line that standardises to the given names."""
-    names = (re.escape(column).replace("_", "[ _]") for column in columns)
-    cells = (rf'\s*"?\s*{name}\s*"?\s*' for name in names)
-    return rf"(?iU)\A\uFEFF?{','.join(cells)}\z"
+    """Cast to the declared types. Whatever the ANSI setting, no bad value silently becomes null."""
+    given = dict(rows.dtypes)
+
+    def typed(field: Field) -> Column:
+        raw = F.col(f"`{field.name}`")
+        if given[field.name] == field.type:
+            return raw
+        text = raw.cast("string")
+        complaint = F.concat(F.lit(f"{spec.name}.{field.name} isn't a {field.type}: "), text)
+        refusal = F.when(~text.isin(*MISSING_MARKERS), F.raise_error(complaint))
+        return F.coalesce(raw.try_cast(field.type), refusal).alias(field.name)
+
+    return rows.select(*map(typed, spec.fields))

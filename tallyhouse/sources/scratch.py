@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache, wraps
+from tempfile import TemporaryDirectory
+from typing import Concatenate
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +22,8 @@ _SCOPE: ContextVar[str | None] = ContextVar("scratch scope", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
 
-    Only a local session may do without: a cluster's executors couldn't see a temporary folder of
-    this machine.
+    Only a local session may do without, and gets a temporary folder until Python exits. A
+    cluster's executors couldn't see that.
     """
     context = spark.sparkContext
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -29,8 +31,12 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-    return context.getCheckpointDir()
+    return _local_folder().name
+
+
+@cache
+def _local_folder() -> TemporaryDirectory:
+    return TemporaryDirectory(prefix="tallyhouse-", ignore_cleanup_errors=True)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -51,6 +57,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _SCOPE.reset(token)
 
 
+def cleans_up[**P, T](
+    job: Callable[Concatenate[SparkSession, P], T],
+) -> Callable[Concatenate[SparkSession, P], T]:
+    """Run a job in a ``scratch_scope``. What it returns must not read working data."""
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *args: P.args, **kwargs: P.kwargs) -> T:
+        with scratch_scope(spark):
+            return job(spark, *args, **kwargs)
+
+    return scoped
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once and return a scan of the stored result.
 
