@@ -5,7 +5,9 @@ the ledger keeps each table's opening rows and a journal of its writes. A batch
 that it touches from their opening state, and then rebooks the orders that those rows ever belonged
 to. The outcome depends only on the set of writes seen so far.
 
-All tables are partitioned by id range, and a batch reads and rewrites only the ranges it touches.
+All tables are partitioned into id ranges of a fixed width. A batch reads only the ranges that it
+touches, and rewrites only those in which a stored row changes; new rows are appended. So what a
+batch costs doesn't depend on how long the ledger has grown.
 """
 
 from __future__ import annotations
@@ -61,7 +63,7 @@ def open_ledger(
     load = warehouse.begin()
     if is_open(load):
         return load.snapshot()
-    layouts = {name: by_id_range(_KEYS[name], ids_per_partition, tables[name]) for name in keep}
+    layouts = {name: by_id_range(_KEYS[name], ids_per_partition) for name in keep}
 
     books = {}
     if LINES in keep:
@@ -69,7 +71,7 @@ def open_ledger(
         books[LINES] = billing.price_lines(tables[LINES], menu, tables[ORDERS], seating)
         books[MENU_PRICES] = billing.menu_prices(menu)
         books[ORDER_TAX_RATES] = billing.order_tax_rates(tables[ORDERS], seating)
-        layouts[ORDER_TAX_RATES] = by_id_range("order_id", ids_per_partition, tables[ORDERS])
+        layouts[ORDER_TAX_RATES] = by_id_range("order_id", ids_per_partition)
     if PAYMENTS in keep:
         books[PAYMENTS] = tables[PAYMENTS]
     load.write_all(books, layouts)
@@ -90,6 +92,7 @@ def apply_changes(warehouse: Warehouse, log: DataFrame) -> Snapshot:
     """Post a batch of writes and publish the result. Writes seen before change nothing."""
     load = warehouse.begin()
     post_changes(load, log)
+    load.compact()
     return load.publish()
 
 

@@ -45,6 +45,7 @@ def refresh_daily_sales(warehouse: Warehouse, log: DataFrame, dining_tables: Dat
     affected_orders = ledger.post_changes(load, log)
     if affected_orders is not None:
         _recompute_days(load, affected_orders, dining_tables)
+    load.compact()
     return load.publish()
 
 

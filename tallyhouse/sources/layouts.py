@@ -2,26 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
-from tallyhouse.operators.sizing import estimated_bytes
-
 IDS_PER_PARTITION = 4_000_000
 
-# The fewest and the most partitions that runs of ids are spread over.
-_ID_PARTITIONS = (8, 1024)
-_BYTES_WORTH_A_PARTITION = 16 << 20
-
 
-def by_id_range(column: str, width: int = IDS_PER_PARTITION, like: DataFrame | None = None) -> str:
-    """Partition by runs of ids. Ids follow write order, so recent changes touch few partitions.
+def by_id_range(column: str, width: int = IDS_PER_PARTITION) -> str:
+    """Partition by runs of ids, so that a partition never outgrows ``width`` of them.
 
-    The runs wrap around, which bounds the number of folders however sparse the ids are. Given rows
-    that the table will be ``like`` in size, a small table gets a lower bound.
+    Ids follow write order, so recent changes touch few partitions, however long the table gets.
+    Ids with wide gaps need a width to match, or each few rows get a folder of their own.
     """
-    fewest, most = _ID_PARTITIONS
-    wanted = most if like is None else estimated_bytes(like) // _BYTES_WORTH_A_PARTITION
-    return f"pmod({column} div {width}, {min(max(wanted, fewest), most)})"
+    return f"{column} div {width}"
 
 
 def by_day(column: str) -> str:

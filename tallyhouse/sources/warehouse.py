@@ -45,13 +45,17 @@ class StoredTable:
         schema: Its columns, as DDL.
         partition_by: The SQL expression that labels a row's partition, if it is partitioned.
         folders: Where its rows are.
+        is_ordered: Whether it is read back in the order in which it was written.
     """
 
     schema: str
     partition_by: str | None = None
     folders: Folders = field(default_factory=dict)
+    is_ordered: bool = False
 
     def label(self) -> Column:
+        if self.partition_by is None:
+            return F.lit("")
         return F.coalesce(F.expr(self.partition_by).cast("string"), F.lit("none"))
 
 
@@ -87,8 +91,8 @@ class Snapshot:
         ]
         if not paths:
             return self.spark.createDataFrame([], table.schema).limit(0)
-        reader = self.spark.read.schema(table.schema)
-        return reader.parquet(*paths, recursiveFileLookup=True)
+        rows = self.spark.read.schema(table.schema).parquet(*paths, recursiveFileLookup=True)
+        return in_written_order(rows) if table.is_ordered else rows
 
     def partitions_of(self, name: str, rows: DataFrame) -> set[str]:
         """The stored partitions of a table that may hold the counterparts of the rows."""
@@ -96,8 +100,7 @@ class Snapshot:
         # With so few partitions, reading them all is quicker than finding out.
         if len(table.folders) <= 2:
             return set(table.folders)
-        labels = rows.select(table.label()).distinct().collect()
-        return {label for (label,) in labels} & set(table.folders)
+        return _labels(table, rows) & set(table.folders)
 
     def matching(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The stored rows with the keys of the given ones. Other partitions aren't read."""
@@ -121,6 +124,12 @@ class Load(Snapshot):
         writes = (partial(self.write, n, rows, layouts.get(n)) for n, rows in tables.items())
         run_together(self.spark, writes)
 
+    def write_reports(self, reports: Mapping[str, DataFrame]) -> None:
+        """Like ``write_all``, for results that are to be read back in their order, and exported."""
+        self.write_all(reports)
+        for name in reports:
+            self.tables[name] = replace(self.tables[name], is_ordered=True)
+
     def create(self, name: str, like: DataFrame, partition_by: str | None = None) -> None:
         """Declare an empty table with the columns of some rows, unless the table exists."""
         self.tables.setdefault(name, StoredTable(_ddl(like), partition_by))
@@ -175,12 +184,13 @@ class Load(Snapshot):
             keys: The columns to match on. They must determine a row's partition.
             replacing: All the keys to remove, if some go without a successor.
 
-        Only the partitions that hold those keys are rewritten.
+        Only the partitions that really hold such a key are rewritten. Elsewhere rows are appended.
         """
         replacing = rows if replacing is None else replacing
-        touched = self.partitions_of(name, replacing)
+        table = self.tables[name]
+        touched = _labels(table, self.matching(name, replacing, keys))
         kept = anti_join(self.read(name, touched), replacing, keys, nulls_match=True)
-        self._swap(name, touched, self._store(name, self.tables[name], rows, kept))
+        self._swap(name, touched, self._store(name, table, rows, kept))
 
     def compact(self, max_folders: int = MAX_FOLDERS) -> None:
         """Rewrite the partitions that many appends have scattered over too many folders."""
@@ -201,7 +211,7 @@ class Load(Snapshot):
         """
         version = self.version + 1
         tables = {name: asdict(table) for name, table in sorted(self.tables.items())}
-        manifest = json.dumps({"tables": tables, "marks": self.marks}, indent=1)
+        manifest = json.dumps({"tables": tables, "marks": self.marks}, separators=(",", ":"))
         _manifests(self.spark, self.root).create_text(_manifest_name(version), manifest)
         return replace(self.snapshot(), version=version)
 
@@ -294,6 +304,16 @@ class Warehouse:
         return present
 
 
+def in_written_order(scan: DataFrame) -> DataFrame:
+    """Order the rows of one write. Spark numbers its files in order, but scans them by size."""
+    part = F.split_part("_metadata.file_name", F.lit("-"), F.lit(2)).cast("int")
+    return scan.orderBy(part, "_metadata.file_name", "_metadata.row_index")
+
+
+def _labels(table: StoredTable, rows: DataFrame) -> set[str]:
+    return {label for (label,) in rows.select(table.label()).distinct().collect()}
+
+
 def _gathered(labelled: DataFrame) -> DataFrame:
     """Bring each partition's rows into a few tasks, so that it is written as a few files.
 

@@ -3,6 +3,9 @@
 A payment is identified by its idempotency key, ignoring case and accents. The key belongs to the
 first write, the one with the smallest id. If that arrives after its retry, it takes the retry's
 place.
+
+A key can be of any age, so none is ever forgotten. An index holds a hash of eight bytes for each,
+in buckets by that hash, and a batch opens only the buckets of its own keys.
 """
 
 from __future__ import annotations
@@ -16,9 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.concurrency import run_together
 from tallyhouse.functions.text import fold
 from tallyhouse.operators.combining import lookup, semi_join
-from tallyhouse.sources.layouts import by_id_range
+from tallyhouse.sources.layouts import IDS_PER_PARTITION, by_id_range
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import Load, Warehouse
+from tallyhouse.sources.warehouse import Load, Snapshot, Warehouse
 from tallyhouse.streaming.runner import maintain
 
 ADMITTED = "admitted_payments"
@@ -26,6 +29,13 @@ ADMITTED = "admitted_payments"
 # The other rows, with the ``reason``: 'no_key' or 'retry'.
 SET_ASIDE = "payments_set_aside"
 
+# The ``key_hash`` and ``payment_id`` of every payment that was ever admitted.
+KEY_INDEX = "payment_key_index"
+
+_BUCKETS = 32
+_BUCKET = f"pmod(key_hash, {_BUCKETS})"
+_INDEX_LAYOUT = f"{_BUCKET} || '-' || ({by_id_range('payment_id', _BUCKETS * IDS_PER_PARTITION)})"
+
 
 def start_payment_intake(
     warehouse: Warehouse, payments: DataFrame, restart_folder: str, interval: str | None = None
@@ -35,36 +45,54 @@ def start_payment_intake(
 
 
 def admit_payments(load: Load, batch: DataFrame) -> None:
-    """Decide between the rows of a batch and the present holders of their keys."""
-    key = fold(F.col("idempotency_key"))
-    contenders = batch.distinct().withColumn("key_hash", F.xxhash64(key))
-    if ADMITTED in load:
-        contenders = contenders.unionByName(_holders(load, contenders)).distinct()
+    """Decide between the rows of a batch and the present holders of their keys.
 
+    New winners are appended. Admitted rows are rewritten only where a holder is displaced.
+    """
+    key = fold(F.col("idempotency_key"))
+    arrivals, layout = batch.withColumn("key_hash", F.xxhash64(key)), by_id_range("payment_id")
+    load.create(ADMITTED, arrivals, layout)
+    if KEY_INDEX not in load:
+        load.write(KEY_INDEX, _index_entries(load.read(ADMITTED)), _INDEX_LAYOUT)
+
+    holders = _holders(load, arrivals).withColumn("is_holder", F.lit(True))
+    contenders = (
+        holders.unionByName(arrivals.withColumn("is_holder", F.lit(False)))
+        .groupBy(*arrivals.columns)
+        .agg(F.bool_or("is_holder").alias("is_holder"))
+    )
     keyed = contenders.withColumn("key", key)
     firsts = keyed.groupBy("key").agg(F.min("payment_id").alias("first_id"))
     is_retry = F.col("payment_id") > F.col("first_id")
     reason = F.when(F.col("key").isNull(), "no_key").when(is_retry, "retry")
     decided = lookup(keyed, firsts, "key").select(*contenders.columns, reason.alias("reason"))
     decided = materialize(decided, "payment-decisions")
-    winners = decided.where(F.col("reason").isNull()).drop("reason")
-    losers = decided.where(F.col("reason").isNotNull())
+    winners = decided.where("reason IS NULL AND NOT is_holder").drop("reason", "is_holder")
+    losers = decided.where("reason IS NOT NULL")
 
-    layout = by_id_range("payment_id")
-    load.create(ADMITTED, winners, layout)
     updates = [
-        partial(load.upsert, ADMITTED, winners, ["payment_id"], replacing=decided),
-        partial(load.append_new, SET_ASIDE, losers, ["payment_id"], layout),
+        partial(load.upsert, ADMITTED, winners, ["payment_id"], losers.where("is_holder")),
+        partial(load.append, KEY_INDEX, _index_entries(winners)),
+        partial(load.append_new, SET_ASIDE, losers.drop("is_holder"), ["payment_id"], layout),
     ]
     run_together(load.spark, updates)
 
 
+def index_for(stored: Snapshot, arrivals: DataFrame) -> DataFrame:
+    """The part of the key index that may hold the ``key_hash`` of any of the arrivals."""
+    buckets = tuple(f"{bucket}-" for (bucket,) in arrivals.selectExpr(_BUCKET).distinct().collect())
+    labels = {label for label in stored.tables[KEY_INDEX].folders if label.startswith(buckets)}
+    return stored.read(KEY_INDEX, labels)
+
+
 def _holders(load: Load, arrivals: DataFrame) -> DataFrame:
     """The admitted payments that may share a key with the arrivals.
 
-    A key can be of any age, so all are searched, but by a hash of eight bytes. Whole rows are then
-    read only from the partitions with a match. A chance match of hashes does no harm.
+    Neither a chance match of hashes nor the entry of a displaced holder does any harm.
     """
-    index = load.read(ADMITTED).select("payment_id", "key_hash")
-    matches = materialize(semi_join(index, arrivals, "key_hash"), "key-matches")
+    matches = materialize(semi_join(index_for(load, arrivals), arrivals, "key_hash"), "key-matches")
     return load.matching(ADMITTED, matches, ["payment_id"])
+
+
+def _index_entries(payments: DataFrame) -> DataFrame:
+    return payments.select("key_hash", "payment_id")

@@ -90,6 +90,18 @@ def assert_matches_sql(result, folder, statement):
     assert_same_rows(tuples(result), expected)
 
 
+def rows_written(before, after, name):
+    """How many of a stored table's rows are in files that the earlier snapshot didn't have."""
+    old, new = (
+        {folder for part in snapshot.tables[name].folders.values() for folder in part}
+        if name in snapshot
+        else set()
+        for snapshot in (before, after)
+    )
+    files = (file for folder in new - old for file in Path(after.root, folder).glob("*.parquet"))
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 def final_plan(rows):
     """Run a query, and return the plan that adaptive execution ended up with."""
     rows.collect()

@@ -8,8 +8,8 @@ from tallyhouse.plans.restaurant import kpis, ledger, upkeep
 from tallyhouse.plans.restaurant.billing import ORDER_AMOUNTS
 from tallyhouse.plans.restaurant.schema import LEDGER_CHANGES
 from tests.bookkeeper import Bookkeeper, random_ledger
-from tests.restaurant_rows import RUN_TIME, change, restaurant
-from tests.support import frame, sorted_tuples, tuples
+from tests.restaurant_rows import RUN_TIME, change, line, order, restaurant
+from tests.support import frame, rows_written, sorted_tuples, tuples
 
 
 @pytest.fixture
@@ -64,6 +64,23 @@ def test_a_line_keeps_its_price_when_the_menu_changes(spark, warehouse, post):
     assert sorted_tuples(lines, "order_item_id", "unit_price") == [(1, 13), (2, 20)]
 
 
+def test_a_batch_writes_no_more_once_the_ledger_has_grown_tenfold(spark, warehouse, post):
+    lines = [line(n, order_id=n) for n in range(40)]
+    tables = restaurant(spark, dining_orders=map(order, range(400)), order_items=lines)
+    ledger.open_ledger(warehouse, tables, RUN_TIME, [ledger.LINES, ledger.ORDERS], 20)
+
+    def cost(write):
+        before = warehouse.latest()
+        after = post(write)
+        return {name: rows_written(before, after, name) for name in after.tables}
+
+    small = cost(dish(1, "UPDATE", 3, quantity=2, order_id=3))
+    post(*(dish(n, "INSERT", n, order_id=n) for n in range(40, 399)))
+    assert cost(dish(500, "UPDATE", 23, quantity=2, order_id=23)) == small
+    assert (small[ledger.LINES], small[ledger.ORDERS]) == (20, 20)
+    assert cost(dish(501, "INSERT", 399, order_id=399))[ledger.LINES] == 1
+
+
 def test_writes_need_an_open_ledger(post):
     with pytest.raises(ValueError, match="no ledger"):
         post(dish(1, "INSERT", 1))

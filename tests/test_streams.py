@@ -15,7 +15,7 @@ from tallyhouse.streaming.ledger_upkeep import start_ledger_upkeep
 from tallyhouse.streaming.runner import maintain, read_stream
 from tests import restaurant_rows as make
 from tests.bookkeeper import Bookkeeper, random_ledger
-from tests.support import sorted_tuples, tuples, write_file
+from tests.support import frame, rows_written, sorted_tuples, tuples, write_file
 
 
 class Feed:
@@ -94,6 +94,21 @@ def test_a_first_write_displaces_the_retry_that_overtook_it(warehouse, feed):
     assert aside == [(5, "retry"), (6, "retry"), (7, "no_key"), (9, "retry")]
 
 
+def test_new_keys_are_appended_and_looked_up_in_part_of_the_index(spark, warehouse):
+    def take_in(numbers):
+        load = warehouse.begin()
+        batch = frame(spark, schema.PAYMENTS.schema, map(make.payment, numbers))
+        payment_intake.admit_payments(load, batch)
+        return load.publish()
+
+    before, after = take_in(range(300)), take_in([7, 300, 301])
+    assert rows_written(before, after, payment_intake.ADMITTED) == 2
+    assert rows_written(before, after, payment_intake.KEY_INDEX) == 2
+    retry = after.read(payment_intake.ADMITTED).where("payment_id = 7")
+    searched = tuples(payment_intake.index_for(after, retry), "payment_id")
+    assert (7,) in searched and len(searched) < 30
+
+
 def test_an_order_counts_once_whether_it_comes_before_or_after_its_session(spark, warehouse, feed):
     seating = make.restaurant(spark)["dining_tables"]
 
