@@ -43,6 +43,9 @@ WHITE_SPACE = (
 _ACCENTS = range(0x0300, 0x0370)
 _ACCENTED_SCRIPTS = range(0x00C0, 0x2000)
 
+# Letters that count as plainer ones, although Unicode doesn't take them apart.
+_VARIANT_LETTERS = {"ø": "o", "đ": "d", "ł": "l", "ς": "σ"}
+
 
 def matches(text: Column, pattern: str) -> Column:
     """Whether the whole text matches. Unlike ``$``, this doesn't forgive a final line break."""
@@ -86,23 +89,24 @@ def is_one_of(text: Column, values: Collection[str]) -> Column:
 
 def fold_literal(value: str) -> str:
     """What ``fold`` makes of a constant."""
-    return value.lower().translate(_FOLDING)
+    return value.lower().replace("ß", "ss").translate(_FOLDING)
 
 
 def fold(text: Column) -> Column:
-    """A key that is equal for texts that differ only in case or accents.
+    """A key that is equal for texts that differ only in case or accents; ß is ss.
 
     Spark can hash such a key, whereas it must sort to group by a collated string. ASCII text,
     which is most of it, skips the search for accents.
     """
     lowered = F.lower(text)
     is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, lowered).otherwise(F.translate(lowered, _FOLD_FROM, _FOLD_TO))
+    unaccented = F.translate(F.replace(lowered, F.lit("ß"), F.lit("ss")), _FOLD_FROM, _FOLD_TO)
+    return F.when(is_ascii, lowered).otherwise(unaccented)
 
 
 def fold_sql(text: str) -> str:
     """``fold`` as SQL text, for rules and functions that are written in SQL."""
-    unaccented = f"translate(lower({text}), '{_FOLD_FROM}', '{_FOLD_TO}')"
+    unaccented = f"translate(replace(lower({text}), 'ß', 'ss'), '{_FOLD_FROM}', '{_FOLD_TO}')"
     return f"if(octet_length({text}) = length({text}), lower({text}), {unaccented})"
 
 
@@ -114,11 +118,11 @@ def sql_strings(values: Iterable[str]) -> str:
 
 def _plain_letters() -> dict[str, str]:
     """Map each lower-case letter with a built-in accent to the letter underneath."""
-    plain = {"ς": "σ"}
+    plain = dict(_VARIANT_LETTERS)
     for letter in map(chr, _ACCENTED_SCRIPTS):
         base, *marks = unicodedata.normalize("NFD", letter)
         if letter.islower() and marks and all(ord(mark) in _ACCENTS for mark in marks):
-            plain[letter] = base
+            plain[letter] = _VARIANT_LETTERS.get(base, base)
     return plain
 
 

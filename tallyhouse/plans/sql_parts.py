@@ -33,7 +33,7 @@ def mean(values: str, scale: int = 2) -> str:
 
 def folded(text: str) -> str:
     """Text without case and accents."""
-    return f"lower(strip_accents({text}))"
+    return f"translate(replace(lower(strip_accents({text})), 'ß', 'ss'), 'øđł', 'odl')"
 
 
 def union_all(statements: Iterable[str]) -> str:

@@ -42,7 +42,8 @@ def test_whitelist_ignores_case_and_accents_but_not_padding(check):
 
 def test_all_forms_of_fold_agree(check):
     combining = "e\N{COMBINING ACUTE ACCENT}"
-    expected = {"ABC ": "abc ", "DÉCOR": "decor", combining: "e", "İzmir": "izmir", "ß東": "ß東"}
+    expected = {"ABC ": "abc ", "DÉCOR": "decor", combining: "e", "İzmir": "izmir", "ß東": "ss東"}
+    expected |= {"Smørrebrød": "smorrebrod", "Łódź\xa0": "lodz\xa0", "ĐǾ": "do", "MAẞ": "mass"}
     check(text.fold, expected)
     check(lambda _: F.expr(text.fold_sql("value")), expected)
     assert {value: text.fold_literal(value) for value in expected} == expected
