@@ -63,7 +63,11 @@ def price_lines(
 
     A price or rate that the line brings along wins, even if it is zero.
     """
-    return _priced(lines, menu_items, orders, dining_tables, "left")
+    rated = lookup(lines, orders.select("order_id", "table_id"), "order_id").join(
+        _table_tax_rates(dining_tables), "table_id", "left"
+    )
+    filled = _with_unit_price(rated, menu_items).withColumn("tax_rate", _tax_rate())
+    return with_line_amounts(filled.select(*lines.columns))
 
 
 def subtotal_and_tax(price: Column, quantity: Column, rate: Column) -> tuple[Column, Column]:
@@ -81,9 +85,32 @@ def with_line_amounts(lines: DataFrame) -> DataFrame:
 def order_totals(
     orders: DataFrame, lines: DataFrame, menu_items: DataFrame, dining_tables: DataFrame
 ) -> DataFrame:
-    """``total_orders`` from lines that aren't priced yet. Lines of other orders drop out early."""
-    priced = _priced(lines, menu_items, orders, dining_tables, "inner")
-    return total_orders(orders, priced, dining_tables)
+    """``total_orders`` from lines that aren't priced yet, shuffling lines and orders once each.
+
+    A line needs its order's tax rate, so lines meet their order first and are summed on the spot.
+    Every order gets a blank line, which keeps it in an inner join: an outer join would leave all
+    the lines of a huge order to one task.
+    """
+    blanks = orders.select("order_id")
+    written = _with_unit_price(lines, menu_items).select(
+        "order_id",
+        money_or_zero(F.when(is_billed(), F.col("unit_price") * F.col("quantity"))).alias("billed"),
+        "tax_rate",
+    )
+    rates = _table_tax_rates(dining_tables, "service_charge_rate")
+    carried = [name for name in (*orders.columns, "service_charge_rate") if name != "order_id"]
+    summed = (
+        written.unionByName(blanks, allowMissingColumns=True)
+        .join(orders.join(rates, "table_id", "left"), "order_id")
+        .groupBy("order_id")
+        .agg(
+            *(F.first(name).alias(name) for name in carried),
+            (F.count("billed") + 1).alias("version_no"),
+            money_or_zero(F.sum("billed")).alias("subtotal_amount"),
+            money_or_zero(F.sum(money(F.col("billed") * _tax_rate()))).alias("tax_amount"),
+        )
+    )
+    return with_order_total(summed)
 
 
 def total_orders(orders: DataFrame, priced_lines: DataFrame, dining_tables: DataFrame) -> DataFrame:
@@ -138,20 +165,14 @@ def complete_orders(orders: DataFrame, covered_at: Column) -> DataFrame:
     return orders.withColumns({"status": status, "completed_at": completed_at})
 
 
-def _table_tax_rates(dining_tables: DataFrame) -> DataFrame:
-    return dining_tables.select("table_id", F.col("tax_rate").alias("order_tax_rate"))
+def _table_tax_rates(dining_tables: DataFrame, *others: str) -> DataFrame:
+    return dining_tables.select("table_id", F.col("tax_rate").alias("order_tax_rate"), *others)
 
 
-def _priced(
-    lines: DataFrame, menu_items: DataFrame, orders: DataFrame, dining_tables: DataFrame, how: str
-) -> DataFrame:
-    listed = (
-        lookup(lines, orders.select("order_id", "table_id"), "order_id", how)
-        .join(_table_tax_rates(dining_tables), "table_id", "left")
-        .join(menu_prices(menu_items), "menu_item_id", "left")
-    )
-    filled = {
-        "unit_price": F.coalesce("unit_price", "list_price"),
-        "tax_rate": F.coalesce("tax_rate", "order_tax_rate"),
-    }
-    return with_line_amounts(listed.withColumns(filled).select(*lines.columns))
+def _with_unit_price(lines: DataFrame, menu_items: DataFrame) -> DataFrame:
+    listed = lines.join(menu_prices(menu_items), "menu_item_id", "left")
+    return listed.withColumn("unit_price", F.coalesce("unit_price", "list_price"))
+
+
+def _tax_rate() -> Column:
+    return F.coalesce("tax_rate", "order_tax_rate")
