@@ -2,29 +2,69 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.combining import lookup
 from tallyhouse.plans.viewing.reports import MINUTES, count_copies, watch_time_by
 
+# What the charts of watch time tell sessions apart by, and what audiences are told apart by.
+MIX_COLUMNS = ("subscription_plan", "genre_primary", MINUTES)
+AUDIENCE_COLUMNS = ("age_group", "gender", "country")
+
 
-def session_mix(sessions: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
-    """How many rows of ``enrich_sessions`` there are per plan, genre and length, as ``sessions``.
+def session_mix(
+    sessions: DataFrame, users: DataFrame, movies: DataFrame, by: Sequence[str] = MIX_COLUMNS
+) -> DataFrame:
+    """The ``sessions`` and ``minutes`` of ``enrich_sessions``, by some or all ``MIX_COLUMNS``.
 
     Every chart of watch time can be drawn from this short table. Repeated ids become weights, so
     the enriched rows themselves are never formed.
     """
     plans = count_copies(users, "user_id", "subscription_plan").withColumnRenamed("copies", "users")
     genres = count_copies(movies, "movie_id", "genre_primary").withColumnRenamed("copies", "titles")
+    weight = F.col("users") * F.col("titles")
     return (
         lookup(lookup(sessions, plans, "user_id", "inner"), genres, "movie_id", "inner")
-        .groupBy("subscription_plan", "genre_primary", MINUTES)
-        .agg(F.sum(F.col("users") * F.col("titles")).alias("sessions"))
-        .withColumn("minutes", F.col(MINUTES) * F.col("sessions"))
+        .groupBy(*by)
+        .agg(F.sum(weight).alias("sessions"), F.sum(weight * F.col(MINUTES)).alias("minutes"))
     )
 
 
+def genre_preferences(sessions: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+    """Each audience's share of watch time per genre, and its ``lift`` over everybody's share.
+
+    An audience is a value of one of the ``AUDIENCE_COLUMNS``, null included. Sessions are summed
+    per viewer and genre first, so only those sums meet the three audiences of each viewer.
+    """
+    copies = F.col("copies")
+    genres = count_copies(movies, "movie_id", "genre_primary")
+    tastes = (
+        lookup(sessions, genres, "movie_id", "inner")
+        .groupBy("user_id", "genre_primary")
+        .agg(F.sum(copies).alias("sessions"), F.sum(copies * F.col(MINUTES)).alias("minutes"))
+    )
+    memberships = users.unpivot("user_id", list(AUDIENCE_COLUMNS), "dimension", "audience")
+    sums = (
+        tastes.join(count_copies(memberships, *memberships.columns), "user_id")
+        .groupBy("dimension", "audience", "genre_primary")
+        .agg(
+            F.sum(copies * F.col("sessions")).alias("sessions"),
+            F.count("*").alias("viewers"),
+            F.sum(copies * F.col("minutes")).alias("watch_minutes"),
+        )
+    )
+
+    def total(*columns: str) -> Column:
+        return F.sum("watch_minutes").over(Window.partitionBy("dimension", *columns))
+
+    share = F.try_divide("watch_minutes", total("audience"))
+    usual_share = F.try_divide(total("genre_primary"), total())
+    return sums.withColumns({"watch_share": share, "lift": F.try_divide(share, usual_share)})
+
+
 def watch_time_by_plan(mix: DataFrame) -> DataFrame:
     """Total watch time per known plan, the largest first."""
     return (

@@ -4,7 +4,7 @@ The order matters. Rows are compared before anything is trimmed, so copies that
 both stay; and medians are taken before the range filter, so outliers count toward them.
 
 Each function takes the whole raw table. ``keep`` names the text columns that the caller needs, so
-that the others aren't carried beyond the comparison of rows.
+that of the others only a digest is shuffled to compare the rows.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def users(raw: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
         "country": _country,
         "subscription_plan": strip_white_space,
     }
-    filled = _imputed(distinct_rows(raw, USER_MEASURES), USER_MEASURES, keep)
+    filled = _imputed(raw, USER_MEASURES, keep)
     plausible = apply_rules(range_filter(filled, PLAUSIBLE_USER), rules)
     return plausible.withColumn("age_group", age_band_contiguous(F.col("age")))
 
@@ -54,21 +54,33 @@ def movies(raw: DataFrame) -> DataFrame:
 
 def watch_history(raw: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Distinct sessions of a plausible length and progress, with both filled in."""
-    rules = {"device_type": _label, "location_country": lambda text: _country(fill_unknown(text))}
-    sessions = distinct_rows(raw, [*SESSION_MEASURES, "user_rating"])
-    filled = _imputed(sessions, SESSION_MEASURES, keep)
+    rules = {
+        "device_type": _label,
+        "location_country": lambda text: _country(fill_unknown(text)),
+        "user_rating": parse_double,
+    }
+    filled = _imputed(raw, SESSION_MEASURES, keep)
     return apply_rules(range_filter(filled, PLAUSIBLE_SESSION), rules)
 
 
-def reviews(raw: DataFrame) -> DataFrame:
+def reviews(raw: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Distinct reviews with a usable rating. A missing rating is never made up."""
-    rated = range_filter(distinct_rows(raw, ["rating"]), PLAUSIBLE_REVIEW)
+    rated = range_filter(distinct_rows(raw, ["rating"], keep), PLAUSIBLE_REVIEW)
     return apply_rules(rated, {"device_type": _label})
 
 
-def distinct_rows(raw: DataFrame, numbers: Sequence[str] = ()) -> DataFrame:
+def distinct_rows(
+    raw: DataFrame, numbers: Sequence[str] = (), keep: Sequence[str] | None = None
+) -> DataFrame:
     """The rows that differ as text once missing markers are null, with their numbers read."""
-    return apply_rules(markers_to_null(raw).distinct(), dict.fromkeys(numbers, parse_double))
+    rows = markers_to_null(raw)
+    if keep is not None:
+        # The hash skips nulls, so they go in as empty text, which is itself a missing marker.
+        others = ", ".join(f"nvl(`{n}`, '')" for n in raw.columns if n not in (*keep, *numbers))
+        digest = (f"xxhash64({half}, array({others})) AS _digest_{half}" for half in (1, 2))
+        rows = rows.selectExpr(*keep, *numbers, *digest)
+    distinct = rows.distinct().drop("_digest_1", "_digest_2")
+    return apply_rules(distinct, dict.fromkeys(numbers, parse_double))
 
 
 def enrich_sessions(sessions: DataFrame, accounts: DataFrame, titles: DataFrame) -> DataFrame:
@@ -84,16 +96,15 @@ def enrich_sessions(sessions: DataFrame, accounts: DataFrame, titles: DataFrame)
 def approximate_quartiles(raw_watch_history: DataFrame, raw_users: DataFrame) -> DataFrame:
     """Estimates of the quartiles of each imputed column, for when exact ones cost too much."""
     of_sessions, of_users = (
-        approximate_quantiles(distinct_rows(raw, measures), measures)
+        approximate_quantiles(distinct_rows(raw, measures, keep=()), measures)
         for raw, measures in [(raw_watch_history, SESSION_MEASURES), (raw_users, USER_MEASURES)]
     )
     return of_sessions.unionByName(of_users)
 
 
-def _imputed(rows: DataFrame, measures: Sequence[str], keep: Sequence[str] | None) -> DataFrame:
+def _imputed(raw: DataFrame, measures: Sequence[str], keep: Sequence[str] | None) -> DataFrame:
     """The rows are read twice, so they are stored rather than compared with each other again."""
-    needed = rows if keep is None else rows.select(*keep, *measures)
-    return impute_median(materialize(needed, "distinct-rows"), measures)
+    return impute_median(materialize(distinct_rows(raw, measures, keep), "distinct-rows"), measures)
 
 
 def _label(text: Column) -> Column:

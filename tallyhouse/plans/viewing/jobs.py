@@ -13,6 +13,7 @@ from tallyhouse.operators.reshaping import long_form
 from tallyhouse.plans.viewing import charts, imputed, reports, strict
 from tallyhouse.plans.viewing.schema import MOVIES, REVIEWS, TABLES, USERS, WATCH_HISTORY
 from tallyhouse.sources.files import read_exports
+from tallyhouse.sources.scratch import cleans_up
 from tallyhouse.sources.warehouse import Snapshot, Warehouse
 
 STRICT_REPORTS = (
@@ -34,6 +35,7 @@ CHART_AXES = {
 }
 
 
+@cleans_up
 def run_strict(spark: SparkSession, input_folder: str, output_folder: str) -> Snapshot:
     """Type the four exports without dropping a row, and report on the stored tables.
 
@@ -45,13 +47,13 @@ def run_strict(spark: SparkSession, input_folder: str, output_folder: str) -> Sn
     load.write_all(
         {
             **{name: strict.clean(name, rows) for name, rows in raw.items()},
-            **{f"preview_{name}": profiling.preview(rows) for name, rows in raw.items()},
+            **{f"preview_{n}": profiling.preview(r, order_by=r.columns) for n, r in raw.items()},
             "raw_shapes": profiling.shapes(raw),
         }
     )
     typed = {name: load.read(name) for name in raw}
     users, movies, sessions, reviews = typed.values()
-    load.write_all(
+    load.write_reports(
         {
             "watch_time_by_plan": reports.watch_time_by_plan(sessions, users),
             "avg_watch_time_by_genre": reports.avg_watch_time_by_genre(sessions, movies),
@@ -70,6 +72,7 @@ def strict_summary(results: Snapshot) -> DataFrame:
     return union_all(long_form(name, results.read(name), ["label"]) for name in STRICT_REPORTS)
 
 
+@cleans_up
 def run_imputed(spark: SparkSession, input_folder: str, output_folder: str) -> Snapshot:
     """Deduplicate, impute and join the four exports, and work out the data of five charts.
 
@@ -98,17 +101,17 @@ def run_imputed(spark: SparkSession, input_folder: str, output_folder: str) -> S
         {
             "enriched_sessions": imputed.enrich_sessions(sessions, users, movies),
             "session_mix": charts.session_mix(sessions, users, movies),
-            "avg_rating_by_device": charts.avg_rating_by_device(reviews),
-            "top_countries": charts.top_countries(users),
         }
     )
     mix = load.read("session_mix")
     minutes = charts.watch_minutes_series(mix)
     cleaned["enriched_sessions"] = load.read("enriched_sessions")
-    load.write_all(
+    load.write_reports(
         {
             "watch_time_by_plan": charts.watch_time_by_plan(mix),
             "avg_watch_time_by_genre": charts.avg_watch_time_by_genre(mix),
+            "avg_rating_by_device": charts.avg_rating_by_device(reviews),
+            "top_countries": charts.top_countries(users),
             "watch_time_distribution": profiling.histogram({"watch_minutes": minutes}),
             "cleaned_shapes": profiling.shapes(cleaned),
         }

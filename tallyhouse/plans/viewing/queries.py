@@ -119,7 +119,7 @@ def iqr_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def histogram(spark: SparkSession, folder: str) -> DataFrame:
     """The distributions of imputed watch time and of strictly cleaned ages, in 30 bins each."""
-    minutes = charts.watch_minutes_series(_session_mix(spark, folder))
+    minutes = charts.watch_minutes_series(_session_mix(spark, folder, MINUTES))
     ages = charts.age_series(read_strict(spark, folder, USERS, "age"))
     return profiling.histogram({"watch_minutes": minutes, "age": ages})
 
@@ -187,23 +187,24 @@ def rfm_scores(spark: SparkSession, folder: str, as_of: date = date(2025, 12, 31
 def compare_cleaning_methods(spark: SparkSession, folder: str) -> DataFrame:
     """How far strict and imputing cleaning disagree on the sessions and minutes of each plan."""
     sessions = read_strict(spark, folder, WATCH_HISTORY, "user_id", MINUTES)
-    mix = _session_mix(spark, folder)
+    mix = _session_mix(spark, folder, "subscription_plan")
     return charts.compare_cleaning_methods(sessions, _plans(spark, folder), mix)
 
 
 def imputed_watch_time_by_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Total watch time per plan, over the imputed tables."""
-    return charts.watch_time_by_plan(_session_mix(spark, folder))
+    return charts.watch_time_by_plan(_session_mix(spark, folder, "subscription_plan"))
 
 
 def imputed_avg_watch_time_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     """The mean length of a session per genre, over the imputed tables."""
-    return charts.avg_watch_time_by_genre(_session_mix(spark, folder))
+    return charts.avg_watch_time_by_genre(_session_mix(spark, folder, "genre_primary"))
 
 
 def imputed_avg_rating_by_device(spark: SparkSession, folder: str) -> DataFrame:
     """The mean rating per device, over distinct reviews with a usable rating."""
-    return charts.avg_rating_by_device(imputed_reviews(spark, folder))
+    reviews = imputed.reviews(read_table(spark, folder, REVIEWS), keep=["device_type"])
+    return charts.avg_rating_by_device(reviews)
 
 
 def imputed_top_countries(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,6 +213,12 @@ def imputed_top_countries(spark: SparkSession, folder: str) -> DataFrame:
     return charts.top_countries(users)
 
 
+def genre_preferences(spark: SparkSession, folder: str) -> DataFrame:
+    """How each age group, gender and country divides its watch time among the genres."""
+    columns = (["user_id", "movie_id"], ["user_id", "gender", "country"])
+    return charts.genre_preferences(*_imputed_tables(spark, folder, *columns))
+
+
 def approx_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated quartiles of the five imputed columns."""
     sessions, users = read_table(spark, folder, WATCH_HISTORY), read_table(spark, folder, USERS)
@@ -232,9 +239,9 @@ def _genres(spark: SparkSession, folder: str) -> DataFrame:
     return read_strict(spark, folder, MOVIES, "movie_id", "genre_primary")
 
 
-def _session_mix(spark: SparkSession, folder: str) -> DataFrame:
+def _session_mix(spark: SparkSession, folder: str, by: str) -> DataFrame:
     columns = (["user_id", "movie_id"], ["user_id", "subscription_plan"])
-    return charts.session_mix(*_imputed_tables(spark, folder, *columns))
+    return charts.session_mix(*_imputed_tables(spark, folder, *columns), [by])
 
 
 def _imputed_tables(

@@ -37,7 +37,8 @@ def watch_time_by(sessions: DataFrame, described: DataFrame, key: str, label: st
     """Per label of the users or titles: the ``timed_sessions`` and their total ``minutes``."""
     sums = sessions.groupBy(key).agg(F.count(MINUTES).alias("timed"), F.sum(MINUTES).alias("sum"))
     return (
-        lookup(count_copies(described, key, label), sums.where("timed > 0"), key, "inner")
+        count_copies(described, key, label)
+        .join(sums.where("timed > 0"), key)
         .groupBy(label)
         .agg(_weighted_sum("timed").alias("timed_sessions"), _weighted_sum("sum").alias("minutes"))
     )
@@ -110,7 +111,7 @@ def cohort_retention(sessions: DataFrame, users: DataFrame) -> DataFrame:
     active_months = sessions.select("user_id", _watch_month()).distinct()
     months_since = F.months_between("watch_month", "cohort_month").cast("int").alias("months_since")
     active = (
-        lookup(active_months, members, "user_id", "inner")
+        active_months.join(members, "user_id")
         .groupBy("cohort_month", "watch_month")
         .agg(F.count_if(F.col("watch_month") >= F.col("cohort_month")).alias("active_users"))
         .where(F.col("active_users") > 0)
@@ -121,18 +122,24 @@ def cohort_retention(sessions: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def sessions_until(sessions: DataFrame, as_of: date) -> DataFrame:
+    """The sessions that aren't dated after a day, so that a look back can't see the future."""
+    return sessions.where(F.col("watch_date").isNull() | (F.col("watch_date") <= as_of))
+
+
 def rfm_scores(sessions: DataFrame, users: DataFrame, as_of: date) -> DataFrame:
     """Score each user's recency, frequency and monthly spend from 1 to 5, by exact quintile.
 
-    Five is best, and equal values get equal scores. A user who never watched, or whose spend is
-    unknown, has no score for that.
+    Five is best, and equal values get equal scores. Sessions after ``as_of`` don't count. A user
+    who never watched has a frequency of 0 and no recency, and an unknown spend has no score.
     """
-    viewing = sessions.groupBy("user_id").agg(
+    viewing = sessions_until(sessions, as_of).groupBy("user_id").agg(
         F.datediff(F.lit(as_of), F.max("watch_date")).alias("recency_days"),
         F.count("*").alias("sessions"),
     )
     spending = users.groupBy("user_id").agg(F.max("monthly_spend").alias("monthly_spend"))
     measured = spending.dropna(subset="user_id").join(viewing, "user_id", "left")
+    measured = measured.fillna({"sessions": 0})
     merits = {
         "recency_score": -F.col("recency_days"),
         "frequency_score": F.col("sessions"),

@@ -210,11 +210,15 @@ def _quintile(merit: str) -> str:
 RFM_SCORES = f"""
 SELECT *, {_quintile("-recency_days")} AS recency_score, {_quintile("sessions")} AS frequency_score,
        {_quintile("monthly_spend")} AS monetary_score
-FROM (SELECT user_id, max(monthly_spend) AS monthly_spend FROM ({STRICT_USERS})
-      WHERE user_id IS NOT NULL GROUP BY 1)
-LEFT JOIN (SELECT user_id, (DATE '2025-12-31' - max(watch_date))::INTEGER AS recency_days,
-                  count(*) AS sessions
-           FROM ({STRICT_WATCH_HISTORY}) GROUP BY 1) USING (user_id)
+FROM (
+    SELECT user_id, monthly_spend, (DATE '2025-12-31' - max(watch_date))::INTEGER AS recency_days,
+           count(w.user_id) AS sessions
+    FROM (SELECT user_id, max(monthly_spend) AS monthly_spend FROM ({STRICT_USERS})
+          WHERE user_id IS NOT NULL GROUP BY 1)
+    LEFT JOIN (FROM ({STRICT_WATCH_HISTORY})
+               WHERE (watch_date > DATE '2025-12-31') IS NOT TRUE) w USING (user_id)
+    GROUP BY 1, 2
+)
 """
 
 # What ``approx_title_reach`` estimates.
@@ -293,6 +297,27 @@ JOIN ({IMPUTED_USERS}) USING (user_id)
 JOIN ({IMPUTED_MOVIES}) USING (movie_id)
 """
 
+GENRE_PREFERENCES = f"""
+WITH enriched AS (
+    SELECT user_id, genre_primary, watch_duration_minutes AS minutes, age_group, gender, country
+    FROM ({IMPUTED_WATCH_HISTORY})
+    JOIN ({IMPUTED_USERS}) USING (user_id) JOIN ({IMPUTED_MOVIES}) USING (movie_id)
+), overall AS (
+    SELECT genre_primary, nullif(sum(minutes), 0) / (SELECT sum(minutes) FROM enriched) AS share
+    FROM enriched GROUP BY 1
+), audiences AS (
+    SELECT dimension, audience, genre_primary, count(*) AS sessions,
+           count(DISTINCT user_id) AS viewers, sum(minutes) AS watch_minutes
+    FROM enriched UNPIVOT INCLUDE NULLS (audience FOR dimension IN (age_group, gender, country))
+    GROUP BY ALL
+)
+SELECT audiences.*,
+       watch_minutes / nullif(sum(watch_minutes) OVER (PARTITION BY dimension, audience), 0)
+           AS watch_share,
+       watch_share / share AS lift
+FROM audiences JOIN overall USING (genre_primary)
+"""
+
 STAGE_SHAPES = union_all(
     f"""
     SELECT '{stage}' AS stage, '{table}' AS table_name, count(*) AS row_count,

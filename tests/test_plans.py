@@ -10,9 +10,15 @@ from tallyhouse.operators import integrity
 from tallyhouse.plans.restaurant import billing, derive
 from tallyhouse.plans.restaurant import queries as restaurant
 from tallyhouse.plans.restaurant.schema import PAYMENTS
+from tallyhouse.plans.viewing import imputed
 from tallyhouse.plans.viewing import queries as viewing
+from tallyhouse.plans.viewing.schema import MOVIES, USERS, WATCH_HISTORY
+from tallyhouse.session import SETTINGS
+from tallyhouse.sources.files import read_table
 from tests.support import final_plan, sample_folder, settings
 
+FORCE_SPLITS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 # A cluster in miniature: nothing is small enough to broadcast, and a few kilobytes fill a task.
 CLUSTER = {
     "spark.sql.shuffle.partitions": "32",
@@ -20,7 +26,7 @@ CLUSTER = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    FORCE_SPLITS: "false",
 }
 
 
@@ -70,7 +76,8 @@ def test_a_date_range_reaches_the_parquet_reader(spark, query, column):
 def test_the_lines_of_a_huge_order_are_priced_by_several_tasks(tables):
     lines = with_hot_value(tables["order_items"], "order_item_id", "order_id", 1)
     orders, menu, seating = (tables[n] for n in ("dining_orders", "menu_items", "dining_tables"))
-    assert "skew=true" in final_plan(billing.order_totals(orders, lines, menu, seating))
+    with settings(orders.sparkSession, {FORCE_SPLITS: SETTINGS[FORCE_SPLITS]}):
+        assert "skew=true" in final_plan(billing.order_totals(orders, lines, menu, seating))
     assert "skew=true" in final_plan(derive.propagate_status(tables["qr_sessions"], orders, lines))
 
 
@@ -79,3 +86,27 @@ def test_the_claimants_of_one_unique_key_are_compared_by_several_tasks(tables):
     spec = replace(PAYMENTS, unique=(("idempotency_key",),))
     short_keys = payments.withColumn("idempotency_key", F.substring("idempotency_key", 1, 4))
     assert "skew=true" in final_plan(integrity.check_unique({"payments": short_keys}, [spec]))
+
+
+def test_totals_shuffle_lines_and_orders_once_each(spark, tables):
+    small = (F.broadcast(tables[name]) for name in ("menu_items", "dining_tables"))
+    plan = final_plan(billing.order_totals(tables["dining_orders"], tables["order_items"], *small))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#", plan) == ["order_id", "order_id"]
+
+
+@pytest.mark.parametrize("key", ["user_id", "movie_id"])
+def test_the_sessions_of_a_hot_user_or_title_are_enriched_by_several_tasks(spark, key):
+    specs = (WATCH_HISTORY, USERS, MOVIES)
+    sessions, users, movies = (read_table(spark, sample_folder("sf0.1"), spec) for spec in specs)
+    (hot,) = (users if key == "user_id" else movies).select(key).first()
+    sessions = with_hot_value(sessions.withColumn("lot", F.hash("session_id")), "lot", key, hot)
+    enriched = imputed.enrich_sessions(sessions, users.withColumn("age_group", F.lit("")), movies)
+    with settings(spark, CLUSTER):
+        assert f"skew=true) [greatest({key}#" in final_plan(enriched.select("session_id"))
+
+
+def test_rows_are_compared_by_a_digest_of_the_columns_that_are_not_kept(spark):
+    raw = read_table(spark, sample_folder("sf0.001"), WATCH_HISTORY)
+    plan = final_plan(imputed.distinct_rows(raw, keep=["user_id"]))
+    (keys,) = re.findall(r"hashpartitioning\((.*?)\)", plan)
+    assert re.findall(r"(\w+)#", keys) == ["user_id", "_digest_1", "_digest_2"]
