@@ -8,10 +8,10 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.audience.training import is_held_out, model_folder, publish_model
+from tallyhouse.plans.audience.training import class_label, is_held_out, load_model, publish_model
 from tallyhouse.plans.viewing.reports import MINUTES, PROGRESS
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -74,44 +74,41 @@ def subscriber_features(users: DataFrame, sessions: DataFrame, as_of: date) -> D
     return subscribers.withColumns(flags).fillna(0.0, _NUMBERS).drop("last_watched")
 
 
-def train(warehouse: Warehouse, subscribers: DataFrame) -> LogisticRegressionModel:
+def train(warehouse: Warehouse, subscribers: DataFrame) -> LogisticRegressionModel | None:
     """Fit to the labelled subscribers who aren't held out, and publish the model.
 
-    The table ``churn_quality`` gets the area under the ROC curve on the held-out ones.
+    The table ``churn_quality`` gets the area under the ROC curve on the held-out ones. Without
+    any example there is no model. Examples of one kind give every subscriber that kind's score.
     """
     labelled = _vectorised(subscribers.dropna(subset="churned"))
-    labelled = labelled.withColumn("label", F.col("churned").cast("double"))
+    labelled = labelled.select("*", class_label(F.col("churned"), 2))
     regression = LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-4)
     examples = labelled.where(~F.col("held_out")).select("features", "label")
-    model = regression.fit(examples.union(_blank_examples(subscribers.sparkSession)))
+    model = None if examples.isEmpty() else regression.fit(examples)
 
     unseen = labelled.where("held_out")
-    area = F.lit(BinaryClassificationEvaluator().evaluate(model.transform(unseen)))
+    evaluator = BinaryClassificationEvaluator()
+    area = F.lit(evaluator.evaluate(model.transform(unseen)) if model else 0.5)
     quality = unseen.agg(F.count("*").alias("held_out_users"), area.alias("area_under_roc"))
     publish_model(warehouse, MODEL, model, quality)
     return model
 
 
-def current_model(warehouse: Warehouse) -> LogisticRegressionModel:
+def current_model(warehouse: Warehouse) -> LogisticRegressionModel | None:
     """The model that an earlier run published."""
-    return LogisticRegressionModel.load(model_folder(warehouse.latest(), MODEL))
+    return load_model(warehouse.latest(), MODEL, LogisticRegressionModel)
 
 
-def score(model: LogisticRegressionModel, subscribers: DataFrame) -> DataFrame:
-    """Every subscriber's ``churn_score``: the chance, from 0 to 1, that they have lapsed."""
-    chance = vector_to_array("probability")[1].alias("churn_score")
-    scored = model.transform(_vectorised(subscribers))
-    return scored.select("user_id", "churned", "held_out", chance)
+def score(model: LogisticRegressionModel | None, subscribers: DataFrame) -> DataFrame:
+    """Every subscriber's ``churn_score``: the chance that they have lapsed; 0.5 without a model."""
+    chance = F.lit(0.5)
+    if model:
+        subscribers = model.transform(_vectorised(subscribers))
+        chance = vector_to_array("probability")[1]
+    return subscribers.select("user_id", "churned", "held_out", chance.alias("churn_score"))
 
 
 def _vectorised(subscribers: DataFrame) -> DataFrame:
     hasher = FeatureHasher(inputCols=_CATEGORIES, outputCol="categories", numFeatures=256)
     assembler = VectorAssembler(inputCols=[*_NUMBERS, "categories"], outputCol="features")
     return assembler.transform(hasher.transform(subscribers))
-
-
-def _blank_examples(spark: SparkSession) -> DataFrame:
-    """A featureless user of each kind, so that without any labels the chance comes out as even."""
-    blank = {**dict.fromkeys(_NUMBERS, F.lit(0.0)), **dict.fromkeys(_CATEGORIES, F.lit(""))}
-    users = _vectorised(spark.range(2, numPartitions=1).withColumns(blank))
-    return users.select("features", F.col("id").cast("double").alias("label"))

@@ -9,7 +9,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.plans.audience import churn, forecast, recommendations, segments, sentiment
+from tallyhouse.plans.audience import (
+    churn,
+    forecast,
+    launches,
+    recommendations,
+    segments,
+    sentiment,
+)
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -57,6 +64,14 @@ def run_forecast(
     return load.publish().read("demand_forecast")
 
 
+def run_launch_outlook(warehouse: Warehouse, titles: DataFrame, retrain: bool = True) -> DataFrame:
+    """Publish the ``launch_outlook`` of ``launch_audiences``, from a new or the current model."""
+    titles = materialize(titles, "launches")
+    model = launches.train(warehouse, titles) if retrain else launches.current_model(warehouse)
+    outlook = launches.predict(model, titles)
+    return warehouse.replace({"launch_outlook": outlook}).read("launch_outlook")
+
+
 def run_segments(warehouse: Warehouse, sessions: DataFrame, as_of: date) -> DataFrame:
     """Publish ``viewer_segments`` and their ``segment_profiles``."""
     habits = materialize(segments.viewing_habits(sessions, as_of), "habits")

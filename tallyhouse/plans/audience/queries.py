@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.audience import jobs
+from tallyhouse.plans.audience import jobs, launches
 from tallyhouse.plans.viewing.queries import read_strict
 from tallyhouse.plans.viewing.schema import MOVIES, REVIEWS, USERS, WATCH_HISTORY
 from tallyhouse.sources.warehouse import Warehouse
@@ -18,6 +18,10 @@ LAST_DAY = date(2025, 12, 31)
 RECOMMEND_FROM = date(2025, 10, 1)
 FORECAST_FROM = date(2025, 12, 4)
 
+# The launches whose first 90 days the viewing history covers, and the first that is held out.
+LAUNCH_DAYS = (date(2024, 1, 1), date(2025, 10, 3))
+LAUNCHES_HELD_OUT_FROM = date(2025, 4, 1)
+
 
 def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's chance of having lapsed."""
@@ -49,6 +53,14 @@ def viewer_segments(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.run_segments(Warehouse.scratch(spark), sessions, LAST_DAY)
 
 
+def title_launch_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """Each new title's later audience, as predicted from its first two weeks."""
+    sessions = read_strict(spark, folder, WATCH_HISTORY, "user_id", "movie_id", "watch_date")
+    movies = read_strict(spark, folder, MOVIES, "movie_id", "added_to_platform")
+    titles = launches.launch_audiences(sessions, movies, *LAUNCH_DAYS, LAUNCHES_HELD_OUT_FROM)
+    return jobs.run_launch_outlook(Warehouse.scratch(spark), titles)
+
+
 def _plays_and_genres(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return (
         read_strict(spark, folder, WATCH_HISTORY, "user_id", "movie_id", "watch_date"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import keep_first
-from tallyhouse.plans.audience.training import is_held_out, model_folder, publish_model
+from tallyhouse.plans.audience.training import class_label, is_held_out, load_model, publish_model
 from tallyhouse.sources.warehouse import Warehouse
 
 MODEL = "sentiment"
@@ -30,18 +30,18 @@ def labelled_texts(reviews: DataFrame) -> DataFrame:
     )
 
 
-def train(warehouse: Warehouse, texts: DataFrame) -> LogisticRegressionModel:
+def train(warehouse: Warehouse, texts: DataFrame) -> LogisticRegressionModel | None:
     """Fit to the labelled texts that aren't held out, and publish the model.
 
-    The table ``sentiment_quality`` gets the accuracy on the held-out texts.
+    The table ``sentiment_quality`` gets the accuracy on the held-out texts. Without any example
+    there is no model.
     """
     labelled = texts.dropna(subset="label")
     examples = labelled.where(~F.col("held_out")).select("review_text", "label")
-    # An empty text of each tone gives the model all three classes, however few the examples.
-    blanks = texts.sparkSession.range(1, numPartitions=1).select(F.lit(""), F.explode(F.lit(TONES)))
     tone_number = F.array_position(F.lit(TONES), F.col("label")) - 1
-    numbered = examples.union(blanks).withColumn("tone_number", tone_number)
-    model = LogisticRegression(labelCol="tone_number", **_FITTING).fit(_vectorised(numbered))
+    numbered = examples.select("review_text", class_label(tone_number, len(TONES)))
+    regression = LogisticRegression(**_FITTING)
+    model = None if examples.isEmpty() else regression.fit(_vectorised(numbered))
 
     is_right = (F.col("predicted") == F.col("label")).cast("int")
     judged = predict(model, labelled.where("held_out"))
@@ -50,15 +50,18 @@ def train(warehouse: Warehouse, texts: DataFrame) -> LogisticRegressionModel:
     return model
 
 
-def current_model(warehouse: Warehouse) -> LogisticRegressionModel:
+def current_model(warehouse: Warehouse) -> LogisticRegressionModel | None:
     """The model that an earlier run published."""
-    return LogisticRegressionModel.load(model_folder(warehouse.latest(), MODEL))
+    return load_model(warehouse.latest(), MODEL, LogisticRegressionModel)
 
 
-def predict(model: LogisticRegressionModel, texts: DataFrame) -> DataFrame:
-    """The ``predicted`` tone of every review, from its whole text and nothing else."""
-    tone = F.get(F.lit(TONES), F.col("prediction").cast("int")).alias("predicted")
-    return model.transform(_vectorised(texts)).select("review_id", "label", "held_out", tone)
+def predict(model: LogisticRegressionModel | None, texts: DataFrame) -> DataFrame:
+    """The ``predicted`` tone of every review, from its text alone; neutral without a model."""
+    tone = F.lit("neutral")
+    if model:
+        texts = model.transform(_vectorised(texts))
+        tone = F.get(F.lit(TONES), F.col("prediction").cast("int"))
+    return texts.select("review_id", "label", "held_out", tone.alias("predicted"))
 
 
 def _vectorised(texts: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.ml.util import MLWritable
+from pyspark.ml.util import MLReadable, MLWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,25 +19,32 @@ def is_held_out(key: str) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(_FOLDS)) == 0
 
 
+def class_label(number: Column, classes: int) -> Column:
+    """The column ``label``, declared so that a model has all classes, whichever it is shown."""
+    declaration = {"ml_attr": {"type": "nominal", "num_vals": classes}}
+    return number.cast("double").alias("label", metadata=declaration)
+
+
 def publish_model(
-    warehouse: Warehouse, name: str, model: MLWritable, quality: DataFrame
+    warehouse: Warehouse, name: str, model: MLWritable | None, quality: DataFrame
 ) -> Snapshot:
-    """Make a model the current one of its name, together with the table ``<name>_quality``."""
+    """Make a model the current one of its name, together with the table ``<name>_quality``.
+
+    None records that there was nothing to learn from.
+    """
     load = warehouse.begin()
-    folder = f"{name}_model/{uuid4().hex}"
-    run_together(
-        load.spark,
-        [
-            lambda: model.save(f"{load.root}/{folder}"),
-            lambda: load.write(f"{name}_quality", quality),
-        ],
-    )
+    folder = model and f"{name}_model/{uuid4().hex}"
+    writes = [lambda: load.write(f"{name}_quality", quality)]
+    if model:
+        writes.append(lambda: model.save(f"{load.root}/{folder}"))
+    run_together(load.spark, writes)
     load.marks[f"{name}_model"] = folder
     return load.publish()
 
 
-def model_folder(snapshot: Snapshot, name: str) -> str:
-    """Where the model is that was last published under the name."""
+def load_model[M: MLReadable](snapshot: Snapshot, name: str, kind: type[M]) -> M | None:
+    """What was last published under the name."""
     if f"{name}_model" not in snapshot.marks:
         raise LookupError(f"no {name} model has been trained into {snapshot.root}")
-    return f"{snapshot.root}/{snapshot.marks[f'{name}_model']}"
+    folder = snapshot.marks[f"{name}_model"]
+    return folder and kind.load(f"{snapshot.root}/{folder}")

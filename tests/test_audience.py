@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.audience import forecast, jobs, queries, recommendations, segments
+from tallyhouse.plans.audience import forecast, jobs, launches, queries, recommendations, segments
 from tallyhouse.plans.audience.training import is_held_out
 from tallyhouse.plans.viewing import queries as viewing
 from tallyhouse.plans.viewing import sql, strict
@@ -171,3 +171,40 @@ def test_segments_cope_with_missing_and_constant_features(spark, warehouse):
     a, b = sorted_tuples(jobs.run_segments(warehouse, sessions, queries.LAST_DAY))
     assert a[:-1] == ("a", pytest.approx(math.log(2)), None, None, None, None)
     assert a[-1] != b[-1]
+
+
+@pytest.mark.parametrize(("is_active", "score"), [(None, 0.5), (False, 1), (True, 0)])
+def test_churn_is_scored_without_examples_of_both_kinds(spark, warehouse, sample, is_active, score):
+    users = sample(USERS, "sf0.001").withColumn("is_active", F.lit(is_active).cast("boolean"))
+    scores = jobs.run_churn(warehouse, users, sample(WATCH_HISTORY, "sf0.001"), queries.LAST_DAY)
+    assert set(tuples(scores, "churn_score")) == {(score,)}
+
+
+@pytest.mark.parametrize(("label", "tone"), [("Unknown", "neutral"), ("negative", "negative")])
+def test_tones_are_given_without_examples_of_all_kinds(warehouse, sample, label, tone):
+    reviews = sample(REVIEWS, "sf0.001").withColumn("sentiment", F.lit(label))
+    assert set(tuples(jobs.run_sentiment(warehouse, reviews), "predicted")) == {(tone,)}
+
+
+def test_launch_audiences_count_distinct_viewers_within_inclusive_days(spark, warehouse):
+    launch = date(2024, 5, 1)
+    plays = [("a", -1), ("b", 0), ("b", 6), ("c", 13), ("c", 14), ("d", 89), ("e", 90), (None, 1)]
+    sessions = frame(spark, PLAYS, [(user, "m", launch + timedelta(day)) for user, day in plays])
+    added = [("m", launch), ("m", date(2024, 6, 1)), ("unseen", launch), ("old", date(2020, 1, 1))]
+    movies = frame(spark, "movie_id string, added_to_platform date", added)
+    titles = launches.launch_audiences(sessions, movies, launch, launch, held_out_from=launch)
+    expected = [("m", launch, 2, 2, True, 0, 0), ("unseen", launch, 0, 0, True, 0, 0)]
+    assert sorted_tuples(jobs.run_launch_outlook(warehouse, titles)) == expected
+
+
+def test_the_launch_outlook_beats_the_baseline_without_seeing_held_out_audiences(warehouse, sample):
+    days = (*queries.LAUNCH_DAYS, queries.LAUNCHES_HELD_OUT_FROM)
+    tables = (sample(spec, "sf0.1") for spec in (WATCH_HISTORY, MOVIES))
+    titles = launches.launch_audiences(*tables, *days)
+    expected = tuples(jobs.run_launch_outlook(warehouse, titles), "movie_id", "predicted_viewers")
+    error, baseline_error = warehouse.latest().read("launch_quality").first()
+    assert error < 0.8 * baseline_error
+    altered = titles.withColumn("later_viewers", F.expr("if(held_out, 999, later_viewers)"))
+    for retrain in (False, True):
+        again = jobs.run_launch_outlook(warehouse, altered, retrain)
+        assert_same_rows(tuples(again, "movie_id", "predicted_viewers"), expected)
