@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.json_text import is_json_sql
 from tallyhouse.functions.text import fold_literal, fold_sql, sql_strings
 from tallyhouse.operators.combining import anti_join, lookup, union_all
 from tallyhouse.sources.spec import ForeignKey, TableSpec
@@ -138,7 +139,7 @@ def _column_tests(spec: TableSpec) -> Iterator[_Test]:
             lowest, highest = field.capacity
             yield _Test("range", name, f"{value} < {lowest} OR {value} > {highest}")
         if field.holds_json:
-            yield _Test("json", name, f"{value} IS NOT NULL AND try_parse_json({value}) IS NULL")
+            yield _Test("json", name, f"NOT ({is_json_sql(value)})")
 
 
 def _predicate_tests(spec: TableSpec) -> Iterator[_Test]:

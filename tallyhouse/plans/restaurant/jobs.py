@@ -12,16 +12,20 @@ from tallyhouse.functions.money import money, money_or_zero
 from tallyhouse.operators.combining import union_all
 from tallyhouse.operators.integrity import violations
 from tallyhouse.operators.quarantine import Quarantine, quarantine
-from tallyhouse.plans.restaurant import billing, derive, kpis, normalized, reports
+from tallyhouse.plans.restaurant import back_office, billing, derive, kpis, normalized, reports
+from tallyhouse.plans.restaurant.refunds import refund_records
 from tallyhouse.plans.restaurant.schema import TABLES
 from tallyhouse.plans.restaurant.upkeep import AUDIT_EVENTS
 from tallyhouse.sources.files import read_exports
 from tallyhouse.sources.loads import refuse_if_any, rejected_table
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import cleans_up, materialize
 from tallyhouse.sources.warehouse import Snapshot, Warehouse
 
 REFUNDS = "refunds"
 
+# The mark under which a warehouse notes that the five KPI views are defined over it.
+KPI_VIEWS = "restaurant views"
+
 # The column that is summed to reconcile each published table with its source.
 TABLE_CONTROL_COLUMNS = {
     "order_items": "line_total",
@@ -48,6 +52,7 @@ REPORT_CONTROL_COLUMNS = {
 }
 
 
+@cleans_up
 def run_checks(
     spark: SparkSession, input_folder: str, output_folder: str, is_normalized: bool = False
 ) -> Snapshot:
@@ -61,6 +66,13 @@ def run_checks(
     return Warehouse(spark, output_folder).replace({"violations": findings})
 
 
+@cleans_up
+def run_database_checks(spark: SparkSession, input_folder: str, output_folder: str) -> Snapshot:
+    """``run_checks`` for the app's six exports together with the four of the ``back_office``."""
+    findings = back_office.violations(read_exports(spark, input_folder, back_office.TABLES))
+    return Warehouse(spark, output_folder).replace({"violations": findings})
+
+
 def store_quarantined(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> Quarantine:
     """Publish the accepted rows of the six tables, and beside each the rows that it rejected."""
     outcome = quarantine(tables, TABLES)
@@ -68,6 +80,7 @@ def store_quarantined(warehouse: Warehouse, tables: Mapping[str, DataFrame]) ->
     return outcome
 
 
+@cleans_up
 def run_setup(
     spark: SparkSession,
     input_folder: str,
@@ -80,7 +93,7 @@ def run_setup(
 
     Rows that break a rule are set aside, along with their children. The rest are priced, totalled
     and settled, and refunds and audit events are derived from them. All tables are published
-    together, in place of the earlier ones, and the KPI views over them are registered for SQL.
+    together, in place of the earlier ones, with the definition of the KPI views over them.
 
     Args:
         strict: Raise an ``IntegrityError`` and publish nothing if any row is rejected.
@@ -100,15 +113,21 @@ def run_setup(
     payments = load.read("payments")
     orders = billing.total_orders(orders, load.read("order_items"), load.read("dining_tables"))
     orders = billing.settle_orders(orders, payments, run_time)
-    load.write_all({"dining_orders": orders, REFUNDS: derive.derive_refunds(payments, run_time)})
+    refunds = refund_records(derive.derive_refunds(payments, run_time), run_time)
+    load.write_all({"dining_orders": orders, REFUNDS: refunds})
     orders = load.read("dining_orders")
     events = [derive.order_audit_events(orders), derive.payment_audit_events(payments, orders)]
     load.write(AUDIT_EVENTS, union_all(events))
+    load.marks[KPI_VIEWS] = {"run_time": run_time.isoformat()}
     database = load.publish()
+    register_kpi_views(database, run_time)
+    return database
+
 
+def register_kpi_views(database: Snapshot, run_time: datetime) -> None:
+    """Make the five views over the tables of ``run_setup`` queryable in this session."""
     published = {spec.name: database.read(spec.name) for spec in TABLES}
     kpis.register_views(kpis.all_views(published, run_time))
-    return database
 
 
 def setup_summary(database: Snapshot) -> DataFrame:
@@ -138,6 +157,7 @@ def setup_summary(database: Snapshot) -> DataFrame:
     return union_all(map(tally, [*(spec.name for spec in TABLES), REFUNDS, AUDIT_EVENTS]))
 
 
+@cleans_up
 def run_reports(
     spark: SparkSession,
     input_folder: str,
@@ -176,10 +196,10 @@ def publish_reports(
 
     load = warehouse.begin()
     regulars = reports.repeat_customers(visits, customers=tables.get("customers"))
-    load.write_all({**views, "repeat_customers": regulars, "session_conversion": conversion})
+    load.write_reports({**views, "repeat_customers": regulars, "session_conversion": conversion})
     views = {name: load.read(name) for name in views}
     today = run_time.date()
-    load.write_all(
+    load.write_reports(
         {
             "kpi_board": reports.kpi_board(views["daily_branch_sales"], today),
             "peak_hours": reports.peak_hours(views["hourly_demand"]),

@@ -15,7 +15,20 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import local_time
 from tallyhouse.operators import integrity, numbering, referential
 from tallyhouse.operators.combining import union_all, within_key_range
-from tallyhouse.plans.restaurant import billing, derive, floor, jobs, kpis, ledger, reports, upkeep
+from tallyhouse.plans.restaurant import (
+    audit,
+    back_office,
+    billing,
+    customers,
+    derive,
+    floor,
+    jobs,
+    kpis,
+    ledger,
+    refunds,
+    reports,
+    upkeep,
+)
 from tallyhouse.plans.restaurant.reconciliation import reconcile_branches, reconcile_orders
 from tallyhouse.plans.restaurant.replay import LINE_VALUES, PAYMENT_VALUES
 from tallyhouse.plans.restaurant.schema import LEDGER_CHANGES, ORDER_TABLES, QR_SESSIONS, TABLES
@@ -139,6 +152,35 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.check_foreign_keys(restaurant_tables(spark, folder), TABLES)
 
 
+def check_normalized_database(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored report of every broken rule, in the app's tables and the back office's."""
+    output = scratch_folder(spark, "checks")
+    return jobs.run_database_checks(spark, folder, output).read("violations")
+
+
+def reconcile_audit_trail(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored list of orders and payments that the event log doesn't bear out."""
+    t = ParquetTables(spark, folder, back_office.TABLES)
+    findings = audit.reconcile_audit_trail(t["audit_events"], t["dining_orders"], t["payments"])
+    return Warehouse.scratch(spark).replace({"audit_findings": findings}).read("audit_findings")
+
+
+def issue_refunds(spark: SparkSession, folder: str) -> DataFrame:
+    """The register with the missing refunds booked. Those of every fifth payment are pending."""
+    t, warehouse = ParquetTables(spark, folder, back_office.TABLES), Warehouse.scratch(spark)
+    is_pending = F.col("payment_id") % 5 == 0
+    register = refunds.issue_refunds(warehouse, t["refunds"], t["payments"], RUN_TIME, is_pending)
+    (last_given,) = t["refunds"].agg(F.zeroifnull(F.max("refund_id"))).first()
+    return register.read("refunds").withColumn("is_new", F.col("refund_id") > last_given)
+
+
+def merge_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the accounts that share an email or phone; each account with its guest's totals."""
+    t = ParquetTables(spark, folder, back_office.TABLES)
+    merged = customers.merge_customers(Warehouse.scratch(spark), t["customers"], t["qr_sessions"])
+    return customers.merge_summary(merged)
+
+
 def quarantine_load(spark: SparkSession, folder: str) -> DataFrame:
     """Store accepted and rejected rows apart; one row per rejected row, with the reason."""
     outcome = jobs.store_quarantined(Warehouse.scratch(spark), restaurant_tables(spark, folder))

@@ -643,6 +643,41 @@ SELECT 'PAYMENT' AS entity_type, payment_id AS entity_id, 'PAYMENT_' || p.status
 FROM payments p JOIN dining_orders USING (order_id)
 """
 
+ISSUE_REFUNDS = f"""
+SELECT * REPLACE (amount::DECIMAL(18,2) AS amount), false AS is_new FROM refunds
+UNION ALL
+SELECT (SELECT greatest(max(refund_id), 0) FROM refunds) + row_number() OVER (ORDER BY payment_id),
+       payment_id, refund_reference, amount,
+       if(kind = 'FULL', 'Guest complaint - full goodwill refund',
+          'Item unavailable - partial refund'),
+       if(payment_id % 5 = 0, 'PENDING', 'SUCCESS'), if(payment_id % 5 = 0, NULL, processed_at),
+       {_RUN_TIME}, {_RUN_TIME}, true
+FROM ({DERIVE_REFUNDS}) due
+ANTI JOIN refunds USING (payment_id)
+ANTI JOIN refunds r ON {folded("r.refund_reference")} = {folded("due.refund_reference")}
+"""
+
+MERGE_DUPLICATE_CUSTOMERS = f"""
+WITH RECURSIVE contacts AS (
+    SELECT customer_id, kind || {folded("value")} AS contact
+    FROM customers UNPIVOT (value FOR kind IN (email, phone))
+    WHERE replace(value, ' ', '') != ''
+), reach(customer_id, other) AS (
+    SELECT customer_id, customer_id FROM customers
+    UNION
+    SELECT reach.customer_id, b.customer_id
+    FROM reach JOIN contacts a ON a.customer_id = other JOIN contacts b USING (contact)
+)
+SELECT customer_id, surviving_customer_id, count(*) OVER guest AS accounts,
+       coalesce(sum(loyalty_points) OVER guest, 0)::BIGINT AS loyalty_points,
+       coalesce(sum(visits) OVER guest, 0)::BIGINT AS sessions
+FROM customers
+JOIN (SELECT customer_id, min(other) AS surviving_customer_id FROM reach GROUP BY 1)
+    USING (customer_id)
+LEFT JOIN (SELECT customer_id, count(*) AS visits FROM qr_sessions GROUP BY 1) USING (customer_id)
+WINDOW guest AS (PARTITION BY surviving_customer_id)
+"""
+
 _OVER_ACCEPTED = f"WITH {', '.join(f'{table} AS (FROM accepted_{table})' for table in _KEYS)}"
 
 RESTAURANT_SETUP_JOB = _WITH_ACCEPTED + union_all(
@@ -666,6 +701,22 @@ RESTAURANT_SETUP_JOB = _WITH_ACCEPTED + union_all(
     ]
 )
 
+# The rows and control totals of each KPI view over the tables that setup publishes.
+PUBLISHED_VIEW_TOTALS = _WITH_ACCEPTED + union_all(
+    f"""
+    SELECT '{name}' AS name, {label} AS label, count(*) AS row_count,
+           {_total(column)} AS control_total
+    FROM ({_OVER_ACCEPTED} FROM ({view})) GROUP BY 2
+    """
+    for name, view, label, column in [
+        ("daily_branch_sales", DAILY_BRANCH_SALES, "branch_code", "gross_order_value"),
+        ("menu_item_performance", MENU_ITEM_PERFORMANCE, "branch_code", "gross_sales"),
+        ("hourly_demand", HOURLY_DEMAND, "branch_code", "order_value"),
+        ("table_turnover", TABLE_TURNOVER, "branch_code", "total_revenue"),
+        ("payment_funnel", PAYMENT_FUNNEL, "method", "net_collected_amount"),
+    ]
+)
+
 RESTAURANT_REPORT_JOB = union_all(
     f"""
     SELECT '{name}' AS name, count(*) AS row_count, {_total(column)} AS control_total FROM ({rows})
