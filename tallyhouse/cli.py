@@ -6,22 +6,28 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.profiling import shapes
 from tallyhouse.plans.audience import jobs as audience
+from tallyhouse.plans.audience.launches import launch_audiences
+from tallyhouse.plans.restaurant import audit, back_office, customers, ledger, refunds, upkeep
 from tallyhouse.plans.restaurant import jobs as restaurant
-from tallyhouse.plans.restaurant import ledger, upkeep
 from tallyhouse.plans.restaurant import schema as dining
 from tallyhouse.plans.retail import jobs as retail
+from tallyhouse.plans.serving.catalog import Catalog
 from tallyhouse.plans.viewing import jobs as viewing
 from tallyhouse.plans.viewing import strict
+from tallyhouse.plans.viewing.reports import sessions_until
 from tallyhouse.plans.viewing.schema import MOVIES, REVIEWS, USERS, WATCH_HISTORY
 from tallyhouse.session import build_session
-from tallyhouse.sources.files import HeaderError, read_export, read_exports
+from tallyhouse.sources.export import export_tables
+from tallyhouse.sources.files import MULTI_LINE_SETTING, FormatError, read_export, read_exports
 from tallyhouse.sources.loads import IntegrityError
 from tallyhouse.sources.spec import TableSpec
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Snapshot, Warehouse
 from tallyhouse.streaming.hourly_demand import start_hourly_demand
 from tallyhouse.streaming.ledger_upkeep import start_ledger_upkeep
 from tallyhouse.streaming.payment_intake import start_payment_intake
@@ -50,6 +56,12 @@ _OPTIONS = {
     "--files-per-batch": {"type": int, "help": "the most files to take in at once"},
     "--interval": {"help": "keep running and look for input this often, such as '1 minute'"},
     "statement": {"nargs": "?", "help": "a query; without one, the tables are listed"},
+    "--single-line": {**_FLAG, "help": "no CSV value spans lines, so many tasks can share a file"},
+    "--pending": {"default": "false", "help": "a SQL condition for refunds not yet paid out"},
+    "--launched-from": {**_DATE, "required": True, "help": "the first day that viewing is known"},
+    "--held-out-from": {**_DATE, "required": True, "help": "learn from launches before this day"},
+    "--target": {"required": True, "help": "the folder to export to"},
+    "tables": {"nargs": "*", "help": "the tables to export; by default, all reports"},
     "--keep-versions": {"type": int, "default": 10, "help": "how many versions stay readable"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to print"},
 }
@@ -65,13 +77,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     for run, options in _COMMANDS.items():
         name = run.__name__.replace("_", "-")
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        for option in ("--warehouse", *options):
+        csv_options = ("--single-line",) if "--input" in options else ()
+        for option in ("--warehouse", *options, *csv_options):
             command.add_argument(option, **_OPTIONS[option])
-        command.set_defaults(run=run, run_time=datetime.now())
+        command.set_defaults(run=run, run_time=datetime.now(), single_line=False)
     args = parser.parse_args(argv)
+    spark = build_session(settings={MULTI_LINE_SETTING: "false"} if args.single_line else None)
     try:
-        args.run(Warehouse(build_session(), args.warehouse), args)
-    except (HeaderError, IntegrityError) as refusal:
+        args.run(Warehouse(spark, args.warehouse), args)
+    except (FormatError, IntegrityError, SparkRuntimeException) as refusal:
         parser.exit(1, f"tallyhouse: nothing was published: {refusal}\n")
 
 
@@ -85,17 +99,22 @@ def _command(*options: str) -> Callable[[Command], Command]:
 
 @_command("statement", "--rows")
 def show(warehouse: Warehouse, args: Namespace) -> None:
-    """List the published tables, or run a SQL query over them."""
-    snapshot = warehouse.latest()
-    if not snapshot.tables:
-        raise SystemExit(f"tallyhouse: nothing has been published in {warehouse.root}")
-    tables = {name: snapshot.read(name) for name in snapshot.tables}
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
-    answer = warehouse.spark.sql(args.statement) if args.statement else shapes(tables)
+    """List the published tables, or run a SQL query over them and their views and lookups."""
+    snapshot = _published(warehouse)
+    if args.statement:
+        answer = Catalog(warehouse.spark, [warehouse.root]).sql(args.statement)
+    else:
+        answer = shapes({name: snapshot.read(name) for name in snapshot.tables})
     answer.show(args.rows, truncate=False)
 
 
+@_command("--target", "tables")
+def export(warehouse: Warehouse, args: Namespace) -> None:
+    """Copy the current reports to plain Parquet folders, and list those."""
+    for folder in export_tables(_published(warehouse), args.target, args.tables).values():
+        print(folder)
+
+
 @_command("--keep-versions")
 def superseded(warehouse: Warehouse, args: Namespace) -> None:
     """List the folders that only old versions use. Nothing is deleted."""
@@ -122,6 +141,40 @@ def retail_analysis(warehouse: Warehouse, args: Namespace) -> None:
     retail.run_analysis(warehouse.spark, args.input, warehouse.root, *choices)
 
 
+@_command("--input", "--as-of")
+def retail_forecast(warehouse: Warehouse, args: Namespace) -> None:
+    """Forecast each category's sales for four quarters."""
+    retail.run_forecast(warehouse.spark, args.input, warehouse.root, args.as_of)
+
+
+@_command("--input")
+def database_check(warehouse: Warehouse, args: Namespace) -> None:
+    """List every rule that the restaurant's app and back-office exports break."""
+    restaurant.run_database_checks(warehouse.spark, args.input, warehouse.root)
+
+
+@_command("--input")
+def audit_trail(warehouse: Warehouse, args: Namespace) -> None:
+    """List the orders and payments that the logged events don't bear out."""
+    specs = (back_office.AUDIT_EVENTS, dining.DINING_ORDERS, dining.PAYMENTS)
+    tables = read_exports(warehouse.spark, args.input, specs).values()
+    warehouse.replace({"audit_findings": audit.reconcile_audit_trail(*tables)})
+
+
+@_command("--input", "--run-time", "--pending")
+def issue_refunds(warehouse: Warehouse, args: Namespace) -> None:
+    """Book every refunded payment that the refund register lacks."""
+    tables = read_exports(warehouse.spark, args.input, (back_office.REFUNDS, dining.PAYMENTS))
+    refunds.issue_refunds(warehouse, *tables.values(), args.run_time, F.expr(args.pending))
+
+
+@_command("--input")
+def merge_customers(warehouse: Warehouse, args: Namespace) -> None:
+    """Merge the customers who share an email or phone, and move their sessions."""
+    tables = read_exports(warehouse.spark, args.input, (back_office.CUSTOMERS, dining.QR_SESSIONS))
+    customers.merge_customers(warehouse, *tables.values())
+
+
 @_command("--input", "--normalized")
 def restaurant_check(warehouse: Warehouse, args: Namespace) -> None:
     """List every rule that the restaurant exports break."""
@@ -195,8 +248,9 @@ def watch_intake(warehouse: Warehouse, args: Namespace) -> None:
 @_command("--input", "--as-of", "--reuse-model")
 def churn(warehouse: Warehouse, args: Namespace) -> None:
     """Score every subscriber's chance of having lapsed."""
-    tables = _cleaned(warehouse, args, USERS, WATCH_HISTORY)
-    audience.run_churn(warehouse, *tables, args.as_of, retrain=not args.reuse_model)
+    users, sessions = _cleaned(warehouse, args, USERS, WATCH_HISTORY)
+    past = sessions_until(sessions, args.as_of)
+    audience.run_churn(warehouse, users, past, args.as_of, retrain=not args.reuse_model)
 
 
 @_command("--input", "--reuse-model")
@@ -222,7 +276,23 @@ def forecast(warehouse: Warehouse, args: Namespace) -> None:
 @_command("--input", "--as-of")
 def segments(warehouse: Warehouse, args: Namespace) -> None:
     """Cluster the viewers into four segments."""
-    audience.run_segments(warehouse, *_cleaned(warehouse, args, WATCH_HISTORY), args.as_of)
+    (sessions,) = _cleaned(warehouse, args, WATCH_HISTORY)
+    audience.run_segments(warehouse, sessions_until(sessions, args.as_of), args.as_of)
+
+
+@_command("--input", "--launched-from", "--held-out-from", "--as-of", "--reuse-model")
+def launch_outlook(warehouse: Warehouse, args: Namespace) -> None:
+    """Predict each new title's later audience from its first two weeks."""
+    days = (args.launched_from, args.as_of, args.held_out_from)
+    titles = launch_audiences(*_cleaned(warehouse, args, WATCH_HISTORY, MOVIES), *days)
+    audience.run_launch_outlook(warehouse, titles, retrain=not args.reuse_model)
+
+
+def _published(warehouse: Warehouse) -> Snapshot:
+    snapshot = warehouse.latest()
+    if not snapshot.tables:
+        raise SystemExit(f"tallyhouse: nothing has been published in {warehouse.root}")
+    return snapshot
 
 
 def _arriving(warehouse: Warehouse, args: Namespace, spec: TableSpec) -> DataFrame:

@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.combining import union_all
 from tallyhouse.operators.reshaping import long_form
-from tallyhouse.plans.retail import lines, reports
+from tallyhouse.plans.retail import forecast, lines, reports
 from tallyhouse.plans.retail.schema import BARE_LINES, CUSTOMERS, ORDER_LINES, PRODUCTS
 from tallyhouse.sources.files import read_export, read_exports
+from tallyhouse.sources.scratch import cleans_up
 from tallyhouse.sources.warehouse import Snapshot, Warehouse
 
 CATEGORY = "Furnishings"
 FIRST_DAY = date(2016, 12, 1)
 LAST_DAY = date(2016, 12, 31)
 
+# The mark under which a warehouse notes that the SQL lookups are defined over it.
+LOOKUPS = "retail lookups"
+
 # How many leading columns of each stored result identify its rows.
 KEY_COUNTS = {
     "raw_checks": 0,
@@ -31,6 +35,7 @@ KEY_COUNTS = {
 }
 
 
+@cleans_up
 def run_analysis(
     spark: SparkSession,
     input_folder: str,
@@ -42,8 +47,8 @@ def run_analysis(
 ) -> Snapshot:
     """Check the raw lines, repair and store them, and report on the stored lines.
 
-    The lines and the results in ``KEY_COUNTS`` are published together, and the SQL lookups are
-    registered. Every run starts from the raw input, because repaired dates can't be repaired again.
+    The lines and the results in ``KEY_COUNTS`` are published together with the definition of the
+    SQL lookups. Every run starts from the raw input, as repaired dates can't be repaired again.
 
     Args:
         category: The category whose quarterly trend is reported.
@@ -66,7 +71,7 @@ def run_analysis(
         }
     )
     stored = load.read(ORDER_LINES.name)
-    load.write_all(
+    load.write_reports(
         {
             "quarterly_sales": reports.quarterly_sales(stored, category),
             "discount_impact": reports.discount_impact(stored),
@@ -76,12 +81,30 @@ def run_analysis(
             "employee_revenue": reports.employee_revenue(stored, first_day, last_day),
         }
     )
+    load.marks[LOOKUPS] = {"lines": ORDER_LINES.name}
     results = load.publish()
-    reports.register_profit_ratio(stored)
-    reports.register_employee_revenue(stored)
+    register_lookups(stored)
     return results
 
 
+def register_lookups(repaired_lines: DataFrame) -> None:
+    """Make ``profit_ratio`` and ``employee_revenue`` callable from SQL in this session."""
+    reports.register_profit_ratio(repaired_lines)
+    reports.register_employee_revenue(repaired_lines)
+
+
+@cleans_up
+def run_forecast(
+    spark: SparkSession, input_folder: str, output_folder: str, first_quarter: date
+) -> Snapshot:
+    """Publish the ``sales_forecast`` for four quarters, and the ``sales_forecast_quality``."""
+    sold = lines.clean_dates(read_export(spark, input_folder, ORDER_LINES))
+    load = Warehouse(spark, output_folder).begin()
+    load.write_reports({"sales_forecast": forecast.forecast_sales(sold, first_quarter)})
+    load.write("sales_forecast_quality", forecast.forecast_quality(load.read("sales_forecast")))
+    return load.publish()
+
+
 def analysis_summary(results: Snapshot) -> DataFrame:
     """Every stored figure, by ``report``, ``key_1``, ``key_2`` and ``measure``."""
     keys = ["key_1", "key_2"]

@@ -69,3 +69,11 @@ def employee_revenue(
     sold = retail_clean_dates(spark, folder)
     reports.register_employee_revenue(sold)
     return reports.employee_revenue(sold, first_day, last_day)
+
+
+def retail_sales_forecast(
+    spark: SparkSession, folder: str, first_quarter: date = date(2017, 1, 1)
+) -> DataFrame:
+    """Each category's sales in four quarters, as forecast before they began."""
+    output = scratch_folder(spark, "retail-forecast")
+    return jobs.run_forecast(spark, folder, output, first_quarter).read("sales_forecast")

@@ -20,16 +20,20 @@ from tallyhouse.operators.numbering import copy_to_each
 from tallyhouse.sources.scratch import materialize
 
 
+def quarter_label(day: Column) -> Column:
+    """The calendar quarter of a day, as in 'Q4-2017'."""
+    return F.concat(F.lit("Q"), F.quarter(day), F.lit("-"), F.year(day))
+
+
 def quarterly_sales(lines: DataFrame, category: str) -> DataFrame:
     """One category's sales per quarter, labelled like 'Q4-2017'; undated lines come first."""
     start = F.col("quarter_start")
-    label = F.concat(F.lit("Q"), F.quarter(start), F.lit("-"), F.year(start))
     return (
         lines.where(is_one_of(F.col("category"), [category]))
         .groupBy(F.trunc("order_date", "quarter").alias("quarter_start"))
         .agg(money(F.sum("sales")).alias("total_sales"))
         .orderBy(start)
-        .select(label.alias("quarter"), "total_sales")
+        .select(quarter_label(start).alias("quarter"), "total_sales")
     )
 
 

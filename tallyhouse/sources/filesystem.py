@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -47,6 +47,14 @@ class Folder:
         if not self._files.rename(draft, self._new_path(self._path, name)):
             raise FileExistsError(f"{self._path.toString()}/{name}")
 
+    def create_folder(self, name: str, write: Callable[[str], None]) -> None:
+        """Likewise for a folder, which the function creates at the path that it is given."""
+        with self.create_briefly(".draft") as draft:
+            write(f"{draft}/{name}")
+            written, final = self._new_path(draft, name), self._new_path(self._path, name)
+            if self.has(name) or not self._files.rename(written, final):
+                raise FileExistsError(final.toString())
+
     def create_until_exit(self, prefix: str) -> str:
         """Make a new, uniquely named subfolder that goes when the application ends."""
         child = self._create_unique(prefix)

@@ -2,22 +2,27 @@
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 from shutil import copyfile
 
 import pytest
 
 from tallyhouse.cli import main
+from tallyhouse.operators.integrity import violations
 from tallyhouse.plans.restaurant import normalized, upkeep
 from tallyhouse.plans.restaurant import schema as dining
 from tallyhouse.plans.retail.schema import BARE_LINES, CUSTOMERS, PRODUCTS
+from tallyhouse.plans.serving.catalog import Catalog
 from tallyhouse.plans.viewing import jobs as viewing
 from tallyhouse.plans.viewing import sql as viewing_sql
-from tallyhouse.plans.viewing.schema import TABLES, WATCH_HISTORY
+from tallyhouse.plans.viewing.schema import TABLES, USERS, WATCH_HISTORY
 from tallyhouse.sources.files import read_table
+from tallyhouse.sources.scratch import shared_folder
 from tallyhouse.streaming.payment_intake import ADMITTED, SET_ASIDE
 from tests import restaurant_rows as make
 from tests.support import (
     assert_matches_sql,
+    assert_same_rows,
     sample_folder,
     sorted_tuples,
     tuples,
@@ -71,7 +76,7 @@ def test_the_strict_analysis_of_csv_exports_equals_that_of_parquet(spark, run, t
     assert results.read("typed_columns").count() == sum(len(spec.fields) for spec in TABLES)
 
 
-def test_a_retail_rerun_replaces_the_reports(run, tmp_path, capsys):
+def test_a_retail_rerun_replaces_the_reports(spark, run, tmp_path, capsys):
     sale = {"order_date": "2017/04/03", "product_id": "p", "customer_id": "c", "id_employee": 1}
     write_file(tmp_path / "retail_orders.parquet", BARE_LINES, [{**sale, "sales": Decimal(5)}])
     write_file(tmp_path / "retail_products.parquet", PRODUCTS, [("p", "Lamps")])
@@ -86,6 +91,39 @@ def test_a_retail_rerun_replaces_the_reports(run, tmp_path, capsys):
     assert tuples(second.read("segment_top_categories")) == [("Studio", "Lamps", 1, 1)]
     run("show", "SELECT quarter FROM quarterly_sales")
     assert "Q1-2017" in capsys.readouterr().out
+    run("export", "--target", tmp_path / "out", "quarterly_sales")
+    assert tuples(spark.read.parquet(capsys.readouterr().out.strip())) == [("Q1-2017", 5)]
+    call = "SELECT * FROM employee_revenue(1, DATE'2017-01-01', DATE'2017-12-31')"
+    assert tuples(Catalog(spark.newSession(), [second.root]).sql(call)) == [(5, None)]
+
+
+def test_setup_leaves_whole_refunds_lasting_views_and_no_scratch(spark, run, warehouse, tmp_path):
+    catalog = Catalog(spark.newSession(), [warehouse.root])
+    scratch = set(Path(shared_folder(spark)).iterdir())
+    for count in (1, 2):
+        payments = [make.payment(n, status="REFUNDED") for n in range(count)]
+        exports = make.export_restaurant(tmp_path, payments=payments)
+        database = run("restaurant-setup", "--input", exports)
+        assert tuples(catalog.sql("SELECT refunded_count FROM payment_funnel")) == [(count,)]
+    assert set(Path(shared_folder(spark)).iterdir()) == scratch
+    refunds = sorted_tuples(database.read("refunds"), "refund_id", "status")
+    assert refunds == [(1, "SUCCESS"), (2, "SUCCESS")]
+    tables = {name: database.read(name) for name in ("refunds", "payments")}
+    assert tuples(violations(tables, [normalized.REFUNDS])) == []
+
+
+def test_sessions_after_the_day_change_neither_churn_nor_segments(run, tmp_path):
+    users = [{"user_id": f"u{n}", "is_active": str(n % 2)} for n in range(12)]
+    past = [{"user_id": f"u{n % 7}", "watch_date": f"2024-03-{n + 1}"} for n in range(25)]
+    write_file(tmp_path / "viewing_users.parquet", USERS, users)
+    outcomes = []
+    for sessions in (past, [*past, *[{"user_id": "u1", "watch_date": "2024-04-02"}] * 9]):
+        write_file(tmp_path / "watch_history.parquet", WATCH_HISTORY, sessions)
+        run("churn", "--input", tmp_path, "--as-of", "2024-04-01")
+        stored = run("segments", "--input", tmp_path, "--as-of", "2024-04-01")
+        outcomes.append([tuples(stored.read(name)) for name in ("churn_scores", "viewer_segments")])
+    for without, with_future in zip(*outcomes):
+        assert_same_rows(with_future, without)
 
 
 def test_a_strict_setup_that_fails_leaves_the_earlier_database(spark, run, warehouse, tmp_path):
@@ -141,6 +179,10 @@ def test_a_stream_command_drains_its_inbox_and_ends(spark, run, tmp_path):
         ("viewing-imputed", "watch_time_distribution"),
         ("archive-orders --cut-off 2024-01-01", "payments"),
         ("churn --as-of 2025-12-31", "churn_scores"),
+        ("audit-trail", "audit_findings"),
+        ("issue-refunds --pending amount>50", "refunds"),
+        ("merge-customers", "customer_mapping"),
+        ("retail-forecast --as-of 2016-05-05", "sales_forecast_quality"),
         ("sentiment", "review_tones"),
         ("recommend --as-of 2025-10-01", "recommendations"),
         ("forecast --as-of 2026-01-01", "demand_forecast"),

@@ -7,17 +7,26 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.errors import PySparkException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import run_together
 from tallyhouse.functions.text import MISSING_MARKERS
 from tallyhouse.plans.restaurant.schema import DINING_TABLES, ORDER_TABLES, QR_SESSIONS
 from tallyhouse.sources import files, loads, scratch
+from tallyhouse.sources.export import export_tables
 from tallyhouse.sources.layouts import by_id_range
 from tallyhouse.sources.spec import Field, TableSpec
 from tests.restaurant_rows import RUN_TIME, dining_table, line, restaurant, session
-from tests.support import assert_same_rows, frame, sorted_tuples, tuples, write_crlf_csv, write_file
+from tests.support import (
+    assert_same_rows,
+    frame,
+    settings,
+    sorted_tuples,
+    tuples,
+    write_crlf_csv,
+    write_file,
+)
 
 NOTES = TableSpec.of_text("notes", "note_id note_text")
 
@@ -53,6 +62,48 @@ def test_one_wrong_header_fails_the_whole_read(spark, tmp_path, start):
         files.read_csv(spark, str(tmp_path), NOTES, ())
 
 
+@pytest.mark.parametrize(
+    ("content", "complaint"),
+    [
+        (b"a,b,c\r\n1,2,3\n4,5,6\n7,8,9\n", "line 2 mixes LF and CRLF"),
+        (b"a,b,c\r\n1,2,3\n", "line 2 mixes LF and CRLF"),
+        (b"a,b,c\n1,2,3\r\n", "line 2 mixes LF and CRLF"),
+        (b'a,b,c\n1,"x\ny",3\n\n1,2,3,4,5\n1\n', "line 5 ends a record that hasn't 3 fields"),
+        (b'a,b,c\n1,"2,3"', "line 2 ends a record that hasn't 3 fields"),
+        (b'a,b,c\n1,2,"3\n4,5,6\n', "line 3 ends the file inside a quoted value"),
+        (b'a,b,c\n1,5" disk,3\n4,8" disk,6\n', "line 2 has a stray quote"),
+    ],
+)
+def test_a_malformed_file_is_refused_before_any_column_is_read(spark, tmp_path, content, complaint):
+    (tmp_path / "t.csv").write_bytes(content)
+    with pytest.raises(files.FormatError, match=f"t.csv: {complaint}"):
+        files.read_export(spark, str(tmp_path), TableSpec.of_text("t", "a b c"))
+
+
+def test_tasks_share_a_file_whose_values_stay_on_their_lines(spark, tmp_path):
+    rows = [(str(n), f'a "{n}", b') for n in range(500)]
+    lines = (f'{n},"a ""{n}"", b"' + ("\n", "\r\n")[n % 2] for n in range(500))
+    (tmp_path / "notes.csv").write_bytes("".join(["note_id,note_text\n", *lines]).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        loaded = files.read_csv(spark, str(tmp_path), NOTES, (), multi_line=False)
+        assert loaded.select(F.spark_partition_id()).distinct().count() > 3
+        assert_same_rows(tuples(loaded), rows)
+    (tmp_path / "more.csv").write_text('note_id,note_text\n1,"x\ny"\n')
+    with pytest.raises(files.FormatError, match="more.csv: line 2 .* spans lines"):
+        files.read_csv(spark, str(tmp_path), NOTES, (), multi_line=False)
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_marker_among_numbers_is_null_and_other_text_is_reported(spark, tmp_path, ansi):
+    prices = TableSpec("prices", (Field("price", "decimal(5,2)"),))
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        (tmp_path / "prices.csv").write_text("price\n1.5\nNA\n")
+        assert tuples(files.read_export(spark, str(tmp_path), prices)) == [(1.5,), (None,)]
+        (tmp_path / "prices.csv").write_text("price\n1.5\ncheap\n")
+        with pytest.raises(SparkRuntimeException, match="prices.price isn't a decimal.*: cheap"):
+            files.read_export(spark, str(tmp_path), prices).write.parquet(str(tmp_path / "out"))
+
+
 def test_an_export_is_typed_as_declared_from_either_format(spark, tmp_path):
     typed = replace(NOTES, fields=(Field("note_id", "int"), Field("note_text")))
     (tmp_path / "notes.csv").write_text("Note ID,Note Text\n7,NA\n")
@@ -95,6 +146,21 @@ def test_readers_see_a_load_only_once_it_is_published(spark, warehouse):
     assert first.read("a").count() == warehouse.at(1).read("a").count() == 1
 
 
+def test_a_report_of_many_files_keeps_its_order_and_is_exported_once(spark, warehouse, tmp_path):
+    ranked = spark.range(2000).selectExpr("id", "repeat(md5(string(id)), int(id % 700)) AS padding")
+    for _ in range(2):
+        load = warehouse.begin()
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            load.write_reports({"ranking": ranked.orderBy(F.desc("id"))})
+        load.write("working_table", ranked.limit(1))
+        published = load.publish()
+        (folder,) = export_tables(published, str(tmp_path / "out")).values()
+    assert len(published.read("ranking").inputFiles()) > 1
+    assert tuples(warehouse.latest().read("ranking"), "id") == list(zip(range(1999, -1, -1)))
+    assert export_tables(published, str(tmp_path / "out")) == {"ranking": folder}
+    assert spark.read.parquet(folder).count() == 2000
+
+
 def test_a_folder_is_superseded_once_no_kept_version_names_it(spark, warehouse):
     first = warehouse.replace({"a": spark.range(1), "b": spark.range(1)})
     warehouse.replace({"a": spark.range(2)})
