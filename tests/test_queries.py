@@ -3,10 +3,11 @@
 import inspect
 import re
 from importlib import import_module
+from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql, sample_folder, tuples
+from tests.support import assert_matches_sql, assert_same_rows, run_sql, sample_folder, tuples
 
 # The columns that each sorted report is ordered by.
 SORTED_BY = {
@@ -32,12 +33,24 @@ SORTED_BY = {
     "session_conversion": ["conversion_rate_pct"],
 }
 
+# The columns and types that users of each query rely on.
+PINNED_TYPES = dict(
+    line.split(": ")
+    for line in Path(__file__).with_name("column_types.txt").read_text().splitlines()
+)
+
+# Quick queries that also run on the sample with extra nulls, repeated rows and repeated keys.
+ON_ODD_ROWS = """
+    strict_users genre_preferences engagement_by_age rfm_scores employee_profitability
+    daily_branch_sales menu_item_performance check_unique issue_refunds
+""".split()
+
 # Plan nodes that pair every row with every other, or that hand rows to Python.
 SLOW_NODES = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|ExistingRDD")
 
 
 def stated_queries():
-    for domain in ("inspection", "viewing", "retail", "restaurant"):
+    for domain in ("inspection", "viewing", "retail", "restaurant", "serving"):
         queries = import_module(f"tallyhouse.plans.{domain}.queries")
         statements = import_module(f"tallyhouse.plans.{domain}.sql")
         for name, query in inspect.getmembers(queries, inspect.isfunction):
@@ -49,6 +62,8 @@ def stated_queries():
 def test_query_returns_what_its_statement_does(spark, query, statement):
     result = query(spark, sample_folder())
     assert not SLOW_NODES.search(result._jdf.queryExecution().sparkPlan().toString())
+    if query.__name__ in PINNED_TYPES:
+        assert ", ".join(map(" ".join, result.dtypes)) == PINNED_TYPES[query.__name__]
 
     columns, expected = run_sql(sample_folder(), statement)
     actual = tuples(result)
@@ -57,3 +72,11 @@ def test_query_returns_what_its_statement_does(spark, query, statement):
     assert_same_rows(actual, expected)
     for index in map(columns.index, SORTED_BY.get(query.__name__, [])):
         assert [row[index] for row in actual] == [row[index] for row in expected]
+
+
+@pytest.mark.skipif(not Path(sample_folder("odd")).exists(), reason="there is no odd sample")
+@pytest.mark.parametrize(
+    ("query", "statement"), [case for case in stated_queries() if case.id in ON_ODD_ROWS]
+)
+def test_odd_rows_give_what_the_statement_does(spark, query, statement):
+    assert_matches_sql(query(spark, sample_folder("odd")), sample_folder("odd"), statement)

@@ -4,18 +4,21 @@ import json
 from datetime import date, timedelta
 from decimal import Decimal
 
+import pytest
+
 from tallyhouse.plans.restaurant import billing, derive, kpis, upkeep
 from tallyhouse.plans.restaurant import reports as dining
 from tallyhouse.plans.restaurant.reconciliation import reconcile_orders
-from tallyhouse.plans.retail import lines
+from tallyhouse.plans.retail import forecast, lines
 from tallyhouse.plans.retail import reports as retail
+from tallyhouse.plans.retail.queries import retail_sales_forecast
 from tallyhouse.plans.retail.schema import ORDER_LINES
 from tallyhouse.plans.viewing import imputed, strict
 from tallyhouse.plans.viewing import reports as viewing
 from tallyhouse.plans.viewing.schema import USERS, WATCH_HISTORY
 from tests import restaurant_rows as make
 from tests.restaurant_rows import NOON, RUN_TIME
-from tests.support import frame, sorted_tuples, tuples
+from tests.support import frame, sample_folder, sorted_tuples, tuples
 
 
 def sold(spark, *rows):
@@ -179,3 +182,118 @@ def test_the_archive_takes_finished_orders_with_their_rows_unchanged(spark, ware
     assert sorted_tuples(live, "order_id", "placed_month") == [(2, january), (9, None)]
     given = tables["order_items"]
     assert sorted_tuples(old.union(live), *given.columns) == sorted_tuples(given)
+
+
+def test_a_cohort_counts_each_member_once_a_month_from_their_first_start(spark):
+    january, march = date(2024, 1, 31), date(2024, 3, 1)
+    starts = [("a", january), ("a", march), ("b", january), ("c", january), ("d", None)]
+    plays = [("a", date(2024, 1, 1)), ("a", january), ("a", march), ("b", march), ("d", march)]
+    plays += [("c", date(2023, 12, 31)), ("c", None)]
+    users = frame(spark, "user_id string, subscription_start_date date", starts)
+    report = viewing.cohort_retention(frame(spark, "user_id string, watch_date date", plays), users)
+    cohort = date(2024, 1, 1)
+    expected = [(cohort, 0, 3, 1, Decimal("33.33")), (cohort, 2, 3, 2, Decimal("66.67"))]
+    assert sorted_tuples(report) == expected
+
+
+def test_a_period_includes_both_ends_and_a_repeated_user_only_weighs_the_sums(spark):
+    plays = map(str.split, ["s1 a 1/2/2024 10 50", "s2 b 1/9/2024 5 20", "s3 b 1/10/2024 7 1"])
+    columns = ("session_id", "user_id", "watch_date", viewing.MINUTES, viewing.PROGRESS)
+    raw = [dict(zip(columns, play)) for play in plays]
+    sessions = strict.clean(WATCH_HISTORY.name, frame(spark, WATCH_HISTORY.schema, raw))
+    users = frame(spark, "user_id string, subscription_plan string", [(u, "Basic") for u in "aab"])
+    report = viewing.engagement_by_period(sessions, users, date(2024, 1, 2), date(2024, 1, 9))
+    assert tuples(report) == [(date(2024, 1, 1), "Basic", "Unknown", 2, 2, 25, 40)]
+
+
+def test_value_scores_rank_non_viewers_last_and_ignore_later_sessions(spark):
+    today = date(2024, 1, 31)
+    plays = [(str(n), today - timedelta(5 - n)) for n in range(5) for _ in range(n)]
+    plays.append(("0", today + timedelta(1)))
+    sessions = frame(spark, "user_id string, watch_date date", plays)
+    users = frame(spark, "user_id string, monthly_spend int", zip("01234", [9, 9, 9, 20, None]))
+    assert sorted_tuples(viewing.rfm_scores(sessions, users, today)) == [
+        ("0", 9, None, 0, None, 1, 1),
+        ("1", 9, 4, 1, 1, 2, 1),
+        ("2", 9, 3, 2, 2, 3, 1),
+        ("3", 20, 2, 3, 4, 4, 5),
+        ("4", None, 1, 4, 5, 5, None),
+    ]
+
+
+def test_a_bill_follows_the_latest_attempt_and_a_refund_what_was_not_kept(spark):
+    attempts = [
+        make.payment(1, status="FAILED"),
+        make.payment(2, status="PARTIALLY_REFUNDED", amount=Decimal("14.95")),
+        make.payment(3, order_id=2, status="REFUNDED", tip_amount=Decimal(2)),
+        make.payment(4, order_id=2, status="FAILED", method="CASH"),
+        make.payment(5, order_id=3, status="PARTIALLY_REFUNDED"),
+    ]
+    seating, menu, _, orders, written, payments = make.restaurant(
+        spark,
+        dining_orders=[make.order(1), make.order(2), make.order(3, status="PLACED")],
+        order_items=[make.line(n, order_id=n) for n in (1, 2, 3)],
+        payments=attempts,
+    ).values()
+    bills = derive.derive_payments(billing.order_totals(orders, written, menu, seating), payments)
+    due, kept = (Decimal("14.95"), Decimal("1.50")), Decimal("11.21")
+    paid_at = NOON + timedelta(minutes=45)
+    assert sorted_tuples(bills) == [
+        (1, "CARD", "Acme", "TXN-0000000001", "PARTIALLY_REFUNDED", *due, kept, paid_at),
+        (2, "CASH", "InternalCashDesk", None, "FAILED", *due, 0, None),
+    ]
+    processed_at = RUN_TIME + timedelta(minutes=5)
+    assert sorted_tuples(derive.derive_refunds(payments, RUN_TIME)) == [
+        (2, "RF-00000002", "PARTIAL", Decimal("4.95"), processed_at),
+        (3, "RF-00000003", "FULL", 10, processed_at),
+    ]
+
+
+def test_an_open_session_lasts_until_the_run_and_an_unused_table_has_no_averages(spark):
+    brief = make.session(1, closed_at=NOON + timedelta(minutes=10, seconds=59))
+    seating, menu, sessions, orders, written, _ = make.restaurant(
+        spark, dining_tables=map(make.dining_table, (1, 2)), qr_sessions=[brief, make.session(2)]
+    ).values()
+    visits = kpis.session_orders(sessions, billing.order_totals(orders, written, menu, seating))
+    turnover = kpis.table_turnover(visits, seating, NOON + timedelta(minutes=61))
+    assert [row[4:] for row in sorted_tuples(turnover)] == [
+        (2, Decimal("35.5"), 61, Decimal("14.95"), Decimal("7.48")),
+        (0, None, None, 0, None),
+    ]
+
+
+def test_the_funnel_counts_refunded_money_and_tips_as_collected(spark):
+    statuses = ["CAPTURED", "CAPTURED", "PARTIALLY_REFUNDED", "REFUNDED", "FAILED", "AUTHORIZED"]
+    attempts = [make.payment(n, status=s, tip_amount=Decimal(1)) for n, s in enumerate(statuses)]
+    funnel = kpis.payment_funnel(make.restaurant(spark, payments=attempts)["payments"])
+    assert tuples(funnel) == [(NOON.date(), "CARD", "Acme", 6, 2, 1, 1, 1, 44, Decimal("16.67"))]
+
+
+def test_the_edges_of_the_shortlist_and_of_the_star_items(spark):
+    items = [(1, 1, "3.00", "57.99"), (2, 1, "2.99", "1"), (3, 1, "3.00", "58.00")]
+    items += [(4, 30, "9", "62.00"), (5, 29, "9", "99"), (6, 30, "9", "61.99")]
+    schema = "item_id int, units_sold int, revenue_mix_pct decimal(9,2), gross_margin decimal(9,2)"
+    performance = frame(spark, schema, [(*item[:2], *map(Decimal, item[2:])) for item in items])
+    performance = performance.selectExpr("*", "100 gross_sales", "'B1' branch_code", "'' item_name")
+    assert tuples(dining.reprice_shortlist(performance), "item_id") == [(1,)]
+    assert tuples(dining.star_items(performance), "item_id") == [(4,)]
+
+
+def test_a_steady_trend_and_its_seasons_are_continued_whatever_happens_later(spark):
+    sales = [
+        (None, date(2013 + year, 3 * quarter, 9), year * quarter)
+        for year in (1, 2, 3)
+        for quarter in (1, 2, 4)
+    ]
+    sales += [(None, date(2017, 1, 1), 99), ("new", date(2017, 1, 1), 5), ("undated", None, 5)]
+    sold = frame(spark, "category string, order_date date, sales int", sales)
+    assert tuples(forecast.forecast_sales(sold, date(2017, 1, 1))) == [
+        (None, f"Q{quarter}-2017", actual, 5.25, pytest.approx(expected))
+        for quarter, actual, expected in [(1, 99, 4), (2, 0, 8), (3, 0, 0), (4, 0, 16)]
+    ]
+
+
+def test_the_sales_forecast_beats_the_mean_of_the_last_year(spark):
+    outlook = retail_sales_forecast(spark, sample_folder("sf0.1"))
+    error, baseline_error = forecast.forecast_quality(outlook).first()
+    assert error <= 0.5 * baseline_error
