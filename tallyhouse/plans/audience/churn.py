@@ -82,7 +82,8 @@ def train(warehouse: Warehouse, subscribers: DataFrame) -> LogisticRegressionMod
     """
     labelled = _vectorised(subscribers.dropna(subset="churned"))
     labelled = labelled.select("*", class_label(F.col("churned"), 2))
-    regression = LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-4)
+    # Given only loyal subscribers, the binomial family would score everyone as lapsed.
+    regression = LogisticRegression(family="multinomial", regParam=0.02, maxIter=30, tol=1e-4)
     examples = labelled.where(~F.col("held_out")).select("features", "label")
     model = None if examples.isEmpty() else regression.fit(examples)
 
