@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
-from functools import partial
 from itertools import batched, pairwise
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -121,8 +119,7 @@ class Codec:
         self._ranks = vocabulary.ranks
         self._spellings = {rank: token for token, rank in self._ranks.items()}
         self._byte_ids = np.array([self._ranks[bytes([byte])] for byte in range(256)], np.int32)
-        # Releasing the interpreter lock around every match would double the time.
-        self._split = partial(regex.compile(vocabulary.pattern).findall, concurrent=False)
+        self._split = vocabulary.split
 
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         ids = np.fromiter(self._ranks.values(), np.int32)

@@ -89,12 +89,7 @@ class SecretScanner:
 
     def _spans(self, slices: Iterator[pa.Array]) -> Iterator[tuple[pa.Array, list[list[Span]]]]:
         """Arrow picks the texts in which a pattern occurs, and Python searches only those."""
-        encoding = tiktoken.Encoding(
-            "secret-scan",
-            pat_str=self.vocabulary.pattern,
-            mergeable_ranks=self.vocabulary.ranks,
-            special_tokens={},
-        )
+        encoding = self.vocabulary.as_tiktoken()
 
         def is_secret(kind: str, match: re.Match) -> bool:
             if kind == RANDOM:

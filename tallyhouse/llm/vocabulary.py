@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import base64
 import os
+import sys
 from dataclasses import dataclass
+from functools import cache
 from pathlib import Path
 
+import regex
+import tiktoken
+
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 ENGLISH = "byte_bpe_50k.tiktoken"
 MULTILINGUAL = "byte_bpe_multi_50k.tiktoken"
@@ -17,15 +22,32 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Each token's rank, which is also its id, and the pattern that cuts texts into pieces."""
+    """Each token's rank, which is also its id, and the pattern that cuts texts into pieces.
+
+    ``unassigned`` are letters and digits that the pattern is to treat as other characters.
+    """
 
     ranks: dict[bytes, int]
     pattern: str = SPLIT_PATTERN
+    unassigned: frozenset[str] = frozenset()
 
     def __post_init__(self) -> None:
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
 
+    def split(self, text: str) -> list[str]:
+        """The matches of the pattern."""
+        if text.isascii() or self.unassigned.isdisjoint(text):
+            # Releasing the interpreter lock around every match would double the time.
+            return regex.findall(self.pattern, text, concurrent=False)
+        masked = "".join("\ufffd" if letter in self.unassigned else letter for letter in text)
+        return [text[match.start() : match.end()] for match in regex.finditer(self.pattern, masked)]
+
+    def as_tiktoken(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding(
+            "ranks", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens={}
+        )
+
 
 def read_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
     """Read a rank file from the folder, by default the one that ``TOKENIZER_DIR`` names.
@@ -34,4 +56,13 @@ def read_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
     """
     lines = Path(folder or os.environ[FOLDER_VARIABLE], name).read_bytes().splitlines()
     entries = (line.split() for line in lines if line.strip())
-    return Vocabulary({base64.b64decode(token): int(rank) for token, rank in entries})
+    ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
+    return Vocabulary(ranks, unassigned=_too_new_for_tiktoken())
+
+
+@cache
+def _too_new_for_tiktoken() -> frozenset[str]:
+    """The letters and digits of Unicode versions that ``regex`` knows and tiktoken doesn't yet."""
+    known = regex.sub(r"[^\p{L}\p{N}]+", "", "".join(map(chr, range(sys.maxunicode + 1))))
+    others = Vocabulary({bytes([byte]): byte for byte in range(256)}, r"[^\p{L}\p{N}]")
+    return frozenset(bytes(others.as_tiktoken().encode_ordinary(known)).decode())

@@ -49,6 +49,12 @@ def test_any_text_is_encoded_as_the_library_would(codec, encode, texts):
     assert_encodes_like_the_library(codec, encode, texts)
 
 
+def test_recently_assigned_letters_are_split_as_the_library_would(codec, encode):
+    draw = random.Random(3)
+    letters = map(chr, [*range(0x500, 0xD00), *draw.sample(range(0x10000, 0x40000), 3000)])
+    assert_encodes_like_the_library(codec, encode, [f"é{c}'s {c}{c}." for c in letters])
+
+
 def test_very_long_words_are_encoded_exactly(codec, encode):
     noise = "".join(random.Random(1).choices("abcdefgh", k=30_000))
     texts = [noise, " " + "a" * 30_001, " " * 9001 + "x", "ab" * 5000 + "=" * 777, "漢字かな" * 2000]
