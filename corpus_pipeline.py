@@ -16,7 +16,7 @@ from tallyhouse.llm.secret_scan import SecretScanner
 from tallyhouse.llm.text_dedup import drop_near_duplicates
 from tallyhouse.llm.vocabulary import ENGLISH, MULTILINGUAL, read_vocabulary
 from tallyhouse.session import build_session
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import scratch_folder, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +58,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result in the shared folder."""
     docs = queries.read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        path = f"{scratch_folder(spark, name)}/rows"
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 
