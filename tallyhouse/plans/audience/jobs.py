@@ -17,10 +17,11 @@ from tallyhouse.plans.audience import (
     segments,
     sentiment,
 )
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import cleans_up, materialize
 from tallyhouse.sources.warehouse import Warehouse
 
 
+@cleans_up
 def run_churn(
     warehouse: Warehouse, users: DataFrame, sessions: DataFrame, as_of: date, retrain: bool = True
 ) -> DataFrame:
@@ -30,6 +31,7 @@ def run_churn(
     return warehouse.replace({"churn_scores": churn.score(model, subscribers)}).read("churn_scores")
 
 
+@cleans_up
 def run_sentiment(warehouse: Warehouse, reviews: DataFrame, retrain: bool = True) -> DataFrame:
     """Publish ``review_tones``, from a new model or else from the warehouse's current one."""
     texts = materialize(sentiment.labelled_texts(reviews), "review-texts")
@@ -37,6 +39,7 @@ def run_sentiment(warehouse: Warehouse, reviews: DataFrame, retrain: bool = True
     return warehouse.replace({"review_tones": sentiment.predict(model, texts)}).read("review_tones")
 
 
+@cleans_up
 def run_recommendations(
     warehouse: Warehouse, sessions: DataFrame, movies: DataFrame, as_of: date, retrain: bool = True
 ) -> DataFrame:
@@ -53,6 +56,7 @@ def run_recommendations(
     return load.publish().read("recommendations")
 
 
+@cleans_up
 def run_forecast(
     warehouse: Warehouse, sessions: DataFrame, movies: DataFrame, as_of: date
 ) -> DataFrame:
@@ -64,6 +68,7 @@ def run_forecast(
     return load.publish().read("demand_forecast")
 
 
+@cleans_up
 def run_launch_outlook(warehouse: Warehouse, titles: DataFrame, retrain: bool = True) -> DataFrame:
     """Publish the ``launch_outlook`` of ``launch_audiences``, from a new or the current model."""
     titles = materialize(titles, "launches")
@@ -72,6 +77,7 @@ def run_launch_outlook(warehouse: Warehouse, titles: DataFrame, retrain: bool =
     return warehouse.replace({"launch_outlook": outlook}).read("launch_outlook")
 
 
+@cleans_up
 def run_segments(warehouse: Warehouse, sessions: DataFrame, as_of: date) -> DataFrame:
     """Publish ``viewer_segments`` and their ``segment_profiles``."""
     habits = materialize(segments.viewing_habits(sessions, as_of), "habits")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import fold
 from tallyhouse.operators.combining import lookup
 from tallyhouse.operators.components import connected_components
-from tallyhouse.sources.scratch import scratch_scope
+from tallyhouse.sources.scratch import cleans_up
 from tallyhouse.sources.warehouse import Snapshot, Warehouse
 
 # Every ``customer_id`` before the merge, with the ``surviving_customer_id`` of its guest.
@@ -32,14 +32,14 @@ def surviving_ids(customers: DataFrame) -> DataFrame:
     return mapped.select("customer_id", F.coalesce("root", "customer_id").alias(_SURVIVOR))
 
 
+@cleans_up
 def merge_customers(warehouse: Warehouse, customers: DataFrame, sessions: DataFrame) -> Snapshot:
     """Publish together the ``MAPPING``, the surviving customers, and the sessions under their ids.
 
     A survivor keeps their own values, and gets the loyalty points of all the guest's accounts.
     """
     load = warehouse.begin()
-    with scratch_scope(load.spark):
-        load.write(MAPPING, surviving_ids(customers))
+    load.write(MAPPING, surviving_ids(customers))
     mapping = load.read(MAPPING)
 
     guests = customers.join(mapping, "customer_id").groupBy(F.col(_SURVIVOR).alias("customer_id"))

@@ -26,7 +26,7 @@ from tallyhouse.operators.timeline import MAX_TASK_ROWS, Timeline
 from tallyhouse.plans.restaurant import billing, replay
 from tallyhouse.plans.restaurant.schema import DINING_TABLES, MENU_ITEMS, ORDER_TABLES
 from tallyhouse.sources.layouts import IDS_PER_PARTITION, by_id_range
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import cleans_up, materialize
 from tallyhouse.sources.warehouse import Load, Snapshot, Warehouse
 
 LINES = "order_items"
@@ -88,6 +88,7 @@ def is_open(snapshot: Snapshot) -> bool:
     return any(_opening(name) in snapshot for name in EVERYTHING)
 
 
+@cleans_up
 def apply_changes(warehouse: Warehouse, log: DataFrame) -> Snapshot:
     """Post a batch of writes and publish the result. Writes seen before change nothing."""
     load = warehouse.begin()

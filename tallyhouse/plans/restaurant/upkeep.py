@@ -16,7 +16,7 @@ from tallyhouse.operators.combining import lookup, semi_join, union_all, within_
 from tallyhouse.plans.restaurant import kpis, ledger
 from tallyhouse.plans.restaurant.schema import ORDER_TABLES
 from tallyhouse.sources.layouts import by_id_range, by_month
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import cleans_up, materialize
 from tallyhouse.sources.warehouse import Load, Snapshot, Warehouse
 
 DAILY_SALES = "daily_branch_sales"
@@ -35,6 +35,7 @@ def build_daily_sales(warehouse: Warehouse, dining_tables: DataFrame) -> Snapsho
     return load.publish()
 
 
+@cleans_up
 def refresh_daily_sales(warehouse: Warehouse, log: DataFrame, dining_tables: DataFrame) -> Snapshot:
     """Post writes to the ledger, and recompute just the branch days that they affect.
 

@@ -13,6 +13,7 @@ from tallyhouse.functions.dates import local_time
 from tallyhouse.operators.combining import semi_join, union_all
 from tallyhouse.operators.integrity import Specs, check_foreign_keys, unique_claims, violations
 from tallyhouse.operators.quarantine import quarantine
+from tallyhouse.sources.scratch import cleans_up
 from tallyhouse.sources.spec import Field, Generated, TableSpec
 from tallyhouse.sources.warehouse import Snapshot, Warehouse
 
@@ -52,6 +53,7 @@ def apply_defaults(rows: DataFrame, spec: TableSpec, load_time: datetime) -> Dat
     return rows.select(*(value(field).cast(field.type).alias(field.name) for field in spec.fields))
 
 
+@cleans_up
 def append_rows(
     warehouse: Warehouse, spec: TableSpec, rows: DataFrame, load_time: datetime
 ) -> Snapshot:

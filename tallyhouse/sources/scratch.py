@@ -6,8 +6,8 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, wraps
+from inspect import signature
 from tempfile import TemporaryDirectory
-from typing import Concatenate
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,15 +57,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _SCOPE.reset(token)
 
 
-def cleans_up[**P, T](
-    job: Callable[Concatenate[SparkSession, P], T],
-) -> Callable[Concatenate[SparkSession, P], T]:
-    """Run a job in a ``scratch_scope``. What it returns must not read working data."""
+def cleans_up[**P, T](job: Callable[P, T]) -> Callable[P, T]:
+    """Run a job in a ``scratch_scope``. What it returns must not read working data.
+
+    The job's first argument is its session, or else its warehouse.
+    """
 
     @wraps(job)
-    def scoped(spark: SparkSession, *args: P.args, **kwargs: P.kwargs) -> T:
-        with scratch_scope(spark):
-            return job(spark, *args, **kwargs)
+    def scoped(*args: P.args, **kwargs: P.kwargs) -> T:
+        first = signature(job).bind(*args, **kwargs).args[0]
+        with scratch_scope(first if isinstance(first, SparkSession) else first.spark):
+            return job(*args, **kwargs)
 
     return scoped
 
