@@ -22,7 +22,7 @@ _MOST_HASHES = 8
 
 @dataclass(frozen=True)
 class CrossPolytope:
-    """A family of hash ``tables``, in each of which a vector looks into ``probes`` buckets."""
+    """A set of hash ``tables``, in each of which a vector looks into ``probes`` buckets."""
 
     tables: int
     hashes: int
@@ -36,7 +36,7 @@ class CrossPolytope:
         """Enough hashes to keep strangers apart, and then enough tables to reach the recall.
 
         The chance of meeting in one table is measured on random pairs at exactly the given cosine.
-        So a larger corpus gets a larger family, but the same recall.
+        So a larger corpus gets more tables, but the same recall.
         """
         dimension = max(dimension, 2)
         hashes = math.ceil(math.log(max(vectors, 1) * _BUCKETS_PER_VECTOR, 2 * _width(dimension)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -13,11 +14,15 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import as_lists, as_matrix
 from tallyhouse.llm.components import as_stars, connected_components
 from tallyhouse.llm.cross_polytope import CrossPolytope, visits
+from tallyhouse.llm.pivots import choose_pivots
 from tallyhouse.llm.tiles import Tile, compare_in_tiles
 from tallyhouse.operators.combining import lookup
 from tallyhouse.sources.scratch import materialize
 
-_VECTORS_HASHED_TOGETHER = 1024
+_VECTORS_PER_MATRIX = 1024
+
+# Far more than rounding can add to a cosine.
+_MARGIN = 1e-9
 
 
 def link_embeddings(
@@ -35,8 +40,12 @@ def link_embeddings(
     Equal vectors are first merged into one that stands for them all. Two others are candidates if
     either probes the other's home bucket in any cross-polytope table, and are linked if their
     cosine, in double precision, passes. A pair exactly at the threshold is found with probability
-    ``recall``, and closer pairs more surely. Crowded buckets are compared in full, in tiles of two
-    blocks of ``block_size`` vectors; only counts and spanning stars leave a tile.
+    ``recall``, and closer pairs more surely.
+
+    Buckets are compared in full, in tiles of two blocks of ``block_size`` vectors, and only counts
+    and spanning stars leave a tile. In a bucket of more than one block, the vectors within half the
+    threshold's angle of a central one form a *family*. By the triangle inequality they are all
+    linked, so they needn't meet each other, and a huge crowd of near copies costs linear time.
 
     Returns:
         One row per input row: the integer ``key``; ``n_links``, the number of other vectors linked
@@ -53,29 +62,31 @@ def link_embeddings(
     rows = embeddings.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
     usable = materialize(_usable_vectors(rows), "vectors")
     count, dimension = usable.agg(F.count("*"), F.max("dimension")).first()
-    family = CrossPolytope.sized_for(count, dimension or 0, threshold, recall, probes, seed)
+    hashing = CrossPolytope.sized_for(count, dimension or 0, threshold, recall, probes, seed)
 
     merged = usable.groupBy("digest").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
     )
-    distinct = materialize(merged.withColumn("buckets", _buckets(family)), "hashed-vectors")
-    seats = distinct.select("id", F.posexplode("buckets").alias("probe", "group")).withColumns(
-        {"is_lead": F.col("probe") % probes == 0, "load": F.lit(1)}
+    distinct = materialize(merged.withColumn("buckets", _buckets(hashing)), "hashed-vectors")
+    families = _families(distinct, probes, threshold, block_size)
+    vectors = lookup(distinct, families.select("id", "family", "kin"), "id").withColumns(
+        {"family": F.coalesce("family", "id"), "kin": F.coalesce("kin", "copies")}
     )
     found = compare_in_tiles(
-        seats,
-        distinct.drop("digest"),
-        partial(_link_tile, family=family, threshold=threshold),
+        _seats(vectors, families, probes),
+        vectors.drop("digest", "kin"),
+        partial(_link_tile, hashing=hashing, threshold=threshold),
         ["id", "root", "n_links"],
         block_size,
     )
     found = materialize(found, "vector-links")
 
     degrees = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
-    roots = connected_components(found.select("id", "root"))
-    outcomes = lookup(lookup(distinct, degrees, "id"), roots, "id").select(
+    roots = connected_components(found.select("id", "root").union(families.select("id", "family")))
+    outcomes = vectors.join(degrees, "id", "left").join(roots, "id", "left")
+    outcomes = outcomes.select(
         "digest",
-        (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
+        (F.zeroifnull("n_links") + F.col("kin") - 1).alias("n_links"),
         F.coalesce("root", "id").alias("root"),
     )
     by_id = lookup(usable.select("id", "digest"), outcomes, "digest")
@@ -101,37 +112,76 @@ def _usable_vectors(rows: DataFrame) -> DataFrame:
     )
 
 
-def _buckets(family: CrossPolytope) -> Column:
-    def hash_vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for start in range(0, len(batch), _VECTORS_HASHED_TOGETHER):
-                vectors = batch[start : start + _VECTORS_HASHED_TOGETHER]
-                lengths = vectors.value_lengths().to_numpy()
-                keys = np.empty((len(vectors), family.tables, family.probes), np.int64)
-                for length in np.unique(lengths):
-                    chosen = lengths == length
-                    keys[chosen] = family.buckets(_scaled(vectors.filter(chosen)))
-                yield as_lists(keys.reshape(len(vectors), -1))
+def _families(distinct: DataFrame, probes: int, threshold: float, block_size: int) -> DataFrame:
+    """The ``id`` and ``buckets`` of each vector with a ``family``, and its number of ``kin``."""
+
+    def cosine(ours: pa.Array, theirs: pa.Array) -> pa.Array:
+        cosines = np.empty(len(ours))
+        for rows in _equally_long(ours):
+            a, b = _scaled(ours.take(rows)), _scaled(theirs.take(rows))
+            cosines[rows] = np.vecdot(a, b) / np.sqrt(np.vecdot(a, a) * np.vecdot(b, b))
+        return pa.array(cosines)
+
+    homes = F.filter("buckets", lambda _, probe: probe % probes == 0)
+    crowded = choose_pivots(distinct.withColumn("buckets", homes), block_size)
+    followers = distinct.join(crowded.select("id", F.col("pivot.id").alias("family")), "id")
+    centres = distinct.select(F.col("id").alias("family"), F.col("vector").alias("centre"))
+    half_angle_cosine = math.sqrt((1 + threshold) / 2)
+    is_close = F.arrow_udf(cosine, "double")("vector", "centre") >= half_angle_cosine + _MARGIN
+    members = lookup(followers, centres, "family", "inner").where(is_close)
+    members = materialize(members.select("id", "buckets", "family", "copies"), "families")
+    kin = members.groupBy("family").agg(F.sum("copies").alias("kin"))
+    return materialize(lookup(members, kin, "family", "inner"), "sized-families")
+
+
+def _seats(vectors: DataFrame, families: DataFrame, probes: int) -> DataFrame:
+    """Each vector in each of its buckets.
+
+    The leads are those at home in the bucket; or, if a family is there, all outside the largest.
+    """
+    visited = families.select(F.explode("buckets").alias("group"), "kin", "family")
+    hosts = visited.groupBy("group").agg(F.max(F.struct("kin", "family"))["family"].alias("host"))
+    seats = vectors.select("id", "family", F.posexplode("buckets").alias("probe", "group"))
+    is_lead = F.coalesce(F.col("family") != F.col("host"), F.col("probe") % probes == 0)
+    hosted = lookup(seats, materialize(hosts, "hosts"), "group")
+    return hosted.select("group", "id", is_lead.alias("is_lead"), F.lit(1).alias("load"))
+
+
+def _buckets(hashing: CrossPolytope) -> Column:
+    def hash_vectors(vectors: pa.Array) -> pa.Array:
+        keys = np.empty((len(vectors), hashing.tables, hashing.probes), np.int64)
+        for rows in _equally_long(vectors):
+            keys[rows] = hashing.buckets(_scaled(vectors.take(rows)))
+        return as_lists(keys.reshape(len(vectors), -1))
 
     return F.arrow_udf(hash_vectors, "array<long>")("vector")
 
 
+def _equally_long(vectors: pa.Array) -> Iterator[np.ndarray]:
+    """The row numbers, in lots that each make one matrix of bounded size."""
+    lengths = vectors.value_lengths().to_numpy()
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        yield from np.array_split(rows, math.ceil(len(rows) / _VECTORS_PER_MATRIX))
+
+
 def _scaled(vectors: pa.Array) -> np.ndarray:
     """Scale each vector by a power of two: that is exact, and keeps its squares in range."""
     matrix = as_matrix(vectors).astype(np.float64)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _link_tile(tile: Tile, family: CrossPolytope, threshold: float) -> list[np.ndarray]:
-    """The tile's linked vectors, each with its root in the tile and its number of links there."""
+def _link_tile(tile: Tile, hashing: CrossPolytope, threshold: float) -> list[np.ndarray]:
+    """The tile's vectors with links outside their family: their roots, and how many such links."""
+    ids, copies, family = (tile.rows[name].to_numpy() for name in ("id", "copies", "family"))
     vectors = _scaled(tile.rows["vector"])
-    squares = np.einsum("ij,ij->i", vectors, vectors)
+    squares = np.vecdot(vectors, vectors)
     lengths = np.sqrt(np.outer(squares[tile.left], squares[tile.right]))
-    pairs = tile.pairs(vectors[tile.left] @ vectors[tile.right].T / lengths >= threshold)
+    is_close = vectors[tile.left] @ vectors[tile.right].T / lengths >= threshold
+    pairs = tile.pairs(is_close & np.not_equal.outer(family[tile.left], family[tile.right]))
 
-    keys = as_matrix(tile.rows["buckets"]).reshape(-1, family.tables, family.probes)
+    keys = as_matrix(tile.rows["buckets"]).reshape(-1, hashing.tables, hashing.probes)
     first, second = _first_met_in(tile.rows["group"][0].as_py(), keys, *pairs)
-    ids, copies = tile.rows["id"].to_numpy(), tile.rows["copies"].to_numpy()
     nodes, roots = as_stars(ids[first], ids[second])
     links = np.zeros(len(nodes), np.int64)
     for own, other in ((first, second), (second, first)):
@@ -144,16 +194,17 @@ def _first_met_in(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs that this bucket counts, so that no pair needs a shuffle to be counted once.
 
-    A pair belongs to the earliest table in which it meets. If it meets there at both homes, it
-    belongs to the one with the smaller key. This bucket is the home of each pair's first vector.
+    A pair meets where one of the two probes the other's home. It belongs to the earliest table in
+    which it does, and if it meets there at both homes, to the one with the smaller key.
     """
     for table in keys.transpose(1, 0, 2):
         if not len(first):
             break
         ours, theirs = table[first], table[second]
-        if ours[0, 0] == bucket:
-            elsewhere = visits(ours, theirs) & (theirs[:, 0] < bucket)
-            return first[~elsewhere], second[~elsewhere]
-        earlier = visits(ours, theirs) | visits(theirs, ours)
-        first, second = first[~earlier], second[~earlier]
+        homes = np.stack([ours[:, 0], theirs[:, 0]])
+        meets = np.stack([visits(theirs, ours), visits(ours, theirs)])
+        if bucket in table[0]:
+            is_own = homes.min(axis=0, where=meets, initial=np.iinfo(np.int64).max) == bucket
+            return first[is_own], second[is_own]
+        first, second = first[~meets.any(axis=0)], second[~meets.any(axis=0)]
     return first, second

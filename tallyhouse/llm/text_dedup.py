@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.bag_minhash import Bags, band_keys
 from tallyhouse.llm.batches import annotate, as_lists, spare_name, whole_text
 from tallyhouse.llm.components import as_stars, connected_components
+from tallyhouse.llm.pivots import choose_pivots
 from tallyhouse.llm.tiles import Tile, compare_in_tiles
 from tallyhouse.operators.combining import lookup
 from tallyhouse.sources.scratch import materialize
@@ -95,9 +96,9 @@ def _duplicates(docs: DataFrame, matching: Matching, key: str, text: str) -> Dat
     distinct = materialize(merged, "distinct-sketches")
     copies = lookup(sketches.select("id", "digest"), distinct.drop("buckets"), "digest")
 
-    crowded = _in_shared_buckets(distinct.select(F.col("root").alias("id"), "buckets"))
+    crowded = choose_pivots(distinct.select(F.col("root").alias("id"), "buckets"))
     load = F.floor(F.octet_length("text") / _BYTES_PER_LOAD) + 1
-    suspects = _with_pivots(crowded).join(texts, "id").dropDuplicates(["id", "text"])
+    suspects = crowded.join(texts, "id").dropDuplicates(["id", "text"])
     suspects = materialize(suspects.withColumn("load", load), "suspects")
 
     def verify(members: DataFrame) -> DataFrame:
@@ -119,37 +120,6 @@ def _sketch(slices: Iterator[pa.Array], matching: Matching) -> Iterator[Sequence
         yield bags.digests(), as_lists(band_keys(signatures, matching.bands))
 
 
-def _in_shared_buckets(distinct: DataFrame) -> DataFrame:
-    """The texts that share any bucket, with those ``buckets`` and a ``rank``.
-
-    A text ranks by the sizes of its buckets, which are greatest for the original of a family.
-    """
-    seats = distinct.select("id", F.explode("buckets").alias("bucket"))
-    shared = seats.groupBy("bucket").count().where(F.col("count") > 1)
-    crowded = (
-        lookup(seats, shared, "bucket", "inner")
-        .groupBy("id")
-        .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("company"))
-    )
-    rank = F.struct("company", "id").alias("rank")
-    return materialize(crowded.select("id", "buckets", rank), "crowded")
-
-
-def _with_pivots(crowded: DataFrame) -> DataFrame:
-    """Add the ``pivot``: the highest rank in any of a text's buckets."""
-    seats = crowded.select("id", "rank", F.explode("buckets").alias("bucket"))
-    tops = seats.groupBy("bucket").agg(F.max("rank").alias("pivot"))
-    return (
-        lookup(seats, tops, "bucket", "inner")
-        .groupBy("id")
-        .agg(
-            F.collect_list("bucket").alias("buckets"),
-            F.first("rank").alias("rank"),
-            F.max("pivot").alias("pivot"),
-        )
-    )
-
-
 def _around_pivots(suspects: DataFrame) -> DataFrame:
     """Groups in which a pivot leads the texts that chose it."""
     groups = F.explode(F.array_distinct(F.array("id", "pivot.id")))

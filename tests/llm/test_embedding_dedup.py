@@ -31,6 +31,7 @@ def test_links_and_components_equal_those_of_all_pairs(spark):
     random = np.random.default_rng(0)
     vectors = list(random.normal(size=(150, 48)))
     vectors += [turned(random, vectors[0], random.uniform(0.95, 1)) for _ in range(80)]
+    vectors += [turned(random, vectors[n % 2 * 150], 0.998) for n in range(120)] * 2
     vectors += [vectors[1]] * 30 + [3 * vectors[1], turned(random, vectors[2], 0.949)]
     for _ in range(25):
         vectors.append(turned(random, vectors[-1], 0.96))
@@ -43,6 +44,13 @@ def test_links_and_components_equal_those_of_all_pairs(spark):
     assert sorted_tuples(found) == expected
 
 
+def test_a_crowd_of_near_copies_is_linked_without_comparing_its_pairs(spark):
+    random = np.random.default_rng(2)
+    crowd = random.normal(size=32) + 0.02 * random.normal(size=(40_000, 32))
+    found = link_embeddings(table(spark, crowd)).drop("vec_id", "kept")
+    assert tuples(found.distinct()) == [(39_999, 0)]
+
+
 def test_pairs_right_at_the_threshold_are_recalled(spark):
     random = np.random.default_rng(1)
     originals = random.normal(size=(1000, 64))
