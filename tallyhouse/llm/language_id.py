@@ -7,23 +7,26 @@ out the newest byte gives a gram's context, and masking off the oldest its paren
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import annotate, slices, whole_text
 from tallyhouse.llm.words import text_bytes
 from tallyhouse.operators.combining import lookup
+from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.scratch import materialize
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
 
+_MODEL_FILE = "languages.json"
 _BITS = 9
 _MASKS = np.array([(1 << (_BITS * length)) - 1 for length in range(MAX_ORDER + 2)])
 
@@ -158,6 +161,23 @@ def fit_languages(
     return LanguageModel(order, trees)
 
 
+def save_languages(spark: SparkSession, model: LanguageModel, folder: str) -> None:
+    """Store a model in a new folder, to identify later corpora with."""
+    trees = {name: vars(tree) for name, tree in model.trees.items()}
+    text = json.dumps([model.order, trees], default=np.ndarray.tolist)
+    Folder(spark, folder).create_text(_MODEL_FILE, text)
+
+
+def load_languages(spark: SparkSession, folder: str) -> LanguageModel:
+    """The model that ``save_languages`` stored."""
+
+    def tree(parts: dict[str, list]) -> ContextTree:
+        return ContextTree(**{name: np.array(values) for name, values in parts.items()})
+
+    order, trees = json.loads(Folder(spark, folder).read_text(_MODEL_FILE))
+    return LanguageModel(order, {language: tree(parts) for language, parts in trees.items()})
+
+
 def _most_frequent(grams: DataFrame, max_grams: int) -> DataFrame:
     """Cut each language at a count found in a histogram. No parent is rarer than its child."""
     banded = grams.withColumn("band", F.floor(8 * F.log2("count")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -11,12 +12,13 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import annotate, as_lists, slices, spare_name, whole_text
 from tallyhouse.llm.toxicity_features import EVIDENCE_TIERS, Lexicon, dense_features, text_terms
 from tallyhouse.operators.combining import union_all
+from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.scratch import materialize
 
 # A toxic term is taken to multiply the odds that its text is toxic by this much.
@@ -28,6 +30,7 @@ _CALIBRATION_FOLDS = 4
 # Calibration is flat in places. This share of the trees' own estimate keeps texts ranked there.
 _TIE_BREAK = 0.001
 
+_MODEL_FILE = "toxicity.json"
 _MIN_LEAF_EXAMPLES = 5
 _EXAMPLES_PER_TASK = 25_000
 _FEATURES, _MARGIN, _CALIBRATED = spare_name(), spare_name(), spare_name()
@@ -62,6 +65,28 @@ class ToxicityModel:
         score = spare_name()
         return self.score(docs, text, score).where(F.col(score) < cutoff).drop(score)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new folder, for ``load`` to score later corpora with."""
+        for name, part in {"trees": self.trees, "calibration": self.calibration}.items():
+            if part is not None:
+                part.save(f"{folder}/{name}")
+        lexicon = self.lexicon and [self.lexicon.terms, self.lexicon.evidence.tolist()]
+        Folder(spark, folder).create_text(_MODEL_FILE, json.dumps([self.base_rate, lexicon]))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        stored = Folder(spark, folder)
+        base_rate, lexicon = json.loads(stored.read_text(_MODEL_FILE))
+        if lexicon is None:
+            return cls(base_rate)
+        trees, calibration = GBTClassificationModel.load(f"{folder}/trees"), None
+        trees.setFeaturesCol(_FEATURES).setRawPredictionCol(_MARGIN)
+        if stored.has("calibration"):
+            calibration = IsotonicRegressionModel.load(f"{folder}/calibration")
+            calibration.setFeaturesCol(_MARGIN).setPredictionCol(_CALIBRATED)
+        terms, evidence = lexicon
+        return cls(base_rate, Lexicon(terms, np.array(evidence)), trees, calibration)
+
 
 def fit_toxicity(
     docs: DataFrame,

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.language_id import fit_languages
+from tallyhouse.llm.language_id import fit_languages, load_languages, save_languages
 from tests.llm.corpus import documents, prose, with_clashes
 from tests.support import frame, sample_folder, sorted_tuples, tuples
 
@@ -50,9 +50,10 @@ def test_held_out_documents_get_their_language(spark):
     assert (judged.lang_pred == judged.lang)[judged.held_out].mean() >= 0.99
 
 
-def test_a_pruned_model_keeps_its_bound_and_still_decides(spark):
+def test_a_pruned_and_stored_model_keeps_its_bound_and_still_decides(spark, tmp_path):
     rows = [(prose(n), "low") for n in range(9)] + [(prose(n).upper(), "up") for n in range(9)]
-    model = fit_languages(frame(spark, LABELLED, rows), max_grams=200)
+    save_languages(spark, fit_languages(frame(spark, LABELLED, rows), max_grams=200), str(tmp_path))
+    model = load_languages(spark, str(tmp_path))
     assert all(0 < len(tree.grams) <= 100 for tree in model.trees.values())
     identified = model.identify(documents(spark, [prose(99), prose(99).upper()]))
     assert tuples(identified, "lang_pred") == [("low",), ("up",)]

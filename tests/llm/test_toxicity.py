@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.toxicity import fit_toxicity
+from tallyhouse.llm.toxicity import ToxicityModel, fit_toxicity
 from tallyhouse.llm.toxicity_features import Lexicon, dense_features
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import frame, sample_folder, sorted_tuples, tuples
@@ -45,6 +45,13 @@ def test_learned_insults_are_found_in_new_texts_and_only_those_go(spark, model):
     assert sorted_tuples(kept, "doc_id") == [(n,) for n in range(40) if n % 4]
 
 
+def test_a_stored_model_gives_the_same_scores(spark, model, tmp_path):
+    docs = documents(spark, map(text_of, range(8)))
+    for number, fitted in enumerate([model, ToxicityModel(0.25)]):
+        fitted.save(spark, folder := f"{tmp_path}/{number}")
+        assert tuples(ToxicityModel.load(spark, folder).score(docs)) == tuples(fitted.score(docs))
+
+
 def test_odd_texts_get_a_score_and_an_empty_table_none(spark, model):
     docs = with_clashes(documents(spark, ODD_TEXTS * 2), "score", "prediction", "probability")
     scores = [score for _, score in sorted_tuples(model.score(docs), "doc_id", "score")]
