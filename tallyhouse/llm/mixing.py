@@ -74,11 +74,10 @@ def mix(
     wanted = _plan(docs, recipe, key, text, source).groupBy(F.col("identity").alias(identity))
     wanted = wanted.agg(F.sum("copies").alias(copies))
     first = F.row_number().over(Window.partitionBy(identity).orderBy(identity))
-    distinct = (
-        docs.withColumn(identity, _identity(key, text, source))
-        .withColumn(place, first)
-        .where(F.col(place) == 1)
-    )
+    # With exactly the stored type, the window and the join share one shuffle of the texts.
+    own_identity = _identity(key, text, source).cast(wanted.schema[identity].dataType)
+    numbered = docs.withColumn(identity, own_identity).withColumn(place, first)
+    distinct = numbered.where(F.col(place) == 1)
     repeated = expand_series(distinct.join(wanted, identity), F.col(copies), place)
     return repeated.drop(identity, copies, place)
 

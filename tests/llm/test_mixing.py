@@ -8,7 +8,7 @@ import pytest
 from tallyhouse.llm.mixing import Recipe, mix, plan_mix
 from tallyhouse.llm.queries import MIX
 from tests.llm.corpus import with_clashes
-from tests.support import frame, sorted_tuples, tuples
+from tests.support import final_plan, frame, settings, sorted_tuples, tuples
 
 SOURCED = "doc_id bigint, text string, source string"
 
@@ -42,6 +42,13 @@ def test_sources_come_near_their_targets_however_the_rows_are_partitioned(spark)
     assert [mixed[n] for n in range(3000)] == plan.copies.tolist()
 
 
+def test_the_texts_are_shuffled_once(spark):
+    docs = frame(spark, SOURCED, [(1, "a b", "x"), (2, "c", "y")])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        after_the_window = final_plan(mix(docs, MIX)).partition("Window")[0]
+    assert "Join" in after_the_window and "Exchange" not in after_the_window
+
+
 def test_odd_rows_columns_and_tables(spark):
     rows = [(1, "a\xa0b c", "s"), (1, "a\xa0b c", "s"), (None, None, "s"), (2, "", "s")]
     rows += [(2, "long " * 50_000, None), (3, " ", "wordless")]
