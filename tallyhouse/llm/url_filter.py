@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import string
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -24,6 +25,9 @@ _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)([^#]*)"
 _MIN_RULE_EXAMPLES = 5
 _DECISION = "rule string, verdict string"
 
+# For each combination of tokens, in ascending order: the examples of each verdict that hold it.
+Tallies = dict[tuple[str, ...], dict[str, int]]
+
 
 @dataclass(frozen=True)
 class SiteRule:
@@ -111,20 +115,26 @@ def mine_token_rules(
     examples: DataFrame,
     min_support: float = 0.01,
     min_confidence: float = 0.95,
-    max_tokens: int = 8,
+    max_rule_tokens: int = 4,
+    basket_tokens: int = 8,
     max_vocabulary: int = 100_000,
     url: str = "url",
     label: str = "verdict",
 ) -> list[TokenRule]:
     """Mine the token combinations that predict a verdict, with FP-growth over all the examples.
 
+    Support and confidence are exact, and count whole URLs. Tokens that occur in just the same
+    examples are interchangeable, and the first by name stands for them all.
+
     Args:
         examples: URLs labelled "allow" or "block". Other rows are ignored, and repeats count once.
         min_support: The share of examples that a rule must get right, and at least five of them.
         min_confidence: The share of the examples that it fits that a rule must get right.
-        max_tokens: Each URL takes part with this many of its most telling tokens. Combinations
-            grow exponentially, so one popular long URL would otherwise never finish. There are
-            then at most ``2 ** max_tokens / min_support`` rules, however large the input.
+        max_rule_tokens: The most tokens in a rule. However large the input, the rules number at
+            most the combinations of that size in an average URL, over ``min_support``.
+        basket_tokens: FP-growth lists every part of a popular basket, so it gets only this many of
+            a URL's tokens, the most telling ones. If a URL has more, the combinations found are
+            recounted and extended over whole URLs. So this changes the cost, never the rules.
         max_vocabulary: The bound on the frequent tokens; the most telling ones stay.
 
     Returns:
@@ -133,38 +143,106 @@ def mine_token_rules(
     """
     labelled = examples.select(F.col(url).alias("url"), F.col(label).alias("verdict")).dropna()
     labelled = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).distinct()
-    labelled = labelled.select(url_tokens(F.col("url")).alias("tokens"), "verdict")
+    mark = F.xxhash64("url", "verdict").alias("mark")
+    labelled = labelled.select(url_tokens(F.col("url")).alias("tokens"), "verdict", mark)
     labelled = materialize(labelled, "url-tokens")
-    total, blocked = labelled.agg(F.count("*"), F.count_if(F.col("verdict") == BLOCK)).first()
-    if blocked in (0, total) or total < _MIN_RULE_EXAMPLES:
+    totals = dict(labelled.groupBy("verdict").count().collect())
+    total = sum(totals.values())
+    if len(totals) < 2 or total < _MIN_RULE_EXAMPLES:
         return []
-    support = max(min_support, _MIN_RULE_EXAMPLES / total)
-    ranks = _telling_tokens(labelled, support * total, blocked / total, max_vocabulary)
+    min_count = max(math.ceil(min_support * total), _MIN_RULE_EXAMPLES)
+    ranks = _telling_tokens(labelled, min_count, totals[BLOCK] / total, max_vocabulary)
 
     @F.udf("array<string>", useArrow=True)
-    def basket(tokens: list[str], verdict: str) -> list[str]:
-        return [verdict, *sorted(ranks.keys() & tokens, key=ranks.get)[:max_tokens]]
-
-    baskets = materialize(labelled.select(basket("tokens", "verdict").alias("items")), "baskets")
-    found = FPGrowth(minSupport=support, minConfidence=min_confidence).fit(baskets).associationRules
-    verdict = F.col("consequent")[0]
-    useful = found.where(verdict.isin(ALLOW, BLOCK) & (F.col("lift") > 1))
-    rows = useful.select(F.sort_array("antecedent"), verdict, "confidence", "support").collect()
-    return _without_redundant([TokenRule(tuple(tokens), *rest) for tokens, *rest in rows])
+    def most_telling_first(tokens: list[str]) -> list[str]:
+        return sorted(ranks.keys() & tokens, key=ranks.get)
+
+    baskets = labelled.select(most_telling_first("tokens").alias("tokens"), "verdict")
+    baskets = materialize(baskets, "baskets")
+    # Half an example below the limit, so that no rounding can move it.
+    tallies = _frequent(baskets, (min_count - 0.5) / total, basket_tokens, max_rule_tokens)
+    if not baskets.where(F.size("tokens") > basket_tokens).isEmpty():
+        tallies = _completed(baskets, tallies, min_count, max_rule_tokens)
+
+    rules = (
+        TokenRule(tokens, verdict, count / sum(tally.values()), count / total)
+        for tokens, tally in tallies.items()
+        for verdict, count in tally.items()
+        if count >= min_count and count * total > totals[verdict] * sum(tally.values())
+    )
+    return _without_redundant([rule for rule in rules if rule.confidence >= min_confidence])
 
 
 def _telling_tokens(
-    labelled: DataFrame, min_count: float, block_rate: float, most: int
+    labelled: DataFrame, min_count: int, block_rate: float, most: int
 ) -> dict[str, int]:
     """The frequent tokens, ranked by how far their share of blocked URLs is from chance."""
-    count, blocked = F.count("*"), F.count_if(F.col("verdict") == BLOCK)
-    surprise = F.abs(blocked - count * block_rate) / F.sqrt(count)
-    tokens = labelled.select(F.explode("tokens").alias("token"), "verdict").groupBy("token")
-    frequent = tokens.agg(count.alias("count"), surprise.alias("surprise"))
-    best = frequent.where(F.col("count") >= min_count).orderBy(F.desc("surprise"), "token")
+    tokens = labelled.select(F.explode("tokens").alias("token"), "verdict", "mark").groupBy("token")
+    counted = tokens.agg(
+        F.count("*").alias("count"),
+        F.count_if(F.col("verdict") == BLOCK).alias("blocked"),
+        F.bit_xor("mark").alias("marks"),
+    )
+    twins = counted.where(F.col("count") >= min_count).groupBy("count", "blocked", "marks")
+    surprise = F.abs(F.col("blocked") - F.col("count") * block_rate) / F.sqrt("count")
+    best = twins.agg(F.min("token").alias("token")).orderBy(surprise.desc(), "token")
     return {row.token: rank for rank, row in enumerate(best.limit(most).collect())}
 
 
+def _frequent(baskets: DataFrame, support: float, basket_tokens: int, longest: int) -> Tallies:
+    """The combinations that FP-growth finds frequent together with a verdict."""
+    items = F.array_append(F.slice("tokens", 1, basket_tokens), F.col("verdict")).alias("items")
+    itemsets = FPGrowth(minSupport=support).fit(baskets.select(items)).freqItemsets
+    verdicts = F.lit([ALLOW, BLOCK])
+    tokens = F.sort_array(F.array_except("items", verdicts))
+    verdict = F.get(F.array_intersect("items", verdicts), 0)
+    rows = itemsets.where(F.size(tokens).between(1, longest)).select(tokens, verdict, "freq")
+    counts = {(tuple(own), outcome): count for own, outcome, count in rows.collect()}
+    opposite = {ALLOW: BLOCK, BLOCK: ALLOW}
+    return {
+        own: {outcome: count, opposite[outcome]: counts[own, None] - count}
+        for (own, outcome), count in counts.items()
+        if outcome
+    }
+
+
+def _completed(baskets: DataFrame, found: Tallies, min_count: int, longest: int) -> Tallies:
+    """Recount the combinations over whole baskets, and add tokens while they stay frequent."""
+    sums = (F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in (ALLOW, BLOCK))
+    distinct = materialize(baskets.groupBy("tokens").agg(*sums), "distinct-baskets")
+    tallies: Tallies = {}
+
+    def may_gain(tokens: tuple[str, ...]) -> bool:
+        """Not if it's always right, or fits the same examples without one of its tokens."""
+        parts = map(tallies.get, combinations(tokens, len(tokens) - 1))
+        return all(tallies[tokens].values()) and tallies[tokens] not in parts
+
+    fresh = {(), *found}
+    while stems := [tokens for tokens in fresh if len(tokens) < longest]:
+        longer = _extensions(distinct, stems, min_count)
+        tallies |= longer
+        fresh = set(filter(may_gain, longer.keys() - found.keys()))
+    return tallies
+
+
+def _extensions(distinct: DataFrame, stems: list[tuple[str, ...]], min_count: int) -> Tallies:
+    """The frequent combinations that are one of the stems and a later token."""
+    fitting = _index(stems)
+
+    @F.udf("array<array<string>>", useArrow=True)
+    def extend(tokens: list[str]) -> list[list[str]]:
+        held = (stems[number] for number in fitting(tokens))
+        return [[*stem, token] for stem in held for token in tokens if (token,) > stem[-1:]]
+
+    counted = (
+        distinct.select(F.explode(extend("tokens")).alias("combination"), ALLOW, BLOCK)
+        .groupBy("combination")
+        .agg(F.sum(ALLOW).alias(ALLOW), F.sum(BLOCK).alias(BLOCK))
+    )
+    rows = counted.where(F.greatest(ALLOW, BLOCK) >= min_count).collect()
+    return {tuple(tokens): {ALLOW: allowed, BLOCK: blocked} for tokens, allowed, blocked in rows}
+
+
 def _without_redundant(rules: list[TokenRule]) -> list[TokenRule]:
     confidences = {(rule.tokens, rule.verdict): rule.confidence for rule in rules}
 
@@ -177,20 +255,33 @@ def _without_redundant(rules: list[TokenRule]) -> list[TokenRule]:
 
 
 def _first_fitting(tokens: Column, rules: Sequence[TokenRule]) -> Column:
-    """Count each URL's hits in the posting lists of its tokens; a rule fits when all have hit."""
-    postings = _inverted(rule.tokens for rule in rules)
+    fitting = _index([rule.tokens for rule in rules])
 
     @F.udf(_DECISION, useArrow=True)
     def decide(own: list[str]) -> tuple[str, str] | None:
-        hits = Counter(number for token in own for number in postings.get(token, ()))
-        for number in sorted(hits):
-            if hits[number] == len(rules[number].tokens):
-                return " ".join(rules[number].tokens), rules[number].verdict
+        if numbers := fitting(own):
+            rule = rules[min(numbers)]
+            return " ".join(rule.tokens), rule.verdict
         return None
 
     return decide(tokens)
 
 
+def _index(wanted: Sequence[tuple[str, ...]]) -> Callable[[Iterable[str]], list[int]]:
+    """A search for the numbers of the wanted combinations that a URL's tokens hold.
+
+    It counts hits in the posting lists of those tokens; a combination fits when all its own hit.
+    """
+    postings = _inverted(wanted)
+    empty = [number for number, tokens in enumerate(wanted) if not tokens]
+
+    def fitting(own: Iterable[str]) -> list[int]:
+        hits = Counter(number for token in own for number in postings.get(token, ()))
+        return empty + [number for number, count in hits.items() if count == len(wanted[number])]
+
+    return fitting
+
+
 def _inverted(keys_of_rules: Iterable[Iterable[str]]) -> dict[str, list[int]]:
     """For each key, the numbers of the rules that have it."""
     postings = defaultdict(list)

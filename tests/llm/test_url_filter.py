@@ -1,7 +1,8 @@
 """Site rules by hand, and mined rules against counting. The addresses are made up."""
 
 import random
-from itertools import product
+from collections import Counter
+from itertools import combinations, product
 
 import pytest
 
@@ -61,6 +62,46 @@ def test_a_combination_is_mined_where_no_single_token_decides(spark):
     assert tuples(judged, "mined_rule", "verdict") == expected
 
 
+def rules_by_counting(examples, min_count, min_confidence):
+    """Every rule of up to three tokens that is more confident than all its parts."""
+    right = Counter(
+        (part, verdict)
+        for tokens, verdict in examples
+        for size in (1, 2, 3)
+        for part in combinations(sorted(tokens), size)
+    )
+    confidence = {
+        (part, verdict): count / (right[part, "allow"] + right[part, "block"])
+        for (part, verdict), count in right.items()
+    }
+    return {
+        (part, verdict, own, right[part, verdict] / len(examples))
+        for (part, verdict), own in confidence.items()
+        if own >= min_confidence and right[part, verdict] >= min_count
+        if all(
+            confidence[less, verdict] < own
+            for size in range(1, len(part))
+            for less in combinations(part, size)
+        )
+    }
+
+
+@pytest.mark.parametrize("basket_tokens", [2, 12], ids=["long URLs", "short URLs"])
+def test_the_rules_are_those_of_counting_all_combinations(spark, basket_tokens):
+    draw = random.Random(3)
+    rows, examples = [], []
+    for number in range(400):
+        words = set(draw.sample("abcdefghij", draw.randint(1, 9)))
+        is_bad = words >= {"a", "b", "c"} or words >= {"d", "e"} or draw.random() < 0.03
+        verdict = "block" if is_bad else "allow"
+        rows.append((f"http://{number}/{'/'.join(sorted(words))}", verdict))
+        examples.append(([f"path:{word}" for word in words], verdict))
+    rules = mine_token_rules(frame(spark, EXAMPLES, rows), 0.05, 0.9, 3, basket_tokens)
+    found = {(rule.tokens, rule.verdict, rule.confidence, rule.support) for rule in rules}
+    assert found == rules_by_counting(examples, 20, 0.9)
+    assert ("path:a", "path:b", "path:c") in {rule.tokens for rule in rules}
+
+
 @pytest.mark.parametrize("rows", [[], [(f"http://a.test/{n}", "block") for n in range(9)]])
 def test_nothing_is_mined_without_both_verdicts(spark, rows):
     assert mine_token_rules(frame(spark, EXAMPLES, rows)) == []
