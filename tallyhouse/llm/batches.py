@@ -65,6 +65,12 @@ def spare_name() -> str:
     return f"_{uuid4().hex}"
 
 
+def tie_breaker(rows: DataFrame, *compared: str) -> Column:
+    """The other columns as one text, so that a choice among tied rows is the same in every run."""
+    others = (name.replace("`", "``") for name in rows.columns if name not in compared)
+    return F.struct(*(F.col(f"`{name}`") for name in others)).cast("string")
+
+
 def as_lists(matrix: np.ndarray) -> pa.Array:
     """One list per row of a matrix."""
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())

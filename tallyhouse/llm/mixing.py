@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import spare_name
+from tallyhouse.llm.batches import spare_name, tie_breaker
 from tallyhouse.operators.combining import lookup
 from tallyhouse.operators.numbering import assign_sequence_ids, expand_series
 from tallyhouse.sources.scratch import materialize
@@ -68,12 +68,14 @@ def mix(
 ) -> DataFrame:
     """The mix itself: each row, with all its columns, as often as ``plan_mix`` says.
 
-    Rows that agree in key, text and source are interchangeable, and one gives the copies of all.
+    Rows that agree in key, text and source are interchangeable. The one whose other columns sort
+    first, as text, gives the copies of all.
     """
     identity, copies, place = spare_name(), spare_name(), spare_name()
     wanted = _plan(docs, recipe, key, text, source).groupBy(F.col("identity").alias(identity))
     wanted = wanted.agg(F.sum("copies").alias(copies))
-    first = F.row_number().over(Window.partitionBy(identity).orderBy(identity))
+    alike = Window.partitionBy(identity).orderBy(identity, tie_breaker(docs, key, text, source))
+    first = F.row_number().over(alike)
     # With exactly the stored type, the window and the join share one shuffle of the texts.
     own_identity = _identity(key, text, source).cast(wanted.schema[identity].dataType)
     numbered = docs.withColumn(identity, own_identity).withColumn(place, first)

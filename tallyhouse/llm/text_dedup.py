@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.bag_minhash import Bags, band_keys
-from tallyhouse.llm.batches import annotate, as_lists, spare_name, whole_text
+from tallyhouse.llm.batches import annotate, as_lists, spare_name, tie_breaker, whole_text
 from tallyhouse.llm.components import as_stars, connected_components
 from tallyhouse.llm.pivots import choose_pivots
 from tallyhouse.llm.tiles import Tile, compare_in_tiles
@@ -71,12 +71,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``near_duplicate_classes`` keeps, with all their columns.
 
-    Of rows that share a key, only the one with the smallest text stays. Rows without a key all do.
+    Of rows that share a key, only the one with the smallest text stays; the other columns, as text,
+    break a tie. Rows without a key all stay.
     """
     slot, place = spare_name(), spare_name()
     duplicates = _duplicates(docs, matching, key, text).select(F.col("id").alias(slot))
     keyed = docs.where(F.col(key).isNotNull()).withColumn(slot, F.col(key).cast("long"))
-    first = F.row_number().over(Window.partitionBy(slot).orderBy(text))
+    same_key = Window.partitionBy(slot).orderBy(text, tie_breaker(docs, key, text))
+    first = F.row_number().over(same_key)
     survivors = keyed.join(duplicates, slot, "left_anti").withColumn(place, first)
     unique = survivors.where(F.col(place) == 1).drop(slot, place)
     return unique.unionByName(docs.where(F.col(key).isNull()))

@@ -49,6 +49,13 @@ def test_the_texts_are_shuffled_once(spark):
     assert "Join" in after_the_window and "Exchange" not in after_the_window
 
 
+def test_rows_that_differ_only_in_other_columns_give_the_same_mix_in_any_order(spark):
+    rows = [(1, "a b", "x", "fr", [("k", 1)]), (1, "a b", "x", "de", [("k", 2)])]
+    for ordered in (rows, rows[::-1]):
+        docs = frame(spark, f"{SOURCED}, lang string, tags map<string, int>", ordered)
+        assert tuples(mix(docs, Recipe([1])), "lang") == [("de",), ("de",)]
+
+
 def test_odd_rows_columns_and_tables(spark):
     rows = [(1, "a\xa0b c", "s"), (1, "a\xa0b c", "s"), (None, None, "s"), (2, "", "s")]
     rows += [(2, "long " * 50_000, None), (3, " ", "wordless")]

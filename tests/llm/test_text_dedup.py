@@ -91,3 +91,9 @@ def test_odd_texts_keys_and_columns(spark):
 
 def test_an_empty_table_has_no_classes(spark):
     assert tuples(near_duplicate_classes(documents(spark, []))) == []
+
+
+def test_other_columns_decide_between_rows_with_one_key_and_text(spark):
+    rows = [(1, "a b", lang) for lang in ("fr", "de", "es")]
+    docs = frame(spark, "doc_id bigint, text string, lang string", rows)
+    assert tuples(drop_near_duplicates(docs)) == [(1, "a b", "de")]
