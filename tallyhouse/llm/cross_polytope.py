@@ -53,34 +53,37 @@ class CrossPolytope:
         return replace(single, tables=math.ceil(math.log(1 - recall, missed)))
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
-        """Bucket keys by vector, table and probe. Probe 0 is the vector's *home* in that table."""
-        keys = [self._probe(vectors, table) for table in range(self.tables)]
-        return np.stack(keys, axis=1).view(np.int64)
+        """Bucket keys by vector, table and probe. Probe 0 is the vector's *home* in that table.
 
-    def _probe(self, vectors: np.ndarray, table: int) -> np.ndarray:
-        """The buckets whose axes fall least short of the nearest ones, by sum of squared gaps."""
+        Hashing works in single precision, so the largest component of a vector should be near 1.
+        """
         count, dimension = vectors.shape
-        width = _width(dimension)
-        random = np.random.default_rng([self.seed, table, dimension])
-        padded = np.zeros((width, count))
+        padded = np.zeros((_width(dimension), count), np.float32)
         padded[:dimension] = vectors.T
+        seeds = ([self.seed, table, dimension] for table in range(self.tables))
+        keys = [self._probe(padded, np.random.default_rng(seed)) for seed in seeds]
+        return np.stack(keys, axis=1).view(np.int64)
 
+    def _probe(self, columns: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """The buckets whose axes fall least short of the nearest ones, by sum of squared gaps."""
+        width, count = columns.shape
         keys = np.full((count, 1), random.integers(1 << 63), np.uint64)
-        costs = np.zeros((count, 1))
-        for signs in random.choice([-1.0, 1.0], (self.hashes, _ROTATION_STEPS, width, 1)):
-            turned = padded
+        costs = np.zeros((count, 1), np.float32)
+        for signs in random.choice(np.float32([-1, 1]), (self.hashes, _ROTATION_STEPS, width, 1)):
+            turned = columns
             for flips in signs:
                 turned = hadamard(turned * flips)
-            turned = turned.T
-            axes = np.argsort(-np.abs(turned), axis=1, kind="stable")[:, : self.probes]
+            turned = np.ascontiguousarray(turned.T)
+            axes = _largest(np.abs(turned), self.probes)
             reach = np.take_along_axis(turned, axes, axis=1)
             corners = (2 * axes + (reach < 0) + 1).astype(np.uint64)
             gaps = (np.abs(reach[:, :1]) - np.abs(reach)) ** 2
 
-            keys = scramble(keys[:, :, None] + corners[:, None, :] * GOLDEN).reshape(count, -1)
+            keys = (keys[:, :, None] + corners[:, None, :] * GOLDEN).reshape(count, -1)
             costs = (costs[:, :, None] + gaps[:, None, :]).reshape(count, -1)
-            best = np.argsort(costs, axis=1, kind="stable")[:, : self.probes]
-            keys, costs = (np.take_along_axis(values, best, axis=1) for values in (keys, costs))
+            best = _largest(-costs, self.probes)
+            keys = scramble(np.take_along_axis(keys, best, axis=1))
+            costs = np.take_along_axis(costs, best, axis=1)
         return keys
 
 
@@ -92,10 +95,24 @@ def visits(guest: np.ndarray, host: np.ndarray) -> np.ndarray:
 def hadamard(columns: np.ndarray) -> np.ndarray:
     """The orthonormal Walsh-Hadamard transform of each column, in log2(height) passes."""
     height, count = columns.shape
+    current = columns.ravel() / math.sqrt(height)
+    spare = np.empty_like(current)
     for level in range(height.bit_length() - 1):
-        halves = columns.reshape(-1, 2, count << level)
-        columns = np.stack([halves[:, 0] + halves[:, 1], halves[:, 0] - halves[:, 1]], axis=1)
-    return columns.reshape(height, count) / math.sqrt(height)
+        halves, merged = (values.reshape(-1, 2, count << level) for values in (current, spare))
+        np.add(halves[:, 0], halves[:, 1], out=merged[:, 0])
+        np.subtract(halves[:, 0], halves[:, 1], out=merged[:, 1])
+        current, spare = spare, current
+    return current.reshape(height, count)
+
+
+def _largest(matrix: np.ndarray, wanted: int) -> np.ndarray:
+    """The columns of each row's largest values, in descending order. They are struck out."""
+    rows = np.arange(len(matrix))
+    found = []
+    for _ in range(min(wanted, matrix.shape[1])):
+        found.append(matrix.argmax(axis=1))
+        matrix[rows, found[-1]] = -np.inf
+    return np.stack(found, axis=1)
 
 
 def _width(dimension: int) -> int:

@@ -173,15 +173,18 @@ def _scaled(vectors: pa.Array) -> np.ndarray:
 
 def _link_tile(tile: Tile, hashing: CrossPolytope, threshold: float) -> list[np.ndarray]:
     """The tile's vectors with links outside their family: their roots, and how many such links."""
-    ids, copies, family = (tile.rows[name].to_numpy() for name in ("id", "copies", "family"))
-    vectors = _scaled(tile.rows["vector"])
+    vectors, family = _scaled(tile.rows["vector"]), tile.rows["family"].to_numpy()
     squares = np.vecdot(vectors, vectors)
     lengths = np.sqrt(np.outer(squares[tile.left], squares[tile.right]))
     is_close = vectors[tile.left] @ vectors[tile.right].T / lengths >= threshold
-    pairs = tile.pairs(is_close & np.not_equal.outer(family[tile.left], family[tile.right]))
-
-    keys = as_matrix(tile.rows["buckets"]).reshape(-1, hashing.tables, hashing.probes)
-    first, second = _first_met_in(tile.rows["group"][0].as_py(), keys, *pairs)
+    first, second = tile.pairs(is_close & np.not_equal.outer(family[tile.left], family[tile.right]))
+    if len(first):
+        keys = as_matrix(tile.rows["buckets"]).reshape(-1, hashing.tables, hashing.probes)
+        first, second = _first_met_in(tile.rows["group"][0].as_py(), keys, first, second)
+    if not len(first):
+        return [first] * 3
+
+    ids, copies = (tile.rows[name].to_numpy() for name in ("id", "copies"))
     nodes, roots = as_stars(ids[first], ids[second])
     links = np.zeros(len(nodes), np.int64)
     for own, other in ((first, second), (second, first)):
