@@ -113,7 +113,11 @@ def _usable_vectors(rows: DataFrame) -> DataFrame:
 
 
 def _families(distinct: DataFrame, probes: int, threshold: float, block_size: int) -> DataFrame:
-    """The ``id`` and ``buckets`` of each vector with a ``family``, and its number of ``kin``."""
+    """The ``id`` and ``buckets`` of each vector with a ``family``, and its number of ``kin``.
+
+    A family bears its smallest member's id, which no outsider has. Its centre's id wouldn't do: a
+    centre follows a pivot of its own, and so may belong to another family or to none.
+    """
 
     def cosine(ours: pa.Array, theirs: pa.Array) -> pa.Array:
         cosines = np.empty(len(ours))
@@ -124,14 +128,14 @@ def _families(distinct: DataFrame, probes: int, threshold: float, block_size: in
 
     homes = F.filter("buckets", lambda _, probe: probe % probes == 0)
     crowded = choose_pivots(distinct.withColumn("buckets", homes), block_size)
-    followers = distinct.join(crowded.select("id", F.col("pivot.id").alias("family")), "id")
-    centres = distinct.select(F.col("id").alias("family"), F.col("vector").alias("centre"))
+    followers = distinct.join(crowded.select("id", F.col("pivot.id").alias("pivot")), "id")
+    centres = distinct.select(F.col("id").alias("pivot"), F.col("vector").alias("centre"))
     half_angle_cosine = math.sqrt((1 + threshold) / 2)
     is_close = F.arrow_udf(cosine, "double")("vector", "centre") >= half_angle_cosine + _MARGIN
-    members = lookup(followers, centres, "family", "inner").where(is_close)
-    members = materialize(members.select("id", "buckets", "family", "copies"), "families")
-    kin = members.groupBy("family").agg(F.sum("copies").alias("kin"))
-    return materialize(lookup(members, kin, "family", "inner"), "sized-families")
+    members = lookup(followers, centres, "pivot", "inner").where(is_close)
+    members = materialize(members.select("id", "buckets", "pivot", "copies"), "families")
+    kin = members.groupBy("pivot").agg(F.min("id").alias("family"), F.sum("copies").alias("kin"))
+    return materialize(lookup(members, kin, "pivot", "inner").drop("pivot"), "sized-families")
 
 
 def _seats(vectors: DataFrame, families: DataFrame, probes: int) -> DataFrame:

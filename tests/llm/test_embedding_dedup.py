@@ -44,6 +44,22 @@ def test_links_and_components_equal_those_of_all_pairs(spark):
     assert sorted_tuples(found) == expected
 
 
+def test_neighbouring_crowds_keep_the_links_to_their_centres(spark):
+    vectors = []
+    for seed in range(40):
+        random = np.random.default_rng(seed)
+        middle = random.normal(size=48)
+        for centre, size in ((middle, 50), (turned(random, middle, 0.85), 24)):
+            vectors += [turned(random, centre, 0.996) for _ in range(size)]
+    vectors += vectors[::7]
+    linked = np.array(vectors) @ np.array(vectors).T >= 0.95
+
+    found = link_embeddings(table(spark, vectors), block_size=16)
+    expected = [(n, row.sum() - 1, row.argmax(), n == row.argmax()) for n, row in enumerate(linked)]
+    wrong = [got for got, right in zip(sorted_tuples(found), expected, strict=True) if got != right]
+    assert len(wrong) == 0
+
+
 def test_a_crowd_of_near_copies_is_linked_without_comparing_its_pairs(spark):
     random = np.random.default_rng(2)
     crowd = random.normal(size=32) + 0.02 * random.normal(size=(40_000, 32))
