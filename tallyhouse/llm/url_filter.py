@@ -6,7 +6,7 @@ import math
 import string
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations
 
 from pyspark.ml.fpm import FPGrowth
@@ -40,12 +40,16 @@ class SiteRule:
 
 @dataclass(frozen=True)
 class TokenRule:
-    """A mined verdict for URLs that hold all of some tokens."""
+    """A mined verdict for URLs that hold all of some tokens.
+
+    ``twins``, if given, has a set for each token: itself and all others that do just as well.
+    """
 
     tokens: tuple[str, ...]
     verdict: str
     confidence: float
     support: float
+    twins: tuple[frozenset[str], ...] = ()
 
 
 def judge_urls(
@@ -124,7 +128,8 @@ def mine_token_rules(
     """Mine the token combinations that predict a verdict, with FP-growth over all the examples.
 
     Support and confidence are exact, and count whole URLs. Tokens that occur in just the same
-    examples are interchangeable, and the first by name stands for them all.
+    examples are interchangeable. Only the first by name is mined; its rules list the others as
+    ``twins``, and fit a URL that holds any one of them.
 
     Args:
         examples: URLs labelled "allow" or "block". Other rows are ignored, and repeats count once.
@@ -151,7 +156,8 @@ def mine_token_rules(
     if len(totals) < 2 or total < _MIN_RULE_EXAMPLES:
         return []
     min_count = max(math.ceil(min_support * total), _MIN_RULE_EXAMPLES)
-    ranks = _telling_tokens(labelled, min_count, totals[BLOCK] / total, max_vocabulary)
+    twins = _telling_tokens(labelled, min_count, totals[BLOCK] / total, max_vocabulary)
+    ranks = {token: rank for rank, token in enumerate(twins)}
 
     @F.udf("array<string>", useArrow=True)
     def most_telling_first(tokens: list[str]) -> list[str]:
@@ -170,13 +176,17 @@ def mine_token_rules(
         for verdict, count in tally.items()
         if count >= min_count and count * total > totals[verdict] * sum(tally.values())
     )
-    return _without_redundant([rule for rule in rules if rule.confidence >= min_confidence])
+    needed = _without_redundant([rule for rule in rules if rule.confidence >= min_confidence])
+    return [replace(rule, twins=tuple(twins[token] for token in rule.tokens)) for rule in needed]
 
 
 def _telling_tokens(
     labelled: DataFrame, min_count: int, block_rate: float, most: int
-) -> dict[str, int]:
-    """The frequent tokens, ranked by how far their share of blocked URLs is from chance."""
+) -> dict[str, frozenset[str]]:
+    """The frequent tokens, ordered by how far their share of blocked URLs is from chance.
+
+    Those that occur in the same examples form one set, under the first of them by name.
+    """
     tokens = labelled.select(F.explode("tokens").alias("token"), "verdict", "mark").groupBy("token")
     counted = tokens.agg(
         F.count("*").alias("count"),
@@ -185,8 +195,9 @@ def _telling_tokens(
     )
     twins = counted.where(F.col("count") >= min_count).groupBy("count", "blocked", "marks")
     surprise = F.abs(F.col("blocked") - F.col("count") * block_rate) / F.sqrt("count")
-    best = twins.agg(F.min("token").alias("token")).orderBy(surprise.desc(), "token")
-    return {row.token: rank for rank, row in enumerate(best.limit(most).collect())}
+    sets = twins.agg(F.min("token").alias("token"), F.collect_list("token").alias("twins"))
+    best = sets.orderBy(surprise.desc(), "token")
+    return {row.token: frozenset(row.twins) for row in best.limit(most).collect()}
 
 
 def _frequent(baskets: DataFrame, support: float, basket_tokens: int, longest: int) -> Tallies:
@@ -255,19 +266,25 @@ def _without_redundant(rules: list[TokenRule]) -> list[TokenRule]:
 
 
 def _first_fitting(tokens: Column, rules: Sequence[TokenRule]) -> Column:
-    fitting = _index([rule.tokens for rule in rules])
+    """The first rule that fits, named by the twins that the URL itself holds."""
+    wanted = [rule.twins or tuple(frozenset([token]) for token in rule.tokens) for rule in rules]
+    sets = list({twins for needs in wanted for twins in needs})
+    places = {twins: place for place, twins in enumerate(sets)}
+    sets_of = _inverted(sets)
+    fitting = _index([tuple(places[twins] for twins in needs) for needs in wanted])
 
     @F.udf(_DECISION, useArrow=True)
     def decide(own: list[str]) -> tuple[str, str] | None:
-        if numbers := fitting(own):
-            rule = rules[min(numbers)]
-            return " ".join(rule.tokens), rule.verdict
+        if numbers := fitting({place for token in own for place in sets_of.get(token, ())}):
+            first = min(numbers)
+            held = sorted(min(twins.intersection(own)) for twins in wanted[first])
+            return " ".join(held), rules[first].verdict
         return None
 
     return decide(tokens)
 
 
-def _index(wanted: Sequence[tuple[str, ...]]) -> Callable[[Iterable[str]], list[int]]:
+def _index[T](wanted: Sequence[tuple[T, ...]]) -> Callable[[Iterable[T]], list[int]]:
     """A search for the numbers of the wanted combinations that a URL's tokens hold.
 
     It counts hits in the posting lists of those tokens; a combination fits when all its own hit.
@@ -275,14 +292,14 @@ def _index(wanted: Sequence[tuple[str, ...]]) -> Callable[[Iterable[str]], list[
     postings = _inverted(wanted)
     empty = [number for number, tokens in enumerate(wanted) if not tokens]
 
-    def fitting(own: Iterable[str]) -> list[int]:
+    def fitting(own: Iterable[T]) -> list[int]:
         hits = Counter(number for token in own for number in postings.get(token, ()))
         return empty + [number for number, count in hits.items() if count == len(wanted[number])]
 
     return fitting
 
 
-def _inverted(keys_of_rules: Iterable[Iterable[str]]) -> dict[str, list[int]]:
+def _inverted[T](keys_of_rules: Iterable[Iterable[T]]) -> dict[T, list[int]]:
     """For each key, the numbers of the rules that have it."""
     postings = defaultdict(list)
     for number, keys in enumerate(keys_of_rules):

@@ -62,6 +62,22 @@ def test_a_combination_is_mined_where_no_single_token_decides(spark):
     assert tuples(judged, "mined_rule", "verdict") == expected
 
 
+def test_tokens_that_always_occur_together_each_decide_alone(spark):
+    sites = {"cheap-pills.test/a": "block", "free-lucky.test/slots/spins": "block"}
+    sites |= {"free-lucky.test/a": "allow", "news.test/slots/spins": "allow"}
+    rows = [(f"http://{site}/{n}", verdict) for site, verdict in sites.items() for n in range(9)]
+    rules = mine_token_rules(frame(spark, EXAMPLES, rows))
+    expected = [
+        ("http://pills.net/", "host:pills", "block"),
+        ("http://cheap.net/", "host:cheap", "block"),
+        ("http://pills-cheap.net/", "host:cheap", "block"),
+        ("http://lucky.net/spins", "host:lucky path:spins", "block"),
+        ("http://free-lucky.net/", None, "allow"),
+    ]
+    judged = judge_urls(frame(spark, "url string", [row[:1] for row in expected]), [], rules)
+    assert tuples(judged, "url", "mined_rule", "verdict") == expected
+
+
 def rules_by_counting(examples, min_count, min_confidence):
     """Every rule of up to three tokens that is more confident than all its parts."""
     right = Counter(
