@@ -46,18 +46,25 @@ class ContextTree:
     escape_bits: np.ndarray
 
     @classmethod
-    def of(cls, grams: np.ndarray, counts: np.ndarray) -> ContextTree:
-        """Freeze the counts of distinct grams, among which each gram's parent must be."""
+    def of(
+        cls, grams: np.ndarray, counts: np.ndarray, totals: np.ndarray | None = None
+    ) -> ContextTree:
+        """Freeze the counts of distinct grams, among which each gram's parent must be.
+
+        If grams were left out, ``totals`` gives for each gram the ``n + d`` of its whole context.
+        The grams then keep their probabilities, and those of the missing ones go to the escape.
+        """
         ascending = np.argsort(grams)
         grams, counts = grams[ascending], counts[ascending]
-        contexts, own, variety = np.unique(grams >> _BITS, return_inverse=True, return_counts=True)
-        totals = np.bincount(own, counts) + variety
+        contexts, first, own = np.unique(grams >> _BITS, return_index=True, return_inverse=True)
+        totals = np.bincount(own, counts + 1) if totals is None else totals[ascending][first]
         chances = counts / totals[own]
+        escapes = (totals - np.bincount(own, counts)) / totals
 
         depths = np.searchsorted(_MASKS, grams) - 1
         parents = np.searchsorted(grams, grams & _MASKS[depths])
         ruled_out = np.bincount(own, np.where(depths > 0, chances[parents], 1 / 256))
-        return cls(grams, -np.log2(chances), contexts, -np.log2(variety / totals / (1 - ruled_out)))
+        return cls(grams, -np.log2(chances), contexts, -np.log2(escapes / (1 - ruled_out)))
 
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         """The bits that it takes to code each gram's newest byte after the others."""
@@ -123,15 +130,19 @@ class LanguageModel:
 def fit_languages(
     docs: DataFrame,
     order: int = 3,
-    max_grams: int = 2_000_000,
+    max_grams: int | None = None,
     text: str = "text",
     label: str = "lang",
 ) -> LanguageModel:
     """Count every byte in its contexts, over the whole text of every row with a label.
 
-    Repeated rows count again, and a language with only empty texts isn't learned. ``max_grams``
-    bounds the model, which every task holds. The languages share it equally, and one that has more
-    grams than its share loses the rarest, whose bytes then escape to shorter contexts.
+    Repeated rows count again, and a language with only empty texts isn't learned. The model keeps
+    every gram, so its code lengths are those of the corpus counts. Every task holds it, at 16 bytes
+    a gram and 16 a context.
+
+    Give ``max_grams`` to trade that exactness for a smaller model. The languages share it equally,
+    and what one doesn't need goes to the others. One that has more grams than its share loses the
+    rarest, whose bytes then escape to shorter contexts; its other grams keep their probabilities.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
@@ -152,12 +163,15 @@ def fit_languages(
     longest = summed(labelled.mapInArrow(count, "language string, gram long, count long"))
     ancestry = F.array(*(F.col("gram").bitwiseAND(int(mask)) for mask in _MASKS[1 : order + 2]))
     grams = summed(longest.withColumn("gram", F.explode(F.array_distinct(ancestry))))
-    kept = _most_frequent(materialize(grams, "grams"), max_grams).toArrow()
+    if max_grams is not None:
+        grams = _most_frequent(materialize(grams, "grams"), max_grams)
+    kept = grams.toArrow()
 
     trees = {}
     for language in sorted(kept["language"].unique().to_pylist()):
         own = kept.filter(pc.equal(kept["language"], language))
-        trees[language] = ContextTree.of(own["gram"].to_numpy(), own["count"].to_numpy())
+        totals = None if max_grams is None else own["total"].to_numpy()
+        trees[language] = ContextTree.of(own["gram"].to_numpy(), own["count"].to_numpy(), totals)
     return LanguageModel(order, trees)
 
 
@@ -179,9 +193,15 @@ def load_languages(spark: SparkSession, folder: str) -> LanguageModel:
 
 
 def _most_frequent(grams: DataFrame, max_grams: int) -> DataFrame:
-    """Cut each language at a count found in a histogram. No parent is rarer than its child."""
-    banded = grams.withColumn("band", F.floor(8 * F.log2("count")))
-    share = max_grams // max(grams.select("language").distinct().count(), 1)
+    """Cut each language at a count found in a histogram. No parent is rarer than its child.
+
+    Each gram that stays gets the ``total`` that its context had before the cut.
+    """
+    banded = grams.withColumns(
+        {"band": F.floor(8 * F.log2("count")), "context": F.shiftright("gram", _BITS)}
+    )
+    totals = banded.groupBy("language", "context").agg(F.sum(F.col("count") + 1).alias("total"))
+    share = _share([size for _, size in grams.groupBy("language").count().collect()], max_grams)
     from_the_top = Window.partitionBy("language").orderBy(F.desc("band"))
     cuts = (
         banded.groupBy("language", "band")
@@ -191,7 +211,16 @@ def _most_frequent(grams: DataFrame, max_grams: int) -> DataFrame:
         .groupBy("language")
         .agg(F.min("band").alias("cut"))
     )
-    return lookup(banded, cuts, "language").where("band >= cut").select(*grams.columns)
+    kept = lookup(banded, cuts, "language").where("band >= cut")
+    return lookup(kept, totals, ["language", "context"]).select(*grams.columns, "total")
+
+
+def _share(sizes: list[int], room: int) -> int:
+    """The grams that each large language may keep, once the small ones have all of theirs."""
+    waiting = sorted(sizes, reverse=True)
+    while len(waiting) > 1 and waiting[-1] * len(waiting) <= room:
+        room -= waiting.pop()
+    return room // max(len(waiting), 1)
 
 
 def _longest_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:

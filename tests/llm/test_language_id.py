@@ -1,8 +1,11 @@
 """Code lengths against a byte-by-byte coder, and languages on held-out documents."""
 
 import math
+import random
+import string
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -42,6 +45,28 @@ def test_code_lengths_are_exact(spark, order):
     assert model.code_lengths(pa.array(texts))[0] == pytest.approx(expected)
 
 
+def test_code_lengths_stay_exact_for_a_rich_language_among_many(spark):
+    # Made-up noise, in which nearly every gram is rare.
+    noise = "".join(random.Random(4).choices(string.ascii_letters, k=30_000))
+    rows = [(noise, "rich")] + [("abc", f"small{n}") for n in range(99)]
+    model = fit_languages(frame(spark, LABELLED, rows))
+    texts = [noise[:200], prose(3)]
+    expected = [coded_bits([noise], text, 3) for text in texts]
+    assert model.code_lengths(pa.array(texts))[0] == pytest.approx(expected)
+
+
+def test_pruning_passes_on_unused_room_and_leaves_kept_grams_their_bits(spark):
+    training = frame(spark, LABELLED, [(prose(n), "rich") for n in range(9)] + [("ab", "small")])
+    whole, pruned = (fit_languages(training, max_grams=most).trees for most in (100_000, 1000))
+    rich = pruned["rich"]
+    assert rich.gram_bits == pytest.approx(whole["rich"].code_lengths(rich.grams))
+    assert len(pruned["small"].grams) == 3
+    assert 500 < len(rich.grams) <= 997
+    for context in rich.contexts:
+        bits = rich.code_lengths(context * 512 + np.arange(1, 257))
+        assert np.exp2(-bits).sum() == pytest.approx(1)
+
+
 def test_held_out_documents_get_their_language(spark):
     predictions = queries.language_predictions(spark, sample_folder())
     docs = queries.read(spark, sample_folder(), "documents")
