@@ -14,7 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import matches
+from tallyhouse.operators.combining import lookup
+from tallyhouse.sources.scratch import materialize
 
+_BLOCK = ["file_path", "block_start"]
 _QUOTED = '(?:"[^"]*+")++'
 _FIELD = f'(?:{_QUOTED}|[^",]*+)'
 _BYTE_ORDER_MARK_BYTES = 3
@@ -35,9 +38,7 @@ def describe_files(
         (F.octet_length(line) + 1).alias("bytes"),
         F.regexp_replace(F.regexp_replace(line, r"\r\z", ""), r'[^",\r]+', "x").alias("shape"),
     )
-    # Only quotes that span lines tie the blocks of a file together.
-    together = ["file_path"] if multi_line else ["file_path", "block_start"]
-    in_order = Window.partitionBy(*together).orderBy("block_start", "place")
+    in_order = Window.partitionBy(*_BLOCK).orderBy("place")
     lines = lines.withColumn("number", F.row_number().over(in_order))
     if multi_line:
         lines = _with_record_faults(lines, len(columns), in_order)
@@ -65,23 +66,41 @@ def _line_fault(fields: int) -> Column:
 
 
 def _with_record_faults(lines: DataFrame, fields: int, in_order: WindowSpec) -> DataFrame:
-    """A record ends at a line end that follows an even number of quotes."""
+    """A record ends at a line end that follows an even number of quotes.
+
+    A block can't tell whether it starts inside a quoted value, so it counts its separators for both
+    cases. The totals of the blocks before it then settle the case, and where its counts start.
+    """
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    quotes, ends_inside = _occurrences(F.col("shape"), '"'), F.col("ends_inside")
+    quotes, is_odd = _occurrences(F.col("shape"), '"'), F.col("is_odd")
+
+    def closed(ends_inside: Column) -> Column:
+        starts_inside = ends_inside != (quotes % 2 == 1)
+        return F.concat_ws("", F.when(starts_inside, '"'), "shape", F.when(ends_inside, '"'))
+
+    def excess_so_far(ends_inside: Column) -> Column:
+        ends_record = ~ends_inside & (F.col("shape") != "")
+        due = ends_record.cast("int") * (fields - 1)
+        return F.sum(_separators(closed(ends_inside)) - due).over(so_far)
+
+    lines = lines.withColumn("is_odd", F.sum(quotes).over(so_far) % 2 == 1).withColumns(
+        {"excess_if_outside": excess_so_far(is_odd), "excess_if_inside": excess_so_far(~is_odd)}
+    )
+    lines = materialize(lines, "csv-lines")
+    lines = lookup(lines, materialize(_block_starts(lines), "csv-blocks"), _BLOCK)
+
+    ends_inside, shape = is_odd != F.col("opens_inside"), F.col("shape")
+    number = F.col("lines_before") + F.col("number")
     lines = lines.withColumns(
         {
-            "ends_inside": F.sum(quotes).over(so_far) % 2 == 1,
-            "is_last": F.lead("place").over(in_order).isNull(),
-            "ends_like_header": F.col("is_crlf") == F.first("is_crlf").over(so_far),
-            "surplus": F.sum("bytes").over(so_far) - F.col("file_size"),
+            "shape": closed(ends_inside),
+            "number": number,
+            "is_last": number == F.col("file_lines"),
+            "ends_like_header": F.col("is_crlf") == F.col("header_is_crlf"),
         }
     )
-    starts_inside = ends_inside != (quotes % 2 == 1)
-    closed = F.concat_ws("", F.when(starts_inside, '"'), "shape", F.when(ends_inside, '"'))
-    lines, shape = lines.withColumn("shape", closed), F.col("shape")
-
     ends_record = ~ends_inside & (shape != "")
-    excess = F.sum(_separators(shape) - ends_record.cast("int") * (fields - 1)).over(so_far)
+    excess = F.col("excess_before") + _excess_in_block()
     is_unterminated = F.col("is_last") & F.col("surplus").isin(1, 1 - _BYTE_ORDER_MARK_BYTES)
     ends_well = F.when(is_unterminated, ~F.col("is_crlf")).otherwise(F.col("ends_like_header"))
     return lines.withColumn(
@@ -93,6 +112,39 @@ def _with_record_faults(lines: DataFrame, fields: int, in_order: WindowSpec) ->
     )
 
 
+def _block_starts(lines: DataFrame) -> DataFrame:
+    """One row per block: the state in which the earlier ones leave it, and its file's totals."""
+    running = ("is_odd", "excess_if_outside", "excess_if_inside")
+    blocks = lines.groupBy(*_BLOCK, "file_size").agg(
+        F.count("*").alias("lines"),
+        F.sum("bytes").alias("bytes"),
+        F.min_by("is_crlf", "number").alias("is_crlf"),
+        *(F.max_by(name, "number").alias(name) for name in running),
+    )
+    in_order = Window.partitionBy("file_path").orderBy("block_start")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def before(amount: Column) -> Column:
+        return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
+
+    return blocks.withColumn("opens_inside", before(F.col("is_odd").cast("int")) % 2 == 1).select(
+        *_BLOCK,
+        "opens_inside",
+        before(F.col("lines")).alias("lines_before"),
+        before(_excess_in_block()).alias("excess_before"),
+        F.sum("lines").over(whole).alias("file_lines"),
+        F.first("is_crlf").over(whole).alias("header_is_crlf"),
+        (F.sum("bytes").over(whole) - F.col("file_size")).alias("surplus"),
+    )
+
+
+def _excess_in_block() -> Column:
+    """The separators so far in the block, less those that its finished records should have."""
+    if_inside = F.when(F.col("opens_inside"), F.col("excess_if_inside"))
+    return if_inside.otherwise(F.col("excess_if_outside"))
+
+
 def _is_well_quoted(shape: Column) -> Column:
     return matches(shape, f"{_FIELD}(?:,{_FIELD})*+")
 

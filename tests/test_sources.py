@@ -1,5 +1,6 @@
 """Reading exports, and storing tables so that readers see whole loads only."""
 
+import re
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
@@ -13,13 +14,14 @@ from pyspark.sql import functions as F
 from tallyhouse.concurrency import run_together
 from tallyhouse.functions.text import MISSING_MARKERS
 from tallyhouse.plans.restaurant.schema import DINING_TABLES, ORDER_TABLES, QR_SESSIONS
-from tallyhouse.sources import files, loads, scratch
+from tallyhouse.sources import csv_structure, files, loads, scratch
 from tallyhouse.sources.export import export_tables
 from tallyhouse.sources.layouts import by_id_range
 from tallyhouse.sources.spec import Field, TableSpec
 from tests.restaurant_rows import RUN_TIME, dining_table, line, restaurant, session
 from tests.support import (
     assert_same_rows,
+    final_plan,
     frame,
     settings,
     sorted_tuples,
@@ -80,6 +82,38 @@ def test_a_malformed_file_is_refused_before_any_column_is_read(spark, tmp_path,
         files.read_export(spark, str(tmp_path), TableSpec.of_text("t", "a b c"))
 
 
+def test_values_that_span_lines_are_checked_block_by_block(spark, tmp_path, monkeypatch):
+    # Made-up records of nine lines each, and then one deliberately broken ending per file.
+    sound = b"a,b,c\n" + (b'1,"' + b'x,""y"",z\n\n' * 4 + b'",3\n') * 5
+    cases = {
+        sound: None,
+        sound + b"1,2," + b"3" * 200: None,
+        b"\xef\xbb\xbf" + sound.replace(b"\n", b"\r\n") + b"1,2,3": None,
+        sound + b"1,2\n" + sound: "line 47 ends a record that hasn't 3 fields",
+        sound + b'1,2,"' + b"x\n" * 50 + b'",4\n': "line 97 ends a record that hasn't 3 fields",
+        sound + b'1,2,"' + b"x\n" * 50: "line 96 ends the file inside a quoted value",
+        sound + b'1,5" disk,3\n' + sound: "line 47 has a stray quote",
+        sound + b"1,2,3\r\n" * 20: "line 47 mixes LF and CRLF record ends",
+    }
+    for number, content in enumerate(cases):
+        (tmp_path / f"{number}.csv").write_bytes(content)
+    plans = []
+
+    def recorded(rows, purpose):
+        plans.append(final_plan(rows))
+        return scratch.materialize(rows, purpose)
+
+    monkeypatch.setattr(csv_structure, "materialize", recorded, raising=False)
+    small = {"spark.sql.files.maxPartitionBytes": "47", "spark.sql.files.openCostInBytes": "0"}
+    with settings(spark, small):
+        described = csv_structure.describe_files(spark, str(tmp_path), ["a", "b", "c"], True)
+        plans.append(final_plan(described))
+        found = [(row.has_header, row.fault) for row in sorted(described.collect())]
+    assert found == [(True, fault) for fault in cases.values()]
+    over_lines = re.findall(r"windowspecdefinition\(([^()]*)place#", "".join(plans))
+    assert {re.sub(r"#\w+", "", keys) for keys in over_lines} == {"file_path, block_start, "}
+
+
 def test_tasks_share_a_file_whose_values_stay_on_their_lines(spark, tmp_path):
     rows = [(str(n), f'a "{n}", b') for n in range(500)]
     lines = (f'{n},"a ""{n}"", b"' + ("\n", "\r\n")[n % 2] for n in range(500))
