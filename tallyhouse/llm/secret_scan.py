@@ -40,6 +40,10 @@ _DIGEST = re.compile(
 # A part of a name or path: a number, or a word in one case or in camel case with a number after it.
 _NAME_PART = re.compile(r"([A-Z]*+|[a-z]*+([A-Z]{1,5}[a-z]{2,}+)*+[A-Z]{0,5})[0-9]*+")
 _NAME_SEPARATOR = re.compile("[/_+=-]")
+_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+
+# Below this length, abbreviations take as many tokens as random letters do.
+_MIN_TELLING_CHARS = 12
 
 # Long candidates are tokenised in parts of this size, which keeps the work linear.
 _CHARS_PER_CALL = 256
@@ -52,9 +56,10 @@ class SecretScanner:
     - ``assign``: a keyword such as "password", set to a value of 12 or more characters.
     - ``access``: a cloud access key id.
     - ``hex``: 16 or more lower-case hexadecimal digits.
-    - ``random``: 20 or more base64 characters outside those, if they are no known digest and no
-      identifier, and the vocabulary needs a token for every ``max_chars_per_token`` characters or
-      fewer. Random strings get about 1.4 characters per token, and words 3 or more.
+    - ``random``: 20 or more base64 characters outside those, if they are no known digest, and the
+      vocabulary needs a token for every ``max_chars_per_token`` characters or fewer. Random strings
+      get about 1.4 characters per token, and words 3 or more. What is shaped like an identifier is
+      judged by its words in lower case, since capitals, digits and separators cost tokens too.
 
     Null is the empty text. Each row stands alone, so nothing is shuffled, and repeated rows stay.
     """
@@ -93,7 +98,7 @@ class SecretScanner:
 
         def is_secret(kind: str, match: re.Match) -> bool:
             if kind == RANDOM:
-                return not _is_harmless(match[0]) and self._is_random(match[0], encoding)
+                return any(self._is_random(text, encoding) for text in _suspects(match[0]))
             return kind != "assign" or len(match[2]) >= _MIN_ASSIGNED_CHARS
 
         for texts in slices:
@@ -111,9 +116,17 @@ class SecretScanner:
         return len(candidate) <= self.max_chars_per_token * tokens
 
 
-def _is_harmless(candidate: str) -> bool:
-    is_name = all(map(_NAME_PART.fullmatch, _NAME_SEPARATOR.split(candidate)))
-    return is_name or bool(_DIGEST.fullmatch(candidate))
+def _suspects(candidate: str) -> list[str]:
+    """The texts that make the candidate a secret if any of them is random.
+
+    The words of a name are judged together, for keys in groups, and singly, for prefixed keys.
+    """
+    if _DIGEST.fullmatch(candidate):
+        return []
+    if not all(map(_NAME_PART.fullmatch, _NAME_SEPARATOR.split(candidate))):
+        return [candidate]
+    words = [word.lower() for word in _WORD.findall(candidate)]
+    return [text for text in {" ".join(words), *words} if len(text) >= _MIN_TELLING_CHARS]
 
 
 def _in_order(spans: list[Span]) -> list[Span]:

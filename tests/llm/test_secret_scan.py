@@ -67,6 +67,31 @@ def test_random_strings_are_found_but_digests_and_names_are_not(spark, scanner):
     assert found.count([{"kind": "random", "start": 2, "end": 34}]) >= 297
 
 
+@pytest.mark.parametrize(
+    ("letters", "length", "form"),
+    [
+        (string.ascii_lowercase, 20, "{}"),
+        (string.ascii_uppercase, 20, "{}"),
+        (string.ascii_letters, 20, "{}"),
+        (string.ascii_lowercase, 24, "{}42"),
+        (string.ascii_lowercase, 24, "key_live_{}"),
+        (string.ascii_lowercase, 10, "{}-{}-{}"),
+    ],
+    ids=["lower", "upper", "mixed", "numbered", "prefixed", "grouped"],
+)
+def test_random_letters_are_masked_though_shaped_like_a_name(spark, scanner, letters, length, form):
+    # The keys are made up for the test.
+    draw = random.Random(9)
+    parts = (["".join(draw.choices(letters, k=length)) for _ in range(3)] for _ in range(1000))
+    keys = [form.format(*own) for own in parts]
+    numbers = ["A-1234-5678-9012-3456", "7390184625-7390184625"]
+    names = [*HARMLESS, "FILE_ATTRIBUTE_ENCRYPTED", *numbers]
+    redacted = scanner.redact(documents(spark, names + keys))
+    texts = [text for _, text in sorted_tuples(redacted, "doc_id", "text")]
+    assert texts[: len(names)] == names
+    assert texts.count("[SECRET]") >= 970
+
+
 def test_overlapping_secrets_get_one_mask_and_other_texts_stay(spark, scanner):
     leaky = '🎬 token = "0123456789abcdef0123" or q8Zr2LxT0vKp9WmB4nYc7HdJ'
     docs = with_clashes(documents(spark, [leaky, leaky, *ODD_TEXTS]), "secrets")
