@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark itself plans with, which it takes from the sizes of the input files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def tasks_for(rows: DataFrame, rows_per_task: int) -> int:
+    """How many tasks leave each about so many rows, or the session's shuffle partitions if more.
+
+    This counts the rows, which is quick for a stored table.
+    """
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(usual, ceil(rows.count() / rows_per_task))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import fold
 from tallyhouse.operators.combining import lookup, union_all
 from tallyhouse.operators.numbering import assign_sequence_ids
+from tallyhouse.operators.sizing import tasks_for
 from tallyhouse.plans.audience.forecast import title_genres
 from tallyhouse.sources.warehouse import Snapshot, Warehouse
 
@@ -31,6 +32,9 @@ PRIOR_SESSIONS = 2.0
 # The audience imagined for every title, so that one that nobody has seen yet still has a chance.
 PRIOR_VIEWERS = 0.5
 
+# A task ranks the viewers of about so many viewings. A longer history takes more tasks.
+VIEWINGS_PER_TASK = 150_000
+
 # Stands for all genres. Their own names are in lower case, so it can be none of them.
 _OVERALL = "ALL"
 
@@ -70,6 +74,7 @@ def recommend(model: Snapshot, count: int = COUNT) -> DataFrame:
     However much a viewer watches, they have at most a few rows per title here.
     """
     viewings, titles = model.read(VIEWINGS), model.read(TITLES)
+    tasks = tasks_for(viewings, VIEWINGS_PER_TASK)
     seen = F.count("*").alias("seen")
     tastes = viewings.groupBy("user_id", "genre").agg(F.sum("plays").alias("taste"), seen)
     viewers = viewings.groupBy("user_id").agg(F.lit(0).alias("taste"), seen)
@@ -81,12 +86,13 @@ def recommend(model: Snapshot, count: int = COUNT) -> DataFrame:
     charts = tastes.unionByName(viewers.withColumn("genre", F.lit(_OVERALL)))
     charts = charts.select("user_id", "genre", "taste", (F.col("seen") + count).alias("depth"))
     deepest = lookup(charts.withColumn("place", F.col("depth")), places, ["genre", "place"])
+    deepest = deepest.repartition(tasks, "user_id")
     barred = deepest.select(*charts.columns, F.max(weight).over(_viewer()).alias("bar"))
 
     every_place = barred.withColumn("place", F.explode(F.sequence(F.lit(1), "depth")))
     offers = lookup(every_place, places, ["genre", "place"], "inner").withColumn("weight", weight)
     offers = offers.where(F.col("weight") >= F.zeroifnull("bar"))
-    return _best_unseen(offers.select("user_id", "movie_id", "weight"), viewings, count)
+    return _best_unseen(offers.select("user_id", "movie_id", "weight"), viewings, count, tasks)
 
 
 def count_hits(
@@ -98,15 +104,21 @@ def count_hits(
     if its overall rank, less the titles above it that the viewer has seen, is within the count.
     """
     pair = ["user_id", "movie_id"]
+    viewings = model.read(VIEWINGS)
     facts = {
-        "seen": model.read(VIEWINGS),
+        "seen": viewings,
         "picked": picks,
-        "watched": sessions.where(F.col("watch_date") >= since),
+        "watched": sessions.where(F.col("watch_date") >= since).select(*pair).distinct(),
     }
     tagged = union_all(rows.select(*pair, F.lit(f).alias("fact")) for f, rows in facts.items())
-    pairs = tagged.groupBy(*pair).agg(*(F.bool_or(F.col("fact") == f).alias(f) for f in facts))
     ranks = model.read(TITLES).select("movie_id", "rank")
-    ranked = lookup(pairs.where("seen OR watched"), ranks, "movie_id", "inner")
+    ranked = (
+        lookup(tagged, ranks, "movie_id", "inner")
+        .repartition(tasks_for(viewings, VIEWINGS_PER_TASK), "user_id")
+        .groupBy("user_id", "rank")
+        .agg(*(F.bool_or(F.col("fact") == f).alias(f) for f in facts))
+        .where("seen OR watched")
+    )
 
     place_among_unseen = F.col("rank") - F.count_if("seen").over(_viewer().orderBy("rank"))
     has_history = F.bool_or("seen").over(_viewer())
@@ -130,12 +142,12 @@ def _chart_places(titles: DataFrame) -> DataFrame:
     return titles.select("movie_id", "share", "share_in_genre", both)
 
 
-def _best_unseen(offers: DataFrame, viewings: DataFrame, count: int) -> DataFrame:
+def _best_unseen(offers: DataFrame, viewings: DataFrame, count: int, tasks: int) -> DataFrame:
     history = viewings.select("user_id", "movie_id", "plays")
     position = F.row_number().over(_viewer().orderBy(F.desc("weight"), "movie_id"))
     return (
         offers.unionByName(history, allowMissingColumns=True)
-        .repartition("user_id")
+        .repartition(tasks, "user_id")
         .groupBy("user_id", "movie_id")
         .agg(F.max("weight").alias("weight"), F.max("plays").alias("plays"))
         .withColumn("score", F.col("weight") / (F.sum("plays").over(_viewer()) + PRIOR_SESSIONS))

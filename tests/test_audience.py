@@ -120,6 +120,22 @@ def test_recommendations_equal_scoring_every_title_for_every_viewer(spark, wareh
     assert tuples(warehouse.latest().read("recommender_quality")) == [hits]
 
 
+def test_more_viewers_take_more_tasks_rather_than_larger_ones(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(recommendations, "VIEWINGS_PER_TASK", 50, raising=False)
+    today = date(2025, 1, 1)
+    movies = frame(spark, GENRES, [(f"m{n:02}", "a") for n in range(20)])
+    rows = [(f"u{n}", f"m{n % 20:02}", today - timedelta(1)) for n in range(1200)]
+    rows += [("u1", "m00", today), ("u1", "m00", today), ("u1", "m19", today), (None, "m00", today)]
+    sessions = frame(spark, PLAYS, rows)
+    model = recommendations.train(warehouse, sessions, movies, today)
+    picks = recommendations.recommend(model)
+
+    placed = tuples(picks, F.spark_partition_id(), "user_id")
+    assert len(placed) == 1200 * recommendations.COUNT
+    assert max(Counter(task for task, _ in set(placed)).values()) <= 100
+    assert tuples(recommendations.count_hits(model, picks, sessions, today)) == [(1, 1)]
+
+
 def test_recommendations_beat_the_most_watched_titles(warehouse, sample):
     tables = sample(WATCH_HISTORY, "sf0.1"), sample(MOVIES, "sf0.1")
     jobs.run_recommendations(warehouse, *tables, queries.RECOMMEND_FROM)
