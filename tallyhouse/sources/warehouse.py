@@ -30,6 +30,9 @@ from tallyhouse.sources.scratch import materialize, scratch_folder
 
 MAX_FOLDERS = 64
 
+# The keys of up to so many rows are worth sending to a table, to spare shuffling the table's own.
+SMALL_BATCH_ROWS = 400_000
+
 # For each partition label, the folders under the root that hold its rows.
 Folders = dict[str, list[str]]
 
@@ -148,18 +151,34 @@ class Load(Snapshot):
         return Snapshot(self.spark, self.root, tables=just_added).read(name)
 
     def append_new(
-        self, name: str, rows: DataFrame, keys: Sequence[str], partition_by: str | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        partition_by: str | None = None,
+        by_digest: bool = False,
     ) -> DataFrame:
         """Like ``append``, but skip the rows whose keys are stored, so that a rerun adds nothing.
 
-        The stored keys are narrowed to those of the rows first. That way a small batch is sent to
-        the table, rather than the table shuffled for every batch. It takes several looks at the
-        keys of the rows, so store the rows first if those are costly to compute.
+        Only the partitions of the rows are searched. For a small batch, the stored keys are
+        narrowed to its own first. That way it is sent to the table, rather than the table shuffled
+        for every batch. A large batch can't be sent, and meets the stored keys in a single join.
+
+        Args:
+            by_digest: Say so if the key is a digest of the whole row, and thus never null. Copies
+                among the rows are then dropped too, in the shuffle that the join needs anyway.
         """
-        if name in self:
-            known = self.matching(name, rows, keys)
-            rows = anti_join(rows, known, keys, nulls_match=True, unique=True)
-        return self.append(name, rows, partition_by)
+        if name not in self:
+            return self.append(name, rows.dropDuplicates(keys) if by_digest else rows, partition_by)
+        sizes = dict(rows.groupBy(self.tables[name].label()).count().collect())
+        known = self.read(name, sizes.keys()).select(*keys)
+        if sum(sizes.values()) <= SMALL_BATCH_ROWS:
+            rows = materialize(rows, "arrivals")
+            known = semi_join(known, rows, keys, nulls_match=True)
+        if by_digest:
+            new = rows.dropDuplicates(keys).join(known, list(keys), "left_anti")
+            return self.append(name, new.select(*rows.columns))
+        return self.append(name, anti_join(rows, known, keys, nulls_match=True, unique=True))
 
     def add_to_sums(
         self, name: str, amounts: DataFrame, keys: Sequence[str], partition_by: str | None = None

@@ -14,7 +14,6 @@ from tallyhouse.plans.viewing import strict
 from tallyhouse.plans.viewing.reports import MINUTES
 from tallyhouse.plans.viewing.schema import WATCH_HISTORY
 from tallyhouse.sources.layouts import by_day
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Load, Warehouse
 from tallyhouse.streaming.runner import maintain
 
@@ -46,10 +45,8 @@ def take_in_sessions(load: Load, raw: DataFrame, partition_by: str) -> None:
     """
     name = WATCH_HISTORY.name
     fingerprint = F.unhex(F.sha2(F.to_json(F.array(*WATCH_HISTORY.columns)), 256))
-    cleaned = strict.clean(name, raw.distinct().withColumn("fingerprint", fingerprint))
-    if name in load:
-        cleaned = materialize(cleaned, "arrivals")
-    added = load.append_new(name, cleaned, ["fingerprint"], partition_by)
+    cleaned = strict.clean(name, raw.withColumn("fingerprint", fingerprint))
+    added = load.append_new(name, cleaned, ["fingerprint"], partition_by, by_digest=True)
     increments = added.select(
         "watch_date",
         "device_type",

@@ -243,6 +243,15 @@ def test_sums_are_kept_per_key_even_a_null_one(spark, warehouse):
     assert sorted_tuples(load.read("t")) == [("a", 1), ("b", 5), (None, 5)]
 
 
+@pytest.mark.parametrize("small_batch", [0, 10])
+def test_stored_keys_are_skipped_in_batches_of_any_size(spark, warehouse, monkeypatch, small_batch):
+    monkeypatch.setattr("tallyhouse.sources.warehouse.SMALL_BATCH_ROWS", small_batch)
+    load = warehouse.begin()
+    for rows in ([("a", 1), (None, 2)], [("a", 3), (None, 4), ("b", 5), ("b", 5)], []):
+        load.append_new("t", frame(spark, "k string, n bigint", rows), ["k"], "k")
+    assert sorted_tuples(load.read("t")) == [("a", 1), ("b", 5), ("b", 5), (None, 2)]
+
+
 def test_compaction_merges_scattered_partitions(spark, warehouse):
     load = warehouse.begin()
     for end in (1, 2, 3, 11):

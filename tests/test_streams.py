@@ -15,7 +15,15 @@ from tallyhouse.streaming.ledger_upkeep import start_ledger_upkeep
 from tallyhouse.streaming.runner import maintain, read_stream
 from tests import restaurant_rows as make
 from tests.bookkeeper import Bookkeeper, random_ledger
-from tests.support import frame, rows_written, sorted_tuples, tuples, write_file
+from tests.support import (
+    final_plan,
+    frame,
+    rows_written,
+    settings,
+    sorted_tuples,
+    tuples,
+    write_file,
+)
 
 
 class Feed:
@@ -143,3 +151,29 @@ def test_only_rows_that_are_identical_as_delivered_count_once(warehouse, feed):
         (date(2024, 1, 2), "Unknown", 2, Decimal("20.60")),
         (None, "Unknown", 2, 0),
     ]
+
+
+def test_a_large_batch_sheds_copies_and_known_rows_in_one_shuffle(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.warehouse.SMALL_BATCH_ROWS", 10, raising=False)
+    load, plans = warehouse.begin(), []
+    append = load.append
+
+    def note_plan_and_append(name, rows, *layout):
+        plans.append(final_plan(rows))
+        return append(name, rows, *layout)
+
+    def take_in(numbers):
+        rows = [{"session_id": f"s{n}", "watch_date": ("1/2/2024", None)[n % 2]} for n in numbers]
+        watch_intake.take_in_sessions(load, frame(spark, WATCH_HISTORY.schema, rows), "watch_date")
+
+    take_in([*range(20), 0, 1])
+    monkeypatch.setattr(load, "append", note_plan_and_append)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        take_in([*range(10, 40), *range(15, 25)])
+
+    # One shuffle of the batch, and one of the stored fingerprints.
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [2]
+    stored = sorted_tuples(load.read(WATCH_HISTORY.name), "session_id")
+    assert stored == sorted((f"s{n}",) for n in range(40))
+    days = sorted_tuples(load.read(watch_intake.DAILY_WATCH_TIME), "watch_date", "session_rows")
+    assert days == [(date(2024, 1, 2), 20), (None, 20)]
